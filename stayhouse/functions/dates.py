@@ -21,10 +21,9 @@ def is_weekend(day: Column | str) -> Column:
 
 
 def period_start(moment: str, minutes: int) -> Column:
-    """The start of the period of so many minutes, counted from midnight, that holds a moment."""
-    midnight = F.col(moment).cast("date").cast("timestamp_ntz")
-    elapsed = F.timestamp_diff("MINUTE", midnight, F.col(moment))
-    return F.timestamp_add("MINUTE", elapsed - elapsed % minutes, midnight)
+    """The start of the period of so many minutes, counted from the full hour, that holds a moment."""
+    hour = (part(moment) for part in (F.year, F.month, F.dayofmonth, F.hour))
+    return F.make_timestamp_ntz(*hour, F.minute(moment) - F.minute(moment) % minutes, F.lit(0))
 
 
 def date_spine(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:

@@ -16,6 +16,8 @@ LISTING = ("checkin_date_key", "competitor_hotel_name", "source_platform", "room
 # The snapshots that quote the same product over time, `platform` being the lower-cased one.
 PRICE_SERIES = ("hotel_id", "platform", "checkin_date", "search_los", "room_type_raw")
 
+RATING_FORM = r"\A[0-9][0-9]?(\.[0-9])?\z"
+
 
 def platform() -> Column:
     """The platform in lower case, since collection runs differ in how they spell it."""
@@ -27,10 +29,13 @@ def collection_day() -> Column:
     return F.col("snapshot_datetime").cast("date")
 
 
+def taken_before(day: date) -> Column:
+    """Whether the snapshot was taken before that day, in a form that a Parquet scan can skip by."""
+    return F.expr(f"snapshot_datetime < TIMESTAMP_NTZ '{day.isoformat()}'")
+
+
 def taken_on(day: date) -> Column:
-    """Whether the snapshot was taken on that day, as a range that the Parquet scan can skip by."""
-    start, end = (f"TIMESTAMP_NTZ '{bound.isoformat()}'" for bound in (day, day + timedelta(days=1)))
-    return F.expr(f"snapshot_datetime >= {start} AND snapshot_datetime < {end}")
+    return ~taken_before(day) & taken_before(day + timedelta(days=1))
 
 
 def succeeded() -> Column:
@@ -57,3 +62,8 @@ def is_comparable() -> Column:
 def sold_out() -> Column:
     """The sold-out flag as a boolean. One platform leaves it empty for rooms on sale."""
     return F.coalesce(parse_flag("is_sold_out"), F.lit(False))
+
+
+def guest_rating() -> Column:
+    """The rating as a number, if it is one or two digits with at most one decimal after a dot."""
+    return F.when(F.col("rating_score").rlike(RATING_FORM), F.col("rating_score").try_cast("decimal(3,1)"))

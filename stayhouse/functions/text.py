@@ -18,6 +18,9 @@ WHITE_SPACE = "".join(
     )
 )
 
+TRUE_FORM = r"(?i)\A *(true|1) *\z"
+FALSE_FORM = r"(?i)\A *(false|0) *\z"
+
 # No character from this code point on decomposes into an ASCII letter.
 _END_OF_LATIN = 0x2200
 
@@ -62,9 +65,7 @@ def first_keyword(text: Column, keywords: Mapping[str, object]) -> Column:
 
 def parse_flag(text: Column | str) -> Column:
     """'true' or '1' and 'false' or '0' as a boolean, whatever the case and padding; else null."""
-    return F.when(F.rlike(text, F.lit(r"(?i)\A *(true|1) *\z")), True).when(
-        F.rlike(text, F.lit(r"(?i)\A *(false|0) *\z")), False
-    )
+    return F.when(F.rlike(text, F.lit(TRUE_FORM)), True).when(F.rlike(text, F.lit(FALSE_FORM)), False)
 
 
 def digits_only(text: Column | str) -> Column:
@@ -89,10 +90,13 @@ def labels_where(conditions: Mapping[str, str]) -> Column:
     return F.expr(f"concat_ws(','{''.join(labels)})")
 
 
+def struct_json(struct: Column | str) -> Column:
+    """A struct as a JSON object. Two structs give equal text exactly if their values are equal."""
+    return F.to_json(struct, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+
+
 def row_json(columns: Iterable[str]) -> Column:
-    """The columns as one JSON object. Two rows give equal text exactly if their values are equal."""
-    options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return F.to_json(F.struct(*columns), options)
+    return struct_json(F.struct(*columns))
 
 
 def row_digest(columns: Iterable[str]) -> Column:

@@ -60,7 +60,7 @@ def _fates(table: Table, rows: DataFrame) -> DataFrame:
     versions = rows.groupBy(*table.columns).count()
     # Copies are counted by now, so this window holds one row per night at most.
     content_since = F.min("export_date").over(Window.partitionBy(*table.content))
-    keys = rows.groupBy(*table.key).agg(F.min("export_date").alias("key_since"))
+    keys = rows.where(~is_blank(table)).groupBy(*table.key).agg(F.min("export_date").alias("key_since"))
     fate = (
         F.when(is_blank(table), "blank_rows")
         .when(F.expr("export_date = key_since"), "inserted")

@@ -106,7 +106,7 @@ def recover_orphans(folder: DropFolder, load: Load, table: Table, rows: DataFram
     reason = F.expr("'no parent for ' || missing_after")
     lost = as_quarantined(checked.where("NOT recovered"), table, F.col("export_date"), reason)
     warehouse.append(replace(table, name=f"{table.name}_recovered"), checked.where("recovered"), load.load_id)
-    warehouse.append_new(QUARANTINE, lost, load.load_id)
+    warehouse.append_new(QUARANTINE, lost, f"{load.load_id}.orphans")
     return checked
 
 

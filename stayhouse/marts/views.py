@@ -13,6 +13,8 @@ from string import Formatter
 from pyspark.sql import DataFrame
 
 from stayhouse.functions.numbers import rounded_ratio_sql
+from stayhouse.functions.snapshots import RATING_FORM
+from stayhouse.functions.text import TRUE_FORM
 from stayhouse.schema import MONEY_TOTAL, TABLES, Table
 
 
@@ -109,7 +111,7 @@ COMPETITOR_PRICING = Mart(
         SELECT competitor_hotel_name,
                source_platform,
                newest.*,
-               IF(newest.rating_score RLIKE r'\A[0-9][0-9]?(\.[0-9])?\z',
+               IF(newest.rating_score RLIKE r'{RATING_FORM}',
                   CAST(newest.rating_score AS DECIMAL(3, 1)), NULL) AS rating
         FROM listings
     ),
@@ -119,7 +121,7 @@ COMPETITOR_PRICING = Mart(
                count(price) AS prices,
                min(price) AS min_price_vnd,
                max(price) AS max_price_vnd,
-               count_if(is_sold_out RLIKE r'(?i)\A *(true|1) *\z') AS sold_out_count,
+               count_if(is_sold_out RLIKE r'{TRUE_FORM}') AS sold_out_count,
                sum(rating) AS rating_sum,
                count(rating) AS ratings
         FROM offers

@@ -70,7 +70,8 @@ def orphan_report(read: Reader, tables: Sequence[Table] = FACTS, examples: int =
         .selectExpr(f"'{name}' AS parent", *_value_sql(TABLES[key.parent], key.parent_column))
         for name, key in parents.items()
     )
-    counted = used.where("number IS NOT NULL OR text IS NOT NULL").groupBy(*used.columns).count()
+    filled = F.col("parent").isin(known.agg(F.collect_set("parent")).first()[0])
+    counted = used.where(filled).dropna("all", subset=["number", "text"]).groupBy(*used.columns).count()
     orphans = materialize(lookup(counted, known.distinct(), known.columns, "left_anti"), "orphans")
 
     foreign_key = ["table_name", "column_name"]
@@ -88,13 +89,13 @@ def orphan_report(read: Reader, tables: Sequence[Table] = FACTS, examples: int =
         ],
     )
     return (
-        listed.join(known.groupBy("parent").agg(F.count("*").alias("parent_rows")), "parent", "left")
+        listed.withColumn("checked", filled)
         .join(totals, foreign_key, "left")
         .join(least.groupBy(*foreign_key).agg(shown.alias("shown")), foreign_key, "left")
         .fillna(0)
         .selectExpr(
             *foreign_key,
-            "CASE WHEN parent_rows = 0 THEN 'skipped' WHEN orphan_values > 0 THEN 'violated' ELSE 'ok' END AS status",
+            "CASE WHEN NOT checked THEN 'skipped' WHEN orphan_values > 0 THEN 'violated' ELSE 'ok' END AS status",
             "orphan_values",
             "orphan_rows",
             "concat_ws(',', shown) AS examples",

@@ -14,8 +14,8 @@ from stayhouse.quality.exports import check_exports
 from stayhouse.quality.foreign_keys import orphan_report
 from stayhouse.quality.health import rule_findings, table_health
 from stayhouse.quality.quarantine import split_by_rules
-from stayhouse.quality.rules import apply_rules, count_findings, money_columns
-from stayhouse.schema import DISTRIBUTION, INVENTORY, REVENUE
+from stayhouse.quality.rules import apply_rules, count_findings
+from stayhouse.schema import DISTRIBUTION, INVENTORY, MONEY, REVENUE
 from stayhouse.sources.dataset import read_table, read_tables, restored_folder
 from stayhouse.storage.scratch import materialize
 from stayhouse.storage.warehouse import Warehouse, new_load_id
@@ -39,14 +39,15 @@ def rule_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clamp_negative_money(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All distribution costs with negative money raised to 0; the repairs per column are logged."""
-    costs = read_table(spark, data_dir, DISTRIBUTION)
-    repaired = apply_rules(costs)
+    """All distribution costs with negative money raised to 0; the repairs per column are logged.
+
+    Money goes by type here, since the name of `marketing_spend` doesn't give it away.
+    """
+    money = [name for name, kind in DISTRIBUTION.columns.items() if kind == MONEY]
+    repaired = apply_rules(read_table(spark, data_dir, DISTRIBUTION), money=money)
     for finding in count_findings(repaired).collect():
         log.warning("%s: %s", DISTRIBUTION.name, finding.message)
-    return repaired.select(
-        "distribution_cost_id", "date_key", "channel_id", *money_columns(costs), "export_date", "repaired_columns"
-    )
+    return repaired.select("distribution_cost_id", "date_key", "channel_id", *money, "export_date", "repaired_columns")
 
 
 def revenue_rule_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,10 @@ def _member(kind: str) -> ForeignKey:
 
 _DAY = ForeignKey("date_key", "dim_date", "date_key")
 _SALE_MEMBERS = tuple(map(_member, ("room_type", "channel", "segment", "promotion")))
+_BOOKING = ForeignKey("booking_id", "fact_booking", "booking_id")
+
+# All foreign keys that loads enforce, in the order in which they are checked.
+FOREIGN_KEYS = (_DAY, *_SALE_MEMBERS, _member("cost_category"), _BOOKING)
 
 DATES = Table(
     "dim_date",
@@ -209,7 +213,7 @@ REVIEWS = Table(
         "export_date": "date",
     },
     key=("booking_id", "review_date"),
-    foreign_keys=(ForeignKey("booking_id", "fact_booking", "booking_id"),),
+    foreign_keys=(_BOOKING,),
 )
 
 SNAPSHOTS = Table(

@@ -15,9 +15,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -64,6 +66,11 @@ def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) ->
     return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
 
 
+def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+    """An empty table, which the optimizer removes from any plan that it is part of."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{ddl}>>)) LIMIT 0")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for heavy per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

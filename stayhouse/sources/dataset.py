@@ -15,7 +15,7 @@ def table_path(data_dir: str, table: Table) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One table under its declared schema, which spares Spark a pass over the file footers."""
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    return spark.read.load(table_path(data_dir, table), "parquet", table.ddl)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:

@@ -20,7 +20,8 @@ from stayhouse.storage.scratch import materialize, scratch_path
 cloudpickle.register_pickle_by_value(file_tasks)
 
 BLOCK_BYTES = 16 << 20
-BLOCKS_PER_TASK = 8
+MIN_TASK_BYTES = 1 << 20
+MAX_TASK_BYTES = 128 << 20
 
 _ENTRY = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
 
@@ -131,13 +132,14 @@ class DropFolder:
         and `damaged` marks a block with bytes that aren't UTF-8.
         """
         size, largest = files.agg(F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
-        tasks = max(self.spark.sparkContext.defaultParallelism, size // (self.block_bytes * BLOCKS_PER_TASK))
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(min(cores, size // MIN_TASK_BYTES), size // MAX_TASK_BYTES + 1)
         ranges = files.selectExpr(
             "*", f"explode(sequence(0L, greatest(size_bytes - 1, 0), {self.block_bytes})) AS start"
         ).selectExpr("*", f"least(start + {self.block_bytes}, size_bytes) AS end", "false AS quoted")
         if largest > self.block_bytes:
             ranges = self._with_quote_state(ranges.repartition(tasks))
-        return self._read(ranges.repartition(tasks))
+        return self._read(ranges.repartition(tasks).sortWithinPartitions("table_name"))
 
     def headers(self, files: DataFrame) -> DataFrame:
         """One block per file with its `header` and no text: the empty range at the file's end."""

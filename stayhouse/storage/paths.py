@@ -29,6 +29,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def has_children(spark: SparkSession, folder: str) -> bool:
+    system, location = _locate(spark, folder)
+    return system.exists(location) and len(system.listStatus(location)) > 0
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
     system, location = _locate(spark, folder)

@@ -16,8 +16,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayhouse.operators.joins import lookup, matching_keys
+from stayhouse.operators.joins import lookup, matching_keys, union_all
 from stayhouse.schema import Table
+from stayhouse.session import no_rows
 from stayhouse.storage import paths
 from stayhouse.storage.scratch import scratch_path
 
@@ -27,7 +28,6 @@ BATCH = "load_batch"
 
 _NAME = r"\w+"
 _LOAD_NAME = r"[\w.-]+"
-_COMPLETE_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 _HISTORY_LINEAGE = (f"0L AS {BATCH}", f"'' AS {LOAD_ID}")
 
 
@@ -97,15 +97,21 @@ class Warehouse:
 
     def read(self, table: Table, *, lineage: bool = False) -> DataFrame:
         """The rows stored at this moment, with `load_batch` and `load_id` if `lineage` is set."""
-        rows = self._scan(self._folder(table), f"{table.ddl}, {BATCH} bigint, {LOAD_ID} string")
+        layout = f"{table.ddl}, {BATCH} bigint, {LOAD_ID} string"
+        parts = []
         if table.name in self.history:
-            history = self.spark.read.schema(table.ddl).options(**_COMPLETE_READ).parquet(self.history[table.name])
-            rows = history.selectExpr("*", *_HISTORY_LINEAGE).unionByName(rows)
+            parts.append(self._scan(self.history[table.name], table.ddl).selectExpr("*", *_HISTORY_LINEAGE))
+        if paths.has_children(self.spark, self._folder(table)):
+            parts.append(self._scan(self._folder(table), layout))
+        rows = union_all(parts) if parts else no_rows(self.spark, layout)
         return rows if lineage else rows.drop(BATCH, LOAD_ID)
 
     def read_load(self, table: Table, load_id: str) -> DataFrame:
         """The rows that one load added, with their `load_batch`."""
-        return self._scan(self._load_folder(table, load_id), f"{table.ddl}, {BATCH} bigint")
+        layout = f"{table.ddl}, {BATCH} bigint"
+        if not self.has_load(table, load_id):
+            return no_rows(self.spark, layout)
+        return self._scan(self._load_folder(table, load_id), layout)
 
     def read_without(self, table: Table, load_id: str) -> DataFrame:
         """The table as a load found it, even if an earlier attempt at that load has written."""
@@ -151,11 +157,9 @@ class Warehouse:
             raise FileNotFoundError(f"{name} has not been published in {self.root}")
         return self.spark.read.parquet(f"{self.root}/{name}/{editions[-1]}")
 
-    def _scan(self, folder: str, ddl: str) -> DataFrame:
-        """A missing folder has no rows, whereas an unreadable one is an error."""
-        if not paths.exists(self.spark, folder):
-            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{ddl}>>)) LIMIT 0")
-        return self.spark.read.schema(ddl).options(**_COMPLETE_READ).parquet(folder)
+    def _scan(self, path: str, ddl: str) -> DataFrame:
+        """An unreadable file is an error in any session, as a load would take its keys for new."""
+        return self.spark.read.load(path, "parquet", ddl, ignoreCorruptFiles=False, ignoreMissingFiles=False)
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
@@ -176,10 +180,11 @@ class Warehouse:
         """A table with history shows in the catalog as a view over its history and its loads."""
         if not self._created:
             self.create_database()
+        paths.make_folder(self.spark, self._folder(table))
         physical = self._physical(table)
         partitioning = f"PARTITIONED BY ({LOAD_ID} string)"
         self._create_external(physical, f"{table.ddl}, {BATCH} bigint", self._folder(table), partitioning)
-        if paths.exists(self.spark, self._folder(table)):
+        if paths.has_children(self.spark, self._folder(table)):
             self.spark.catalog.recoverPartitions(physical)
         if table.name in self.history:
             history = self.qualified(f"{table.name}_history")
