@@ -36,16 +36,26 @@ def rounded_ratio_sql(numerator: str, denominator: str, places: int = 2) -> str:
     """SQL for a quotient with halves rounded away from zero, null unless the denominator is above 0.
 
     Decimal division has already rounded its result, so rounding that again can push a value just
-    below a half over it. Taking off the remainder first makes the division exact.
+    below a half over it. A quotient that is cut off after one more place always rounds correctly.
     """
-    top = f"CAST({numerator} AS DECIMAL(29, 2))"
-    bottom = f"CAST({denominator} AS DECIMAL(25, 2))"
-    step = f"({bottom} * {Decimal(1).scaleb(-places)}BD)"
-    nudged = f"({top} + IF({top} < 0, -0.5BD, 0.5BD) * {step})"
-    quotient = f"({nudged} - {nudged} % {step}) / {bottom}"
+    top, bottom = f"CAST({numerator} AS DECIMAL(29, 2))", f"CAST({denominator} AS DECIMAL(25, 2))"
+    quotient = f"({top} - {top} % ({bottom} * {_unit(places + 1)})) / {bottom}"
     return f"IF({bottom} > 0, CAST({quotient} AS DECIMAL(25, {places})), NULL)"
 
 
+def rounded_mean_sql(column: str, places: int) -> str:
+    """SQL for the aggregate mean of a money column, rounded like `rounded_ratio_sql`.
+
+    A mean is no larger than its values, so the far cheaper integer division cannot overflow.
+    """
+    units = f"(sum({column}) * {10 ** (places + 1)}) DIV nullif(count({column}), 0)"
+    return f"CAST(({units}) * {_unit(places + 1)} AS DECIMAL(25, {places}))"
+
+
+def _unit(places: int) -> str:
+    return f"{Decimal(1).scaleb(-places):f}BD"
+
+
 def rounded_ratio(numerator: str, denominator: str, places: int = 2) -> Column:
     """`rounded_ratio_sql` as a column; both sides are SQL expressions."""
     return F.expr(rounded_ratio_sql(numerator, denominator, places))

@@ -90,13 +90,9 @@ def labels_where(conditions: Mapping[str, str]) -> Column:
     return F.expr(f"concat_ws(','{''.join(labels)})")
 
 
-def struct_json(struct: Column | str) -> Column:
-    """A struct as a JSON object. Two structs give equal text exactly if their values are equal."""
-    return F.to_json(struct, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-
-
 def row_json(columns: Iterable[str]) -> Column:
-    return struct_json(F.struct(*columns))
+    """The columns as one JSON object. Two rows give equal text exactly if their values are equal."""
+    return F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
 
 
 def row_digest(columns: Iterable[str]) -> Column:

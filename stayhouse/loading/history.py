@@ -8,13 +8,14 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayhouse.functions.numbers import total
 from stayhouse.loading.ledger import close_run, table_totals
 from stayhouse.loading.loader import Load, as_nightly_batches, as_one_batch, is_blank
 from stayhouse.operators.joins import lookup, union_all
+from stayhouse.operators.star import sum_across
 from stayhouse.results import JobResult
 from stayhouse.schema import LOAD_ORDER, NIGHTLY_FACTS, Table
-from stayhouse.session import constant_rows
+from stayhouse.session import concurrently, constant_rows
+from stayhouse.storage.scratch import materialize
 
 
 def load_everything(load: Load, read: Callable[[Table], DataFrame]) -> JobResult:
@@ -47,26 +48,35 @@ def backfill(
 
 def insert_only_audit(read: Callable[[Table], DataFrame], tables: Sequence[Table] = NIGHTLY_FACTS) -> DataFrame:
     """Per table and night: what insert-only loading adds, skips harmlessly, and loses as corrections."""
-    fates = union_all(_fates(table, read(table)) for table in tables)
-    counts = (
-        total(F.when(F.col("fate") == fate, F.col("count"))).alias(fate)
-        for fate in ("blank_rows", "inserted", "skipped_same", "skipped_changed")
-    )
-    return fates.groupBy("table_name", "export_date").agg(total("count").alias("rows_read"), *counts)
+
+    def counts(table: Table) -> DataFrame:
+        rows, blank = read(table), is_blank(table).cast("int")
+        delivered = rows.select("export_date", F.lit(1).alias("rows_read"), blank.alias("blank_rows"))
+        skipped = skipped_rows(table, rows).selectExpr(
+            "export_date", "IF(changed, 0, copies) AS skipped_same", "IF(changed, copies, 0) AS skipped_changed"
+        )
+        return union_all([delivered, skipped]).withColumn("table_name", F.lit(table.name))
+
+    night = ["table_name", "export_date"]
+    sums = sum_across(concurrently(read(tables[0]).sparkSession, counts, tables), night).fillna(0)
+    inserted = "rows_read - blank_rows - skipped_same - skipped_changed AS inserted"
+    return sums.selectExpr(*night, "rows_read", "blank_rows", inserted, "skipped_same", "skipped_changed")
 
 
-def _fates(table: Table, rows: DataFrame) -> DataFrame:
-    """A skipped row equals an inserted one exactly if its content first came on its key's first night."""
-    versions = rows.groupBy(*table.columns).count()
+def skipped_rows(table: Table, exports: DataFrame) -> DataFrame:
+    """The distinct rows whose key came in an earlier export, with their number of `copies`.
+
+    A row has `changed` unless its very content came on its key's first night. Only the few keys
+    that span several nights are looked at in full.
+    """
+    rows = exports.where(~is_blank(table))
+    spans = rows.groupBy(*table.key).agg(F.min("export_date").alias("key_since"), F.max("export_date").alias("until"))
+    resent = materialize(spans.where("key_since < until").drop("until"), "resent")
+    versions = lookup(rows, resent, table.key, "inner").groupBy(*table.columns, "key_since").count()
     # Copies are counted by now, so this window holds one row per night at most.
     content_since = F.min("export_date").over(Window.partitionBy(*table.content))
-    keys = rows.where(~is_blank(table)).groupBy(*table.key).agg(F.min("export_date").alias("key_since"))
-    fate = (
-        F.when(is_blank(table), "blank_rows")
-        .when(F.expr("export_date = key_since"), "inserted")
-        .when(F.expr("content_since = key_since"), "skipped_same")
-        .otherwise("skipped_changed")
-    )
-    return lookup(versions.withColumn("content_since", content_since), keys, table.key).select(
-        F.lit(table.name).alias("table_name"), "export_date", fate.alias("fate"), "count"
+    return (
+        versions.withColumn("changed", content_since > F.col("key_since"))
+        .where("export_date > key_since")
+        .selectExpr(*table.columns, "key_since AS first_export_date", "changed", "count AS copies")
     )

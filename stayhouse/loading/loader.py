@@ -16,26 +16,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayhouse.functions.text import struct_json
+from stayhouse.functions.text import row_json
 from stayhouse.loading.ledger import LEDGER, ledger_entries
 from stayhouse.operators.joins import lookup, matching_keys, union_all
 from stayhouse.quality.foreign_keys import flag_orphans
 from stayhouse.quality.quarantine import QUARANTINE
 from stayhouse.quality.rules import ROOM_CAP, apply_rules
-from stayhouse.schema import FOREIGN_KEYS, TABLES, Table
+from stayhouse.schema import TABLES, Table
 from stayhouse.session import concurrently
 from stayhouse.storage.scratch import materialize
 from stayhouse.storage.warehouse import BATCH, LOAD_ID, Warehouse, new_load_id
 
-Incoming = Mapping[Table, DataFrame]
-
 # The turn of rows that were stored before a load began.
 _EARLIER = -(2**62)
+_NOTES = ("table_name", "source", "outcome", "repaired_columns", "findings", "missing", "reason", "record")
 _TURNED_DOWN = "outcome IN ('malformed', 'rule_rejected', 'orphan')"
 
 
@@ -71,50 +70,38 @@ class Load:
     in_arrival_order: bool = False
     on_stored: Callable[[Table], None] | None = None
 
-    def run(self, incoming: Incoming) -> DataFrame:
-        """`store` the rows, unless this load is recorded as done; return its ledger."""
-        if incoming and not self.warehouse.has_load(LEDGER, self.load_id):
-            self.store(incoming)
-        return self.warehouse.read_load(LEDGER, self.load_id).drop(BATCH)
-
-    def store(self, incoming: Incoming) -> DataFrame:
-        """Load parents before their children, and return all rows as `judge` saw them.
+    def run(self, incoming: Mapping[Table, DataFrame]) -> DataFrame:
+        """Load parents before their children, independent tables side by side; return the ledger.
 
-        The tables, the quarantine and the ledger are written from the same saved outcomes, so they
-        agree. The ledger comes last and marks the load as done.
+        A table's rows are stored together with the outcomes of all its incoming rows. The
+        quarantine and the ledger are drawn from those, so the three agree even across a retry.
+        The ledger comes last and marks the load as done.
         """
-        generations = []
-        for tables in _generations(incoming):
-            judged = materialize(self.judge({table: incoming[table] for table in tables}), "outcomes")
-            concurrently(self.warehouse.spark, partial(self._append, judged), tables)
-            generations.append(judged)
-        judged = union_all(generations)
-        self.warehouse.append_new(QUARANTINE, judged.where(_TURNED_DOWN), self.load_id)
-        self.warehouse.append(LEDGER, ledger_entries(judged, self.strict), self.load_id)
-        return judged
-
-    def judge(self, incoming: Incoming) -> DataFrame:
+        warehouse = self.warehouse
+        if incoming and not warehouse.has_load(LEDGER, self.load_id):
+            for tables in _generations(incoming):
+                concurrently(warehouse.spark, lambda table: self._store(table, incoming[table]), tables)
+            outcomes = warehouse.read_notes(incoming, self.load_id, ", ".join(f"{name} string" for name in _NOTES))
+            warehouse.append_new(QUARANTINE, outcomes.where(_TURNED_DOWN), self.load_id)
+            warehouse.append(LEDGER, ledger_entries(outcomes, self.strict), self.load_id)
+        return warehouse.read_load(LEDGER, self.load_id).drop(BATCH)
+
+    def judge(self, table: Table, incoming: DataFrame) -> DataFrame:
         """Repair the rows and decide each one's `outcome`, without changing the warehouse.
 
         It is 'rule_rejected', 'orphan', 'held', 'skipped' or 'inserted', whichever applies first.
-        The tables are stacked so that they share their joins; a row's own columns are packed into
-        a struct that is named after its table.
         """
-        checked = union_all(_packed(table, apply_rules(rows, self.room_cap)) for table, rows in incoming.items())
-        foreign_keys = [key for key in FOREIGN_KEYS if key.column in checked.columns]
-        rows = flag_orphans(checked, foreign_keys, cache(self._read_parent), BATCH if self.in_arrival_order else None)
+        checked = apply_rules(incoming, self.room_cap)
+        turn = BATCH if self.in_arrival_order else None
+        rows = flag_orphans(checked, table.foreign_keys, cache(self._read_parent), turn)
         rows = _decide(rows, "CASE WHEN violations <> '' THEN 'rule_rejected' WHEN missing <> '' THEN 'orphan' END")
         if self.strict:
-            rows = _hold_flawed_batches(materialize(rows, "checked"))
-        stored = union_all(
-            self.warehouse.read_without(table, self.load_id).selectExpr(*_identity(table)) for table in incoming
-        )
-        several_batches = any(BATCH in rows.columns for rows in incoming.values())
-        rows = _insert_first_arrivals(rows, matching_keys(stored, checked, stored.columns), several_batches)
-        return _explain_rejections(rows, incoming).drop("key", *(key.column for key in foreign_keys))
-
-    def _append(self, judged: DataFrame, table: Table) -> None:
-        self.warehouse.append(table, rows_of(judged, table, BATCH).where("outcome = 'inserted'"), self.load_id)
+            rows = _hold_flawed_batches(rows)
+        stored = matching_keys(self.warehouse.read_without(table, self.load_id), checked, table.key)
+        return _annotate(table, _insert_first_arrivals(rows, stored))
+
+    def _store(self, table: Table, incoming: DataFrame) -> None:
+        self.warehouse.append_where(table, self.judge(table, incoming), "outcome = 'inserted'", _NOTES, self.load_id)
         if self.on_stored:
             self.on_stored(table)
 
@@ -123,11 +110,6 @@ class Load:
         return self.warehouse.read(table, lineage=True).withColumn(BATCH, turn)
 
 
-def rows_of(judged: DataFrame, table: Table, *carried: str) -> DataFrame:
-    """One table's judged rows, unpacked, with their `outcome`."""
-    return judged.where(f"table_name = '{table.name}'").selectExpr(f"{table.name}.*", "outcome", *carried)
-
-
 def _generations(tables: Iterable[Table]) -> list[list[Table]]:
     """Tables grouped by the length of their longest chain of parents."""
 
@@ -138,23 +120,6 @@ def _generations(tables: Iterable[Table]) -> list[list[Table]]:
     return [[table for table in depths if depths[table] == level] for level in sorted(set(depths.values()))]
 
 
-def _identity(table: Table) -> list[str]:
-    """SQL for a row's key in a form that all tables share."""
-    parts = ", ".join(f"string({name})" for name in table.key)
-    return [f"'{table.name}' AS table_name", f"array({parts}) AS key"]
-
-
-def _packed(table: Table, checked: DataFrame) -> DataFrame:
-    optional = {BATCH: "0L", "reason": "string(NULL)", "record": "string(NULL)"}
-    return checked.selectExpr(
-        *_identity(table),
-        *("source", "outcome", "repaired_columns", "violations", "findings"),
-        *(name if name in checked.columns else f"{default} AS {name}" for name, default in optional.items()),
-        *(key.column for key in table.foreign_keys),
-        f"struct({', '.join(table.columns)}) AS {table.name}",
-    )
-
-
 def _decide(rows: DataFrame, outcome: str) -> DataFrame:
     """Give the rows that are still undecided an outcome, where this SQL expression has one."""
     return rows.withColumn("outcome", F.expr(f"coalesce(outcome, {outcome})"))
@@ -162,21 +127,27 @@ def _decide(rows: DataFrame, outcome: str) -> DataFrame:
 
 def _hold_flawed_batches(rows: DataFrame) -> DataFrame:
     flawed = rows.where("outcome = 'malformed' OR findings <> '' OR missing <> ''")
-    held = flawed.selectExpr("table_name", "source", "'held' AS _held").distinct()
-    return _decide(lookup(rows, held, ["table_name", "source"]), "_held").drop("_held")
+    held = materialize(flawed.selectExpr("source", "'held' AS _held").distinct(), "held")
+    return _decide(lookup(rows, held, ["source"]), "_held").drop("_held")
 
 
-def _insert_first_arrivals(rows: DataFrame, stored_keys: DataFrame, several_batches: bool) -> DataFrame:
+def _insert_first_arrivals(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
     key = stored_keys.columns
-    arrivals = stored_keys.selectExpr("*", f"{_EARLIER} AS _first")
-    if several_batches:
-        valid = rows.where("outcome IS NULL").selectExpr(*key, f"{BATCH} AS _first")
-        arrivals = union_all([arrivals, valid]).groupBy(*key).agg(F.min("_first").alias("_first"))
-    return _decide(lookup(rows, arrivals, key), f"IF(_first < {BATCH}, 'skipped', 'inserted')").drop("_first")
-
-
-def _explain_rejections(rows: DataFrame, tables: Iterable[Table]) -> DataFrame:
-    reason = F.expr("coalesce(reason, IF(outcome = 'orphan', 'no parent for ' || missing, violations))")
-    record = F.coalesce("record", *(struct_json(table.name) for table in tables))
-    turned_down = F.expr(_TURNED_DOWN)
-    return rows.withColumns({"reason": F.when(turned_down, reason), "record": F.when(turned_down, record)})
+    arrivals, is_late = stored_keys.selectExpr("*", f"{_EARLIER} AS _first"), "_first IS NOT NULL"
+    if BATCH in rows.columns:
+        valid = rows.where("outcome IS NULL").selectExpr(*key, f"{BATCH} AS _first", f"{BATCH} AS _last")
+        spans = union_all([arrivals, valid]).groupBy(*key).agg(F.expr("min(_first) _first"), F.expr("max(_last) _last"))
+        arrivals, is_late = spans.where("_first < _last").drop("_last"), f"_first < {BATCH}"
+    return _decide(lookup(rows, arrivals, key), f"IF({is_late}, 'skipped', 'inserted')").drop("_first")
+
+
+def _annotate(table: Table, rows: DataFrame) -> DataFrame:
+    """Give the rows that were turned down the `reason` and `record` that the quarantine shows."""
+    notes = {
+        "reason": F.expr("IF(outcome = 'orphan', 'no parent for ' || missing, violations)"),
+        "record": row_json(table.columns),
+    }
+    if "record" in rows.columns:
+        notes = {name: F.coalesce(name, note) for name, note in notes.items()}
+    notes = {name: F.when(F.expr(_TURNED_DOWN), note) for name, note in notes.items()}
+    return rows.withColumns({"table_name": F.lit(table.name), **notes})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stayhouse.defaults import CUTOVER
 from stayhouse.loading import history, keyed, sync
 from stayhouse.loading.ledger import file_results
-from stayhouse.loading.loader import Load, as_nightly_batches, as_one_batch, rows_of
+from stayhouse.loading.loader import Load, as_nightly_batches, as_one_batch
 from stayhouse.operators.bloom import build_filter, might_contain
 from stayhouse.quality.rules import ROOM_CAP
 from stayhouse.schema import BOOKINGS, DATES, INVENTORY, LOAD_ORDER, MEMBERS, REVENUE, REVIEWS
@@ -79,8 +79,8 @@ def load_guest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     load = Load(trial_warehouse(spark, data_dir, MEMBERS))
     bookings = read_table(spark, data_dir, BOOKINGS).dropna(subset="booking_id")
     reviews = as_nightly_batches(REVIEWS, read_table(spark, data_dir, REVIEWS))
-    judged = load.store({BOOKINGS: as_one_batch(BOOKINGS, bookings, "all exports"), REVIEWS: reviews})
-    return rows_of(judged, REVIEWS).select("booking_id", "review_date", "score", "export_date", "outcome")
+    load.run({BOOKINGS: as_one_batch(BOOKINGS, bookings, "all exports"), REVIEWS: reviews})
+    return load.judge(REVIEWS, reviews).select("booking_id", "review_date", "score", "export_date", "outcome")
 
 
 def nightly_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,12 +61,15 @@ def sync_folder(folder: DropFolder, load: Load, *, file_name: str | None = None,
 def load_files(folder: DropFolder, files: DataFrame, load: Load) -> DataFrame:
     """Load registered files, each as one batch, by time and then path; return the ledger.
 
-    The list of files is stored first, so a retry works on the same files whatever has arrived since.
+    The list of files is stored first, so a retry works on the same files whatever has arrived
+    since, and it reads only those of the tables that are not stored yet.
     """
     in_turn = files.orderBy("modified_at", "file_path").withColumn(BATCH, F.monotonically_increasing_id())
     load.warehouse.append(SYNCED_FILES, in_turn, load.load_id)
     batches = load.warehouse.read_load(SYNCED_FILES, load.load_id)
-    records = read_records(folder, batches)
+    tables = _tables_of(batches)
+    unread = [table.name for table in tables if not load.warehouse.has_load(table, load.load_id)]
+    records = read_records(folder, batches.where(F.col("table_name").isin(unread)))
     bookkeeping = (
         "date(modified_at) AS export_date",
         "file_path AS source",
@@ -75,7 +78,7 @@ def load_files(folder: DropFolder, files: DataFrame, load: Load) -> DataFrame:
         "reason",
         "record",
     )
-    return load.run({table: typed_rows(records, table, *bookkeeping) for table in _tables_of(batches)})
+    return load.run({table: typed_rows(records, table, *bookkeeping) for table in tables})
 
 
 def rows_added(load: Load, table: Table) -> DataFrame:

@@ -15,6 +15,7 @@ from stayhouse.operators.medians import exact_median
 from stayhouse.operators.ranking import latest_per_key
 from stayhouse.operators.series import constant_runs
 from stayhouse.schema import MONEY_TOTAL
+from stayhouse.storage.scratch import materialize
 
 OUTLIER_FACTOR = 5
 
@@ -78,7 +79,7 @@ def outliers(snapshots: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
         "snapshot_id", *stay, "discounted_price_vnd"
     )
     sound = priced.where(snapshot.has_price() & snapshot.has_hotel()).distinct()
-    medians = exact_median(sound, stay, "discounted_price_vnd")
+    medians = materialize(exact_median(sound, stay, "discounted_price_vnd"), "medians")
     price, median = F.col("discounted_price_vnd"), F.col("median")
     reason = (
         F.when(price <= 0, "not_positive")

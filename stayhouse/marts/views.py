@@ -12,7 +12,7 @@ from string import Formatter
 
 from pyspark.sql import DataFrame
 
-from stayhouse.functions.numbers import rounded_ratio_sql
+from stayhouse.functions.numbers import rounded_mean_sql, rounded_ratio_sql
 from stayhouse.functions.snapshots import RATING_FORM
 from stayhouse.functions.text import TRUE_FORM
 from stayhouse.schema import MONEY_TOTAL, TABLES, Table
@@ -117,24 +117,17 @@ COMPETITOR_PRICING = Mart(
     ),
     classes AS (
         SELECT checkin_date, source_platform, hotel_id, competitor_hotel_name, mapped_room_type_id,
-               sum(price) AS price_sum,
-               count(price) AS prices,
+               {rounded_mean_sql("price", 0)} AS avg_discounted_price_vnd,
                min(price) AS min_price_vnd,
                max(price) AS max_price_vnd,
                count_if(is_sold_out RLIKE r'{TRUE_FORM}') AS sold_out_count,
-               sum(rating) AS rating_sum,
-               count(rating) AS ratings
+               CAST({rounded_mean_sql("rating", 1)} AS DECIMAL(3, 1)) AS avg_rating
         FROM offers
         GROUP BY ALL
     ),
     stars AS (SELECT hotel_id, max(star_rating) AS star_rating FROM {{dim_hotel}} GROUP BY hotel_id)
-    SELECT checkin_date, source_platform, hotel_id, competitor_hotel_name, star_rating,
-           mapped_room_type_id,
-           {rounded_ratio_sql("price_sum", "prices", 0)} AS avg_discounted_price_vnd,
-           min_price_vnd,
-           max_price_vnd,
-           sold_out_count,
-           CAST({rounded_ratio_sql("rating_sum", "ratings", 1)} AS DECIMAL(3, 1)) AS avg_rating
+    SELECT checkin_date, source_platform, hotel_id, competitor_hotel_name, star_rating, mapped_room_type_id,
+           avg_discounted_price_vnd, min_price_vnd, max_price_vnd, sold_out_count, avg_rating
     FROM classes LEFT JOIN stars USING (hotel_id)
     """,
 )
@@ -144,14 +137,11 @@ OWN_VS_MARKET = Mart(
     "mart_own_vs_market_price",
     "checkin_date",
     f"""
-    WITH sums AS (
-        SELECT checkin_date,
-               sum(avg_discounted_price_vnd) AS price_sum,
-               count(avg_discounted_price_vnd) AS prices
+    WITH market AS (
+        SELECT checkin_date, {rounded_mean_sql("avg_discounted_price_vnd", 0)} AS price
         FROM {{mart_competitor_pricing_summary}}
         GROUP BY checkin_date
-    ),
-    market AS (SELECT checkin_date, {rounded_ratio_sql("price_sum", "prices", 0)} AS price FROM sums)
+    )
     SELECT checkin_date,
            own.adr AS own_adr,
            market.price AS market_avg_price_vnd,

@@ -6,12 +6,13 @@ rows. MLlib then only sees a handful of dense features, whatever the size of the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stayhouse.storage.scratch import materialize
@@ -36,35 +37,32 @@ def log_odds_table(cases: DataFrame, category: str, prior_weight: float) -> Data
 
 
 def fit_probability(cases: DataFrame, features: Sequence[str]) -> Column:
-    """Logistic regression of `label` on SQL `features`, as an expression to score any rows with.
-
-    Cases with equal features are merged by adding their `weight`, so iterations are cheap.
-    """
-    cells = _training_set(cases, features, "label", "weight").groupBy("features", "label")
-    model = LogisticRegression(weightCol="weight", regParam=RIDGE, tol=1e-8)
-    score = _fit(model.fit, cells.agg(F.sum("weight").alias("weight")), features)
+    """Logistic regression of `label` on SQL `features`, as an expression to score any rows with."""
+    cells = _by_features(cases, features, "label").agg(F.sum("weight").alias("weight"))
+    score = _fit(LogisticRegression(weightCol="weight", regParam=RIDGE, tol=1e-8), cells, features)
     return 1 / (1 + F.exp(-F.coalesce(score, F.lit(0.0))))
 
 
 def fit_value(cases: DataFrame, features: Sequence[str]) -> Column:
-    """Least squares of `label` on SQL `features` in one pass, as an expression; null without cases."""
-    model = LinearRegression(solver="normal", regParam=RIDGE)
-    return _fit(model.fit, _training_set(cases, features, "label"), features)
+    """Least squares of `label` on SQL `features`, as an expression; it is null without cases."""
+    cells = _by_features(cases, features).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    return _fit(LinearRegression(weightCol="weight", regParam=RIDGE, solver="normal"), cells, features)
 
 
 def _value(feature: str) -> str:
     return f"coalesce(double({feature}), 0D)"
 
 
-def _training_set(cases: DataFrame, features: Sequence[str], *others: str) -> DataFrame:
-    return cases.selectExpr(f"array({', '.join(map(_value, features))}) AS features", *others)
+def _by_features(cases: DataFrame, features: Sequence[str], *others: str) -> GroupedData:
+    """Cases with equal features can be merged into one weighted case without changing the fit."""
+    return cases.groupBy(F.expr(f"array({', '.join(map(_value, features))}) AS features"), *others)
 
 
-def _fit(fit: Callable, cases: DataFrame, features: Sequence[str]) -> Column:
+def _fit(estimator: Estimator, cells: DataFrame, features: Sequence[str]) -> Column:
     """The fitted linear term as plain SQL arithmetic, which scores rows inside generated code."""
-    cases = materialize(cases, "training")
-    if cases.isEmpty():
+    cells = materialize(cells, "training")
+    if cells.isEmpty():
         return F.lit(None).cast("double")
-    model = fit(cases.withColumn("features", array_to_vector(F.col("features"))))
+    model = estimator.fit(cells.withColumn("features", array_to_vector(F.col("features"))))
     terms = zip([model.intercept, *model.coefficients], ["1", *features])
     return F.expr(" + ".join(f"double('{weight:.{COEFFICIENT_DIGITS}f}') * {_value(term)}" for weight, term in terms))

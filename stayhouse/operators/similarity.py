@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayhouse.operators.joins import lookup, union_all
+from stayhouse.session import shuffle_width
 from stayhouse.storage.scratch import materialize
 
 FIRST_PIECE = 12
@@ -34,7 +35,7 @@ def close_texts(texts: DataFrame, edits: int, *, crowd: int = CROWD, first_piece
     )
     settled, spelled, piece = [], 0, first_piece
     while True:
-        extended = _extend(entries, edits, spelled, piece)
+        extended = materialize(_extend(entries, edits, spelled, piece), "variants")
         sizes = extended.groupBy("size", "bucket").agg(F.count("*").alias("texts")).where("texts > 1")
         shared = materialize(lookup(extended, sizes, ["size", "bucket"], "inner"), "variants")
         spelled, piece = spelled + piece, 2 * piece
@@ -49,7 +50,9 @@ def _extend(entries: DataFrame, edits: int, spelled: int, piece: int) -> DataFra
     """Spell the variants' next `piece` characters in every way that the remaining `deletions` allow."""
     nowhere = piece + 1
     ahead = f"substring(text, {spelled} + length(text) - size - deletions + 1, {piece} + deletions)"
-    variants = entries.selectExpr("text", "size", "bucket", "deletions", f"{ahead} AS ahead", "1 AS place")
+    variants = entries.repartition(shuffle_width(entries.sparkSession), "text").selectExpr(
+        "text", "size", "bucket", "deletions", f"{ahead} AS ahead", "1 AS place"
+    )
     for _ in range(edits):
         places = F.expr(f"explode(sequence(IF(deletions > 0, place, {nowhere}), {nowhere}))")
         variants = (
@@ -67,7 +70,8 @@ def _extend(entries: DataFrame, edits: int, spelled: int, piece: int) -> DataFra
 
 
 def _verified_pairs(entries: DataFrame, edits: int) -> DataFrame:
-    one, other = (entries.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
+    buckets = entries.repartition(shuffle_width(entries.sparkSession), "size", "bucket")
+    one, other = (buckets.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
     return (
         one.join(other, ["size", "bucket"])
         .where("text_a < text_b")
@@ -92,12 +96,11 @@ def close_pairs(rows: DataFrame, edits: int, *, tile: int = TILE) -> DataFrame:
     def side(table: DataFrame, suffix: str) -> DataFrame:
         return table.toDF(*(f"{name}_{suffix}" for name in table.columns))
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         union_all([close_texts(texts.select("text"), edits), equal])
         .join(side(tiles, "a"), "text_a")
         .join(side(tiles, "b"), "text_b")
-        .repartition(tasks, "text_a", "tile_a")
+        .repartition(shuffle_width(rows.sparkSession), "text_a", "tile_a")
         .join(side(members, "a"), ["text_a", "tile_a"])
         .join(side(members, "b"), ["text_b", "tile_b"])
         .where("distance > 0 OR id_a < id_b")

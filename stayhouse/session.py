@@ -71,6 +71,11 @@ def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{ddl}>>)) LIMIT 0")
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks for a step that multiplies its rows, which Spark would size by its input."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for heavy per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -23,8 +23,6 @@ BLOCK_BYTES = 16 << 20
 MIN_TASK_BYTES = 1 << 20
 MAX_TASK_BYTES = 128 << 20
 
-_ENTRY = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
-
 
 class SourceError(Exception):
     """A folder or file that a job was asked to read is missing or belongs to no table."""
@@ -92,12 +90,18 @@ class DropFolder:
             "'' AS file_path", "CAST(NULL AS bigint) AS size_bytes", "CAST(NULL AS timestamp_ntz) AS modified_at"
         )
         entries = (
-            root.mapInArrow(partial(file_tasks.list_folders, uri, False), _ENTRY)
+            root.mapInArrow(partial(file_tasks.list_folders, uri, False), file_tasks.ENTRY_DDL)
             .repartition(cores)
-            .mapInArrow(partial(file_tasks.list_folders, uri, True), _ENTRY)
+            .mapInArrow(partial(file_tasks.list_folders, uri, True), file_tasks.ENTRY_DDL)
         )
         return self.describe(materialize(entries.where(F.col("size_bytes").isNotNull()), "files"))
 
+    def watch(self, quiet_seconds: float) -> DataFrame:
+        """A stream whose every trigger lists the files that nobody has written to for `quiet_seconds`."""
+        self.spark.dataSource.register(file_tasks.FolderSource)
+        reader = self.spark.readStream.format(file_tasks.FolderSource.name())
+        return reader.load(root=self.uri, tasks=self.spark.sparkContext.defaultParallelism, quiet_seconds=quiet_seconds)
+
     def describe(self, files: DataFrame) -> DataFrame:
         """Complete listed files with their `table_name` and any recorded time."""
         if self.recorded_times is not None:

@@ -1,8 +1,8 @@
-"""What executors do with the files of a drop folder: list, read and write them.
+"""What executors do with the files of a drop folder: list, watch, read and write them.
 
 Spark's own file sources leave out empty files and names that start with '_' or '.', and they read
 a CSV file with quoted line breaks in a single task. A drop folder needs all files accounted for,
-whatever their size, so these `mapInArrow` tasks move the bytes and Spark SQL interprets them.
+whatever their size, so these tasks move the bytes and Spark SQL interprets them.
 """
 
 from __future__ import annotations
@@ -11,14 +11,20 @@ import codecs
 import io
 import os
 import posixpath
+import time
 from collections.abc import Iterator
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 Batches = Iterator[pa.RecordBatch]
 
+ENTRY_DDL = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
+ENTRY = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")})
+
 _OUTPUT_BATCH_CHARACTERS = 8 << 20
 
 
@@ -29,18 +35,65 @@ def _open_root(root: str) -> tuple[fs.FileSystem, str]:
 
 def list_folders(root: str, recursive: bool, entries: Batches) -> Batches:
     """Replace each folder entry, marked by a null size, with the entries inside it."""
-    system, base = _open_root(root)
     for batch in entries:
-        is_folder = batch["size_bytes"].is_null()
-        yield batch.filter(batch["size_bytes"].is_valid())
-        for folder in batch.filter(is_folder)["file_path"].to_pylist():
-            found = system.get_file_info(fs.FileSelector(posixpath.join(base, folder), recursive=recursive))
-            columns = [
-                [info.path[len(base) :].lstrip("/") for info in found],
-                [info.size for info in found],
-                [info.mtime_ns // 1000 if info.is_file else None for info in found],
-            ]
-            yield pa.record_batch(columns, schema=batch.schema)
+        yield batch.filter(batch["size_bytes"].is_valid()).cast(ENTRY)
+        yield from _list(root, _folders(batch), recursive)
+
+
+def _folders(entries: pa.RecordBatch) -> list[str]:
+    return entries.filter(entries["size_bytes"].is_null())["file_path"].to_pylist()
+
+
+def _list(root: str, folders: list[str], recursive: bool) -> Batches:
+    system, base = _open_root(root)
+    for folder in folders:
+        found = system.get_file_info(fs.FileSelector(posixpath.join(base, folder), recursive=recursive))
+        columns = [
+            [info.path[len(base) :].lstrip("/") for info in found],
+            [info.size for info in found],
+            [info.mtime_ns // 1000 if info.is_file else None for info in found],
+        ]
+        yield pa.record_batch(columns, schema=ENTRY)
+
+
+class FolderSource(DataSource):
+    """The streaming source `drop_folder`: each trigger gives the files that have come to rest.
+
+    Its options are the `root` URI, the number of `tasks` that share the listing, and the
+    `quiet_seconds` for which a file must have been left alone.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "drop_folder"
+
+    def schema(self) -> str:
+        return ENTRY_DDL
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return _FolderWatcher(self.options["root"], int(self.options["tasks"]), float(self.options["quiet_seconds"]))
+
+
+class _FolderWatcher(DataSourceStreamReader):
+    def __init__(self, root: str, tasks: int, quiet_seconds: float) -> None:
+        self.root, self.tasks, self.quiet = root, tasks, int(quiet_seconds * 1e6)
+
+    def initialOffset(self) -> dict:
+        return {"microseconds": 0}
+
+    def latestOffset(self) -> dict:
+        return {"microseconds": time.time_ns() // 1000}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        trees = _folders(next(_list(self.root, [""], False)))
+        shares = [(trees[task :: self.tasks], True) for task in range(min(self.tasks, len(trees)))]
+        return [InputPartition((*share, end["microseconds"])) for share in [([""], False), *shares]]
+
+    def read(self, partition: InputPartition) -> Batches:
+        folders, recursive, now = partition.value
+        for entries in _list(self.root, folders, recursive):
+            age = pc.subtract(now, entries["modified_at"].cast(pa.int64()))
+            yield entries.filter(pc.greater_equal(pc.abs(age), self.quiet))
 
 
 def count_quotes(root: str, ranges: Batches) -> Batches:

@@ -8,7 +8,7 @@ what makes every job safe to retry. A table takes one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
 from threading import Lock
 from uuid import uuid4
@@ -28,6 +28,7 @@ BATCH = "load_batch"
 
 _NAME = r"\w+"
 _LOAD_NAME = r"[\w.-]+"
+_LEFT_OUT = "_notes/left_out"
 _HISTORY_LINEAGE = (f"0L AS {BATCH}", f"'' AS {LOAD_ID}")
 
 
@@ -46,6 +47,12 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _stored_values(table: Table, rows: DataFrame) -> dict[str, str]:
+    """SQL for each stored column. Rows that name no batch belong to batch 0."""
+    values = {name: f"CAST(`{name}` AS {kind})" for name, kind in table.columns.items()}
+    return values | {BATCH: f"bigint({BATCH if BATCH in rows.columns else 0})"}
+
+
 class Warehouse:
     """The tables under `root`, registered in the catalog as `database`.
 
@@ -64,6 +71,7 @@ class Warehouse:
         self.root = paths.absolute(spark, root)
         self.database = _checked(database, _NAME)
         self.history = {name: paths.absolute(spark, path) for name, path in (history or {}).items()}
+        self._staging = f"{self.root}/_staging"
         self._created: set[str] = set()
         self._creating: dict[str, Lock] = {}
 
@@ -119,17 +127,32 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, load_id: str) -> DataFrame:
         """Add rows as one load, unless that load is there already; return what it holds."""
-        self.create(table)
-        if not self.has_load(table, load_id):
-            staged = f"{self.root}/_staging/{uuid4().hex}"
-            columns = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
-            batch = BATCH if BATCH in rows.columns else "0"
-            rows.selectExpr(*columns, f"CAST({batch} AS bigint) AS {BATCH}").write.parquet(staged)
-            paths.move(self.spark, staged, self._load_folder(table, load_id))
-        self.spark.sql(
-            f"ALTER TABLE {self._physical(table)} ADD IF NOT EXISTS PARTITION ({LOAD_ID} = '{load_id}')"
-        )
-        return self.read_load(table, load_id).drop(BATCH)
+        stored = (f"{value} AS `{name}`" for name, value in _stored_values(table, rows).items())
+        self._add_load(table, load_id, rows.selectExpr(*stored).write.parquet)
+        return self._scan(self._load_folder(table, load_id), table.ddl)
+
+    def append_where(self, table: Table, rows: DataFrame, condition: str, notes: Iterable[str], load_id: str) -> None:
+        """`append` the rows that meet a SQL condition, and keep the columns `notes` of all rows.
+
+        One pass writes both. Notes on the rows left out go to a hidden folder inside the load, so
+        the same move commits them.
+        """
+        stored = (f"IF(kept, {value}, NULL) AS `{name}`" for name, value in _stored_values(table, rows).items())
+        marked = rows.selectExpr("*", f"({condition}) IS TRUE AS kept").selectExpr(*stored, *notes, "kept")
+
+        def write(folder: str) -> None:
+            sides = paths.make_temporary_folder(self.spark, self._staging)
+            marked.write.parquet(sides, "append", partitionBy="kept")
+            for side, place in (("kept=true", folder), ("kept=false", f"{folder}/{_LEFT_OUT}")):
+                paths.make_folder(self.spark, f"{sides}/{side}")
+                paths.move(self.spark, f"{sides}/{side}", place)
+
+        self._add_load(table, load_id, write)
+
+    def read_notes(self, tables: Iterable[Table], load_id: str, ddl: str) -> DataFrame:
+        """The notes that `append_where` kept for a load, on stored rows and those left out alike."""
+        loads = [self._load_folder(table, load_id) for table in tables]
+        return self._scan([*loads, *(f"{load}/{_LEFT_OUT}" for load in loads)], ddl)
 
     def append_new(self, table: Table, rows: DataFrame, load_id: str) -> DataFrame:
         """`append` the rows whose key isn't stored yet, null equalling null. Their own repeats stay."""
@@ -142,9 +165,7 @@ class Warehouse:
         Earlier editions stay where they are, so that running queries can finish.
         """
         edition = f"{self.root}/{_checked(name, _NAME)}/edition-{new_load_id()}"
-        staged = f"{self.root}/_staging/{uuid4().hex}"
-        rows.write.parquet(staged)
-        paths.move(self.spark, staged, edition)
+        self._write_aside(edition, rows.write.parquet)
         self.create_database()
         self._create_external(self.qualified(name), Table(name, dict(rows.dtypes)).ddl, edition)
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_quoted(edition)}")
@@ -157,7 +178,18 @@ class Warehouse:
             raise FileNotFoundError(f"{name} has not been published in {self.root}")
         return self.spark.read.parquet(f"{self.root}/{name}/{editions[-1]}")
 
-    def _scan(self, path: str, ddl: str) -> DataFrame:
+    def _add_load(self, table: Table, load_id: str, write: Callable[[str], None]) -> None:
+        self.create(table)
+        if not self.has_load(table, load_id):
+            self._write_aside(self._load_folder(table, load_id), write)
+        self.spark.sql(f"ALTER TABLE {self._physical(table)} ADD IF NOT EXISTS PARTITION ({LOAD_ID} = '{load_id}')")
+
+    def _write_aside(self, target: str, write: Callable[[str], None]) -> None:
+        staged = f"{self._staging}/{uuid4().hex}"
+        write(staged)
+        paths.move(self.spark, staged, target)
+
+    def _scan(self, path: str | list[str], ddl: str) -> DataFrame:
         """An unreadable file is an error in any session, as a load would take its keys for new."""
         return self.spark.read.load(path, "parquet", ddl, ignoreCorruptFiles=False, ignoreMissingFiles=False)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlparse
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,50 +11,35 @@ from stayhouse.loading.sync import SYNCED_FILES, load_files
 from stayhouse.operators.joins import lookup
 from stayhouse.quality.rules import ROOM_CAP
 from stayhouse.sources.drop_folder import DropFolder
+from stayhouse.storage.scratch import materialize
 from stayhouse.storage.warehouse import Warehouse
 from stayhouse.streaming import runner
 
+QUIET_SECONDS = 30
+
 _JOB = "export_ingest"
 
 
 def start_export_ingest(
-    folder: DropFolder, warehouse: Warehouse, every: str | None = None, room_cap: int = ROOM_CAP
+    folder: DropFolder,
+    warehouse: Warehouse,
+    every: str | None = None,
+    quiet_seconds: float = QUIET_SECONDS,
+    room_cap: int = ROOM_CAP,
 ) -> StreamingQuery:
-    """Load each registered file once, by time and then path, with a ledger line per file.
+    """Load each new or changed registered file once it has been left alone for `quiet_seconds`.
 
-    Arrival order holds across tables, so a fact that comes before its parent is rejected even
-    within one trigger, and the result does not depend on how files fall into triggers. Files must
-    appear whole, for instance by being renamed into the folder.
+    Files go by time and then path across all tables, so a fact that comes before its parent is
+    rejected even within one trigger, and the result does not depend on how files fall into
+    triggers. Each file gets a line in the ledger.
     """
 
-    def store(arrived: DataFrame, number: int) -> None:
+    def store(listed: DataFrame, number: int) -> None:
         load = Load(warehouse, runner.trigger_id(_JOB, number), room_cap, in_arrival_order=True)
-        files = _overlooked(folder, load).unionByName(folder.describe(arrived))
-        load_files(folder, files.where(F.col("table_name").isNotNull()), load)
-
-    return runner.start(_JOB, _arrivals(folder), warehouse, store, every)
-
-
-def _arrivals(folder: DropFolder) -> DataFrame:
-    """The stream of new files, without their content."""
-    files = (
-        folder.spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxFileAge="36500d")
-        .load(folder.root)
-    )
-    inside = F.regexp_replace("path", "^[^/]*(//[^/]*)?", "")
-    root = unquote(urlparse(folder.uri).path).rstrip("/")
-    return files.select(
-        F.substr(inside, F.lit(len(root) + 2)).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS modified_at"),
-    )
-
-
-def _overlooked(folder: DropFolder, load: Load) -> DataFrame:
-    """New files that Spark's file source gives no row for: empty ones and those in hidden folders."""
-    hidden = F.col("file_path").rlike(r"(^|/)(\.|_[^/=]*/)")
-    files = folder.exports().where((F.col("size_bytes") == 0) | hidden)
-    known = load.warehouse.read_without(SYNCED_FILES, load.load_id).select("file_path")
-    return lookup(files, known, ["file_path"], "left_anti")
+        exports = folder.describe(listed).where(F.col("table_name").isNotNull())
+        synced = warehouse.read_without(SYNCED_FILES, load.load_id)
+        fresh = materialize(lookup(exports, synced, exports.columns, "left_anti"), "files")
+        if warehouse.has_load(SYNCED_FILES, load.load_id) or not fresh.isEmpty():
+            load_files(folder, fresh, load)
+
+    return runner.start(_JOB, folder.watch(quiet_seconds), warehouse, store, every)

@@ -28,7 +28,7 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export files in the order of their arrival and report what became of each."""
     warehouse = trial_warehouse(spark, data_dir, *schema.LOAD_ORDER)
     archive = read_table(spark, data_dir, schema.EXPORT_FILES)
-    replay_files(archive, partial(ingest.start_export_ingest, warehouse=warehouse))
+    replay_files(archive, partial(ingest.start_export_ingest, warehouse=warehouse, quiet_seconds=0))
     return file_results(warehouse.read(LEDGER))
 
 
