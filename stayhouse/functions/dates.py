@@ -20,6 +20,11 @@ def is_weekend(day: Column | str) -> Column:
     return F.weekday(day) >= 5
 
 
+def minute_number(moment: str) -> Column:
+    """The minute that holds a moment, counted from the start of 1970."""
+    return F.expr(f"unix_date(date(`{moment}`)) * 1440L + hour(`{moment}`) * 60 + minute(`{moment}`)")
+
+
 def period_start(moment: str, minutes: int) -> Column:
     """The start of the period of so many minutes, counted from the full hour, that holds a moment."""
     hour = (part(moment) for part in (F.year, F.month, F.dayofmonth, F.hour))

@@ -29,8 +29,8 @@ def merged_table(warehouse: Warehouse, table: Table) -> RevisedTable:
     return RevisedTable(warehouse, replace(table, name=f"{table.name}_current", columns=columns))
 
 
-def upsert(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
-    """Merge exported rows into `merged_table` and return the rows of the keys they touched.
+def upsert(warehouse: Warehouse, table: Table, batch: DataFrame) -> None:
+    """Merge exported rows into `merged_table`, adding new keys and updating stored ones.
 
     The latest export wins, and within it the greatest row, so batches may come in any order and
     more than once. Rows with a null in their key go to the quarantine.
@@ -48,8 +48,8 @@ def upsert(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
         )
 
     keyed = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in table.key))
-    keyless = as_quarantined(batch.where(~keyed), table, F.col("export_date"), F.lit("no key"))
+    keyless = as_quarantined(batch.where(~keyed), table, F.lit("no key"))
     warehouse.append_new(QUARANTINE, keyless, new_load_id())
     current = merged_table(warehouse, table)
     changes = batch.where(keyed).select(*table.columns, F.col("export_date").alias("first_export_date"))
-    return current.merge(changes, latest, current.next_revision())
+    current.merge(changes, latest, current.next_revision())

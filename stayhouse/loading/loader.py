@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import cache
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stayhouse.functions.text import row_json
 from stayhouse.loading.ledger import LEDGER, ledger_entries
 from stayhouse.operators.joins import lookup, matching_keys, union_all
-from stayhouse.quality.foreign_keys import flag_orphans
+from stayhouse.quality.foreign_keys import ParentKeys, flag_orphans, parent_keys
 from stayhouse.quality.quarantine import QUARANTINE
 from stayhouse.quality.rules import ROOM_CAP, apply_rules
 from stayhouse.schema import TABLES, Table
@@ -80,35 +80,47 @@ class Load:
         warehouse = self.warehouse
         if incoming and not warehouse.has_load(LEDGER, self.load_id):
             for tables in _generations(incoming):
-                concurrently(warehouse.spark, lambda table: self._store(table, incoming[table]), tables)
+                self._store({table: incoming[table] for table in tables})
             outcomes = warehouse.read_notes(incoming, self.load_id, ", ".join(f"{name} string" for name in _NOTES))
             warehouse.append_new(QUARANTINE, outcomes.where(_TURNED_DOWN), self.load_id)
             warehouse.append(LEDGER, ledger_entries(outcomes, self.strict), self.load_id)
         return warehouse.read_load(LEDGER, self.load_id).drop(BATCH)
 
-    def judge(self, table: Table, incoming: DataFrame) -> DataFrame:
+    def judge(self, incoming: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
         """Repair the rows and decide each one's `outcome`, without changing the warehouse.
 
         It is 'rule_rejected', 'orphan', 'held', 'skipped' or 'inserted', whichever applies first.
         """
+        parents = self._parents(incoming)
+        return {table: self._judge(table, rows, parents) for table, rows in incoming.items()}
+
+    def _store(self, incoming: Mapping[Table, DataFrame]) -> None:
+        unstored = {table: rows for table, rows in incoming.items() if not self.warehouse.has_load(table, self.load_id)}
+        parents = self._parents(unstored)
+
+        def store(table: Table) -> None:
+            judged = self._judge(table, incoming[table], parents)
+            self.warehouse.append_where(table, judged, "outcome = 'inserted'", _NOTES, self.load_id)
+            if self.on_stored:
+                self.on_stored(table)
+
+        concurrently(self.warehouse.spark, store, unstored)
+        for table in incoming.keys() - unstored.keys():
+            self.warehouse.announce(table, self.load_id)
+
+    def _parents(self, incoming: Mapping[Table, DataFrame]) -> dict[str, ParentKeys]:
+        turn = f"IF({LOAD_ID} = '{self.load_id}', {BATCH}, {_EARLIER})" if self.in_arrival_order else "0"
+        return parent_keys(incoming, partial(self.warehouse.read, lineage=True), turn)
+
+    def _judge(self, table: Table, incoming: DataFrame, parents: Mapping[str, ParentKeys]) -> DataFrame:
         checked = apply_rules(incoming, self.room_cap)
-        turn = BATCH if self.in_arrival_order else None
-        rows = flag_orphans(checked, table.foreign_keys, cache(self._read_parent), turn)
+        rows = flag_orphans(table, checked, parents, BATCH if self.in_arrival_order else "1")
         rows = _decide(rows, "CASE WHEN violations <> '' THEN 'rule_rejected' WHEN missing <> '' THEN 'orphan' END")
         if self.strict:
             rows = _hold_flawed_batches(rows)
         stored = matching_keys(self.warehouse.read_without(table, self.load_id), checked, table.key)
         return _annotate(table, _insert_first_arrivals(rows, stored))
 
-    def _store(self, table: Table, incoming: DataFrame) -> None:
-        self.warehouse.append_where(table, self.judge(table, incoming), "outcome = 'inserted'", _NOTES, self.load_id)
-        if self.on_stored:
-            self.on_stored(table)
-
-    def _read_parent(self, table: Table) -> DataFrame:
-        turn = F.expr(f"IF({LOAD_ID} = '{self.load_id}', {BATCH}, {_EARLIER})")
-        return self.warehouse.read(table, lineage=True).withColumn(BATCH, turn)
-
 
 def _generations(tables: Iterable[Table]) -> list[list[Table]]:
     """Tables grouped by the length of their longest chain of parents."""
@@ -132,6 +144,7 @@ def _hold_flawed_batches(rows: DataFrame) -> DataFrame:
 
 
 def _insert_first_arrivals(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Only keys that are stored or come in several batches can be skipped, so only they are joined."""
     key = stored_keys.columns
     arrivals, is_late = stored_keys.selectExpr("*", f"{_EARLIER} AS _first"), "_first IS NOT NULL"
     if BATCH in rows.columns:

@@ -80,7 +80,8 @@ def load_guest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     bookings = read_table(spark, data_dir, BOOKINGS).dropna(subset="booking_id")
     reviews = as_nightly_batches(REVIEWS, read_table(spark, data_dir, REVIEWS))
     load.run({BOOKINGS: as_one_batch(BOOKINGS, bookings, "all exports"), REVIEWS: reviews})
-    return load.judge(REVIEWS, reviews).select("booking_id", "review_date", "score", "export_date", "outcome")
+    judged = load.judge({REVIEWS: reviews})[REVIEWS]
+    return judged.select("booking_id", "review_date", "score", "export_date", "outcome")
 
 
 def nightly_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +89,12 @@ def nightly_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.insert_only_audit(partial(read_table, spark, data_dir))
 
 
+def lost_revenue_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected revenue rows that insert-only loading drops because their id was stored before."""
+    skipped = history.skipped_rows(REVENUE, read_table(spark, data_dir, REVENUE).dropna(subset=list(REVENUE.key)))
+    return skipped.where("changed").drop("changed")
+
+
 def insert_new_bookings(spark: SparkSession, data_dir: str, cutover: date = CUTOVER) -> DataFrame:
     """Store the bookings exported before `cutover`, then return those of the rest that are new."""
     warehouse = Warehouse.temporary(spark)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from stayhouse.functions.numbers import column_totals
 from stayhouse.loading.ledger import close_run, table_totals
 from stayhouse.loading.loader import Load
 from stayhouse.operators.joins import lookup, matching_keys, union_all
-from stayhouse.quality.foreign_keys import flag_orphans
+from stayhouse.quality.foreign_keys import flag_orphans, parent_keys
 from stayhouse.quality.quarantine import QUARANTINE, as_quarantined
 from stayhouse.quality.rules import apply_rules
 from stayhouse.results import JobResult
@@ -94,20 +95,21 @@ def recover_orphans(folder: DropFolder, load: Load, table: Table, rows: DataFram
     Rows that now pass go to `<table>_recovered`, the others to the quarantine. Returns all former
     orphans with the columns `missing_before` and `missing_after`, and whether they were `recovered`.
     """
-    warehouse, keys = load.warehouse, table.foreign_keys
-    orphans = flag_orphans(rows, keys, lambda parent: warehouse.read_without(parent, load.load_id))
+    warehouse = load.warehouse
+    parents = parent_keys({table: rows}, partial(warehouse.read_without, load_id=load.load_id))
+    orphans = flag_orphans(table, rows, parents)
     orphans = materialize(orphans.where("missing <> ''").withColumnRenamed("missing", "missing_before"), "orphans")
-    load_files(folder, folder.exports(*(TABLES[key.parent] for key in keys)), load)
+    load_files(folder, folder.exports(*(TABLES[name] for name in parents)), load)
 
     still_missing = "array_join(array_intersect(split(missing_before, ','), split(missing, ',')), ',')"
     checked = materialize(
-        flag_orphans(orphans, keys, warehouse.read)
+        flag_orphans(table, orphans, parent_keys({table: orphans}, warehouse.read))
         .selectExpr(*orphans.columns, f"{still_missing} AS missing_after")
         .withColumn("recovered", F.col("missing_after") == ""),
         "orphans",
     )
     reason = F.expr("'no parent for ' || missing_after")
-    lost = as_quarantined(checked.where("NOT recovered"), table, F.col("export_date"), reason)
+    lost = as_quarantined(checked.where("NOT recovered"), table, reason)
     warehouse.append(replace(table, name=f"{table.name}_recovered"), checked.where("recovered"), load.load_id)
     warehouse.append_new(QUARANTINE, lost, f"{load.load_id}.orphans")
     return checked
@@ -120,18 +122,19 @@ def _tables_of(files: DataFrame) -> list[Table]:
 
 def _forecast(folder: DropFolder, files: DataFrame, load: Load) -> JobResult:
     """Every record is compared with the warehouse as it is; orphans are counted but not taken out."""
-    records = read_records(folder, files)
-    accepted = records.where("verdict = 'accepted'")
+    accepted = read_records(folder, files).where("verdict = 'accepted'")
+    incoming = {table: typed_rows(accepted, table, "table_name") for table in _tables_of(files)}
+    parents = parent_keys(incoming, load.warehouse.read)
 
     def forecast_table(table: Table) -> DataFrame:
-        checked = apply_rules(typed_rows(accepted, table, "table_name"), load.room_cap)
+        checked = apply_rules(incoming[table], load.room_cap)
         stored = matching_keys(load.warehouse.read(table), checked, table.key).withColumn("is_stored", F.lit(True))
-        rows = lookup(flag_orphans(checked, table.foreign_keys, load.warehouse.read), stored, table.key)
+        rows = lookup(flag_orphans(table, checked, parents), stored, table.key)
         counts = (F.expr(f"count_if({counted}) AS {name}") for name, counted in _FORECAST.items())
         return materialize(rows.groupBy("table_name").agg(*counts), "forecast")
 
     per_file = files.selectExpr("table_name", "1L AS files", *(f"0L AS {name}" for name in _FORECAST))
-    lines = union_all([per_file, *concurrently(folder.spark, forecast_table, _tables_of(files))])
+    lines = union_all([per_file, *concurrently(folder.spark, forecast_table, incoming)])
     counts = column_totals(lines, "files", *_FORECAST)
     findings = counts["rule_rejected"] + counts["orphan_rows"]
     return JobResult.finished("sync_dry_run", counts, table_totals(lines, list(counts)), findings)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stayhouse.collection.platforms import ROAMVI, STAYLO
 from stayhouse.functions import snapshots as snapshot
 from stayhouse.functions.numbers import percentage
+from stayhouse.operators.medians import exact_median
 from stayhouse.schema import MONEY
 from stayhouse.storage.scratch import materialize
 
@@ -61,6 +62,24 @@ def rate_parity(snapshots: DataFrame, hotels: DataFrame) -> DataFrame:
     return parity.join(names, "hotel_id", "left").select(*names.columns, *parity.columns[1:])
 
 
+def two_night_discounts(snapshots: DataFrame) -> DataFrame:
+    """Per hotel: how much less a night costs in a two-night stay than in a one-night stay.
+
+    A comparison takes the lowest prices of both lengths for the same platform, check-in date and day.
+    """
+    one, two = (F.min(F.when(F.col("search_los") == nights, F.col("discounted_price_vnd"))) for nights in (1, 2))
+    comparisons = (
+        snapshots.where(snapshot.has_price() & snapshot.has_hotel())
+        .groupBy("hotel_id", snapshot.platform(), "checkin_date", snapshot.collection_day())
+        .agg(percentage(2 * one - two, 2 * one).alias("discount_pct"))
+        .dropna(subset="discount_pct")
+    )
+    cheaper = F.count_if(F.col("discount_pct") > 0).alias("cheaper_per_night")
+    return exact_median(comparisons, ["hotel_id"], "discount_pct", cheaper).selectExpr(
+        "hotel_id", "size AS comparisons", "cheaper_per_night", "median AS median_discount_pct"
+    )
+
+
 def mix_adjusted_prices(snapshots: DataFrame, iterations: int = MIX_ITERATIONS) -> DataFrame:
     """A geometric mean price per check-in date that doesn't depend on which hotels were listed.
 

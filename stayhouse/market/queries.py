@@ -54,6 +54,11 @@ def platform_rate_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.rate_parity(*read_tables(spark, data_dir, SNAPSHOTS, HOTELS))
 
 
+def length_of_stay_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median discount per night that each hotel gives on a two-night stay."""
+    return levels.two_night_discounts(read_table(spark, data_dir, SNAPSHOTS))
+
+
 def mix_adjusted_market_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market price per check-in date, corrected for which hotels happened to be listed."""
     return levels.mix_adjusted_prices(read_table(spark, data_dir, SNAPSHOTS))

@@ -1,8 +1,8 @@
 """Neighbours and runs in time series, for series too long for one task.
 
-A series is first handled day by day. Only the rows at the two edges of a day depend on other days,
-so only they meet in a second window; all inner rows stay with their day. No window ever holds
-more than one day of a series, or two rows for each of its days.
+A series is first handled minute by minute. Only the rows at the two edges of a minute depend on
+other minutes, so only they meet in a second window; all inner rows stay with their minute. No
+window ever holds more than one minute of a series, or two rows for each of its minutes.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayhouse.functions.dates import minute_number
+
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Add `previous`: a struct of the preceding row's time and value, null for a series' first row.
@@ -19,14 +21,14 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, value: str) -
     Times are unique within a series.
     """
     point = F.struct(time, value)
-    day = Window.partitionBy(*keys, "_day").orderBy(time)
-    within_day = rows.withColumn("_day", F.col(time).cast("date")).withColumns(
-        {"previous": F.lag(point).over(day), "_next": F.lead(time).over(day)}
+    minute = Window.partitionBy(*keys, "_minute").orderBy(time)
+    within_minute = rows.withColumn("_minute", minute_number(time)).withColumns(
+        {"previous": F.lag(point).over(minute), "_next": F.lead(time).over(minute)}
     )
     inner = F.col("previous").isNotNull() & F.col("_next").isNotNull()
-    edges = Window.partitionBy(*keys, F.when(inner, F.col("_day"))).orderBy(time)
+    edges = Window.partitionBy(*keys, F.when(inner, F.col("_minute"))).orderBy(time)
     previous = F.coalesce("previous", F.lag(point).over(edges))
-    return within_day.select(*rows.columns, previous.alias("previous"))
+    return within_minute.select(*rows.columns, previous.alias("previous"))
 
 
 def constant_runs(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
@@ -36,12 +38,12 @@ def constant_runs(rows: DataFrame, keys: Sequence[str], time: str, value: str) -
     null for the last), its number of `observations` and the `previous_value`.
     Times are unique within a series.
     """
-    pieces = _runs_within_days(rows, keys, time, value)
-    inner = ~F.col("_opens_day") & F.col("valid_to").isNotNull()
+    pieces = _runs_within_minutes(rows, keys, time, value)
+    inner = ~F.col("_opens_minute") & F.col("valid_to").isNotNull()
     edges = Window.partitionBy(*keys, "_zone").orderBy("valid_from")
-    linked = pieces.withColumn("_zone", F.when(inner, F.col("_day"))).withColumns(
+    linked = pieces.withColumn("_zone", F.when(inner, F.col("_minute"))).withColumns(
         {
-            "previous_value": F.when(F.col("_opens_day"), F.lag(value).over(edges)).otherwise(
+            "previous_value": F.when(F.col("_opens_minute"), F.lag(value).over(edges)).otherwise(
                 F.col("previous_value")
             ),
             "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(edges)),
@@ -61,26 +63,26 @@ def constant_runs(rows: DataFrame, keys: Sequence[str], time: str, value: str) -
     )
 
 
-def _runs_within_days(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    day = Window.partitionBy(*keys, "_day").orderBy(time)
-    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = rows.withColumn("_day", F.col(time).cast("date")).withColumns(
+def _runs_within_minutes(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    minute = Window.partitionBy(*keys, "_minute").orderBy(time)
+    whole_minute = minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = rows.withColumn("_minute", minute_number(time)).withColumns(
         {
-            "_number": F.row_number().over(day),
-            "_day_size": F.count("*").over(whole_day),
-            "previous_value": F.lag(value).over(day),
+            "_number": F.row_number().over(minute),
+            "_minute_size": F.count("*").over(whole_minute),
+            "previous_value": F.lag(value).over(minute),
         }
     )
-    opens_day = F.col("_number") == 1
-    starts = numbered.where(opens_day | ~F.col(value).eqNullSafe(F.col("previous_value")))
-    next_number = F.coalesce(F.lead("_number").over(day), F.col("_day_size") + 1)
+    opens_minute = F.col("_number") == 1
+    starts = numbered.where(opens_minute | ~F.col(value).eqNullSafe(F.col("previous_value")))
+    next_number = F.coalesce(F.lead("_number").over(minute), F.col("_minute_size") + 1)
     return starts.select(
         *keys,
-        "_day",
+        "_minute",
         value,
         "previous_value",
-        opens_day.alias("_opens_day"),
+        opens_minute.alias("_opens_minute"),
         F.col(time).alias("valid_from"),
-        F.lead(time).over(day).alias("valid_to"),
+        F.lead(time).over(minute).alias("valid_to"),
         (next_number - F.col("_number")).alias("observations"),
     )

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayhouse.functions.text import labels_where
 from stayhouse.operators.joins import lookup, union_all
 from stayhouse.operators.ranking import first_per_key
 from stayhouse.schema import FACTS, TABLES, ForeignKey, Table
-from stayhouse.session import constant_rows
+from stayhouse.session import concurrently, constant_rows
 from stayhouse.storage.scratch import materialize
 
 EXAMPLES = 5
@@ -23,33 +25,58 @@ def _belongs(key: ForeignKey) -> Column:
     return F.lit(True) if key.member_kind is None else F.col("member_kind") == key.member_kind
 
 
-def flag_orphans(
-    rows: DataFrame, foreign_keys: Sequence[ForeignKey], read: Reader, turn: str | None = None
-) -> DataFrame:
+@dataclass(frozen=True)
+class ParentKeys:
+    """A parent table's distinct `keys`, each with the turn `since` which it exists.
+
+    `opened` has the turn of the first row of each member kind, or of the table under None.
+    """
+
+    keys: DataFrame
+    opened: Mapping[str | None, int | None]
+
+
+def parent_keys(children: Mapping[Table, DataFrame], read: Reader, turn: str = "0") -> dict[str, ParentKeys]:
+    """The keys of all parents of these rows by table name, worked out once for every check.
+
+    `turn` is SQL for the turn at which a parent row arrived. Of a parent that is itself a fact, and
+    so far larger than a batch, only the keys that the children ask for are kept.
+    """
+    uses = [(key, rows) for table, rows in children.items() for key in table.foreign_keys]
+
+    def summarise(name: str) -> ParentKeys:
+        table, asking = TABLES[name], [(key, rows) for key, rows in uses if key.parent == name]
+        parent = read(table).selectExpr(*table.key, f"{turn} AS since")
+        kinds = {key.member_kind: F.min(F.when(_belongs(key), F.col("since"))) for key, _ in asking}
+        opened = dict(zip(kinds, parent.agg(*kinds.values()).first()))
+        if table in FACTS:
+            wanted = union_all(rows.selectExpr(f"{key.column} AS {key.parent_column}") for key, rows in asking)
+            parent = lookup(parent, wanted.distinct(), table.key, "left_semi")
+        return ParentKeys(materialize(parent.groupBy(*table.key).agg(F.expr("min(since) AS since")), name), opened)
+
+    names = list({key.parent for key, _ in uses})
+    return dict(zip(names, concurrently(uses[0][1].sparkSession, summarise, names))) if uses else {}
+
+
+def flag_orphans(table: Table, rows: DataFrame, parents: Mapping[str, ParentKeys], turn: str = "1") -> DataFrame:
     """Add `missing`: the comma-separated foreign-key columns whose value has no parent, else ''.
 
-    If `turn` names a column of both the rows and their parents, a row only sees the parents whose
-    turn came before its own.
+    A row sees only the parents that arrived before its own `turn`, which is SQL.
     """
-    parent_turn, own_turn = (F.col(turn), F.col(turn)) if turn else (F.lit(0), F.lit(1))
-    flagged, missing = rows, []
-    for key in foreign_keys:
-        parent, since = read(TABLES[key.parent]), f"_{key.column}_since"
-        known = (
-            parent.where(_belongs(key))
-            .groupBy(F.col(key.parent_column).alias(key.column))
-            .agg(F.min(parent_turn).alias(since))
-        )
+    flagged, orphaned = rows, {}
+    for key in table.foreign_keys:
+        parent, since = parents[key.parent], f"_{key.column}_since"
+        if (opened := parent.opened[key.member_kind]) is None:
+            continue
+        known = parent.keys.where(_belongs(key)).selectExpr(f"{key.parent_column} AS {key.column}", f"since AS {since}")
         flagged = lookup(flagged, known, [key.column])
-        has_rows = parent.agg(F.min(F.when(_belongs(key), parent_turn))).scalar() < own_turn
-        has_value = F.coalesce(F.col(since) < own_turn, F.lit(False))
-        missing.append(F.when(F.col(key.column).isNotNull() & has_rows & ~has_value, key.column))
-    return flagged.select(*rows.columns, F.concat_ws(",", *missing).alias("missing"))
+        orphaned[key.column] = f"{key.column} IS NOT NULL AND {opened} < {turn} AND ({since} < {turn}) IS NOT TRUE"
+    return flagged.withColumn("missing", labels_where(orphaned)).drop(*(f"_{name}_since" for name in orphaned))
 
 
-def drop_orphans(rows: DataFrame, foreign_keys: Sequence[ForeignKey], read: Reader) -> DataFrame:
-    """The rows that pass all their foreign keys."""
-    return flag_orphans(rows, foreign_keys, read).where(F.col("missing") == "").drop("missing")
+def drop_orphans(table: Table, rows: DataFrame, read: Reader) -> DataFrame:
+    """The rows that pass all their table's foreign keys."""
+    return flag_orphans(table, rows, parent_keys({table: rows}, read)).where("missing = ''").drop("missing")
 
 
 def orphan_report(read: Reader, tables: Sequence[Table] = FACTS, examples: int = EXAMPLES) -> DataFrame:

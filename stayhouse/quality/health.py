@@ -12,7 +12,7 @@ from stayhouse.functions.numbers import total
 from stayhouse.functions.snapshots import collection_day
 from stayhouse.operators.joins import union_all
 from stayhouse.quality.rules import ROOM_CAP, apply_rules, count_findings
-from stayhouse.schema import FACTS, Table
+from stayhouse.schema import FACTS, LOAD_ORDER, Table
 
 
 def table_health(read: Callable[[Table], DataFrame], as_of: date, tables: Sequence[Table] = FACTS) -> DataFrame:
@@ -44,3 +44,23 @@ def rule_findings(
         for table in tables
     )
     return count_findings(checked, "table_name")
+
+
+def describe_columns(read: Callable[[Table], DataFrame], tables: Sequence[Table] = LOAD_ORDER) -> DataFrame:
+    """Each column's type and role with its null count and, unless it is text, its range; one scan per table."""
+    return union_all(_describe(table, read(table)) for table in tables)
+
+
+def _describe(table: Table, rows: DataFrame) -> DataFrame:
+    parents = {key.column: f"'{key.parent}'" for key in (*table.foreign_keys, *table.advisory_keys)}
+    lines = []
+    for name, kind in table.columns.items():
+        least, greatest = ("NULL", "NULL") if kind == "string" else (f"min({name})", f"max({name})")
+        lines.append(
+            f"""struct('{name}' AS column_name, '{kind}' AS data_type, {name in table.key} AS is_key,
+                       string({parents.get(name, "NULL")}) AS parent_table,
+                       count(*) AS row_count, count(*) - count({name}) AS null_rows,
+                       string({least}) AS least_value, string({greatest}) AS greatest_value)"""
+        )
+    described = rows.selectExpr(f"array({', '.join(lines)}) AS lines")
+    return described.selectExpr(f"'{table.name}' AS table_name", "inline(lines)")

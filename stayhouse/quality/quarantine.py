@@ -21,11 +21,11 @@ QUARANTINE = Table(
 )
 
 
-def as_quarantined(rows: DataFrame, table: Table, source: Column, reason: Column) -> DataFrame:
-    """Rows of a table in the quarantine's layout."""
+def as_quarantined(rows: DataFrame, table: Table, reason: Column) -> DataFrame:
+    """Exported rows of a table in the quarantine's layout; their source is the night that delivered them."""
     return rows.select(
         F.lit(table.name).alias("table_name"),
-        source.cast("string").alias("source"),
+        F.col("export_date").cast("string").alias("source"),
         reason.alias("reason"),
         row_json(table.columns).alias("record"),
     )

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from stayhouse.operators.joins import lookup
 from stayhouse.operators.ranking import latest_per_key
 from stayhouse.schema import Table
-from stayhouse.storage.warehouse import LOAD_ID, Warehouse
+from stayhouse.storage.scratch import materialize
+from stayhouse.storage.warehouse import BATCH, LOAD_ID, Warehouse
+
+_FULL = ".full"
 
 
 @dataclass(frozen=True)
@@ -20,52 +23,62 @@ class RevisedTable:
 
     A revision holds just the rows that changed, and a key's newest revision counts. So a change
     costs what it touches, it shows completely or not at all, and writing a number twice is
-    harmless. The catalog view `<name>` shows the current rows.
+    harmless. Every `full_every`-th revision holds all rows, and reads start at the last of those.
+    The catalog view `<name>` shows the current rows.
     """
 
     warehouse: Warehouse
     table: Table
+    full_every: int = 64
 
     @property
     def log(self) -> Table:
         return replace(self.table, name=f"{self.table.name}_revisions")
 
     def next_revision(self) -> int:
-        return max(map(int, self.warehouse.loads(self.log)), default=-1) + 1
+        return max((int(load.removesuffix(_FULL)) for load in self.warehouse.loads(self.log)), default=-1) + 1
 
     def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current `before` a revision.
 
         `matching` has some or all of the key columns and narrows the result to its values.
         """
-        rows = self.warehouse.read(self.log, lineage=True)
-        if before is not None:
-            rows = rows.where(F.col(LOAD_ID) < _load_id(before))
+        loads = self._loads(before)
+        rows = self.warehouse.read(self.log, lineage=True).where(F.col(LOAD_ID).isin(loads))
         if matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        return latest_per_key(rows.select(*self.table.columns, LOAD_ID), self.table.key, [LOAD_ID]).drop(LOAD_ID)
-
-    def write(self, rows: DataFrame, revision: int) -> DataFrame:
-        """Store one new row for each changed key, and return the revision's rows."""
-        written = self.warehouse.append(self.log, rows, _load_id(revision))
-        self._create_view()
-        return written
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], revision: int
-    ) -> DataFrame:
+        if len(loads) > 1:
+            rows = latest_per_key(rows, self.table.key, [LOAD_ID])
+        return rows.drop(BATCH, LOAD_ID)
+
+    def write(self, rows: DataFrame, revision: int) -> None:
+        """Store one new row for each changed key."""
+        load_id = _load_id(revision)
+        if revision and revision % self.full_every == 0:
+            rows = materialize(rows, "changes")
+            untouched = lookup(self.read(before=revision), rows.select(*self.table.key), self.table.key, "left_anti")
+            rows, load_id = untouched.unionByName(rows), load_id + _FULL
+        self.warehouse.append(self.log, rows, load_id)
+        view = self.warehouse.qualified(self.table.name)
+        if load_id.endswith(_FULL) or not self.warehouse.spark.catalog.tableExists(view):
+            self._create_view(view)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], revision: int) -> None:
         """Fold `changes` into the stored rows of the same keys; `combine` leaves one row per key."""
         stored = self.read(before=revision, matching=changes.select(*self.table.key))
-        return self.write(combine(stored.unionByName(changes)), revision)
+        self.write(combine(stored.unionByName(changes)), revision)
+
+    def _loads(self, before: int | None = None) -> list[str]:
+        """The revisions that count: the last full one and those after it."""
+        loads = [load for load in self.warehouse.loads(self.log) if before is None or load < _load_id(before)]
+        return loads[max((place for place, load in enumerate(loads) if load.endswith(_FULL)), default=0) :]
 
-    def _create_view(self) -> None:
-        spark, view = self.warehouse.spark, self.warehouse.qualified(self.table.name)
-        if spark.catalog.tableExists(view):
-            return
+    def _create_view(self, view: str) -> None:
         age = f"row_number() OVER (PARTITION BY {', '.join(self.table.key)} ORDER BY {LOAD_ID} DESC)"
-        spark.sql(
-            f"CREATE VIEW {view} AS SELECT {', '.join(self.table.columns)} "
-            f"FROM (SELECT *, {age} AS age FROM {self.warehouse.qualified(self.log.name)}) WHERE age = 1"
+        revisions = f"{self.warehouse.qualified(self.log.name)} WHERE {LOAD_ID} >= '{self._loads()[0]}'"
+        self.warehouse.spark.sql(
+            f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(self.table.columns)} "
+            f"FROM (SELECT *, {age} AS age FROM {revisions}) WHERE age = 1"
         )
 
 

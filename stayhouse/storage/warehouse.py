@@ -159,6 +159,12 @@ class Warehouse:
         stored = matching_keys(self.read_without(table, load_id), rows, table.key)
         return self.append(table, lookup(rows, stored, table.key, "left_anti"), load_id)
 
+    def announce(self, table: Table, load_id: str) -> None:
+        """Make sure that the catalog, and so SQL, sees a stored load."""
+        self.create(table)
+        partition = f"{LOAD_ID} = {_quoted(load_id)}"
+        self.spark.sql(f"ALTER TABLE {self._physical(table)} ADD IF NOT EXISTS PARTITION ({partition})")
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a new edition of a derived table and point the catalog at it.
 
@@ -182,7 +188,7 @@ class Warehouse:
         self.create(table)
         if not self.has_load(table, load_id):
             self._write_aside(self._load_folder(table, load_id), write)
-        self.spark.sql(f"ALTER TABLE {self._physical(table)} ADD IF NOT EXISTS PARTITION ({LOAD_ID} = '{load_id}')")
+        self.announce(table, load_id)
 
     def _write_aside(self, target: str, write: Callable[[str], None]) -> None:
         staged = f"{self._staging}/{uuid4().hex}"

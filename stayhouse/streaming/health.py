@@ -33,7 +33,7 @@ _COUNTED = Table(
 )
 
 
-def start_collection_health(snapshots: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_period_counts(snapshots: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Count each snapshot once, however late it comes or is repeated, into its period of `collection_health`."""
 
     def store(arrived: DataFrame, number: int) -> None:
@@ -56,6 +56,6 @@ def start_collection_health(snapshots: DataFrame, warehouse: Warehouse, every: s
     return runner.start(HEALTH.name, outcomes, warehouse, store, every)
 
 
-def collection_health(warehouse: Warehouse, share: Decimal = FAILURE_SHARE) -> DataFrame:
+def period_health(warehouse: Warehouse, share: Decimal = FAILURE_SHARE) -> DataFrame:
     """Each period's counts, with an `alert` if more than `share` of its snapshots failed."""
     return RevisedTable(warehouse, HEALTH).read().withColumn("alert", F.col("failures") > F.col("records") * share)

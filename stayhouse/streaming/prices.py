@@ -78,8 +78,16 @@ def start_price_board(snapshots: DataFrame, warehouse: Warehouse, every: str | N
         )
         .select(*BOARD.key, "newest.*", "lowest_price_vnd", "highest_price_vnd")
     )
+    stored = RevisedTable(warehouse, BOARD)
+
+    def store(changed: DataFrame, number: int) -> None:
+        if number < stored.next_revision():
+            # A repeated trigger writes nothing, but Spark saves its state only if the rows are computed.
+            changed.write.format("noop").mode("append").save()
+        stored.write(changed, number)
+
     with configured(snapshots.sparkSession, _STATE_ON_DISK):
-        return runner.start(BOARD.name, board, warehouse, RevisedTable(warehouse, BOARD).write, every, "update")
+        return runner.start(BOARD.name, board, warehouse, store, every, "update")
 
 
 def price_board(warehouse: Warehouse) -> DataFrame:

@@ -52,7 +52,7 @@ def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_collection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots and failures per ten minutes and platform, flagged where over a tenth failed."""
-    return health.collection_health(_replay_snapshots(spark, data_dir, health.start_collection_health))
+    return health.period_health(_replay_snapshots(spark, data_dir, health.start_period_counts))
 
 
 def stream_daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +68,5 @@ def stream_review_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     start = partial(reviews.start_review_matching, warehouse=warehouse)
     replay(read_tables(spark, data_dir, schema.REVIEWS, schema.BOOKINGS), "export_date", start)
-    reviews.quarantine_orphans(warehouse)
+    reviews.settle_reviews(warehouse)
     return reviews.review_outcomes(warehouse)

@@ -7,6 +7,8 @@ arrived and stops, so every delivery also is a restart from the checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,8 +53,8 @@ def replay_files(
 
 def _periods(tables: Sequence[DataFrame], time: str, count: int) -> list[Column]:
     """Filters for up to `count` consecutive runs of days that hold about equally many rows."""
-    day = F.unix_date(F.col(time).cast("date"))
-    days = union_all(rows.select(day.alias("day")) for rows in tables)
+    days = union_all(rows.selectExpr(f"date({time}) AS day") for rows in tables)
     shares = [step / count for step in range(1, count + 1)]
-    ends = sorted(set(days.agg(F.percentile_approx("day", shares, 100)).first()[0] or ()))
-    return [day.between(after + 1, last) for after, last in zip([-(2**31), *ends], ends)]
+    last_days = days.agg(F.percentile_approx("day", shares, 100)).first()[0] or ()
+    arrived = [F.col(time) < day + timedelta(days=1) for day in sorted(set(last_days))]
+    return [by_now & ~earlier for earlier, by_now in pairwise([F.lit(False), *arrived[:-1], F.lit(True)])]

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayhouse.operators.joins import lookup, union_all
 from stayhouse.quality.quarantine import QUARANTINE, as_quarantined
-from stayhouse.schema import Table
+from stayhouse.schema import REVIEWS, Table
 from stayhouse.storage.revisions import RevisedTable
+from stayhouse.storage.scratch import materialize
 from stayhouse.storage.warehouse import Warehouse, new_load_id
 from stayhouse.streaming import runner
 
@@ -21,7 +22,8 @@ WAIT_DAYS = 30
 _REVIEW = {"booking_id": "string", "review_date": "date", "export_date": "date"}
 
 MATCHES = Table("review_matches", {**_REVIEW, "booking_export_date": "date"}, key=tuple(_REVIEW))
-_ARRIVALS = Table("review_matches_arrivals", {**_REVIEW, "is_review": "boolean"})
+MATCHED_REVIEWS = Table("matched_reviews", REVIEWS.columns, key=tuple(REVIEWS.columns))
+_ARRIVALS = Table("review_matches_arrivals", {**REVIEWS.columns, "is_review": "boolean"})
 
 
 def start_review_matching(
@@ -37,20 +39,26 @@ def start_review_matching(
     def store(arrived: DataFrame, number: int) -> None:
         added = warehouse.append(_ARRIVALS, arrived.distinct(), runner.trigger_id(MATCHES.name, number))
         touched = lookup(warehouse.read(_ARRIVALS), added.select("booking_id").distinct(), ["booking_id"], "left_semi")
-        RevisedTable(warehouse, MATCHES).write(_match(touched), number)
+        still_open = F.date_sub(F.lit(added.agg(F.min("export_date")).first()[0]), WAIT_DAYS)
+        RevisedTable(warehouse, MATCHES).write(_match(touched, still_open), number)
 
     sides = [
-        reviews.selectExpr(*_REVIEW, "true AS is_review"),
+        reviews.selectExpr(*REVIEWS.columns, "true AS is_review"),
         bookings.selectExpr("booking_id", "export_date", "false AS is_review"),
     ]
     return runner.start(MATCHES.name, union_all(sides).dropna(subset="booking_id"), warehouse, store, every)
 
 
-def _match(arrivals: DataFrame) -> DataFrame:
-    """A booking's exports fold into one row, holding a date per night at most, so no pairs arise."""
-    nights = arrivals.where("NOT is_review").groupBy("booking_id").agg(F.collect_set("export_date").alias("nights"))
+def _match(arrivals: DataFrame, since: Column) -> DataFrame:
+    """Match the reviews exported `since` a night.
+
+    A booking's exports fold into one row, holding a date per night at most, so no pairs arise.
+    """
+    is_review, night = F.col("is_review"), F.col("export_date")
+    bookings = arrivals.where(~is_review & (night >= F.date_sub(since, LOOKBACK_DAYS)))
+    nights = bookings.groupBy("booking_id").agg(F.collect_set(night).alias("nights"))
     in_reach = f"filter(nights, night -> datediff(night, export_date) BETWEEN -{LOOKBACK_DAYS} AND {WAIT_DAYS})"
-    reviews = arrivals.where("is_review").select(*_REVIEW).distinct()
+    reviews = arrivals.where(is_review & (night >= since)).select(*_REVIEW).distinct()
     return lookup(reviews, nights, ["booking_id"]).selectExpr(*_REVIEW, f"array_min({in_reach}) AS booking_export_date")
 
 
@@ -69,8 +77,10 @@ def review_outcomes(warehouse: Warehouse, as_of: date | None = None) -> DataFram
     return RevisedTable(warehouse, MATCHES).read().withColumn("outcome", outcome)
 
 
-def quarantine_orphans(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
-    """Quarantine the reviews whose wait is over, and return those that were not there yet."""
-    orphans = review_outcomes(warehouse, as_of).where("outcome = 'orphan'")
-    entries = as_quarantined(orphans, MATCHES, F.col("export_date"), F.lit("no parent for booking_id"))
-    return warehouse.append_new(QUARANTINE, entries, new_load_id())
+def settle_reviews(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Add the reviews that found their booking to `matched_reviews`, and quarantine those whose wait is over."""
+    reviews = lookup(warehouse.read(_ARRIVALS).where("is_review"), review_outcomes(warehouse, as_of), MATCHES.key)
+    reviews, load_id = materialize(reviews.distinct(), "reviews"), new_load_id()
+    orphans = as_quarantined(reviews.where("outcome = 'orphan'"), REVIEWS, F.lit("no parent for booking_id"))
+    warehouse.append_new(MATCHED_REVIEWS, reviews.dropna(subset="booking_export_date"), load_id)
+    warehouse.append_new(QUARANTINE, orphans, load_id)

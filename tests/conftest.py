@@ -1,9 +1,11 @@
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from stayhouse.session import build_session
+from stayhouse.sources.drop_folder import DropFolder
 from stayhouse.storage.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_dataset
@@ -62,3 +64,19 @@ def sample_dir():
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.temporary(spark)
+
+
+@pytest.fixture
+def drop(spark, tmp_path):
+    """Puts {relative path: text or bytes} into the test's drop folder, in that order, and returns it."""
+    clock = count(1_700_000_000)
+
+    def put(files):
+        for name, content in files.items():
+            path = tmp_path / "drop" / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(content if isinstance(content, bytes) else content.encode())
+            os.utime(path, (0, next(clock)))
+        return DropFolder(spark, str(tmp_path / "drop"))
+
+    return put

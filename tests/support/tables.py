@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from stayhouse.schema import EXPORT_FILES, LOAD_ORDER, PAGES
+from stayhouse.schema import EXPORT_FILES, LOAD_ORDER, PAGES, Table
 
 ALL_TABLES = (*LOAD_ORDER, PAGES, EXPORT_FILES)
 
@@ -32,7 +32,8 @@ def to_arrow(columns, rows):
 
 def frame(spark, layout, rows):
     """A DataFrame with a table's columns, or with those of a {name: type} mapping."""
-    return spark.createDataFrame(to_arrow(getattr(layout, "columns", layout), rows))
+    table = layout if isinstance(layout, Table) else Table("rows", layout)
+    return spark.createDataFrame(to_arrow(table.columns, rows), table.ddl)
 
 
 def write_dataset(folder, tables):

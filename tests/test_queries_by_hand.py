@@ -246,3 +246,19 @@ def test_nightly_refresh(spark, data_dir, tmp_path):
     index = run_sql(plain_sql(marts.mart_own_vs_market_price), cleaned)
     expected = [day | {"profitpar": profitpar.get(day["checkin_date"])} for day in index]
     assert_rows(plans.nightly_market_refresh(spark, data_dir), expected)
+
+
+def test_data_dictionary(spark, data_dir):
+    expected = []
+    for table in schema.LOAD_ORDER:
+        rows = read_rows(data_dir, table)
+        parents = {key.column: key.parent for key in table.foreign_keys + table.advisory_keys}
+        for name, kind in table.columns.items():
+            values = [row[name] for row in rows if row[name] is not None]
+            least, greatest = (str(end(values)).lower() if values and kind != "string" else None for end in (min, max))
+            expected.append(
+                {"table_name": table.name, "column_name": name, "data_type": kind, "is_key": name in table.key}
+                | {"parent_table": parents.get(name), "row_count": len(rows), "null_rows": len(rows) - len(values)}
+                | {"least_value": least, "greatest_value": greatest}
+            )
+    assert_rows(quality.data_dictionary(spark, data_dir), expected)
