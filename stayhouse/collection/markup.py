@@ -24,7 +24,7 @@ TILE_PRICE_REACH = 5
 # HTML's elements that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MARKUP = re.compile(
-    r"""(<(?:!--.*?--|script[\s>].*?</script|style[\s>].*?</style|[a-z/!?])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>)""",
+    r"""(<!--.*?-->|<(?:script[\s>].*?</script|style[\s>].*?</style|[a-z/!?])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>)""",
     re.DOTALL | re.IGNORECASE,
 )
 _TAG_NAME = re.compile(r"</?([^\s/>]*)")

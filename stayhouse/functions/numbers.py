@@ -36,7 +36,7 @@ def rounded_ratio_sql(numerator: str, denominator: str, places: int = 2) -> str:
     """SQL for a quotient with halves rounded away from zero, null unless the denominator is above 0.
 
     Decimal division has already rounded its result, so rounding that again can push a value just
-    below a half over it. A quotient that is cut off after one more place always rounds correctly.
+    below a half over it. A quotient that is cut off after one more place is safe from that.
     """
     top, bottom = f"CAST({numerator} AS DECIMAL(29, 2))", f"CAST({denominator} AS DECIMAL(25, 2))"
     quotient = f"({top} - {top} % ({bottom} * {_unit(places + 1)})) / {bottom}"

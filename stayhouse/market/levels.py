@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,24 +87,28 @@ def mix_adjusted_prices(snapshots: DataFrame, iterations: int = MIX_ITERATIONS)
     prices, one per calendar day at most, are packed into one row, so an iteration is a single scan
     that shuffles only sums per date. The model, one number per date, travels with the plan.
     """
+    prices = snapshots.where(snapshot.is_comparable())
+    days = sorted(day for (day,) in prices.select(F.unix_date("checkin_date")).distinct().collect())
+    calendar = _array_sql(days, "int")
     cells = (
-        snapshots.where(snapshot.is_comparable())
-        .groupBy("hotel_id", F.unix_date("checkin_date").alias("day"))
+        prices.groupBy("hotel_id", "checkin_date")
         .agg(F.log(F.min("discounted_price_vnd")).alias("y"))
+        .selectExpr("hotel_id", f"int(array_position({calendar}, unix_date(checkin_date))) - 1 AS day", "y")
     )
     hotels = materialize(
-        cells.groupBy("hotel_id").agg(F.array_sort(F.collect_list(F.struct("day", "y"))).alias("cells")),
+        cells.groupBy("hotel_id").agg(F.sort_array(F.collect_list(F.struct("day", "y"))).alias("cells")),
         "log-prices",
     )
     dates = _date_effects(hotels, "0D")
     for _ in range(iterations - 1):
-        effects = dict(dates.select("day", "effect").collect())
-        dates = _date_effects(hotels, _hotel_effect_sql(effects))
-    return dates.select(
-        F.date_from_unix_date("day").alias("checkin_date"),
+        effects = _array_sql([effect for _, effect in sorted(dates.select("day", "effect").collect())], "double")
+        distance = f"aggregate(cells, 0D, (sum, cell) -> sum + cell.y - {effects}[cell.day])"
+        dates = _date_effects(hotels, f"{distance} / size(cells)")
+    return dates.selectExpr(
+        f"date_from_unix_date({calendar}[day]) AS checkin_date",
         "hotels",
-        F.exp("level").alias("raw_price_vnd"),
-        F.exp("effect").alias("adjusted_price_vnd"),
+        "exp(level) AS raw_price_vnd",
+        "exp(effect) AS adjusted_price_vnd",
     )
 
 
@@ -117,9 +121,6 @@ def _date_effects(hotels: DataFrame, hotel_effect: str) -> DataFrame:
     )
 
 
-def _hotel_effect_sql(date_effects: Mapping[int, float]) -> str:
-    """A hotel's mean distance from the date effects, which are laid out as an array by day."""
-    first, last = min(date_effects, default=0), max(date_effects, default=0)
-    by_day = ",".join(repr(date_effects.get(day, 0)) for day in range(first, last + 1))
-    effect = f"CAST(split('{by_day}', ',') AS array<double>)[cell.day - ({first})]"
-    return f"aggregate(cells, 0D, (sum, cell) -> sum + cell.y - {effect}) / size(cells)"
+def _array_sql(numbers: Sequence[float], kind: str) -> str:
+    """An array constant. Written as one string, it is far quicker to plan than a literal per number."""
+    return f"try_cast(split('{','.join(map(repr, numbers))}', ',') AS array<{kind}>)"

@@ -16,8 +16,8 @@ from stayhouse.operators.medians import exact_median
 from stayhouse.session import concurrently
 from stayhouse.storage.scratch import materialize
 
-# One in so many labelled hotels is kept out of a trial fit to measure the error.
-HOLDOUT_ONE_IN = 5
+# The error of star estimates is measured by cross-validation over this many folds.
+FOLDS = 4
 
 SETS = 5
 SEEDS = (1, 2, 3)
@@ -58,9 +58,10 @@ def estimate_stars(snapshots: DataFrame, hotels: DataFrame) -> StarEstimates:
         .join(hotels.select("hotel_id", known.alias("label")), "hotel_id")
     )
     labelled = profiles.dropna(subset="label")
-    held_out = F.pmod(F.xxhash64("hotel_id"), F.lit(HOLDOUT_ONE_IN)) == 0
-    trial, final = concurrently(hotels.sparkSession, _fit_stars, [labelled.where(~held_out), labelled])
-    error = labelled.where(held_out).agg(F.avg(F.abs(trial - F.col("label")))).first()[0]
+    fold = F.pmod(F.hash("hotel_id"), F.lit(FOLDS))
+    training_sets = [labelled, *(labelled.where(fold != held_out) for held_out in range(FOLDS))]
+    final, *trials = concurrently(hotels.sparkSession, _fit_stars, training_sets)
+    error = labelled.agg(F.avg(F.abs(F.array(*trials)[fold] - F.col("label")))).first()[0]
     estimates = profiles.select("hotel_id", F.col("label").alias("known_stars"), final.alias("estimated_stars"))
     return StarEstimates(estimates, error)
 

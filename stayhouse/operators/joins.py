@@ -26,10 +26,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 def matching_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys of `stored` that also occur in `batch`.
 
-    Asking in this direction lets a small batch be broadcast, so that a large table's key columns
-    are scanned but not shuffled.
+    Asking in this direction lets a small batch be broadcast. Spark then filters before it removes
+    repeats, so a large table's key columns are scanned but not shuffled.
     """
-    return lookup(stored.select(*key), batch.select(*key).distinct(), key, "left_semi").distinct()
+    return lookup(stored.select(*key).distinct(), batch.select(*key).distinct(), key, "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

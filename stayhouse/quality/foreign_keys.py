@@ -49,10 +49,11 @@ def parent_keys(children: Mapping[Table, DataFrame], read: Reader, turn: str = "
         parent = read(table).selectExpr(*table.key, f"{turn} AS since")
         kinds = {key.member_kind: F.min(F.when(_belongs(key), F.col("since"))) for key, _ in asking}
         opened = dict(zip(kinds, parent.agg(*kinds.values()).first()))
+        keys = parent.groupBy(*table.key).agg(F.min("since").alias("since"))
         if table in FACTS:
             wanted = union_all(rows.selectExpr(f"{key.column} AS {key.parent_column}") for key, rows in asking)
-            parent = lookup(parent, wanted.distinct(), table.key, "left_semi")
-        return ParentKeys(materialize(parent.groupBy(*table.key).agg(F.expr("min(since) AS since")), name), opened)
+            keys = lookup(keys, wanted.distinct(), table.key, "left_semi")
+        return ParentKeys(materialize(keys, name), opened)
 
     names = list({key.parent for key, _ in uses})
     return dict(zip(names, concurrently(uses[0][1].sparkSession, summarise, names))) if uses else {}

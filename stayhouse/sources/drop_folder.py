@@ -83,17 +83,15 @@ class DropFolder:
     def files(self) -> DataFrame:
         """Every file there is now: relative `file_path`, `size_bytes`, `modified_at` and `table_name`.
 
-        The top level is listed by one task, and the trees below it are shared out among all cores.
+        The folders of each of the first levels are shared out anew, so one crowded day is no burden.
         """
         uri, cores = self.uri, self.spark.sparkContext.defaultParallelism
-        root = self.spark.range(1, numPartitions=1).selectExpr(
+        entries = self.spark.range(1, numPartitions=1).selectExpr(
             "'' AS file_path", "CAST(NULL AS bigint) AS size_bytes", "CAST(NULL AS timestamp_ntz) AS modified_at"
         )
-        entries = (
-            root.mapInArrow(partial(file_tasks.list_folders, uri, False), file_tasks.ENTRY_DDL)
-            .repartition(cores)
-            .mapInArrow(partial(file_tasks.list_folders, uri, True), file_tasks.ENTRY_DDL)
-        )
+        for tasks, recursive in ((None, False), (cores, False), (cores, True)):
+            listing = partial(file_tasks.list_folders, uri, recursive)
+            entries = (entries.repartition(tasks) if tasks else entries).mapInArrow(listing, file_tasks.ENTRY_DDL)
         return self.describe(materialize(entries.where(F.col("size_bytes").isNotNull()), "files"))
 
     def watch(self, quiet_seconds: float) -> DataFrame:

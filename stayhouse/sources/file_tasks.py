@@ -85,9 +85,10 @@ class _FolderWatcher(DataSourceStreamReader):
         return {"microseconds": time.time_ns() // 1000}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        trees = _folders(next(_list(self.root, [""], False)))
+        tops = _folders(next(_list(self.root, [""], False)))
+        trees = [tree for entries in _list(self.root, tops, False) for tree in _folders(entries)]
         shares = [(trees[task :: self.tasks], True) for task in range(min(self.tasks, len(trees)))]
-        return [InputPartition((*share, end["microseconds"])) for share in [([""], False), *shares]]
+        return [InputPartition((*share, end["microseconds"])) for share in [(["", *tops], False), *shares]]
 
     def read(self, partition: InputPartition) -> Batches:
         folders, recursive, now = partition.value

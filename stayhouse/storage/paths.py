@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -48,15 +50,31 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"Could not create {folder}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a fresh name inside `parent`; it goes away when the application ends."""
+def _make_fresh_folder(spark: SparkSession, parent: str) -> str:
     folder = f"{parent.rstrip('/')}/stayhouse-{uuid4().hex}"
     make_folder(spark, folder)
+    return folder
+
+
+def application_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a fresh name inside `parent`; it goes away when the application ends."""
+    folder = _make_fresh_folder(spark, parent)
     system, location = _locate(spark, folder)
     system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a fresh name inside `parent`; it goes away when the block ends."""
+    folder = _make_fresh_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished folder its final name, which must be free."""
     system, origin = _locate(spark, source)

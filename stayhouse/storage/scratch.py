@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,9 @@ from stayhouse.storage import paths
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -24,14 +29,29 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-@cache
-def _session_folder(spark: SparkSession, shared: str) -> str:
-    return paths.make_temporary_folder(spark, shared)
+def _scratch_folder(spark: SparkSession) -> str:
+    if folder := _scope.get():
+        return folder
+    application = spark.sparkContext.applicationId, shared_folder(spark)
+    if application not in _application_folders:
+        _application_folders[application] = paths.application_folder(spark, shared_folder(spark))
+    return _application_folders[application]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, valid until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder, valid until the application or the `scratch_scope` ends."""
+    return f"{_scratch_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space that a block uses, so that an endless stream doesn't pile it up."""
+    with paths.temporary_folder(spark, _scratch_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -43,4 +63,4 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.load(path, "parquet", rows.schema)

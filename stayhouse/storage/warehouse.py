@@ -10,7 +10,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
+from functools import partial
 from threading import Lock
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,8 +74,8 @@ class Warehouse:
         self.database = _checked(database, _NAME)
         self.history = {name: paths.absolute(spark, path) for name, path in (history or {}).items()}
         self._staging = f"{self.root}/_staging"
-        self._created: set[str] = set()
-        self._creating: dict[str, Lock] = {}
+        self._registered: set[str] = set()
+        self._registering: dict[str, Lock] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession, history: Mapping[str, str] | None = None) -> Warehouse:
@@ -85,15 +87,14 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
     def create_database(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}")
+        """Create the database if it is missing. One of that name in another folder is refused."""
+        self._once(self.root, self._register_database)
 
     def create(self, *tables: Table) -> None:
         """Create the database and those of the tables that the catalog lacks."""
+        self.create_database()
         for table in tables:
-            with self._creating.setdefault(table.name, Lock()):
-                if table.name not in self._created:
-                    self._register(table)
-                    self._created.add(table.name)
+            self._once(self._folder(table), partial(self._register_table, table))
 
     def loads(self, table: Table) -> list[str]:
         """The ids of the table's finished loads, sorted."""
@@ -141,11 +142,11 @@ class Warehouse:
         marked = rows.selectExpr("*", f"({condition}) IS TRUE AS kept").selectExpr(*stored, *notes, "kept")
 
         def write(folder: str) -> None:
-            sides = paths.make_temporary_folder(self.spark, self._staging)
-            marked.write.parquet(sides, "append", partitionBy="kept")
-            for side, place in (("kept=true", folder), ("kept=false", f"{folder}/{_LEFT_OUT}")):
-                paths.make_folder(self.spark, f"{sides}/{side}")
-                paths.move(self.spark, f"{sides}/{side}", place)
+            with paths.temporary_folder(self.spark, self._staging) as sides:
+                marked.write.parquet(sides, "append", partitionBy="kept")
+                for side, place in (("kept=true", folder), ("kept=false", f"{folder}/{_LEFT_OUT}")):
+                    paths.make_folder(self.spark, f"{sides}/{side}")
+                    paths.move(self.spark, f"{sides}/{side}", place)
 
         self._add_load(table, load_id, write)
 
@@ -209,15 +210,23 @@ class Warehouse:
         return self.qualified(f"{table.name}_loads" if table.name in self.history else table.name)
 
     def _create_external(self, name: str, ddl: str, location: str, partitioning: str = "") -> None:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet {partitioning} "
-            f"LOCATION {_quoted(location)}"
-        )
+        storage = f"USING parquet {partitioning} LOCATION {_quoted(location)}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) {storage}")
+
+    def _once(self, folder: str, register: Callable[[], None]) -> None:
+        with self._registering.setdefault(folder, Lock()):
+            if folder not in self._registered:
+                register()
+                self._registered.add(folder)
+
+    def _register_database(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}")
+        location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
+        if paths.absolute(self.spark, location) != self.root:
+            raise ValueError(f"The database {self.database} lies in {location}, not in {self.root}")
 
-    def _register(self, table: Table) -> None:
+    def _register_table(self, table: Table) -> None:
         """A table with history shows in the catalog as a view over its history and its loads."""
-        if not self._created:
-            self.create_database()
         paths.make_folder(self.spark, self._folder(table))
         physical = self._physical(table)
         partitioning = f"PARTITIONED BY ({LOAD_ID} string)"

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stayhouse.operators.joins import lookup, matching_keys
 from stayhouse.schema import Table
+from stayhouse.storage.scratch import materialize, scratch_scope
 from stayhouse.storage.warehouse import Warehouse
 
 
@@ -29,11 +30,16 @@ def start(
 
     The checkpoint lies inside the warehouse, because trigger numbers only make sense with it.
     """
+
+    def run_trigger(rows: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            store(rows, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-        .foreachBatch(store)
+        .foreachBatch(run_trigger)
         .trigger(**trigger)
         .start()
     )
@@ -58,8 +64,9 @@ def first_sightings(warehouse: Warehouse, seen: Table, rows: DataFrame, day: str
     Repeats may come however late, so no watermark could bound this memory as streaming state. As a
     table it needs no executor memory, and a trigger reads only the days that it touches.
     """
+    rows = materialize(rows.distinct(), "arrived")
     earlier = warehouse.read_without(seen, load_id).where(among_days(rows, day))
-    fresh = lookup(rows.distinct(), matching_keys(earlier, rows, seen.key), seen.key, "left_anti")
+    fresh = lookup(rows, matching_keys(earlier, rows, seen.key), seen.key, "left_anti")
     return warehouse.append(seen, fresh.sortWithinPartitions(day), load_id)
 
 

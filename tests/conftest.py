@@ -1,15 +1,21 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
 import pytest
 
+from stayhouse.catalog import all_queries
 from stayhouse.session import build_session
 from stayhouse.sources.drop_folder import DropFolder
+from stayhouse.storage.scratch import materialize
 from stayhouse.storage.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_dataset
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUERIES_AT_ONCE = 4
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -32,11 +38,13 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.default.parallelism": "3",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -55,6 +63,25 @@ def data_dir(request, tmp_path_factory):
     return str(Path(os.environ["TEST_DATA_DIR"], request.param))
 
 
+@pytest.fixture(scope="session")
+def answers(request, spark, data_dir):
+    """The queries that the selected tests ask for, run side by side as each is too small to fill the cores."""
+    names = {item.callspec.params["answer"] for item in request.session.items if "answer" in item.fixturenames}
+    queries = {name: query for name, query in reversed(all_queries().items()) if name in names}
+
+    def run(name):
+        return materialize(queries[name](spark, data_dir), name)
+
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        return {name: pool.submit(run, name) for name in queries}
+
+
+@pytest.fixture
+def answer(request, answers):
+    """The result of the query that the test names with `answer_of`."""
+    return answers[request.param].result()
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic dataset, for checks of accuracy."""

@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from stayhouse.schema import EXPORT_FILES, LOAD_ORDER, PAGES, Table
 
@@ -24,6 +25,11 @@ _ARROW_TYPES = {
 }
 
 
+def answer_of(query_name):
+    """Give a test the result of a ready-made query over its dataset as the fixture `answer`."""
+    return pytest.mark.parametrize("answer", [query_name], indirect=True)
+
+
 def to_arrow(columns, rows):
     """Rows are dicts, whose missing columns are null, or tuples in column order."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])

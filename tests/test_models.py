@@ -146,9 +146,8 @@ COVERAGE = {
 }
 
 
-@pytest.mark.parametrize("name", COVERAGE)
-def test_every_row_is_scored_within_range_however_poor_the_history(spark, data_dir, name):
-    (learned, low, high), others = COVERAGE[name]
-    scored = getattr(queries, name)(spark, data_dir)
-    assert_rows(scored.drop(learned), run_sql(others, data_dir))
-    assert all(low <= row[learned] <= high for row in scored.collect())
+@pytest.mark.parametrize("answer, expected", list(COVERAGE.items()), indirect=["answer"], ids=COVERAGE)
+def test_every_row_is_scored_within_range_however_poor_the_history(answer, expected, data_dir):
+    (learned, low, high), others = expected
+    assert_rows(answer.drop(learned), run_sql(others, data_dir))
+    assert all(low <= row[learned] <= high for row in answer.collect())

@@ -5,9 +5,9 @@ import pytest
 from stayhouse.catalog import all_queries, plain_sql
 from tests.support.tables import assert_rows, run_sql
 
-STATED = {name: query for name, query in all_queries().items() if plain_sql(query)}
+STATEMENTS = {name: statement for name, query in all_queries().items() if (statement := plain_sql(query))}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_returns_the_rows_of_its_statement(spark, data_dir, name):
-    assert_rows(STATED[name](spark, data_dir), run_sql(plain_sql(STATED[name]), data_dir))
+@pytest.mark.parametrize("answer, statement", list(STATEMENTS.items()), indirect=["answer"], ids=STATEMENTS)
+def test_query_returns_the_rows_of_its_statement(answer, statement, data_dir):
+    assert_rows(answer, run_sql(statement, data_dir))

@@ -6,26 +6,21 @@ from itertools import groupby
 
 from stayhouse import schema
 from stayhouse.catalog import plain_sql
-from stayhouse.collection import queries as collection
-from stayhouse.loading import queries as loading
 from stayhouse.marts import queries as marts
 from stayhouse.marts.views import MARTS
-from stayhouse.plans import queries as plans
-from stayhouse.quality import queries as quality
-from stayhouse.sources import queries as sources
-from stayhouse.streaming import queries as streaming
 from tests.support import by_hand, pages_by_hand
 from tests.support.by_hand import PaperWarehouse, check_rules, exports
-from tests.support.tables import assert_rows, read_rows, run_sql, write_dataset
+from tests.support.tables import answer_of, assert_rows, read_rows, run_sql, write_dataset
 
 
-def test_record_verdicts(spark, data_dir):
+@answer_of("validate_export_files")
+def test_record_verdicts(answer, data_dir):
     expected = [
         dict(file_path=export.path, table_name=export.table.name, accepted=len(rows), blank=blank, malformed=malformed)
         for export in exports(data_dir)
         for rows, blank, malformed in [export.sort_out()]
     ]
-    assert_rows(sources.validate_export_files(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
 def _accepted(data_dir, table, columns=None):
@@ -33,17 +28,19 @@ def _accepted(data_dir, table, columns=None):
     return [row | {"file_path": export.path} for export in files for row in export.sort_out(columns)[0]]
 
 
-def test_booking_exports(spark, data_dir):
-    assert_rows(sources.read_booking_exports(spark, data_dir), _accepted(data_dir, schema.BOOKINGS))
+@answer_of("read_booking_exports")
+def test_booking_exports(answer, data_dir):
+    assert_rows(answer, _accepted(data_dir, schema.BOOKINGS))
 
 
-def test_snapshot_exports(spark, data_dir):
+@answer_of("read_snapshot_exports")
+def test_snapshot_exports(answer, data_dir):
     flags = {"true": True, "1": True, "false": False, "0": False}
     expected = [
         row | {name: flags.get((row[name] or "").strip(" ").lower()) for name in ("is_sold_out", "breakfast_included")}
         for row in _accepted(data_dir, schema.SNAPSHOTS, {**schema.SNAPSHOTS.columns, "breakfast_included": "string"})
     ]
-    assert_rows(sources.read_snapshot_exports(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
 def _converts(kind):
@@ -56,7 +53,8 @@ def _converts(kind):
     return test
 
 
-def test_inferred_types(spark, data_dir):
+@answer_of("infer_export_schema")
+def test_inferred_types(answer, data_dir):
     tests = {
         "INTEGER": re.compile("-?[0-9]{1,18}").fullmatch,
         "FLOAT": re.compile(r"-?[0-9]+(\.[0-9]+)?").fullmatch,
@@ -71,10 +69,11 @@ def test_inferred_types(spark, data_dir):
             kind = next((kind for kind, fits in tests.items() if values and all(map(fits, values))), "STRING")
             column = {"file_path": export.path, "position": place + 1, "column_name": name}
             expected.append(column | {"logical_type": kind, "filled_values": len(values)})
-    assert_rows(sources.infer_export_schema(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_header_drift(spark, data_dir):
+@answer_of("export_schema_drift")
+def test_header_drift(answer, data_dir):
     seen = defaultdict(list)
     for export in (export for export in exports(data_dir) if export.header):
         table, header = export.table, set(export.header)
@@ -90,10 +89,11 @@ def test_header_drift(spark, data_dir):
         dict(table_name=table, drift=drift, column_name=name, files=len(at), first_seen=min(at), last_seen=max(at))
         for (table, drift, name), at in seen.items()
     ]
-    assert_rows(sources.export_schema_drift(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_file_quality(spark, data_dir):
+@answer_of("check_data_quality")
+def test_file_quality(answer, data_dir):
     expected = []
     for export in exports(data_dir):
         checks = [check_rules(row)[1:] for row in export.sort_out()[0]]
@@ -110,26 +110,30 @@ def test_file_quality(spark, data_dir):
                 "recommendation": "Fix source CSV before upload" if findings else None,
             }
         )
-    assert_rows(quality.check_data_quality(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_full_sync(spark, data_dir):
+@answer_of("full_sync")
+def test_full_sync(answer, data_dir):
     expected = list(map(PaperWarehouse(data_dir).load_file, by_hand.in_load_order(data_dir)))
-    assert_rows(loading.full_sync(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_ingest_in_order_of_arrival(spark, data_dir):
+@answer_of("stream_export_ingest")
+def test_ingest_in_order_of_arrival(answer, data_dir):
     expected = list(map(PaperWarehouse(data_dir).load_file, exports(data_dir)))
-    assert_rows(streaming.stream_export_ingest(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_gated_sync(spark, data_dir):
+@answer_of("gated_sync")
+def test_gated_sync(answer, data_dir):
     lines = list(map(PaperWarehouse(data_dir).load_if_flawless, by_hand.in_load_order(data_dir)))
     published = not any(line["status"].startswith("held") for line in lines)
-    assert_rows(plans.gated_sync(spark, data_dir), [line | {"marts_published": published} for line in lines])
+    assert_rows(answer, [line | {"marts_published": published} for line in lines])
 
 
-def test_interrupted_sync_ends_like_an_undisturbed_one(spark, data_dir):
+@answer_of("resume_interrupted_sync")
+def test_interrupted_sync_ends_like_an_undisturbed_one(answer, data_dir):
     paper = PaperWarehouse(data_dir)
     before = {table: len(rows) for table, rows in paper.rows.items()}
     for export in by_hand.in_load_order(data_dir):
@@ -138,10 +142,11 @@ def test_interrupted_sync_ends_like_an_undisturbed_one(spark, data_dir):
         dict(table_name=table.name, rows_before=count, rows_after=len(paper.rows[table]), distinct_keys=len(keys))
         for (table, count), keys in zip(before.items(), paper.keys.values())
     ]
-    assert_rows(plans.resume_interrupted_sync(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_dry_run(spark, data_dir):
+@answer_of("full_sync_dry_run")
+def test_dry_run(answer, data_dir):
     paper, lines = PaperWarehouse(data_dir), defaultdict(Counter, TOTAL=Counter())
     for export in exports(data_dir):
         table, counts = export.table, Counter(files=1)
@@ -153,19 +158,21 @@ def test_dry_run(spark, data_dir):
         lines["TOTAL"] += counts
     names = ("files", "rows_read", "rule_rejected", "orphan_rows", "would_insert", "would_skip")
     expected = [{"table_name": table, **{name: counts[name] for name in names}} for table, counts in lines.items()]
-    assert_rows(loading.full_sync_dry_run(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_sync_of_one_table(spark, data_dir):
+@answer_of("sync_one_table")
+def test_sync_of_one_table(answer, data_dir):
     paper = PaperWarehouse(data_dir)
     for export in exports(data_dir):
         if export.table is schema.REVENUE:
             paper.load_file(export)
     added = [row for row in paper.rows[schema.REVENUE] if "file_path" in row]
-    assert_rows(loading.sync_one_table(spark, data_dir), added)
+    assert_rows(answer, added)
 
 
-def test_orphan_repair(spark, data_dir):
+@answer_of("repair_orphan_revenue")
+def test_orphan_repair(answer, data_dir):
     paper = PaperWarehouse(data_dir)
     orphans = [(row, gaps) for row in paper.rows[schema.REVENUE] if (gaps := paper.missing(schema.REVENUE, row))]
     for export in exports(data_dir):
@@ -177,7 +184,7 @@ def test_orphan_repair(spark, data_dir):
         for row, before in orphans
         for after in [[name for name in before if name in paper.missing(schema.REVENUE, row)]]
     ]
-    assert_rows(loading.repair_orphan_revenue(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
 def _offers(data_dir, platform):
@@ -185,21 +192,25 @@ def _offers(data_dir, platform):
     return [offer for page in pages for offer in pages_by_hand.offers(page)]
 
 
-def test_card_offers(spark, data_dir):
-    assert_rows(collection.extract_card_offers(spark, data_dir), _offers(data_dir, "staylo"))
+@answer_of("extract_card_offers")
+def test_card_offers(answer, data_dir):
+    assert_rows(answer, _offers(data_dir, "staylo"))
 
 
-def test_tile_offers(spark, data_dir):
-    assert_rows(collection.extract_tile_offers(spark, data_dir), _offers(data_dir, "roamvi.example"))
+@answer_of("extract_tile_offers")
+def test_tile_offers(answer, data_dir):
+    assert_rows(answer, _offers(data_dir, "roamvi.example"))
 
 
-def test_collected_snapshots(spark, data_dir):
-    collected, expected = collection.collect_price_snapshots(spark, data_dir), list(pages_by_hand.snapshots(data_dir))
-    assert_rows(collected.drop("snapshot_id"), expected)
-    assert collected.select("snapshot_id").dropna().distinct().count() == len(expected)
+@answer_of("collect_price_snapshots")
+def test_collected_snapshots(answer, data_dir):
+    expected = list(pages_by_hand.snapshots(data_dir))
+    assert_rows(answer.drop("snapshot_id"), expected)
+    assert answer.select("snapshot_id").dropna().distinct().count() == len(expected)
 
 
-def test_progress_of_streamed_pages(spark, data_dir):
+@answer_of("stream_page_offers")
+def test_progress_of_streamed_pages(answer, data_dir):
     searches = defaultdict(list)
     for page in read_rows(data_dir, schema.PAGES):
         searches[page["source_platform"].lower(), page["checkin_date"]].append(page)
@@ -216,20 +227,22 @@ def test_progress_of_streamed_pages(spark, data_dir):
         for (platform, checkin), pages in searches.items()
         for offers in [list(map(pages_by_hand.offers, pages))]
     ]
-    assert_rows(streaming.stream_page_offers(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_published_views(spark, data_dir):
+@answer_of("publish_marts")
+def test_published_views(answer, data_dir):
     expected = [
         {"view_name": name, "publish_order": order, "row_count": len(days)}
         | {"first_date": min(days, default=None), "last_date": max(days, default=None)}
         for order, (name, mart) in enumerate(MARTS.items(), 1)
         for days in [[row[mart.date_column] for row in run_sql(plain_sql(getattr(marts, name)), data_dir)]]
     ]
-    assert_rows(marts.publish_marts(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_nightly_refresh(spark, data_dir, tmp_path):
+@answer_of("nightly_market_refresh")
+def test_nightly_refresh(answer, data_dir, tmp_path):
     paper = PaperWarehouse(data_dir, given=schema.DIMENSIONS)
     for table in (schema.REVENUE, schema.INVENTORY, schema.COSTS):
         rows = sorted(read_rows(data_dir, table), key=lambda row: row["export_date"])
@@ -245,10 +258,11 @@ def test_nightly_refresh(spark, data_dir, tmp_path):
     profitpar = {day["stay_date"]: day["profitpar"] for day in run_sql(plain_sql(marts.mart_profitpar_daily), cleaned)}
     index = run_sql(plain_sql(marts.mart_own_vs_market_price), cleaned)
     expected = [day | {"profitpar": profitpar.get(day["checkin_date"])} for day in index]
-    assert_rows(plans.nightly_market_refresh(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_data_dictionary(spark, data_dir):
+@answer_of("data_dictionary")
+def test_data_dictionary(answer, data_dir):
     expected = []
     for table in schema.LOAD_ORDER:
         rows = read_rows(data_dir, table)
@@ -261,4 +275,4 @@ def test_data_dictionary(spark, data_dir):
                 | {"parent_table": parents.get(name), "row_count": len(rows), "null_rows": len(rows) - len(values)}
                 | {"least_value": least, "greatest_value": greatest}
             )
-    assert_rows(quality.data_dictionary(spark, data_dir), expected)
+    assert_rows(answer, expected)

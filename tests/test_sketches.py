@@ -4,24 +4,22 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 from stayhouse.collection.monitoring import dominant_names, market_coverage
-from stayhouse.collection.queries import approx_market_coverage, frequent_listings
 from stayhouse.defaults import CUTOVER
 from stayhouse.functions.snapshots import LISTING
-from stayhouse.loading.queries import approx_known_booking_screen
 from stayhouse.market.levels import QUANTILES
-from stayhouse.market.queries import approx_market_price_quantiles
 from stayhouse.schema import BOOKINGS, SNAPSHOTS
-from tests.support.tables import assert_rows, read_rows, tuples
+from tests.support.tables import answer_of, assert_rows, read_rows, tuples
 
 
-def test_quantiles_lie_within_a_hundredth_of_their_rank(spark, data_dir):
+@answer_of("approx_market_price_quantiles")
+def test_quantiles_lie_within_a_hundredth_of_their_rank(answer, data_dir):
     groups = defaultdict(list)
     for row in read_rows(data_dir, SNAPSHOTS):
         if row["search_los"] == 1 and (row["discounted_price_vnd"] or 0) > 0:
             day, platform = row["checkin_date"], row["source_platform"].lower()
             for group in ((day, platform), (day, None), (None, None)):
                 groups[group].append(row["discounted_price_vnd"])
-    for row in approx_market_price_quantiles(spark, data_dir).collect():
+    for row in answer.collect():
         prices = sorted(groups.pop((row.checkin_date, row.platform)))
         assert row.prices == len(prices)
         for name, share in QUANTILES.items():
@@ -30,12 +28,13 @@ def test_quantiles_lie_within_a_hundredth_of_their_rank(spark, data_dir):
     assert not groups
 
 
-def test_coverage_of_nights_and_weeks(spark, data_dir):
+@answer_of("approx_market_coverage")
+def test_coverage_of_nights_and_weeks(answer, data_dir):
     nights = defaultdict(list)
     for row in read_rows(data_dir, SNAPSHOTS):
         if row["scrape_status"] == "success":
             nights[row["snapshot_datetime"].date()].append(row)
-    coverage = approx_market_coverage(spark, data_dir).collect()
+    coverage = answer.collect()
     assert {line[0]: line.snapshot_rows for line in coverage} == {night: len(rows) for night, rows in nights.items()}
     for line in coverage:
         for suffix, days in (("", 1), ("_7d", 7)):
@@ -66,23 +65,29 @@ def test_full_sketches_are_close_and_unmoved_by_repeats(spark):
     assert max(abs(names["hot"] - 49_500), abs(names["warm"] - 1_500)) <= 300
 
 
-def test_frequent_names(spark, data_dir):
+def test_a_night_without_an_identified_hotel_covers_none(spark):
+    night = market_coverage(_crowded_market(spark).where("hotel_id = 0").replace(0, -1, "hotel_id")).first()
+    assert night[1:] == (1, 0, 1, 0, 1)
+
+
+@answer_of("frequent_listings")
+def test_frequent_names(answer, data_dir):
     named = [row for row in read_rows(data_dir, SNAPSHOTS) if row["competitor_hotel_name"] is not None]
     sizes = Counter(row["source_platform"].lower() for row in named)
     counts = Counter((row["source_platform"].lower(), row["competitor_hotel_name"].strip().lower()) for row in named)
-    for platform, name, appearances, size in frequent_listings(spark, data_dir).collect():
+    for platform, name, appearances, size in answer.collect():
         count = counts.pop((platform, name))
         assert size == sizes[platform]
         assert count >= 0.008 * size and abs(appearances - count) <= 0.002 * size
     assert all(count < 0.01 * sizes[platform] for (platform, _), count in counts.items())
 
 
-def test_booking_screen_passes_every_stored_id_and_few_others(spark, data_dir):
+@answer_of("approx_known_booking_screen")
+def test_booking_screen_passes_every_stored_id_and_few_others(answer, data_dir):
     bookings = [row for row in read_rows(data_dir, BOOKINGS) if row["booking_id"] is not None]
     stored = {row["booking_id"] for row in bookings if row["export_date"] < CUTOVER}
     batch = Counter(row["booking_id"] for row in bookings if row["export_date"] >= CUTOVER)
-    screen = approx_known_booking_screen(spark, data_dir)
-    assert_rows(screen.drop("maybe_stored"), [{"booking_id": key, "batch_rows": rows} for key, rows in batch.items()])
-    passed = {key for (key,) in tuples(screen.where("maybe_stored"), "booking_id")}
+    assert_rows(answer.drop("maybe_stored"), [{"booking_id": key, "batch_rows": rows} for key, rows in batch.items()])
+    passed = {key for (key,) in tuples(answer.where("maybe_stored"), "booking_id")}
     assert passed >= stored & set(batch)
     assert len(passed - stored) <= 0.01 * len(set(batch) - stored) + 5

@@ -2,14 +2,15 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from stayhouse.schema import Table
-from stayhouse.session import configured
+from stayhouse.session import concurrently, configured
 from stayhouse.storage.revisions import RevisedTable
-from stayhouse.storage.scratch import materialize, shared_folder
+from stayhouse.storage.scratch import materialize, scratch_scope, shared_folder
 from stayhouse.storage.warehouse import Warehouse
 from tests.support.tables import frame, tuples
 
@@ -57,6 +58,12 @@ def test_history_is_read_in_place_and_a_reopened_warehouse_finds_its_loads(spark
     assert tuples(second.read_notes([ITEMS], "7", "note string")) == [("B",), ("C",)]
 
 
+def test_a_database_name_belongs_to_one_folder(spark, warehouse, tmp_path):
+    warehouse.create(ITEMS)
+    with pytest.raises(ValueError, match="lies in"):
+        Warehouse(spark, str(tmp_path), warehouse.database).create(ITEMS)
+
+
 def test_unreadable_keys_fail_the_load_even_in_a_lenient_session(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "damaged")
     warehouse.append(ITEMS, _items(spark, (1, "a")), "first")
@@ -100,6 +107,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_gives_back_its_own_scratch_space_only(spark):
+    def write_file(label):
+        return Path(urlparse(materialize(spark.range(1, numPartitions=1), label).inputFiles()[0]).path)
+
+    outside = write_file("outside")
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, write_file, ["inside"])
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
