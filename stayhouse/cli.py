@@ -23,10 +23,11 @@ from stayhouse.plans.retries import RETRIES, with_retries
 from stayhouse.quality.exports import check_exports
 from stayhouse.quality.rules import ROOM_CAP
 from stayhouse.results import JobResult
-from stayhouse.schema import FACTS, NIGHTLY_FACTS, PAGES, TABLES
+from stayhouse.schema import LOAD_ORDER, NIGHTLY_FACTS, PAGES, TABLES
 from stayhouse.session import build_session
-from stayhouse.sources.dataset import read_table
+from stayhouse.sources.dataset import read_table, table_path
 from stayhouse.sources.drop_folder import DropFolder
+from stayhouse.storage import paths
 from stayhouse.storage.warehouse import Warehouse, new_load_id
 from stayhouse.streaming.ingest import QUIET_SECONDS, start_export_ingest
 
@@ -88,9 +89,9 @@ def _publish(spark: SparkSession, options: Namespace) -> list[JobResult]:
 
 
 def _nightly(spark: SparkSession, options: Namespace) -> list[JobResult]:
-    """Load a dataset's facts, collect its pages and publish the marts."""
+    """Load the tables that a dataset has, collect its pages and publish the marts."""
     read = partial(read_table, spark, options.dataset)
-    exports = {table: read(table) for table in FACTS}
+    exports = {table: read(table) for table in LOAD_ORDER if paths.exists(spark, table_path(options.dataset, table))}
     return refresh_market(_load(spark, options), exports, read(PAGES), dry_run=options.dry_run)
 
 

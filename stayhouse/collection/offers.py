@@ -13,6 +13,7 @@ from stayhouse.collection.platforms import PLATFORMS, Platform
 from stayhouse.functions import text
 from stayhouse.session import spread
 
+# The page reader travels with each job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(markup)
 
 STANDARD_ROOM = "RT01"

@@ -34,7 +34,9 @@ def collect(
     load_id = load_id or new_load_id()
     sightings = materialize(_unresolved_snapshots(extract_offers(pages), area), "offers")
     known = warehouse.read_without(HOTELS, load_id)
-    added = hotels.new_hotels(sightings, known) if dry_run else hotels.register(warehouse, sightings, load_id)
+    added = hotels.new_hotels(sightings, known)
+    if not dry_run:
+        added = warehouse.append(HOTELS, added, load_id)
     snapshots = (
         hotels.resolve(sightings, union_all([known, added]))
         .fillna({"hotel_id": UNKNOWN_HOTEL})

@@ -150,7 +150,8 @@ def _insert_first_arrivals(rows: DataFrame, stored_keys: DataFrame) -> DataFrame
     if BATCH in rows.columns:
         valid = rows.where("outcome IS NULL").selectExpr(*key, f"{BATCH} AS _first", f"{BATCH} AS _last")
         spans = union_all([arrivals, valid]).groupBy(*key).agg(F.expr("min(_first) _first"), F.expr("max(_last) _last"))
-        arrivals, is_late = spans.where("_first < _last").drop("_last"), f"_first < {BATCH}"
+        arrivals = materialize(spans.where("_first < _last").drop("_last"), "contested")
+        is_late = f"_first < {BATCH}"
     return _decide(lookup(rows, arrivals, key), f"IF({is_late}, 'skipped', 'inserted')").drop("_first")
 
 

@@ -1,3 +1,4 @@
+-- Ratios are divided as integers to three places, so that the cast takes exact halves away from zero.
 WITH days AS (
     SELECT full_date AS stay_date,
            coalesce(rooms, 0)::BIGINT AS rooms_available,

@@ -1,3 +1,4 @@
+-- Ratios are divided as integers to three places, so that the cast takes exact halves away from zero.
 WITH entries AS (
     SELECT date_key, export_date, sellable_rooms FROM fact_room_inventory_daily
     UNION ALL BY NAME

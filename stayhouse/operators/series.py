@@ -41,13 +41,9 @@ def constant_runs(rows: DataFrame, keys: Sequence[str], time: str, value: str) -
     pieces = _runs_within_minutes(rows, keys, time, value)
     inner = ~F.col("_opens_minute") & F.col("valid_to").isNotNull()
     edges = Window.partitionBy(*keys, "_zone").orderBy("valid_from")
+    previous = F.when(F.col("_opens_minute"), F.lag(value).over(edges)).otherwise(F.col("previous_value"))
     linked = pieces.withColumn("_zone", F.when(inner, F.col("_minute"))).withColumns(
-        {
-            "previous_value": F.when(F.col("_opens_minute"), F.lag(value).over(edges)).otherwise(
-                F.col("previous_value")
-            ),
-            "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(edges)),
-        }
+        {"previous_value": previous, "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(edges))}
     )
     changes = ~F.col(value).eqNullSafe(F.col("previous_value"))
     return (

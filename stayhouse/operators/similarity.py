@@ -50,7 +50,7 @@ def _extend(entries: DataFrame, edits: int, spelled: int, piece: int) -> DataFra
     """Spell the variants' next `piece` characters in every way that the remaining `deletions` allow."""
     nowhere = piece + 1
     ahead = f"substring(text, {spelled} + length(text) - size - deletions + 1, {piece} + deletions)"
-    variants = entries.repartition(shuffle_width(entries.sparkSession), "text").selectExpr(
+    variants = entries.repartition(shuffle_width(entries.sparkSession), "text", "size").selectExpr(
         "text", "size", "bucket", "deletions", f"{ahead} AS ahead", "1 AS place"
     )
     for _ in range(edits):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +18,7 @@ from stayhouse.sources import file_tasks
 from stayhouse.storage import paths
 from stayhouse.storage.scratch import materialize, scratch_path
 
+# The tasks travel with each job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(file_tasks)
 
 BLOCK_BYTES = 16 << 20
@@ -83,30 +85,30 @@ class DropFolder:
     def files(self) -> DataFrame:
         """Every file there is now: relative `file_path`, `size_bytes`, `modified_at` and `table_name`.
 
-        The folders of each of the first levels are shared out anew, so one crowded day is no burden.
+        The folders of the first two levels are shared out among the cores, so that one crowded
+        folder is listed by many tasks.
         """
-        uri, cores = self.uri, self.spark.sparkContext.defaultParallelism
-        entries = self.spark.range(1, numPartitions=1).selectExpr(
+        shallow, deep = (partial(file_tasks.list_folders, self.uri, recursive) for recursive in (False, True))
+        root = self.spark.range(1, numPartitions=1).selectExpr(
             "'' AS file_path", "CAST(NULL AS bigint) AS size_bytes", "CAST(NULL AS timestamp_ntz) AS modified_at"
         )
-        for tasks, recursive in ((None, False), (cores, False), (cores, True)):
-            listing = partial(file_tasks.list_folders, uri, recursive)
-            entries = (entries.repartition(tasks) if tasks else entries).mapInArrow(listing, file_tasks.ENTRY_DDL)
+        entries = root.mapInArrow(shallow, file_tasks.ENTRY_DDL)
+        for listing in (shallow, deep):
+            entries = entries.repartition(self._cores).mapInArrow(listing, file_tasks.ENTRY_DDL)
         return self.describe(materialize(entries.where(F.col("size_bytes").isNotNull()), "files"))
 
     def watch(self, quiet_seconds: float) -> DataFrame:
         """A stream whose every trigger lists the files that nobody has written to for `quiet_seconds`."""
         self.spark.dataSource.register(file_tasks.FolderSource)
         reader = self.spark.readStream.format(file_tasks.FolderSource.name())
-        return reader.load(root=self.uri, tasks=self.spark.sparkContext.defaultParallelism, quiet_seconds=quiet_seconds)
+        return reader.load(root=self.uri, tasks=self._cores, quiet_seconds=quiet_seconds)
 
     def describe(self, files: DataFrame) -> DataFrame:
         """Complete listed files with their `table_name` and any recorded time."""
         if self.recorded_times is not None:
             times = self.recorded_times.withColumnRenamed("modified_at", "recorded_at")
-            files = lookup(files, times, ["file_path"]).withColumn(
-                "modified_at", F.coalesce("recorded_at", "modified_at")
-            )
+            time = F.coalesce("recorded_at", "modified_at")
+            files = lookup(files, times, ["file_path"]).withColumn("modified_at", time)
         return files.select("file_path", "size_bytes", "modified_at", registered_table().alias("table_name"))
 
     def exports(self, *tables: Table) -> DataFrame:
@@ -134,19 +136,23 @@ class DropFolder:
         and `damaged` marks a block with bytes that aren't UTF-8.
         """
         size, largest = files.agg(F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(min(cores, size // MIN_TASK_BYTES), size // MAX_TASK_BYTES + 1)
+        tasks = max(min(self._cores, size // MIN_TASK_BYTES), size // MAX_TASK_BYTES + 1)
         ranges = files.selectExpr(
             "*", f"explode(sequence(0L, greatest(size_bytes - 1, 0), {self.block_bytes})) AS start"
         ).selectExpr("*", f"least(start + {self.block_bytes}, size_bytes) AS end", "false AS quoted")
+        dealt_in_turn = F.expr(f"int(pmod(hash(file_path) + start DIV {self.block_bytes}, {tasks}))")
         if largest > self.block_bytes:
-            ranges = self._with_quote_state(ranges.repartition(tasks))
-        return self._read(ranges.repartition(tasks).sortWithinPartitions("table_name"))
+            ranges = self._with_quote_state(ranges.repartitionById(tasks, dealt_in_turn))
+        return self._read(ranges.repartitionById(tasks, dealt_in_turn).sortWithinPartitions("table_name"))
 
     def headers(self, files: DataFrame) -> DataFrame:
         """One block per file with its `header` and no text: the empty range at the file's end."""
         ranges = files.selectExpr("*", "size_bytes AS start", "size_bytes AS end", "false AS quoted")
-        return self._read(ranges.repartition(self.spark.sparkContext.defaultParallelism))
+        return self._read(ranges.repartition(self._cores))
+
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
 
     def _read(self, ranges: DataFrame) -> DataFrame:
         added = "header string, text string, damaged boolean"
@@ -158,7 +164,8 @@ class DropFolder:
         counted = self._extend(ranges, file_tasks.count_quotes, "quotes bigint")
         return counted.withColumn("quoted", (so_far - F.col("quotes")) % 2 == 1).drop("quotes")
 
-    def _extend(self, ranges: DataFrame, task, added: str) -> DataFrame:
+    def _extend(self, ranges: DataFrame, task: Callable, added: str) -> DataFrame:
+        """Run a file task that keeps the columns of its byte ranges and adds those declared in `added`."""
         carried = ", ".join(f"`{name}` {kind}" for name, kind in ranges.dtypes)
         return ranges.mapInArrow(partial(task, self.uri), f"{carried}, {added}")
 

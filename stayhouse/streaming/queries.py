@@ -6,9 +6,11 @@ with a restart between them, and returns the table that the job has built.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from stayhouse import schema
 from stayhouse.loading.ledger import LEDGER, file_results
@@ -18,9 +20,14 @@ from stayhouse.streaming import health, ingest, pages, prices, profit, reviews
 from stayhouse.streaming.replay import replay, replay_files
 
 
-def _replay_snapshots(spark: SparkSession, data_dir: str, start) -> Warehouse:
+def _replay_snapshots(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> Warehouse:
+    """Replay just the columns that the live views read."""
     warehouse = Warehouse.temporary(spark)
-    replay(read_tables(spark, data_dir, schema.SNAPSHOTS), "snapshot_datetime", partial(start, warehouse=warehouse))
+    quotes = read_table(spark, data_dir, schema.SNAPSHOTS).select(
+        *("snapshot_id", "snapshot_datetime", "scrape_status", "discounted_price_vnd"),
+        *("hotel_id", "source_platform", "checkin_date", "search_los", "room_type_raw"),
+    )
+    replay([quotes], "snapshot_datetime", partial(start, warehouse=warehouse))
     return warehouse
 
 
