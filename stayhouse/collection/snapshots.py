@@ -9,6 +9,7 @@ from stayhouse.collection import hotels
 from stayhouse.collection.offers import STANDARD_ROOM, extract_offers, room_class
 from stayhouse.functions.dates import date_key
 from stayhouse.functions.snapshots import succeeded
+from stayhouse.functions.text import digits_only
 from stayhouse.operators.joins import union_all
 from stayhouse.results import JobResult
 from stayhouse.schema import HOTELS, MONEY, SNAPSHOTS, UNKNOWN_HOTEL
@@ -56,10 +57,12 @@ def collect(
 def _snapshot_id() -> Column:
     """An id that sorts by page and position, and after every UUID.
 
-    Snapshots of equal time are ranked by id, so a collected one beats an imported one.
+    Snapshots of equal time are ranked by id, so a collected one beats an imported one. The time of
+    the fetch keeps ids apart if a later run uses the same page numbers.
     """
     page = f"lpad(CAST(page_id AS DECIMAL(20, 0)) + {10**19}BD, 20, '0')"
-    return F.expr(f"concat('~', {page}, '-', lpad(position, 10, '0'))")
+    place = F.expr(f"concat('~', {page}, '-', lpad(position, 10, '0'), '-')")
+    return F.concat(place, digits_only(F.col("fetched_at").cast("string")))
 
 
 def _unresolved_snapshots(offers: DataFrame, area: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from stayhouse.collection.offers import extract_offers
 from stayhouse.collection.snapshots import collect
 from stayhouse.loading.loader import Load
@@ -39,6 +41,12 @@ def test_new_hotels_get_default_attributes_and_a_rerun_adds_nothing(spark, wareh
     ]
 
 
+def test_a_later_fetch_under_the_same_page_number_gives_new_snapshots(spark, warehouse):
+    first = _pages(spark, _card("Zeta Inn", 5))
+    later = first.withColumn("fetched_at", F.expr("fetched_at + INTERVAL 1 DAY"))
+    assert len(set(tuples(collect(first.union(later), warehouse, dry_run=True).report, "snapshot_id"))) == 2
+
+
 def test_deep_or_broken_markup_does_not_stop_extraction(spark):
     deep = _card("<b>" * 5_000 + "Deep" + "</b>" * 5_000, 1)
     broken = "</span></div> 1 < 2 " + _card("<i>Unclosed", 2) + "<div data-testid=property-card><a href='/x"
