@@ -44,13 +44,6 @@ def _kind(character: str) -> int:
     return _PUNCTUATION if unicodedata.category(character)[0] in "PS" else _LETTER
 
 
-def _character_tables() -> tuple[np.ndarray, np.ndarray]:
-    """The kind of each code point of the basic plane, and the distance to its lower case."""
-    characters = [chr(code) for code in range(_BASIC_PLANE)]
-    to_lower = [ord(character.lower()[0]) - ord(character) for character in characters]
-    return np.array([_kind(character) for character in characters], np.uint8), np.array(to_lower, np.int32)
-
-
 class WordSplitter:
     """Splits at white space. Han and kana characters are words by themselves.
 
@@ -59,12 +52,14 @@ class WordSplitter:
     """
 
     def __init__(self, *, fold_case: bool, punctuation: Literal["attach", "separate", "drop"]):
-        kinds, to_lower = _character_tables()
+        kinds = np.array([_kind(chr(code)) for code in range(_BASIC_PLANE)], np.uint8)
         self._kinds = np.where(kinds == _PUNCTUATION, _KIND_OF_PUNCTUATION[punctuation], kinds)
-        self._to_lower = to_lower if fold_case else None
+        self._fold_case = fold_case
         self._powers = self._inverse_powers = np.empty(0, np.uint64)
 
     def __call__(self, texts: Sequence[str]) -> Words:
+        if self._fold_case:
+            texts = [text.casefold() for text in texts]
         hashes, starts, position = [], [], 0
         for piece in split_at("\n".join(texts), _BEFORE_SPACE, _SLICE_CHARACTERS):
             piece_hashes, piece_starts = self._words_of(piece)
@@ -78,8 +73,6 @@ class WordSplitter:
         """The polynomial hash and the position of each word."""
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
         kinds = self._kinds.take(codes, mode="clip")
-        if self._to_lower is not None:
-            codes += self._to_lower.take(codes, mode="clip")
         in_word = kinds != _SPACE
         changes = np.diff(kinds, prepend=np.uint8(_SPACE)) != 0
         starts = np.flatnonzero(in_word & changes | (kinds == _IDEOGRAPH))
