@@ -50,7 +50,7 @@ def probably_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is in `ids`; null equals null."""
-    return lookup(probably_among(docs, ids), ids.select("doc_id"), ["doc_id"], "left_semi")
+    return lookup(_sifted(docs, ids).where("listed"), ids.select("doc_id"), ["doc_id"], "left_semi").select("doc.*")
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
