@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SIEVE_WORDS = 2**20
+
+_SIEVE_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, where any key may be hot, to a `table` with few rows per key; null equals null.
@@ -23,6 +27,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return joined.drop(*renamed.values())
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the flag `_listed`, which is false only for rows whose key `wanted` lacks, without a shuffle of `rows`.
+
+    The keys, which must have the same types on both sides, are folded into a Bloom filter of at most
+    `SIEVE_WORDS` 64-bit words. That bounds the broadcast; beyond some ten million keys it just sifts out less.
+    """
+
+    def hashed(side: DataFrame) -> DataFrame:
+        return side.withColumns({"_hash": F.xxhash64(*key), "_word": F.pmod(F.xxhash64(*key), F.lit(SIEVE_WORDS))})
+
+    sieve = hashed(wanted).groupBy("_word").agg(F.expr(f"bit_or({_SIEVE_BITS}) AS _bits"))
+    listed = F.expr(f"_bits & ({_SIEVE_BITS}) <=> ({_SIEVE_BITS})")
+    sifted = hashed(rows).join(F.broadcast(sieve), "_word", "left").withColumn("_listed", listed)
+    return sifted.drop("_hash", "_word", "_bits")
+
+
 def matching_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys of `stored` that also occur in `batch`.
 
