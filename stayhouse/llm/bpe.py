@@ -13,9 +13,9 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayhouse.functions.text import WHITE_SPACE
 from stayhouse.llm.batches import by_bytes, offsets_of, split_at
 from stayhouse.llm.corpus import whole_text
-from stayhouse.llm.vocabularies import WHITE_SPACE
 
 # The pre-tokenizer of the GPT-2 family: no token reaches across two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

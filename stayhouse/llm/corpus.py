@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayhouse.operators.joins import lookup
+from stayhouse.operators.joins import lookup, sift
 from stayhouse.session import configured
-from stayhouse.storage.scratch import materialize
+from stayhouse.storage.scratch import materialize, scratch_path, scratch_scope
 
 NO_ID = 2**63 - 1
-SIEVE_WORDS = 2**20
 
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -25,22 +26,20 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def _sifted(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Each `doc` as a struct, with a flag `listed` that is false only if `ids` lacks its id.
+def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`store` what `compute` returns, and give back the space of all the steps that it stored on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark), configured(spark, _RELEASE_SHUFFLE_FILES):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.load(path, "parquet", rows.schema)
 
-    The ids are folded into a Bloom filter of at most `SIEVE_WORDS` 64-bit words, so the broadcast
-    has the same bound for any corpus. Beyond some ten million ids it merely sifts out less.
-    """
-    word = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE_WORDS)).alias("word")
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(doc_id), {shift}) & 63))" for shift in (40, 46, 52, 58))
+
+def _sifted(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each `doc` as a struct, so that none of its names can clash, and whether its id may be `listed`."""
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    sieve = ids.select(doc_id).groupBy(word).agg(F.expr(f"bit_or({bits}) AS bits"))
-    return (
-        docs.select(doc_id, F.struct("*").alias("doc"))
-        .select("*", word)
-        .join(F.broadcast(sieve), "word", "left")
-        .selectExpr("doc_id", "doc", f"bits & ({bits}) <=> ({bits}) AS listed")
-    )
+    wrapped = docs.select(doc_id, F.struct("*").alias("doc"))
+    return sift(wrapped, ids.select(doc_id), ["doc_id"]).withColumnRenamed("_listed", "listed")
 
 
 def probably_among(docs: DataFrame, ids: DataFrame) -> DataFrame:

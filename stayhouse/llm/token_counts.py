@@ -14,9 +14,9 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayhouse.functions.text import WHITE_SPACE
 from stayhouse.llm.batches import by_bytes, split_at
 from stayhouse.llm.corpus import whole_text
-from stayhouse.llm.vocabularies import WHITE_SPACE
 
 BATCH_BYTES = 2**18
 PIECE_CHARACTERS = 1024

@@ -7,9 +7,6 @@ from pathlib import Path
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# Unicode's White_Space characters, for use in a character class. Python's own \s has four more.
-WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A file in `folder`, by default in the one that the environment variable TOKENIZER_DIR names."""

@@ -11,6 +11,7 @@ from stayhouse.llm import corpus
 from stayhouse.llm.batches import ROW_BYTES, by_bytes
 from stayhouse.llm.groups import in_shared_groups
 from stayhouse.llm.words import WordSplitter
+from stayhouse.operators import joins
 from stayhouse.session import configured
 from tests.llm.support import documents, prose
 from tests.support.tables import tuples
@@ -46,9 +47,9 @@ def test_batches_keep_all_rows_within_their_bytes(sizes):
     assert all(len(batch) == 1 or sum(len(text) + ROW_BYTES for text in batch) <= 2000 for batch in batches)
 
 
-@pytest.mark.parametrize("sieve_words", [1, corpus.SIEVE_WORDS], ids=["saturated", "sparse"])
+@pytest.mark.parametrize("sieve_words", [1, joins.SIEVE_WORDS], ids=["saturated", "sparse"])
 def test_picking_by_id_is_exact(spark, monkeypatch, sieve_words):
-    monkeypatch.setattr(corpus, "SIEVE_WORDS", sieve_words)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", sieve_words)
     docs = documents(spark, [(None, "none"), *((number, "text") for number in range(300))])
     wanted = [None, *range(0, 300, 3)]
     ids = documents(spark, [(number, None) for number in [*wanted, 3, 999]])
