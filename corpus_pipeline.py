@@ -8,39 +8,43 @@ Of rows that repeat an id, null included, only the one with the greatest text go
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayhouse.llm import queries
-from stayhouse.llm.corpus import one_per_id, read_corpus_table, store, without
+from stayhouse.llm.corpus import one_per_id, read_corpus_table, store, store_only_result, without
 from stayhouse.llm.decontamination import find_contamination
 from stayhouse.llm.exact_duplicates import find_exact_duplicates
 from stayhouse.llm.near_duplicates import find_near_duplicates
 from stayhouse.llm.quality import classify_quality
 
 
-def _all_but(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return without(one_per_id(docs), store(rejected.select("doc_id"), "rejected"))
+def _all_but(docs: DataFrame, rejected: Callable[[], DataFrame]) -> DataFrame:
+    """Only the rejected ids outlive a stage's work, and the texts that stay are not shuffled."""
+    ids = store_only_result(docs.sparkSession, lambda: rejected().select("doc_id"), "rejected")
+    return without(one_per_id(docs), ids)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose perplexity is beyond their language's threshold."""
-    return _all_but(docs, classify_quality(docs, queries.trusted_ids(spark, sf_dir)).where("NOT keep"))
+    return _all_but(docs, lambda: classify_quality(docs, queries.trusted_ids(spark, sf_dir)).where("NOT keep"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for white space, keep the longest, and of those the least id."""
-    return _all_but(docs, find_exact_duplicates(docs).where("NOT kept"))
+    return _all_but(docs, lambda: find_exact_duplicates(docs).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near duplicates, keep the least id."""
-    return _all_but(docs, find_near_duplicates(docs).where("NOT kept"))
+    return _all_but(docs, lambda: find_near_duplicates(docs).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote a benchmark item."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return _all_but(docs, find_contamination(docs, benchmark).where("contaminated"))
+    return _all_but(docs, lambda: find_contamination(docs, benchmark).where("contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
