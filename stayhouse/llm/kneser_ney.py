@@ -6,7 +6,7 @@ See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language M
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -31,6 +31,7 @@ FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 _WORD_COUNT_BYTES = 2**23
 _REQUESTS_PER_SHARD_TOKEN = 4
+_DOCUMENTS_PER_TASK = 2**18
 # Log probabilities are added as whole numbers of this unit, so that their order doesn't matter.
 _NAT = 2**24
 _BIGRAMS, _TRIGRAMS, _REQUESTS = 2, 3, 4
@@ -104,10 +105,11 @@ def log_perplexities(texts: DataFrame, model: KneserNeyModel, passes: int = SCOR
     in `passes` parts, one after the other, which divides the disk that the join needs at a time.
     An unknown word gets the share of the unknown words' probability that one training token has.
     """
-    demand = texts.count() / passes / max(1, model.vocabulary.counts[BOUNDARY])
-    copies = _copies_per_shard(model, demand)
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
-    return union_all(store(_scores(texts.where(part == number), model, copies), "scores") for number in range(passes))
+    documents = texts.count() / passes
+    copies = _copies_per_shard(model, documents / max(1, model.vocabulary.counts[BOUNDARY]))
+    buckets = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(documents / _DOCUMENTS_PER_TASK))
+    parts = (texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == number) for number in range(passes))
+    return union_all(store(_per_document(_partial_sums(part, model, copies, buckets)), "scores") for part in parts)
 
 
 def _vocabulary(texts: DataFrame, max_words: int, shard_tokens: int) -> Vocabulary:
@@ -130,8 +132,8 @@ def _labelled(packets: DataFrame, kind: int) -> DataFrame:
     return packets.withColumn("kind", F.lit(kind))
 
 
-def _summed_per_shard(packets: DataFrame) -> DataFrame:
-    """One packet per shard. Packets are merged as they come, so a task holds just the distinct keys."""
+def _summed_per_shard(packets: DataFrame, result: Callable = ngrams.packet, schema: str = PACKET) -> DataFrame:
+    """The `result` of each shard's keys and sums. Packets are merged as they come, so a task holds each key once."""
 
     def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         return ngrams.tally(*map(np.concatenate, zip(*parts)))
@@ -144,9 +146,9 @@ def _summed_per_shard(packets: DataFrame) -> DataFrame:
                 waiting += row["size"]
                 if waiting > ngrams.BLOCK_TOKENS:
                     parts, waiting = [merged(parts)], 0
-            yield ngrams.packet(shard, *merged(parts))
+            yield result(shard, *merged(parts))
 
-    return packets.repartition("shard").sortWithinPartitions("shard").mapInArrow(add_up, PACKET)
+    return packets.repartition("shard").sortWithinPartitions("shard").mapInArrow(add_up, schema)
 
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,52 +221,83 @@ def _model_packets(model: KneserNeyModel, copies: np.ndarray) -> DataFrame:
     return routed.select(task.alias("shard"), "size", "keys", "values", "kind")
 
 
-def _scores(texts: DataFrame, model: KneserNeyModel, copies: np.ndarray) -> DataFrame:
-    vocabulary, unigram, discounts, first_tasks = model.vocabulary, model.unigram, model.discounts, offsets_of(copies)
-    unknown_cost = math.log(max(1, vocabulary.counts[UNKNOWN]))
+def _requests(texts: DataFrame, vocabulary: Vocabulary, copies: np.ndarray) -> DataFrame:
+    """Packets of trigrams, whose values say which of the packet's `doc_ids` each is from.
+
+    A document's id picks the copy of a shard, so a task that runs again sends everything the same way.
+    """
+    first_tasks = offsets_of(copies)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Packets whose values say which of the packet's `doc_ids` each trigram is from."""
         for doc_ids, block, sizes in vocabulary.blocks(batches):
             entries = block.view(np.uint64)
             entries <<= WORD_BITS
             entries |= np.repeat(np.arange(len(doc_ids), dtype=np.uint16), sizes)
             entries.sort()
-            keys, salt = (entries >> WORD_BITS).view(np.int64), int(mix(doc_ids[:1].view(np.uint64))[0])
-            for shard, part in ngrams.by_shard(vocabulary.shards_of(keys)):
-                rows = (entries[part] & WORD_MASK).view(np.int64)
-                present = np.bincount(rows, minlength=len(doc_ids)) > 0
-                asking = {"documents": pa.array([present.sum()]), "doc_ids": pa.array([ngrams.pack(doc_ids[present])])}
-                task = first_tasks[shard] + salt % int(copies[shard])
-                yield ngrams.packet(task, keys[part], (present.cumsum() - 1)[rows], **asking)
+            keys, rows, salts = (entries >> WORD_BITS).view(np.int64), entries.astype(np.uint16), _salts(doc_ids)
+            for shard, in_shard in ngrams.by_shard(vocabulary.shards_of(keys)):
+                for copy, in_copy in ngrams.by_shard((salts % copies[shard])[rows[in_shard]]):
+                    part = in_shard[in_copy]
+                    asking = np.bincount(rows[part], minlength=len(doc_ids)) > 0
+                    ids = {"documents": pa.array([asking.sum()]), "doc_ids": pa.array([ngrams.pack(doc_ids[asking])])}
+                    yield ngrams.packet(first_tasks[shard] + copy, keys[part], (asking.cumsum() - 1)[rows[part]], **ids)
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A shard's counts come first; its requests then stream past them."""
-        for _, rows in groupby(ngrams.opened(batches), itemgetter("shard")):
+    return texts.select("doc_id", "text").mapInArrow(ask, f"{PACKET}, documents bigint, doc_ids binary")
+
+
+def _salts(doc_ids: np.ndarray) -> np.ndarray:
+    """A random number for each document; neighbours share it, which keeps packets few and their ids compact."""
+    return (mix(doc_ids.view(np.uint64) >> 8) >> 1).view(np.int64)
+
+
+def _partial_sums(texts: DataFrame, model: KneserNeyModel, copies: np.ndarray, buckets: int) -> DataFrame:
+    """Packets of the ids of bucket b, with their tokens under shard 2b and their cost under shard 2b + 1."""
+    unigram, discounts = model.unigram, model.discounts
+    unknown_cost = math.log(max(1, model.vocabulary.counts[UNKNOWN]))
+
+    def answers(rows: Iterable[dict]) -> Iterator[np.ndarray]:
+        """Rows of id, tokens and cost for each request. A shard's counts come first, and its requests stream past."""
+        for _, packets in groupby(rows, itemgetter("shard")):
             orders = {}
-            for row in rows:
-                keys, kind = row["keys"], row["kind"]
-                if kind != _REQUESTS:
-                    orders[kind] = _Order(keys, row["values"], discounts[kind])
+            for row in packets:
+                keys, askers = row["keys"], row["values"]
+                if row["kind"] != _REQUESTS:
+                    orders[row["kind"]] = _Order(keys, row["values"], discounts[row["kind"]])
                     continue
-                probabilities = unigram[keys & WORD_MASK]
+                chances = unigram[keys & WORD_MASK]
                 for kind, order in orders.items():
-                    probabilities = order.interpolate(ngrams.bigrams_of(keys) if kind == _BIGRAMS else keys, probabilities)
-                costs = np.rint((unknown_cost * (keys & WORD_MASK == UNKNOWN) - np.log(probabilities)) * _NAT)
-                yield pa.record_batch(
-                    {
-                        "doc_id": ngrams.unpack(row["doc_ids"], row["documents"]),
-                        "tokens": np.bincount(row["values"]),
-                        "cost": np.bincount(row["values"], costs).astype(np.int64),
-                    }
-                )
-
-    requests = texts.select("doc_id", "text").mapInArrow(ask, f"{PACKET}, documents bigint, doc_ids binary")
+                    chances = order.interpolate(ngrams.bigrams_of(keys) if kind == _BIGRAMS else keys, chances)
+                costs = np.rint((unknown_cost * (keys & WORD_MASK == UNKNOWN) - np.log(chances)) * _NAT)
+                doc_ids = ngrams.unpack(row["doc_ids"], row["documents"])
+                yield np.column_stack([doc_ids, np.bincount(askers), np.bincount(askers, costs).astype(np.int64)])
+
+    def packets_of(waiting: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        rows = np.concatenate(waiting)
+        doc_ids, sums = ngrams.tally(rows[:, 0], rows[:, 1:])
+        for bucket, part in ngrams.by_shard(_salts(doc_ids) % buckets):
+            for measure in (0, 1):
+                yield ngrams.packet(2 * bucket + measure, doc_ids[part], sums[part, measure])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for rows in answers(ngrams.opened(batches)):
+            waiting.append(rows)
+            if (size := size + len(rows)) >= ngrams.BLOCK_TOKENS:
+                yield from packets_of(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from packets_of(waiting)
+
+    sides = [_labelled(_requests(texts, model.vocabulary, copies), _REQUESTS), _model_packets(model, copies)]
+    return union_all(sides).repartition("shard").sortWithinPartitions("shard", "kind").mapInArrow(answer, PACKET)
+
+
+def _per_document(partial_sums: DataFrame) -> DataFrame:
+    def rows(shard: int, doc_ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"doc_id": doc_ids, "tokens": sums * (shard % 2 == 0), "cost": sums * (shard % 2 == 1)})
+
     return (
-        union_all([_labelled(requests, _REQUESTS), _model_packets(model, copies)])
-        .repartition("shard")
-        .sortWithinPartitions("shard", "kind")
-        .mapInArrow(answer, "doc_id bigint, tokens bigint, cost bigint")
+        _summed_per_shard(partial_sums, rows, "doc_id bigint, tokens bigint, cost bigint")
         .groupBy("doc_id")
         .agg(F.sum("tokens").alias("n_tokens"), (F.sum("cost") / _NAT / F.sum("tokens")).alias("log_perplexity"))
     )
