@@ -48,8 +48,12 @@ def probably_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is in `ids`; null equals null."""
-    return lookup(_sifted(docs, ids).where("listed"), ids.select("doc_id"), ["doc_id"], "left_semi").select("doc.*")
+    """The documents whose `doc_id` is in `ids`; null equals null.
+
+    The few that pass the filter wrongly are found from the ids alone, so the others' texts aren't shuffled.
+    """
+    intruders = lookup(probably_among(docs.select("doc_id"), ids), ids.select("doc_id"), ["doc_id"], "left_anti")
+    return without(probably_among(docs, ids), store(intruders, "intruders"))
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
