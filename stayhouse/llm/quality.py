@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayhouse.llm import kneser_ney, ngrams
 from stayhouse.llm.corpus import NO_ID, among, identified, restored_id, store
 from stayhouse.llm.groups import group_totals, join_totals
-from stayhouse.operators.joins import lookup
 
 # Quantiles are exact on a grid of log perplexities, 0.1% apart.
 _STEPS_PER_NAT = 1000
@@ -33,7 +32,9 @@ class QualitySettings:
     scoring_passes: int = kneser_ney.SCORING_PASSES
 
 
-def classify_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
+def classify_quality(
+    docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings = QualitySettings()
+) -> DataFrame:
     """Per document: `doc_id`, `lang`, `n_tokens`, `perplexity`, its language's `threshold`, and `keep`.
 
     Reads `doc_id`, `text` and `lang` of `docs`, and the `doc_id` of `trusted_ids`. All trusted documents
@@ -61,7 +62,7 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualityS
         .withColumn("step", F.ceil(F.col("log_perplexity") * _STEPS_PER_NAT)),
         "perplexities",
     )
-    languages = lookup(group_totals(scored, ["lang"]), _last_steps(scored, settings), ["lang"])
+    languages = group_totals(scored, ["lang"], _last_step(settings))
     return join_totals(scored, languages, ["lang"]).select(
         restored_id(),
         "lang",
@@ -72,15 +73,10 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualityS
     )
 
 
-def _last_steps(scored: DataFrame, settings: QualitySettings) -> DataFrame:
-    """The highest step that each language keeps, from a histogram of some ten thousand steps at most."""
-    histogram = scored.groupBy("lang", "step").agg(F.count("*").alias("corpus"), F.count_if("held_out").alias("trusted"))
-    language = Window.partitionBy("lang")
-    shares = histogram.withColumns(
-        {
-            name: F.try_divide(F.sum(name).over(language.orderBy("step")), F.sum(name).over(language))
-            for name in ("corpus", "trusted")
-        }
+def _last_step(settings: QualitySettings) -> Column:
+    """Aggregate: the highest step that is kept. Spark counts each distinct step, and there are few of those."""
+    corpus, trusted = (
+        F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY step) FILTER (WHERE {rows})")
+        for quantile, rows in ((settings.corpus_quantile, "true"), (settings.trusted_quantile, "held_out"))
     )
-    reached = (F.col("corpus") >= settings.corpus_quantile) & (F.col("trusted") >= settings.trusted_quantile)
-    return shares.where(reached).groupBy("lang").agg(F.min("step").alias("last_step"))
+    return F.when(trusted.isNotNull(), F.greatest(corpus, trusted)).alias("last_step")
