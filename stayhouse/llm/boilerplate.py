@@ -15,9 +15,13 @@ BOILERPLATE_RATIO = 0.1
 MIN_PAGES = 3
 
 # HTML elements that start a new line.
-BLOCK_ELEMENTS = "article|aside|blockquote|br|div|footer|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|title|tr|ul"
+BLOCK_ELEMENTS = (
+    "article|aside|blockquote|br|div|footer|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|title|tr|ul"
+)
 # Common HTML entities; the ampersand comes last so that its result is not decoded again.
-ENTITIES = {"&nbsp;": " ", "&copy;": "©", "&middot;": "·", "&quot;": '"', "&#39;": "'", "&lt;": "<", "&gt;": ">", "&amp;": "&"}
+ENTITIES = {
+    "&nbsp;": " ", "&copy;": "©", "&middot;": "·", "&quot;": '"', "&#39;": "'", "&lt;": "<", "&gt;": ">", "&amp;": "&"
+}
 
 
 def host_of(url: Column) -> Column:

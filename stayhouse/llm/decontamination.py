@@ -50,7 +50,8 @@ def find_contamination(
         raise ValueError("edit_rate must be from 0 to below 0.5, and target_recall between 0 and 1")
     texts = identified(docs)
     found = [
-        store(_matches(texts, block, edit_rate, target_recall), "leaks") for block in _blocks(benchmark, block_characters)
+        store(_matches(texts, block, edit_rate, target_recall), "leaks")
+        for block in _blocks(benchmark, block_characters)
     ]
     leaks = (
         union_all([no_rows(docs.sparkSession, _MATCHES), *found])
@@ -61,7 +62,7 @@ def find_contamination(
     return (
         texts.select("doc_id")
         .join(leaks, "doc_id", "left")
-        .select(restored_id(), F.col("distance").isNotNull().alias("contaminated"), item_ids.alias("item_ids"), "distance")
+        .select(restored_id(), F.expr("distance IS NOT NULL AS contaminated"), item_ids.alias("item_ids"), "distance")
     )
 
 
@@ -88,6 +89,7 @@ def _matches(texts: DataFrame, items: list[Row], edit_rate: float, target_recall
         for batch in by_bytes(batches):
             found = list(index.matches(split(batch["text"].to_pylist())))
             rows, numbers, distances = np.array(found, np.int64).reshape(-1, 3).T
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "item_id": item_ids[numbers], "distance": distances})
+            doc_ids = batch["doc_id"].take(rows)
+            yield pa.record_batch({"doc_id": doc_ids, "item_id": item_ids[numbers], "distance": distances})
 
     return texts.mapInArrow(search, _MATCHES)

@@ -46,7 +46,8 @@ def find_exact_duplicates(
         "outlines",
     )
     same_length = store(in_shared_groups(outlines, ["length"]).drop("group_size"), "same-length")
-    same_prefix = store(in_shared_groups(same_length, ["length", "prefix"]).select("doc_id", "characters"), "same-prefix")
+    same_prefix = in_shared_groups(same_length, ["length", "prefix"])
+    same_prefix = store(same_prefix.select("doc_id", "characters"), "same-prefix")
 
     digests = probably_among(texts, same_prefix).select("doc_id", F.unhex(F.sha2(normal, 256)).alias("digest"))
     survivors = store(digests.join(same_prefix, "doc_id"), "digests")

@@ -86,7 +86,9 @@ def audit_replicas(spark: SparkSession, replicas: Mapping[str, str]) -> DataFram
 
 def _findings(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
     copies = F.map_from_entries(F.collect_list(F.struct("replica", F.struct("digest", "length", "record_id", "url"))))
-    held = F.transform(F.lit(list(replicas)), lambda name: F.struct(name.alias("replica"), F.col("copies")[name].alias("found")))
+    held = F.transform(
+        F.lit(list(replicas)), lambda name: F.struct(name.alias("replica"), F.col("copies")[name].alias("found"))
+    )
     votes = "transform(held, one -> size(filter(held, other -> other.found.digest <=> one.found.digest)))"
     return (
         records.groupBy("archive", "offset")
@@ -99,7 +101,7 @@ def _findings(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
             "replica",
             "archive",
             "offset",
-            "CASE WHEN found IS NULL THEN 'missing' WHEN expected IS NULL THEN 'unexpected' ELSE 'altered' END AS finding",
+            "IF(found IS NULL, 'missing', IF(expected IS NULL, 'unexpected', 'altered')) AS finding",
             "coalesce(expected.record_id, found.record_id) AS record_id",
             "coalesce(expected.url, found.url) AS url",
             "expected.length AS expected_length",

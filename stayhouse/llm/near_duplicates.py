@@ -18,7 +18,6 @@ from stayhouse.llm.corpus import among, identified, restored_id, store
 from stayhouse.llm.groups import group_totals, in_shared_groups, join_totals
 from stayhouse.llm.words import WordSplitter
 from stayhouse.operators.components import component_roots
-from stayhouse.operators.joins import lookup
 
 _SKETCH_BATCH_BYTES = 2**18
 _LINKS_PER_TASK = 500_000
@@ -105,7 +104,8 @@ def _bucket_members(sketches: DataFrame, settings: NearDuplicateSettings) -> Dat
     A bucket is named after its members, so bands that bring the same documents together count once.
     """
     load = F.greatest("bytes", F.lit(math.ceil(settings.chunk_bytes / settings.chunk_documents)))
-    entries = sketches.select("doc_id", F.least(load, F.lit(settings.chunk_bytes)).alias("load"), F.explode("keys").alias("key"))
+    load = F.least(load, F.lit(settings.chunk_bytes)).alias("load")
+    entries = sketches.select("doc_id", load, F.explode("keys").alias("key"))
     shared = in_shared_groups(
         entries,
         ["key"],
@@ -113,7 +113,8 @@ def _bucket_members(sketches: DataFrame, settings: NearDuplicateSettings) -> Dat
         F.min("doc_id").alias("leader"),
         F.ceil(F.sum("load") / settings.chunk_bytes).alias("chunks"),
     )
-    return shared.select("bucket", "doc_id", (F.col("load") / settings.chunk_bytes).alias("load"), "leader", "chunks").distinct()
+    share_of_chunk = (F.col("load") / settings.chunk_bytes).alias("load")
+    return shared.select("bucket", "doc_id", share_of_chunk, "leader", "chunks").distinct()
 
 
 def _own_chunks(members: DataFrame) -> DataFrame:

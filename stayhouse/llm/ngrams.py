@@ -133,4 +133,5 @@ def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for index in range(len(batch)):
             [row] = batch.slice(index, 1).to_pylist()
-            yield row | {"keys": unpack(row["keys"], row["size"]).cumsum(), "values": unpack(row["values"], row["size"])}
+            differences, values = (unpack(row[name], row["size"]) for name in ("keys", "values"))
+            yield row | {"keys": differences.cumsum(), "values": values}

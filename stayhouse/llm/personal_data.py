@@ -196,7 +196,10 @@ def _running_totals(numbers: Column) -> Column:
         distance = F.pow(2, power).cast("int")
         return F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - distance), F.lit(0)))
 
-    return _let(numbers, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, add_earlier))
+    def summed(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, add_earlier)
+
+    return _let(numbers, summed)
 
 
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:

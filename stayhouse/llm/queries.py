@@ -49,7 +49,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those equal to it but for white space, and their digest."""
     docs = documents(spark, data_dir)
-    digests = identified(docs).select(restored_id(), F.sha2(without_white_space(F.col("text")), 256).alias("text_sha256"))
+    digest = F.sha2(without_white_space(F.col("text")), 256).alias("text_sha256")
+    digests = identified(docs).select(restored_id(), digest)
     return lookup(find_exact_duplicates(docs), digests, ["doc_id"], "inner")
 
 
@@ -66,7 +67,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     return personal_data.find_personal_data(documents(spark, data_dir)).select(
         "doc_id",

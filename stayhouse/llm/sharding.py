@@ -124,7 +124,8 @@ def _per_node(values: Mapping[int, int]) -> Column:
 def _key(searches: Mapping[int, _Search]) -> Column:
     """A row's place along the dimension that its node is cut in, ties decided by its id."""
     dimension = _per_node({node: search.dimension for node, search in searches.items()}).cast("int")
-    return F.shiftleft(F.get("point", dimension), _TIE_BITS) + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _TIE_BITS)
+    tie = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _TIE_BITS)
+    return F.shiftleft(F.get("point", dimension), _TIE_BITS) + tie
 
 
 def _find_cuts(points: DataFrame, leaves: Mapping[int, int], dimensions: int) -> dict[int, _Search]:
@@ -148,7 +149,8 @@ def _narrowed(points: DataFrame, searches: Mapping[int, _Search]) -> dict[int, _
     )
     bins = (
         points.select("shard", "size", _key(searches).alias("key"), low.alias("low"), high.alias("high"))
-        .groupBy("shard", F.expr(f"IF(key BETWEEN low AND high, (key - low) div ((high - low) div {_BINS} + 1), -1) AS bin"))
+        .selectExpr("*", f"IF(key BETWEEN low AND high, (key - low) div ((high - low) div {_BINS} + 1), -1) AS bin")
+        .groupBy("shard", "bin")
         .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("weight"))
     )
     searched = F.expr("IF(bin < 0, 0, weight)")

@@ -53,7 +53,8 @@ class _JsonCounter:
         """Before a space between letters, if the pre-tokenizer cuts there and no added token has a space."""
         splitter = self._tokenizer.pre_tokenizer
         added = json.loads(self._tokenizer.to_str())["added_tokens"]
-        if splitter is None or len(splitter.pre_tokenize_str("a b")) != 2 or any(" " in token["content"] for token in added):
+        cuts_at_spaces = splitter is not None and len(splitter.pre_tokenize_str("a b")) == 2
+        if not cuts_at_spaces or any(" " in token["content"] for token in added):
             return _NOWHERE
         return re.compile(r"(?<=[^\W\d_])(?= [^\W\d_])")
 

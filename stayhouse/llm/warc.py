@@ -44,7 +44,9 @@ _RECORD_SCHEMA = pa.schema(
 )
 
 
-def write_archives(pages: DataFrame, folder: str, captured_at: datetime, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
+def write_archives(
+    pages: DataFrame, folder: str, captured_at: datetime, archive_bytes: int = ARCHIVE_BYTES
+) -> DataFrame:
     """Store each row of `page_id`, `url` and `html` as a gzipped WARC 1.1 resource record, in a new folder.
 
     Returns each file's `archive` name, `records` and `bytes`. A file holds about `archive_bytes` before
@@ -65,7 +67,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, archive
         "WARC-Block-Digest: sha256:%s\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n",
         "page_id",
         F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"),
-        F.replace(F.replace(F.coalesce("url", F.lit("about:blank")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")),
+        F.expr(r"replace(replace(coalesce(url, 'about:blank'), '\r', '%0D'), '\n', '%0A')"),
         F.sha2(html, 256),
         F.octet_length(html),
     )

@@ -12,7 +12,9 @@ from tests.support.tables import tuples
 def cleaned_page_by_page(pages, ratio, min_pages):
     """{id: text} for (id, text, host)."""
     hosts = Counter(host for _, _, host in pages)
-    holders = Counter((host, line) for _, text, host in pages for line in {line.strip(" \t\r") for line in text.split("\n")})
+    holders = Counter(
+        (host, line) for _, text, host in pages for line in {line.strip(" \t\r") for line in text.split("\n")}
+    )
 
     def stays(host, line):
         count = holders[host, line.strip(" \t\r")]
@@ -26,7 +28,10 @@ def test_texts_are_those_of_counting_page_by_page(spark):
     lines = ["", " ", "Menu", " Menu\r", *(f"line {number}" for number in range(40))]
     weights = [1 / rank for rank in range(1, len(lines) + 1)]
     hosts = ["hot"] * 200 + ["small"] * 12 + ["tiny"] * 2 + [None] * 10
-    pages = [(number, "\n".join(chance.choices(lines, weights, k=chance.randrange(12))), host) for number, host in enumerate(hosts)]
+    pages = [
+        (number, "\n".join(chance.choices(lines, weights, k=chance.randrange(12))), host)
+        for number, host in enumerate(hosts)
+    ]
     expected = cleaned_page_by_page(pages, 0.1, 3)
     assert sum(expected[number] != text for number, text, _ in pages) > 100
     found = by_id(drop_boilerplate_lines(documents(spark, pages, host=pa.string())))
@@ -55,7 +60,11 @@ def test_an_empty_table(spark):
 
 
 def test_hosts_and_visible_text(spark):
-    urls = {"HTTPS://me@WWW.Example.org:8080/a?b": "www.example.org", "//[::1]/": "[::1]", "no address": None, None: None}
-    assert list(spark.range(1).select(*(host_of(F.lit(url).cast("string")) for url in urls)).first()) == list(urls.values())
-    html = '<!DOCTYPE html><script>t="</p>"</script><!-- <p>x --><H1>A <b>b</b></H1><p class="c">1 < 2<br>&amp;lt;<style>open'
+    urls = {
+        "HTTPS://me@WWW.Example.org:8080/a?b": "www.example.org", "//[::1]/": "[::1]", "no address": None, None: None
+    }
+    hosts = spark.range(1).select(*(host_of(F.lit(url).cast("string")) for url in urls))
+    assert list(hosts.first()) == list(urls.values())
+    html = '<!DOCTYPE html><script>t="</p>"</script><!-- <p>x -->'
+    html += '<H1>A <b>b</b></H1><p class="c">1 < 2<br>&amp;lt;<style>open'
     assert spark.range(1).select(visible_text(F.lit(html))).first()[0] == "A b\n1 < 2\n&lt;"

@@ -45,7 +45,8 @@ def test_recall_reaches_its_target_and_nothing_is_reported_wrongly(edit_rate, ta
         f"{prose(-seed, seed % 17)} {edited(items[seed % 60], seed, budgets[seed % 60] + 4 * (seed >= 900))} kaka"
         for seed in range(1020)
     ]
-    found = {(text, item): distance for text, item, distance in ItemIndex(SPLIT(items), edit_rate, target_recall).matches(SPLIT(texts))}
+    index = ItemIndex(SPLIT(items), edit_rate, target_recall)
+    found = {(text, item): distance for text, item, distance in index.matches(SPLIT(texts))}
     for (text, item), distance in found.items():
         assert distance == distance_by_table(items[item].split(), texts[text].split()) <= budgets[item]
     assert sum((number, number % 60) in found for number in range(900)) >= target_recall * 900

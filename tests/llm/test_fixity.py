@@ -23,7 +23,8 @@ CAPTURED_AT = datetime(2026, 1, 2, tzinfo=UTC)
 
 def record(number):
     body = prose(number, 20 + number).encode()
-    head = f"WARC/1.0\r\nWARC-Record-ID: <r{number}>\r\nWARC-Target-URI: u{number}\r\nContent-Length: {len(body)}\r\n\r\n"
+    head = f"WARC/1.0\r\nWARC-Record-ID: <r{number}>\r\nWARC-Target-URI: u{number}\r\n"
+    head += f"Content-Length: {len(body)}\r\n\r\n"
     return head.encode() + body + b"\r\n\r\n"
 
 
@@ -53,20 +54,28 @@ def test_records_are_found_whatever_the_read_size(compressed, read_bytes):
     stored = [gzip.compress(content) if compressed else content for content in RECORDS]
     found = scan_archive(io.BytesIO(b"".join(stored)), compressed, read_bytes)
     assert [(row["record_id"], row["url"], row["length"], row["digest"]) for row in found] == [
-        (f"r{number}", f"u{number}", len(content), hashlib.sha256(content).digest()) for number, content in enumerate(stored)
+        (f"r{number}", f"u{number}", len(content), hashlib.sha256(content).digest())
+        for number, content in enumerate(stored)
     ]
 
 
 @given(st.booleans(), st.floats(0, 1, exclude_max=True))
 def test_a_flipped_bit_spoils_two_records_at_most(compressed, place):
     intact = b"".join(gzip.compress(content, mtime=0) if compressed else content for content in RECORDS)
-    before, after = (list(scan_archive(io.BytesIO(file), compressed)) for file in (intact, flipped(intact, int(place * len(intact)))))
+    before, after = (
+        list(scan_archive(io.BytesIO(file), compressed)) for file in (intact, flipped(intact, int(place * len(intact))))
+    )
     assert sum(row["length"] for row in after) == len(intact)
     assert 1 <= sum(row not in after for row in before) <= 2
 
 
 def test_written_files_hold_every_row(spark, tmp_path):
-    rows = [(1, "<p>é</p>", "http://a/\r\n"), (1, "<p>é</p>", "http://a/\r\n"), (None, None, None), (2, prose(1, 200_000), "b")]
+    rows = [
+        (1, "<p>é</p>", "http://a/\r\n"),
+        (1, "<p>é</p>", "http://a/\r\n"),
+        (None, None, None),
+        (2, prose(1, 200_000), "b"),
+    ]
     manifest = write_archives(pages_of(spark, rows), str(tmp_path / "out"), CAPTURED_AT, archive_bytes=300_000)
     found = []
     for archive, count, size in manifest.collect():

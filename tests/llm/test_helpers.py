@@ -42,7 +42,9 @@ def test_a_long_text_has_the_words_of_its_parts():
 @given(st.lists(st.integers(0, 3000), max_size=20))
 def test_batches_keep_all_rows_within_their_bytes(sizes):
     texts = ["x" * size for size in sizes]
-    batches = [batch["text"].to_pylist() for batch in by_bytes([pa.record_batch({"text": pa.array(texts, "string")})], 2000)]
+    batches = [
+        batch["text"].to_pylist() for batch in by_bytes([pa.record_batch({"text": pa.array(texts, "string")})], 2000)
+    ]
     assert sum(batches, []) == texts
     assert all(len(batch) == 1 or sum(len(text) + ROW_BYTES for text in batch) <= 2000 for batch in batches)
 

@@ -72,12 +72,16 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
     for step in range(12):
         texts.append(edited(texts[-1], step, 2))
     at_threshold = " ".join(f"w{number}" for number in range(14))
-    texts += [texts[3], texts[3].upper(), at_threshold, at_threshold.rsplit(" ", 2)[0], "two words", "Two\nwords", "two"]
+    texts += [
+        texts[3], texts[3].upper(), at_threshold, at_threshold.rsplit(" ", 2)[0], "two words", "Two\nwords", "two"
+    ]
     texts += [prose(99, 60_000), edited(prose(99, 60_000), 1, 300), "", " \n"]
     expected = classes_by_all_pairs(texts) | {None: 0, 500: texts.index("")}
     assert expected[67] == expected[56] and probability_jaccard(shingles(texts[67]), shingles(texts[56])) < 0.5
 
-    found = by_id(find_near_duplicates(documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0]), (500, None)])))
+    found = by_id(
+        find_near_duplicates(documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0]), (500, None)]))
+    )
     assert {doc_id: row.class_id for doc_id, row in found.items()} == expected
     assert {doc_id for doc_id, row in found.items() if row.kept} == set(expected.values())
 

@@ -21,13 +21,18 @@ def dataset(spark, folder, rows):
 @pytest.fixture
 def stage_results(monkeypatch):
     results = {}
-    monkeypatch.setattr(corpus_pipeline, "store", lambda rows, label: results.update({label: store(rows, label)}) or results[label])
+
+    def store_and_remember(rows, label):
+        results[label] = store(rows, label)
+        return results[label]
+
+    monkeypatch.setattr(corpus_pipeline, "store", store_and_remember)
     return results
 
 
 def test_each_stage_drops_what_is_planted_for_it(spark, tmp_path, stage_results):
     clean = [(number, prose(number + 2, 150), "aa") for number in range(200)]
-    # Junk, copies and a leak made up for the test; nothing is trusted in the language "zz", so all of it passes as good.
+    # Junk, copies and a leak made up for the test. Nothing in the language "zz" is trusted, so none of it is judged.
     text = prose(500, 200)
     planted = [(300, text.replace(" ", "$$$ "), "aa"), (301, text + " ", "zz"), (302, text, "zz")]
     planted += [(303, edited(text, 1, 2), "zz"), (304, f"{prose(501, 90)} {ITEM}", "zz")]

@@ -59,7 +59,9 @@ def test_sharded_scores_are_those_of_the_textbook_model(spark):
     plain = PlainModel(training)
     assert sum(plain.probability(("kaka", "loka", word)) for word in [*plain.known, EDGE, UNKNOWN]) == pytest.approx(1)
 
-    texts = [*training[:5], *(prose(seed, 25) for seed in range(100, 700)), "", "!!! Never seen", "kaka loka " * 150_000]
+    texts = [
+        *training[:5], *(prose(seed, 25) for seed in range(100, 700)), "", "!!! Never seen", "kaka loka " * 150_000
+    ]
     model = kneser_ney.train(documents(spark, enumerate(training)).select("doc_id", "text"), shard_tokens=150)
     assert model.vocabulary.spreads.max() > 2
     found = by_id(kneser_ney.log_perplexities(documents(spark, enumerate(texts)), model))

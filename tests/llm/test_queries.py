@@ -1,7 +1,6 @@
 """The ready-made corpus queries on a realistic dataset, each against a plain version."""
 
 import hashlib
-import os
 import re
 import struct
 import zlib
@@ -20,12 +19,12 @@ from tests.llm.test_near_duplicates import classes_by_all_pairs, shingles
 from tests.llm.test_personal_data import spans_by_plain_patterns
 from tests.llm.test_sharding import rows_by_shard
 from tests.llm.test_tokens import library_encoding
-from tests.support.tables import tuples
+from tests.support.tables import sample_dataset, tuples
 
 
 @pytest.fixture(scope="module")
 def corpus_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dataset("sf0.01")
 
 
 def column_by_id(corpus_dir, table, column):
@@ -52,7 +51,9 @@ def test_document_shards(spark, corpus_dir, texts):
 
 def test_near_duplicate_classes(spark, corpus_dir, texts):
     ids, sets = list(texts), [set(map(hash, shingles(text))) for text in texts.values()]
-    classes = classes_by_all_pairs(list(texts.values()), lambda one, other: 4 * len(sets[one] & sets[other]) > len(sets[one]))
+    classes = classes_by_all_pairs(
+        list(texts.values()), lambda one, other: 4 * len(sets[one] & sets[other]) > len(sets[one])
+    )
     assert tuples(queries.near_duplicate_classes(spark, corpus_dir)) == [
         (ids[number], ids[least], number == least) for number, least in classes.items()
     ]
@@ -108,6 +109,10 @@ def test_benchmark_contamination(spark, corpus_dir, texts):
         return " {} ".format(" ".join(re.findall(r"\w+", text.lower())))
 
     items = {item_id: words(text) for item_id, text in sorted(column_by_id(corpus_dir, "benchmark", "text").items())}
-    quoted = {doc_id: [item_id for item_id in items if items[item_id] in plain] for doc_id, plain in zip(texts, map(words, texts.values()))}
+    quoted = {
+        doc_id: [item_id for item_id in items if items[item_id] in plain]
+        for doc_id, plain in zip(texts, map(words, texts.values()))
+    }
     assert any(quoted.values())
-    assert {doc_id: row.item_ids for doc_id, row in by_id(queries.benchmark_contamination(spark, corpus_dir)).items()} == quoted
+    found = by_id(queries.benchmark_contamination(spark, corpus_dir))
+    assert {doc_id: row.item_ids for doc_id, row in found.items()} == quoted

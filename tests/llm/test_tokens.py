@@ -57,7 +57,9 @@ def test_odd_rows_make_the_round_trip(spark, whole):
     rows = [(None, "no id"), (1, None), (2, ""), (3, "<|endoftext|> 😀"), (3, "<|endoftext|> 😀"), (4, prose(1, 200_000))]
     encoded = bpe.encode(documents(spark, rows), tokenizer_file(RANK_FILE), round_trip=True)
     expected = [(doc_id, whole.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows]
-    assert tuples(encoded) == [(doc_id, len(ids), ids, struct.pack(f"<{len(ids)}I", *ids), raw) for doc_id, ids, raw in expected]
+    assert tuples(encoded) == [
+        (doc_id, len(ids), ids, struct.pack(f"<{len(ids)}I", *ids), raw) for doc_id, ids, raw in expected
+    ]
     stored = bpe.encode(documents(spark, rows), tokenizer_file(RANK_FILE))
     assert tuples(bpe.decode(stored, tokenizer_file(RANK_FILE))) == [(doc_id, raw) for doc_id, _, raw in expected]
 
