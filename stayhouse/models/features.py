@@ -15,7 +15,7 @@ def with_stay_context(snapshots: DataFrame, dates: DataFrame) -> DataFrame:
     holidays = dates.where("is_holiday").selectExpr("full_date AS checkin_date", "is_holiday").distinct()
     return lookup(snapshots, holidays, ["checkin_date"]).withColumns(
         {
-            "lead_days": F.expr("least(greatest(datediff(checkin_date, date(snapshot_datetime)), 0), 180)"),
+            "lead_days": F.expr("greatest(datediff(checkin_date, date(snapshot_datetime)), 0)"),
             "busy_night": F.weekday("checkin_date").isin(4, 5),
         }
     )

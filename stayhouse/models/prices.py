@@ -16,7 +16,6 @@ from stayhouse.models.fitting import COEFFICIENT_DIGITS, fit_value
 from stayhouse.operators.joins import lookup
 from stayhouse.storage.scratch import materialize
 
-# A price this far from its hotel's mean, on the log scale, is a collection error and counts no further.
 MAX_DEVIATION = 0.7
 
 _FEATURES = (
@@ -28,12 +27,18 @@ _FEATURES = (
 )
 
 
-def expected_prices(snapshots: DataFrame, hotels: DataFrame, dates: DataFrame, holdout: date) -> DataFrame:
+def expected_prices(
+    snapshots: DataFrame, hotels: DataFrame, dates: DataFrame, holdout: date, max_deviation: float = MAX_DEVIATION
+) -> DataFrame:
     """Predict the priced snapshots taken on or after `holdout` from those before it.
 
     A log price is its hotel's level plus effects of the room, the night and the lead time that all
     hotels share. The effects are fitted on deviations from each hotel's mean, and the levels on
     what the effects leave. An unseen hotel gets the level of its star class, or of the market.
+
+    A training price further than `max_deviation` from its hotel's mean on the log scale is likely a
+    collection error, and counts as lying at that distance. The default allows half to double the
+    mean; infinity turns the guard off.
     """
     priced = snapshots.where(snapshot.has_price() & (F.col("search_los") > 0)).select(
         *("snapshot_id", "snapshot_datetime", "checkin_date", "hotel_id", "search_los"),
@@ -45,8 +50,8 @@ def expected_prices(snapshots: DataFrame, hotels: DataFrame, dates: DataFrame, h
     past = materialize(described.where(snapshot.taken_before(holdout)).drop("snapshot_id"), "prices")
 
     means = past.groupBy("hotel_id").agg(F.avg(F.log("nightly_price_vnd")).alias("mean"))
-    deviation = f"least(greatest(ln(nightly_price_vnd) - mean, -{MAX_DEVIATION}), {MAX_DEVIATION})"
-    cases = lookup(past, means, ["hotel_id"]).withColumn("label", F.expr(deviation))
+    deviation = F.least(F.greatest(F.expr("ln(nightly_price_vnd) - mean"), F.lit(-max_deviation)), F.lit(max_deviation))
+    cases = lookup(past, means, ["hotel_id"]).withColumn("label", deviation)
     effects = fit_value(cases, _FEATURES)
 
     stars = hotels.select("hotel_id", "star_rating")

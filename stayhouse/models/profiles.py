@@ -21,10 +21,7 @@ FOLDS = 4
 
 SETS = 5
 SEEDS = (1, 2, 3)
-
-# Hotels within this many standard deviations of each other enter k-means as one weighted point.
-GRID_STEP = 0.02
-_GRID_PARTITIONS = 4
+HOTELS_PER_TASK = 100_000
 
 _STAR_FEATURES = ("ln(median_price_vnd)", "rating", "rating IS NULL")
 
@@ -95,12 +92,11 @@ def _standardised(rows: DataFrame, axes: list[Column]) -> list[Column]:
 
 def _centres(rows: DataFrame, axes: list[Column], sets: int) -> list[list[float]]:
     """The best centres of several seeded runs. A fixed layout of the points makes the seeds repeatable."""
-    cell = F.array(*(F.round(axis / GRID_STEP) * GRID_STEP for axis in axes)).alias("cell")
-    grid = materialize(rows.groupBy(cell).count(), "grid")
-    if grid.isEmpty():
+    hotels = rows.count()
+    if not hotels:
         return [[0.0] * len(axes)]
-    points = grid.repartition(_GRID_PARTITIONS, "cell").sortWithinPartitions("cell")
-    points = points.withColumn("features", array_to_vector(F.col("cell")))
-    fits = concurrently(rows.sparkSession, lambda seed: KMeans(k=sets, seed=seed, weightCol="count").fit(points), SEEDS)
+    laid_out = rows.repartition(hotels // HOTELS_PER_TASK + 1, "hotel_id").sortWithinPartitions("hotel_id")
+    points = laid_out.select(array_to_vector(F.array(*axes)).alias("features"))
+    fits = concurrently(rows.sparkSession, lambda seed: KMeans(k=sets, seed=seed).fit(points), SEEDS)
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost, COEFFICIENT_DIGITS))
     return sorted(centre.round(COEFFICIENT_DIGITS).tolist() for centre in best.clusterCenters())

@@ -32,8 +32,8 @@ def cancellation_risk(bookings: DataFrame, holdout: date) -> DataFrame:
         "check_in_date",
         has_status("cancelled").alias("was_cancelled"),
         *_BOOKING_CATEGORIES,
-        F.expr("IF(lead_time_days >= 0, least(lead_time_days, 365), NULL) AS lead_days"),
-        F.expr("least(greatest(length_of_stay, 1), 7) AS nights"),
+        F.expr("IF(lead_time_days >= 0, bigint(lead_time_days), NULL) AS lead_days"),
+        F.expr("greatest(length_of_stay, 1) AS nights"),
     )
     past = F.col("check_in_date") < holdout
     cases = _tally(described.where(past), "was_cancelled", [*_BOOKING_CATEGORIES, "lead_days", "nights"])
