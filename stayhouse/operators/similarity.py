@@ -5,6 +5,7 @@ Two texts are at most k edits apart only if deleting at most k characters from e
 variants of a long text is costly, so they are spelled out piece by piece: texts fall into buckets
 by a variant's length and its characters so far. A bucket of one text is dropped, a small bucket is
 settled by comparing its whole texts, and only a crowded one is split by the variants' next piece.
+A bucket that is still crowded when its variant is fully spelled is compared tile by tile.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ FIRST_PIECE = 12
 CROWD = 32
 TILE = 1_000
 
+_TILE = ["size", "bucket", "part_a", "part_b"]
+
 
 def close_texts(texts: DataFrame, edits: int, *, crowd: int = CROWD, first_piece: int = FIRST_PIECE) -> DataFrame:
     """All pairs `text_a < text_b` of a one-column table whose Levenshtein `distance` is at most `edits`.
@@ -40,10 +43,10 @@ def close_texts(texts: DataFrame, edits: int, *, crowd: int = CROWD, first_piece
         shared = materialize(lookup(extended, sizes, ["size", "bucket"], "inner"), "variants")
         spelled, piece = spelled + piece, 2 * piece
         crowded = F.expr(f"texts > {crowd} AND size > {spelled}")
-        settled.append(shared.where(~crowded).select("size", "bucket", "text"))
+        settled.append(shared.where(~crowded).select("size", "bucket", "text", "texts"))
         entries = shared.where(crowded)
         if entries.isEmpty():
-            return _verified_pairs(union_all(settled), edits)
+            return _verified_pairs(union_all(settled), edits, crowd)
 
 
 def _extend(entries: DataFrame, edits: int, spelled: int, piece: int) -> DataFrame:
@@ -69,11 +72,23 @@ def _extend(entries: DataFrame, edits: int, spelled: int, piece: int) -> DataFra
     return variants.groupBy("text", "size", bucket).agg(F.max("deletions").alias("deletions"))
 
 
-def _verified_pairs(entries: DataFrame, edits: int) -> DataFrame:
-    buckets = entries.repartition(shuffle_width(entries.sparkSession), "size", "bucket")
-    one, other = (buckets.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
+def _tiled(entries: DataFrame, crowd: int, own: str, other: str) -> DataFrame:
+    """One side of the comparison. A bucket is cut into parts of about `crowd` texts, and any two make a tile."""
+    parts = f"ceil(texts / {crowd})"
+    placed = entries.selectExpr(
+        "size",
+        "bucket",
+        f"text AS text_{own}",
+        f"pmod(xxhash64(text), {parts}) AS part_{own}",
+        f"explode(sequence(0L, {parts} - 1)) AS part_{other}",
+    )
+    return placed.repartition(shuffle_width(entries.sparkSession), *_TILE)
+
+
+def _verified_pairs(entries: DataFrame, edits: int, crowd: int) -> DataFrame:
     return (
-        one.join(other, ["size", "bucket"])
+        _tiled(entries, crowd, "a", "b")
+        .join(_tiled(entries, crowd, "b", "a"), _TILE)
         .where("text_a < text_b")
         .select("text_a", "text_b", F.levenshtein("text_a", "text_b", edits).alias("distance"))
         .where("distance >= 0")

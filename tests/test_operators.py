@@ -10,6 +10,7 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from stayhouse.operators import similarity
 from stayhouse.operators.bloom import build_filter, might_contain
 from stayhouse.operators.components import component_roots
 from stayhouse.operators.intervals import daily_cover
@@ -162,6 +163,14 @@ def test_close_texts_finds_every_pair(spark, chance, tuning):
     assert tuples(close_texts(frame(spark, {"name": "string"}, zip([*texts, None])), 2, **tuning)) == expected
 
 
+def test_a_bucket_of_numbered_names_is_compared_in_small_tiles(spark, monkeypatch):
+    sides, tiled = [], similarity._tiled
+    monkeypatch.setattr(similarity, "_tiled", lambda *arguments: sides.append(tiled(*arguments)) or sides[-1])
+    names = [f"pinehouse{chr(0x4E00 + number)}" for number in range(1200)]
+    assert close_texts(frame(spark, {"name": "string"}, zip(names)), 1).count() == 1200 * 1199 // 2
+    assert sides[0].groupBy("size", "bucket", "part_a", "part_b").count().agg(F.max("count")).first()[0] < 64
+
+
 def test_close_pairs_of_common_and_very_long_texts(spark):
     long = "harbour" * 3_000
     texts = ["seaview"] * 20 + ["seeview"] * 7 + [long + "ab", "x" + long + "a", long + "xyz"]
