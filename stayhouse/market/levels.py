@@ -62,10 +62,11 @@ def rate_parity(snapshots: DataFrame, hotels: DataFrame) -> DataFrame:
     return parity.join(names, "hotel_id", "left").select(*names.columns, *parity.columns[1:])
 
 
-def two_night_discounts(snapshots: DataFrame) -> DataFrame:
-    """Per hotel: how much less a night costs in a two-night stay than in a one-night stay.
+def two_night_discounts(snapshots: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Per rival: how much less a night costs in a two-night stay than in a one-night stay.
 
     A comparison takes the lowest prices of both lengths for the same platform, check-in date and day.
+    Every identified hotel is a rival unless the register has it as the group's own.
     """
     one, two = (F.min(F.when(F.col("search_los") == nights, F.col("discounted_price_vnd"))) for nights in (1, 2))
     comparisons = (
@@ -75,7 +76,8 @@ def two_night_discounts(snapshots: DataFrame) -> DataFrame:
         .dropna(subset="discount_pct")
     )
     cheaper = F.count_if(F.col("discount_pct") > 0).alias("cheaper_per_night")
-    return exact_median(comparisons, ["hotel_id"], "discount_pct", cheaper).selectExpr(
+    medians = exact_median(comparisons, ["hotel_id"], "discount_pct", cheaper)
+    return medians.join(hotels.where(F.col("hotel_type") == "Internal"), "hotel_id", "left_anti").selectExpr(
         "hotel_id", "size AS comparisons", "cheaper_per_night", "median AS median_discount_pct"
     )
 

@@ -55,8 +55,8 @@ def platform_rate_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_of_stay_discount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median discount per night that each hotel gives on a two-night stay."""
-    return levels.two_night_discounts(read_table(spark, data_dir, SNAPSHOTS))
+    """The median discount per night that each rival gives on a two-night stay."""
+    return levels.two_night_discounts(*read_tables(spark, data_dir, SNAPSHOTS, HOTELS))
 
 
 def mix_adjusted_market_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,4 +7,5 @@ SELECT hotel_id, count(*) AS comparisons, count(*) FILTER (two.price < 2 * one.p
        median(100 - 50 * two.price / one.price) AS median_discount_pct
 FROM lowest AS one JOIN lowest AS two USING (hotel_id, platform, checkin_date, day)
 WHERE one.search_los = 1 AND two.search_los = 2
+  AND hotel_id NOT IN (SELECT hotel_id FROM dim_hotel WHERE hotel_type = 'Internal')
 GROUP BY hotel_id
