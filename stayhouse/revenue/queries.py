@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stayhouse.defaults import LAST_STAY_NIGHT
-from stayhouse.revenue import bookings, costs, rooms
+from stayhouse.revenue import bookings, contribution, costs, rooms
 from stayhouse.schema import BOOKINGS, COSTS, DATES, DISTRIBUTION, INVENTORY, MEMBERS, REVENUE, REVIEWS
 from stayhouse.sources.dataset import read_table, read_tables
+from stayhouse.storage.warehouse import Warehouse
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +65,10 @@ def booking_revenue_reconciliation(spark: SparkSession, data_dir: str, as_of: da
 def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booking curve of every night: rooms on the books from 90 days ahead to the day itself."""
     return bookings.pace(_current(spark, data_dir), read_table(spark, data_dir, DATES))
+
+
+def room_contribution_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return nightly room revenue as the bookings give it, with what is left after variable costs."""
+    tables = read_tables(spark, data_dir, COSTS, DATES, MEMBERS)
+    nights = contribution.daily_contribution(_current(spark, data_dir), *tables)
+    return Warehouse.temporary(spark).publish("room_contribution_daily", nights)
