@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -23,13 +24,14 @@ from stayhouse.plans.retries import RETRIES, with_retries
 from stayhouse.quality.exports import check_exports
 from stayhouse.quality.rules import ROOM_CAP
 from stayhouse.results import JobResult
-from stayhouse.schema import LOAD_ORDER, NIGHTLY_FACTS, PAGES, TABLES
+from stayhouse.schema import LOAD_ORDER, NIGHTLY_FACTS, PAGES, SNAPSHOTS, TABLES
 from stayhouse.session import build_session
 from stayhouse.sources.dataset import read_table, table_path
-from stayhouse.sources.drop_folder import DropFolder
+from stayhouse.sources.drop_folder import QUIET_SECONDS, DropFolder, VersionedFolder
 from stayhouse.storage import paths
+from stayhouse.storage.compaction import TARGET_FILE_BYTES
 from stayhouse.storage.warehouse import Warehouse, new_load_id
-from stayhouse.streaming.ingest import QUIET_SECONDS, start_export_ingest
+from stayhouse.streaming.ingest import FolderWatcher
 
 Command = Callable[[SparkSession, Namespace], list[JobResult]]
 
@@ -44,8 +46,8 @@ def _load(spark: SparkSession, options: Namespace) -> Load:
 
 def _sync(spark: SparkSession, options: Namespace) -> list[JobResult]:
     """Load the CSV exports of a drop folder."""
-    folder = DropFolder(spark, options.folder)
-    return [sync_folder(folder, _load(spark, options), file_name=options.file, dry_run=options.dry_run)]
+    folder, load, keep = DropFolder(spark, options.folder), _load(spark, options), options.keep_extra_columns
+    return [sync_folder(folder, load, file_name=options.file, dry_run=options.dry_run, keep_extra_columns=keep)]
 
 
 def _gated_sync(spark: SparkSession, options: Namespace) -> list[JobResult]:
@@ -59,9 +61,13 @@ def _check(spark: SparkSession, options: Namespace) -> list[JobResult]:
 
 
 def _watch(spark: SparkSession, options: Namespace) -> list[JobResult]:
-    """Load exports as they arrive in a drop folder."""
-    folder, warehouse = DropFolder(spark, options.folder), _warehouse(spark, options)
-    start_export_ingest(folder, warehouse, options.every, options.quiet_seconds, options.room_cap).awaitTermination()
+    """Load exports as they arrive in a drop folder, and again when they are rewritten."""
+    folder = (VersionedFolder if options.versioned else DropFolder)(spark, options.folder)
+    watcher = FolderWatcher(folder, _warehouse(spark, options), options.quiet_seconds, options.room_cap)
+    if options.every:
+        watcher.keep_watching(options.every)
+    else:
+        watcher.catch_up()
     return [JobResult("watch", "ok")]
 
 
@@ -83,6 +89,11 @@ def _collect(spark: SparkSession, options: Namespace) -> list[JobResult]:
     return [collect(pages, _warehouse(spark, options), dry_run=options.dry_run, load_id=options.load_id)]
 
 
+def _compact(spark: SparkSession, options: Namespace) -> list[JobResult]:
+    """Merge the loads of price snapshots into few files per check-in date."""
+    return [_warehouse(spark, options).compacted(SNAPSHOTS).compact("checkin_date", options.file_bytes)]
+
+
 def _publish(spark: SparkSession, options: Namespace) -> list[JobResult]:
     """Create or replace the four mart views."""
     return [publish_views(_warehouse(spark, options), dry_run=options.dry_run)]
@@ -109,13 +120,14 @@ _STORING = ("warehouse", "--database", "--retries", "--retry-seconds")
 _LOADING = (*_STORING, "--load-id", "--room-cap")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "sync": (_sync, ("folder", *_LOADING, "--file", "--dry-run")),
+    "sync": (_sync, ("folder", *_LOADING, "--file", "--dry-run", "--keep-extra-columns")),
     "gated-sync": (_gated_sync, ("folder", *_LOADING)),
     "check": (_check, ("folder", "--file", "--room-cap")),
-    "watch": (_watch, ("folder", *_STORING, "--room-cap", "--every", "--quiet-seconds")),
+    "watch": (_watch, ("folder", *_STORING, "--room-cap", "--every", "--quiet-seconds", "--versioned")),
     "initial-load": (_initial_load, ("dataset", *_LOADING)),
     "backfill": (_backfill, ("table", "dataset", *_LOADING, "--first", "--last")),
     "collect": (_collect, ("dataset", *_STORING, "--load-id", "--dry-run")),
+    "compact": (_compact, (*_STORING, "--file-bytes")),
     "publish": (_publish, (*_STORING, "--dry-run")),
     "nightly": (_nightly, ("dataset", *_LOADING, "--dry-run")),
     "query": (_query, ("query", "dataset", "--output")),
@@ -136,7 +148,10 @@ def _parser() -> ArgumentParser:
         "--retry-seconds": {"type": float, "default": 60, "help": "the pause before each retry"},
         "--file": {"help": "only the files with this name or relative path"},
         "--dry-run": {"action": "store_true", "help": "report what would happen and store nothing"},
-        "--every": {"help": "keep watching at this interval, such as '30 seconds'"},
+        "--keep-extra-columns": {"action": "store_true", "help": "add the columns that files bring to their tables"},
+        "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size that merged files should have"},
+        "--every": {"type": int, "metavar": "SECONDS", "help": "keep watching at this interval"},
+        "--versioned": {"action": "store_true", "help": "the folder keeps every save as <version id>/<path>"},
         "--quiet-seconds": {"type": float, "default": QUIET_SECONDS, "help": "how long a file must lie unchanged"},
         "--first": {"type": date.fromisoformat, "help": "the first export date"},
         "--last": {"type": date.fromisoformat, "help": "the last export date"},
@@ -156,6 +171,8 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command; the exit status is 1 if a result is an error."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("stayhouse").setLevel(logging.INFO)
     if options.load_id:
         print(f"load id: {options.load_id}", file=sys.stderr)
     spark = SparkSession.getActiveSession() or build_session()

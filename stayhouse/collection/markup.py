@@ -35,15 +35,18 @@ Listing = tuple[str | None, ...]
 
 
 def read_listings(pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per listing: its page's columns but `html`, its `position` and the raw `FIELDS`."""
+    """One row per listing: its page's columns but `html`, its `position` and the raw `FIELDS`.
+
+    A page without listings, or without a `layout` or `html`, gives one row with null in all of those.
+    """
     read_tag = lru_cache(maxsize=4096)(_read_tag)
     layouts = {"cards": _cards, "tiles": _tiles}
     for batch in pages:
-        found = [
-            (page, position, *listing)
-            for page, (html, layout) in enumerate(zip(batch["html"], batch["layout"]))
-            for position, listing in enumerate(layouts[layout.as_py()](_tree(html.as_py(), read_tag)), 1)
-        ]
+        found = []
+        for page, (html, layout) in enumerate(zip(batch["html"], batch["layout"].to_pylist())):
+            listings = layouts[layout](_tree(html.as_py(), read_tag)) if layout and html.is_valid else ()
+            numbered = [(page, position, *listing) for position, listing in enumerate(listings, 1)]
+            found += numbered or [(page, None, *[None] * len(FIELDS))]
         if found:
             page, position, *fields = zip(*found)
             kept = batch.drop_columns("html").take(pa.array(page))

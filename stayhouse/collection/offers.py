@@ -51,17 +51,23 @@ def room_class_audit(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def extract_offers(pages: DataFrame, platforms: Sequence[Platform] = PLATFORMS) -> DataFrame:
+def extract_offers(
+    pages: DataFrame, platforms: Sequence[Platform] = PLATFORMS, *, with_empty_pages: bool = False
+) -> DataFrame:
     """One row per listing on the pages of these platforms, with the page's columns but `html`.
 
     A card without a title is called 'Unknown', and one without price digits is sold out. Tiles
-    have only a name and a price, and are also sold out at a price of zero.
+    have only a name and a price, and are also sold out at a price of zero. `with_empty_pages` adds a
+    row with a null `position` for each page that has no listing.
     """
     layout = F.coalesce(*(F.when(platform.matches(), platform.layout) for platform in platforms))
-    readable = spread(pages.withColumn("layout", layout).dropna(subset=["layout", "html"]))
+    readable = pages.withColumn("layout", layout)
+    readable = spread(readable if with_empty_pages else readable.dropna(subset=["layout", "html"]))
     carried = [(name, kind) for name, kind in readable.dtypes if name != "html"]
     schema = [*carried, ("position", "int"), *((name, "string") for name in markup.FIELDS)]
     listings = readable.mapInArrow(markup.read_listings, ", ".join(map(" ".join, schema)))
+    if not with_empty_pages:
+        listings = listings.dropna(subset="position")
 
     is_tile = F.col("layout") == "tiles"
     card_name = text.collapse_spaces(F.coalesce("name", F.lit("Unknown")))

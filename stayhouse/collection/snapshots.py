@@ -14,7 +14,7 @@ from stayhouse.operators.joins import union_all
 from stayhouse.results import JobResult
 from stayhouse.schema import HOTELS, MONEY, SNAPSHOTS, UNKNOWN_HOTEL
 from stayhouse.storage.scratch import materialize
-from stayhouse.storage.warehouse import Warehouse, new_load_id
+from stayhouse.storage.warehouse import BATCH, COLLECTED, Rehearsal, Warehouse, new_load_id
 
 SEARCH_AREA = "Pearl Strand"
 
@@ -32,12 +32,10 @@ def collect(
     The report holds all the pages' snapshots with their `page_id` and `position`. The same page
     always gives the same snapshots, so collecting it again adds nothing.
     """
-    load_id = load_id or new_load_id()
+    warehouse, load_id = Rehearsal(warehouse) if dry_run else warehouse, load_id or new_load_id()
     sightings = materialize(_unresolved_snapshots(extract_offers(pages), area), "offers")
     known = warehouse.read_without(HOTELS, load_id)
-    added = hotels.new_hotels(sightings, known)
-    if not dry_run:
-        added = warehouse.append(HOTELS, added, load_id)
+    added = warehouse.append(HOTELS, hotels.new_hotels(sightings, known), load_id)
     snapshots = (
         hotels.resolve(sightings, union_all([known, added]))
         .fillna({"hotel_id": UNKNOWN_HOTEL})
@@ -48,20 +46,15 @@ def collect(
         F.count_if(succeeded()).alias("successes"),
         F.count_if(~succeeded()).alias("warnings"),
     )
-    counts = counts.first().asDict() | {"new_hotels": added.count()}
-    if not dry_run:
-        counts["inserted"] = warehouse.append_new(SNAPSHOTS, snapshots, load_id).count()
+    inserted = warehouse.append_new(SNAPSHOTS, snapshots.withColumn(BATCH, F.lit(COLLECTED)), load_id)
+    counts = counts.first().asDict() | {"new_hotels": added.count(), "inserted": inserted.count()}
     return JobResult.finished("collect", counts, snapshots, counts["warnings"])
 
 
 def _snapshot_id() -> Column:
-    """An id that sorts by page and position, and after every UUID.
-
-    Snapshots of equal time are ranked by id, so a collected one beats an imported one. The time of
-    the fetch keeps ids apart if a later run uses the same page numbers.
-    """
+    """An id that sorts by page and position. The time of the fetch keeps apart runs that reuse page numbers."""
     page = f"lpad(CAST(page_id AS DECIMAL(20, 0)) + {10**19}BD, 20, '0')"
-    place = F.expr(f"concat('~', {page}, '-', lpad(position, 10, '0'), '-')")
+    place = F.expr(f"concat('page-', {page}, '-', lpad(position, 10, '0'), '-')")
     return F.concat(place, digits_only(F.col("fetched_at").cast("string")))
 
 

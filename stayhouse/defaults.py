@@ -15,6 +15,7 @@ LAST_EXPORT = date(2026, 8, 16)
 
 CALENDAR_RANGE = (date(2025, 1, 1), date(2027, 12, 31))
 INTERRUPTED_COLLECTION_DAY = date(2026, 6, 25)
+FIRST_COMPACTION = date(2026, 8, 1)
 
 # Models learn from what lies before these days and score what follows.
 BOOKING_HOLDOUT = date(2026, 7, 1)

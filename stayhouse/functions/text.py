@@ -98,3 +98,8 @@ def row_json(columns: Iterable[str]) -> Column:
 def row_digest(columns: Iterable[str]) -> Column:
     """A 32-byte stand-in for the columns, for comparing wide rows without shuffling them."""
     return F.unhex(F.sha2(row_json(columns), 256))
+
+
+def row_key(columns: Iterable[str]) -> Column:
+    """A key for people to read: its values joined by '|', null as nothing."""
+    return F.array_join(F.array(*(F.col(name).cast("string") for name in columns)), "|", "")

@@ -8,10 +8,14 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayhouse.functions.text import row_digest
 from stayhouse.loading.ledger import close_run, table_totals
 from stayhouse.loading.loader import Load, as_nightly_batches, as_one_batch, is_blank
 from stayhouse.operators.joins import lookup, union_all
+from stayhouse.operators.ranking import latest_per_key
 from stayhouse.operators.star import sum_across
+from stayhouse.quality.foreign_keys import drop_orphans
+from stayhouse.quality.rules import apply_rules, is_rejected
 from stayhouse.results import JobResult
 from stayhouse.schema import LOAD_ORDER, NIGHTLY_FACTS, Table
 from stayhouse.session import concurrently, constant_rows
@@ -46,6 +50,23 @@ def backfill(
     return close_run(load.warehouse, "backfill", load.load_id, started, ledger)
 
 
+def loadable_rows(table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
+    """A table's exported rows that a load wouldn't turn down: not blank, repaired, lawful and without orphans."""
+    lawful = apply_rules(read(table).where(~is_blank(table))).where(~is_rejected())
+    return drop_orphans(table, lawful.select(*table.columns), read)
+
+
+def first_versions(table: Table, rows: DataFrame) -> DataFrame:
+    """Each key once, as it came on its first night; of several rows in that night the greatest counts.
+
+    Rows with a null in their key can only be told apart by their content, so each content stays once.
+    """
+    keyless = F.expr(" OR ".join(f"{name} IS NULL" for name in table.key))
+    content = F.when(keyless, row_digest(table.content))
+    marked = rows.withColumns({"_content": content, "_age": -F.unix_date("export_date")})
+    return latest_per_key(marked, [*table.key, "_content"], ["_age"]).select(*rows.columns)
+
+
 def insert_only_audit(read: Callable[[Table], DataFrame], tables: Sequence[Table] = NIGHTLY_FACTS) -> DataFrame:
     """Per table and night: what insert-only loading adds, skips harmlessly, and loses as corrections."""
 

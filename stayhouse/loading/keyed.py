@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayhouse.loading.loader import is_blank
-from stayhouse.quality.quarantine import QUARANTINE, as_quarantined
+from stayhouse.quality.quarantine import as_quarantined, quarantine
 from stayhouse.results import JobResult
 from stayhouse.schema import Table
 from stayhouse.storage.revisions import RevisedTable
@@ -49,7 +49,7 @@ def upsert(warehouse: Warehouse, table: Table, batch: DataFrame) -> None:
 
     keyed = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in table.key))
     keyless = as_quarantined(batch.where(~keyed), table, F.lit("no key"))
-    warehouse.append_new(QUARANTINE, keyless, new_load_id())
+    quarantine(warehouse, keyless, new_load_id())
     current = merged_table(warehouse, table)
     changes = batch.where(keyed).select(*table.columns, F.col("export_date").alias("first_export_date"))
     current.merge(changes, latest, current.next_revision())

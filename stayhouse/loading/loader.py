@@ -8,34 +8,41 @@ Incoming rows have their table's columns and:
 
 - `source`: the name of their batch;
 - `load_batch`: the batch's turn, absent if there is just one batch;
+- `place`: a number that rises through the batch, absent if its rows have no order;
 - `outcome`: null, or why the row is out already, such as 'blank' or 'malformed';
 - `reason` and `record`: for malformed records, what is wrong and their raw text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayhouse.functions.text import row_json
+from stayhouse.loading.findings import FINDINGS, findings_of
 from stayhouse.loading.ledger import LEDGER, ledger_entries
-from stayhouse.operators.joins import lookup, matching_keys, union_all
-from stayhouse.quality.foreign_keys import ParentKeys, flag_orphans, parent_keys
-from stayhouse.quality.quarantine import QUARANTINE
+from stayhouse.operators.joins import lookup, sift, union_all
+from stayhouse.plans.retries import with_retries
+from stayhouse.quality.alerts import ALERTS, load_alerts
+from stayhouse.quality.foreign_keys import EARLIER, find_parents, first_missing_value, flag_orphans
+from stayhouse.quality.quarantine import quarantine
 from stayhouse.quality.rules import ROOM_CAP, apply_rules
-from stayhouse.schema import TABLES, Table
+from stayhouse.schema import FACTS, TABLES, Table
 from stayhouse.session import concurrently
 from stayhouse.storage.scratch import materialize
 from stayhouse.storage.warehouse import BATCH, LOAD_ID, Warehouse, new_load_id
 
-# The turn of rows that were stored before a load began.
-_EARLIER = -(2**62)
-_NOTES = ("table_name", "source", "outcome", "repaired_columns", "findings", "missing", "reason", "record")
+_NOTES = dict.fromkeys(
+    ("table_name", "source", "outcome", "repaired_columns", "findings", "missing", "reason", "record", "text"), "string"
+) | {"number": "bigint", "place": "bigint"}
+_INSERTED = "outcome = 'inserted'"
 _TURNED_DOWN = "outcome IN ('malformed', 'rule_rejected', 'orphan')"
+_DATES_IN_KEYS = ("date_key", "review_date")
 
 
 def is_blank(table: Table) -> Column:
@@ -60,6 +67,8 @@ class Load:
 
     A `strict` load holds back every batch that has any finding. With `in_arrival_order`, turns
     count across tables, so a row sees only those parents of this load that came before it.
+    Unless `keyless_facts_count`, a parent fact whose rows all lack a key is taken as empty.
+    The `noted` columns are kept even for rows that aren't stored, and come back in `outcomes`.
     `on_stored` is told of each table once its rows are in, before it is recorded as done.
     """
 
@@ -68,58 +77,137 @@ class Load:
     room_cap: int = ROOM_CAP
     strict: bool = False
     in_arrival_order: bool = False
+    keyless_facts_count: bool = True
+    noted: Sequence[str] = ()
     on_stored: Callable[[Table], None] | None = None
 
     def run(self, incoming: Mapping[Table, DataFrame]) -> DataFrame:
         """Load parents before their children, independent tables side by side; return the ledger.
 
-        A table's rows are stored together with the outcomes of all its incoming rows. The
-        quarantine and the ledger are drawn from those, so the three agree even across a retry.
-        The ledger comes last and marks the load as done.
+        A table's rows are stored together with the outcomes of all its incoming rows. Quarantine,
+        findings, ledger and alerts are drawn from those, so they agree even across a retry. A table
+        that twice fails to be written gives its batches the status 'error', and the others go on.
         """
-        warehouse = self.warehouse
-        if incoming and not warehouse.has_load(LEDGER, self.load_id):
+        warehouse, load_id = self.warehouse, self.load_id
+        if incoming and not warehouse.has_load(LEDGER, load_id):
+            failures = {}
             for tables in _generations(incoming):
-                self._store({table: incoming[table] for table in tables})
-            outcomes = warehouse.read_notes(incoming, self.load_id, ", ".join(f"{name} string" for name in _NOTES))
-            warehouse.append_new(QUARANTINE, outcomes.where(_TURNED_DOWN), self.load_id)
-            warehouse.append(LEDGER, ledger_entries(outcomes, self.strict), self.load_id)
-        return warehouse.read_load(LEDGER, self.load_id).drop(BATCH)
+                failures |= self._store({table: incoming[table] for table in tables})
+            outcomes = [_failed(table, incoming[table], message) for table, message in failures.items()]
+            if stored := incoming.keys() - failures.keys():
+                outcomes.append(warehouse.read_notes(stored, load_id, Table("notes", _NOTES).ddl))
+            self._keep_books(union_all(outcomes))
+        ledger = warehouse.read_load(LEDGER, load_id).drop(BATCH)
+        if incoming:
+            warehouse.append_new(ALERTS, load_alerts(ledger, warehouse.read_load(FINDINGS, load_id)), load_id)
+        return ledger
+
+    def outcomes(self, table: Table) -> DataFrame:
+        """The `noted` columns and the `outcome` of each row that this load brought for a table.
+
+        It is 'blank', 'malformed', 'rule_rejected', 'orphan', 'held', 'skipped' or 'inserted',
+        whichever applies first.
+        """
+        columns = {name: table.columns[name] for name in self.noted} | {"outcome": "string"}
+        return self.warehouse.read_notes([table], self.load_id, Table("notes", columns).ddl)
+
+    def _keep_books(self, outcomes: DataFrame) -> None:
+        """The ledger comes last, and marks the load as done."""
+        warehouse, load_id = self.warehouse, self.load_id
+        writes = [
+            lambda: quarantine(warehouse, outcomes.where(_TURNED_DOWN), load_id),
+            lambda: warehouse.append(FINDINGS, findings_of(outcomes), load_id),
+        ]
+        concurrently(warehouse.spark, lambda write: write(), writes)
+        warehouse.append(LEDGER, ledger_entries(outcomes, self.strict), load_id)
+
+    def _store(self, incoming: Mapping[Table, DataFrame]) -> dict[Table, str]:
+        """Store the tables that aren't yet, and return why any of them could not be."""
+        warehouse, load_id, failures = self.warehouse, self.load_id, {}
+        unstored = {table: rows for table, rows in incoming.items() if not warehouse.has_load(table, load_id)}
+        judged = self._judge(unstored)
 
-    def judge(self, incoming: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-        """Repair the rows and decide each one's `outcome`, without changing the warehouse.
+        def store(table: Table) -> None:
+            notes = [*_NOTES, *(name for name in self.noted if name in table.columns)]
+            try:
+                with_retries(lambda: warehouse.append_where(table, judged[table], _INSERTED, notes, load_id), retries=1)
+            except (Py4JJavaError, PySparkException, OSError) as error:
+                if warehouse.has_load(table, load_id):
+                    raise
+                failures[table] = str(error).strip().partition("\n\tat ")[0]
+            if self.on_stored and table not in failures:
+                self.on_stored(table)
 
-        It is 'rule_rejected', 'orphan', 'held', 'skipped' or 'inserted', whichever applies first.
+        concurrently(warehouse.spark, store, judged)
+        for table in incoming.keys() - judged.keys():
+            warehouse.announce(table, load_id)
+        return failures
+
+    def _judge(self, incoming: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+        """Repair the rows of tables that don't depend on each other, and decide each one's `outcome`."""
+        if not incoming:
+            return {}
+        arrival = f"IF({LOAD_ID} = '{self.load_id}', {BATCH}, {EARLIER})" if self.in_arrival_order else str(EARLIER)
+        parents = find_parents(incoming, self._read_parent, arrival)
+
+        def check(table: Table) -> DataFrame:
+            rows = apply_rules(incoming[table], self.room_cap)
+            rows = flag_orphans(table, rows, parents, BATCH if self.in_arrival_order else "0")
+            rows = _decide(rows, "CASE WHEN violations <> '' THEN 'rule_rejected' WHEN missing <> '' THEN 'orphan' END")
+            return _hold_flawed_batches(rows) if self.strict else rows
+
+        checked = dict(zip(incoming, concurrently(self.warehouse.spark, check, incoming)))
+        contested = self._contested_keys(checked)
+        return {
+            table: _annotate(table, _insert_first_arrivals(table, rows, contested)) for table, rows in checked.items()
+        }
+
+    def _read_parent(self, table: Table) -> DataFrame:
+        rows = self.warehouse.read(table, lineage=True)
+        return rows if self.keyless_facts_count or table not in FACTS else rows.dropna(subset=list(table.key))
+
+    def _contested_keys(self, checked: Mapping[Table, DataFrame]) -> DataFrame:
+        """The keys that are stored or come in several batches, with their `_first` turn; only they can be skipped.
+
+        All tables share these jobs. Stored keys are narrowed to the batch's range of dates, which lets
+        the scan skip files, and are sifted by the batch's keys before anything is shuffled.
         """
-        parents = self._parents(incoming)
-        return {table: self._judge(table, rows, parents) for table, rows in incoming.items()}
+        arriving = (_keys(table, rows.where("outcome IS NULL"), _turn(rows)) for table, rows in checked.items())
+        valid = materialize(union_all(arriving), "keys")
+        key = [name for name in valid.columns if name != "_turn"]
+        ranges = _date_ranges(valid)
 
-    def _store(self, incoming: Mapping[Table, DataFrame]) -> None:
-        unstored = {table: rows for table, rows in incoming.items() if not self.warehouse.has_load(table, self.load_id)}
-        parents = self._parents(unstored)
+        def stored_keys(table: Table) -> DataFrame:
+            rows = self.warehouse.read_without(table, self.load_id)
+            for name in ranges.keys() & table.key:
+                rows = rows.where(ranges[name])
+            return _keys(table, rows, str(EARLIER))
+
+        stored = sift(union_all(map(stored_keys, checked)), valid, key).where("_listed").drop("_listed")
+        turns = valid.unionByName(stored).groupBy(*key)
+        spans = turns.agg(F.min("_turn").alias("_first"), F.max("_turn").alias("_last"))
+        return materialize(spans.where("_first < _last"), "contested")
+
+
+def _turn(rows: DataFrame) -> str:
+    return f"bigint({BATCH if BATCH in rows.columns else 0})"
+
+
+def _keys(table: Table, rows: DataFrame, turn: str) -> DataFrame:
+    return rows.selectExpr(f"'{table.name}' AS table_name", *table.key, f"{turn} AS _turn")
 
-        def store(table: Table) -> None:
-            judged = self._judge(table, incoming[table], parents)
-            self.warehouse.append_where(table, judged, "outcome = 'inserted'", _NOTES, self.load_id)
-            if self.on_stored:
-                self.on_stored(table)
 
-        concurrently(self.warehouse.spark, store, unstored)
-        for table in incoming.keys() - unstored.keys():
-            self.warehouse.announce(table, self.load_id)
+def _date_ranges(keys: DataFrame) -> dict[str, Column]:
+    """For each date among the key columns, a filter that all these keys pass."""
+    names = [name for name in _DATES_IN_KEYS if name in keys.columns]
+    bounds = keys.agg(*(F.struct(F.min(name), F.max(name)) for name in names)).first() if names else ()
+    return {name: F.col(name).isNull() | F.col(name).between(*ends) for name, ends in zip(names, bounds)}
 
-    def _parents(self, incoming: Mapping[Table, DataFrame]) -> dict[str, ParentKeys]:
-        turn = f"IF({LOAD_ID} = '{self.load_id}', {BATCH}, {_EARLIER})" if self.in_arrival_order else "0"
-        return parent_keys(incoming, partial(self.warehouse.read, lineage=True), turn)
 
-    def _judge(self, table: Table, incoming: DataFrame, parents: Mapping[str, ParentKeys]) -> DataFrame:
-        checked = apply_rules(incoming, self.room_cap)
-        rows = flag_orphans(table, checked, parents, BATCH if self.in_arrival_order else "1")
-        rows = _decide(rows, "CASE WHEN violations <> '' THEN 'rule_rejected' WHEN missing <> '' THEN 'orphan' END")
-        if self.strict:
-            rows = _hold_flawed_batches(rows)
-        stored = matching_keys(self.warehouse.read_without(table, self.load_id), checked, table.key)
-        return _annotate(table, _insert_first_arrivals(rows, stored))
+def _failed(table: Table, rows: DataFrame, message: str) -> DataFrame:
+    """One outcome for each batch of a table that could not be written."""
+    known = {"table_name": table.name, "source": F.col("source"), "outcome": "error", "reason": message}
+    return rows.select(*(F.lit(known.get(name)).cast(kind).alias(name) for name, kind in _NOTES.items())).distinct()
 
 
 def _generations(tables: Iterable[Table]) -> list[list[Table]]:
@@ -143,25 +231,19 @@ def _hold_flawed_batches(rows: DataFrame) -> DataFrame:
     return _decide(lookup(rows, held, ["source"]), "_held").drop("_held")
 
 
-def _insert_first_arrivals(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Only keys that are stored or come in several batches can be skipped, so only they are joined."""
-    key = stored_keys.columns
-    arrivals, is_late = stored_keys.selectExpr("*", f"{_EARLIER} AS _first"), "_first IS NOT NULL"
-    if BATCH in rows.columns:
-        valid = rows.where("outcome IS NULL").selectExpr(*key, f"{BATCH} AS _first", f"{BATCH} AS _last")
-        spans = union_all([arrivals, valid]).groupBy(*key).agg(F.expr("min(_first) _first"), F.expr("max(_last) _last"))
-        arrivals = materialize(spans.where("_first < _last").drop("_last"), "contested")
-        is_late = f"_first < {BATCH}"
-    return _decide(lookup(rows, arrivals, key), f"IF({is_late}, 'skipped', 'inserted')").drop("_first")
+def _insert_first_arrivals(table: Table, rows: DataFrame, contested: DataFrame) -> DataFrame:
+    firsts = contested.where(F.col("table_name") == table.name).select(*table.key, "_first")
+    return _decide(lookup(rows, firsts, table.key), f"IF(_first < {_turn(rows)}, 'skipped', 'inserted')").drop("_first")
 
 
 def _annotate(table: Table, rows: DataFrame) -> DataFrame:
     """Give the rows that were turned down the `reason` and `record` that the quarantine shows."""
     notes = {
         "reason": F.expr("IF(outcome = 'orphan', 'no parent for ' || missing, violations)"),
-        "record": row_json(table.columns),
+        "record": row_json(TABLES[table.name].columns),
     }
     if "record" in rows.columns:
         notes = {name: F.coalesce(name, note) for name, note in notes.items()}
     notes = {name: F.when(F.expr(_TURNED_DOWN), note) for name, note in notes.items()}
-    return rows.withColumns({"table_name": F.lit(table.name), **notes})
+    place = F.col("place") if "place" in rows.columns else F.lit(None).cast("bigint")
+    return rows.withColumns({"table_name": F.lit(table.name), "place": place, **notes, **first_missing_value(table)})

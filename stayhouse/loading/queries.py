@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayhouse.defaults import CUTOVER
+from stayhouse.defaults import CUTOVER, FIRST_COMPACTION
+from stayhouse.functions import snapshots as snapshot
+from stayhouse.functions.numbers import total
 from stayhouse.loading import history, keyed, sync
+from stayhouse.loading.extra_columns import extra_values
+from stayhouse.loading.findings import FINDINGS
 from stayhouse.loading.ledger import file_results
 from stayhouse.loading.loader import Load, as_nightly_batches, as_one_batch
 from stayhouse.operators.bloom import build_filter, might_contain
 from stayhouse.quality.rules import ROOM_CAP
-from stayhouse.schema import BOOKINGS, DATES, INVENTORY, LOAD_ORDER, MEMBERS, REVENUE, REVIEWS
+from stayhouse.schema import BOOKINGS, DATES, INVENTORY, LOAD_ORDER, MEMBERS, REVENUE, REVIEWS, SNAPSHOTS
 from stayhouse.sources.dataset import read_table, restored_folder, trial_warehouse
+from stayhouse.storage.compaction import TARGET_FILE_BYTES
 from stayhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,6 +45,25 @@ def full_sync_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.sync_folder(restored_folder(spark, data_dir), load, dry_run=True).report
 
 
+def load_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the drop folder and return what each desk has to fix, by file, rule and column."""
+    load = Load(trial_warehouse(spark, data_dir, *LOAD_ORDER))
+    log.info(sync.sync_folder(restored_folder(spark, data_dir), load).summary)
+    return load.warehouse.read(FINDINGS).selectExpr(
+        *("source AS file_path", "table_name", "rule", "column_name", "severity", "row_count"),
+        *("orphan_values", "examples", "has_more"),
+        "array_join(CAST(blocked_rows.position AS array<string>), ',') AS alert_records",
+        "message",
+    )
+
+
+def keep_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the drop folder with the columns that its files add, and read back every value stored in them."""
+    load = Load(trial_warehouse(spark, data_dir, *LOAD_ORDER))
+    sync.sync_folder(restored_folder(spark, data_dir), load, keep_extra_columns=True)
+    return extra_values(load.warehouse)
+
+
 def sync_one_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync just the room revenue files and return the rows that they added."""
     load = Load(trial_warehouse(spark, data_dir, REVENUE, DATES, MEMBERS))
@@ -75,13 +100,12 @@ def backfill_room_inventory(
 
 
 def load_guest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the bookings that have an id, then the reviews night by night; return each review's outcome."""
-    load = Load(trial_warehouse(spark, data_dir, MEMBERS))
-    bookings = read_table(spark, data_dir, BOOKINGS).dropna(subset="booking_id")
-    reviews = as_nightly_batches(REVIEWS, read_table(spark, data_dir, REVIEWS))
-    load.run({BOOKINGS: as_one_batch(BOOKINGS, bookings, "all exports"), REVIEWS: reviews})
-    judged = load.judge({REVIEWS: reviews})[REVIEWS]
-    return judged.select("booking_id", "review_date", "score", "export_date", "outcome")
+    """Load the bookings, then the reviews night by night; return each review's outcome."""
+    noted = ("booking_id", "review_date", "score", "export_date")
+    load = Load(trial_warehouse(spark, data_dir, MEMBERS), keyless_facts_count=False, noted=noted)
+    bookings = as_one_batch(BOOKINGS, read_table(spark, data_dir, BOOKINGS), "all exports")
+    load.run({BOOKINGS: bookings, REVIEWS: as_nightly_batches(REVIEWS, read_table(spark, data_dir, REVIEWS))})
+    return load.outcomes(REVIEWS)
 
 
 def nightly_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +114,9 @@ def nightly_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lost_revenue_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corrected revenue rows that insert-only loading drops because their id was stored before."""
-    skipped = history.skipped_rows(REVENUE, read_table(spark, data_dir, REVENUE).dropna(subset=list(REVENUE.key)))
-    return skipped.where("changed").drop("changed")
+    """The valid corrections of revenue that insert-only loading drops because their id was stored before."""
+    loadable = history.loadable_rows(REVENUE, partial(read_table, spark, data_dir)).dropna(subset=list(REVENUE.key))
+    return history.skipped_rows(REVENUE, loadable).where("changed").drop("changed")
 
 
 def insert_new_bookings(spark: SparkSession, data_dir: str, cutover: date = CUTOVER) -> DataFrame:
@@ -118,3 +142,23 @@ def approx_known_booking_screen(spark: SparkSession, data_dir: str, cutover: dat
     summary = Warehouse.temporary(spark).publish("booking_id_filter", build_filter(stored, "booking_id"))
     ids = batch.dropna(subset="booking_id").groupBy("booking_id").agg(F.count("*").alias("batch_rows"))
     return might_contain(ids, "booking_id", summary, "maybe_stored")
+
+
+def compact_snapshot_store(
+    spark: SparkSession, data_dir: str, first_run: date = FIRST_COMPACTION, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Store each night's snapshots as a small load, compact on `first_run` and at the end, and sum up each date."""
+    warehouse, nights = Warehouse.temporary(spark), replace(SNAPSHOTS, partitioned_by=None)
+    snapshots, early = read_table(spark, data_dir, SNAPSHOTS), snapshot.taken_before(first_run)
+    for arrived in (early, ~early):
+        warehouse.append_each(nights, snapshots.where(arrived), snapshot.collection_day().cast("string"))
+        result = warehouse.compacted(nights).compact("checkin_date", target_bytes)
+        log.info(result.summary)
+    stored = warehouse.read(nights).groupBy("checkin_date")
+    return stored.agg(
+        F.count("*").alias("snapshot_rows"),
+        F.count_distinct("snapshot_id").alias("snapshots"),
+        F.size(F.collect_set(snapshot.collection_day())).cast("bigint").alias("collection_days"),
+        F.max("snapshot_datetime").alias("last_seen"),
+        total("discounted_price_vnd").alias("price_sum_vnd"),
+    ).join(result.report, "checkin_date")

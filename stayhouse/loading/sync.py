@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayhouse.functions.numbers import column_totals
+from stayhouse.loading.extra_columns import add_extra_columns, widened
 from stayhouse.loading.ledger import close_run, table_totals
 from stayhouse.loading.loader import Load
 from stayhouse.operators.joins import lookup, matching_keys, union_all
-from stayhouse.quality.foreign_keys import flag_orphans, parent_keys
-from stayhouse.quality.quarantine import QUARANTINE, as_quarantined
+from stayhouse.quality.foreign_keys import find_parents, flag_orphans
+from stayhouse.quality.quarantine import as_quarantined, quarantine
 from stayhouse.quality.rules import apply_rules
 from stayhouse.results import JobResult
 from stayhouse.schema import LOAD_ORDER, TABLES, Table
@@ -27,10 +28,20 @@ from stayhouse.storage.warehouse import BATCH
 # The files of each load. A stored row's `load_id` and `load_batch` lead to its file here.
 SYNCED_FILES = Table(
     "synced_files",
-    {"file_path": "string", "size_bytes": "bigint", "modified_at": "timestamp_ntz", "table_name": "string"},
+    {
+        "file_path": "string",
+        "size_bytes": "bigint",
+        "modified_at": "timestamp_ntz",
+        "table_name": "string",
+        "saved_as": "string",
+        "version_id": "bigint",
+        "superseded": "boolean",
+    },
     key=("file_path",),
 )
 
+ARRIVAL_ORDER = ("modified_at", "version_id", "file_path")
+
 # Each count of a dry run, with the accepted records that it counts.
 _FORECAST = {
     "rows_read": "true",
@@ -41,11 +52,20 @@ _FORECAST = {
 }
 
 
-def sync_folder(folder: DropFolder, load: Load, *, file_name: str | None = None, dry_run: bool = False) -> JobResult:
+def sync_folder(
+    folder: DropFolder,
+    load: Load,
+    *,
+    file_name: str | None = None,
+    dry_run: bool = False,
+    keep_extra_columns: bool = False,
+) -> JobResult:
     """Load the registered files, or only those called `file_name`, into the load's warehouse.
 
     The report is the ledger, with a line per file. A dry run writes nothing and reports a forecast
-    per table instead. A missing folder or file and an unregistered name give an error result.
+    per table instead. A missing folder or file and an unregistered name give an error result, while
+    a file that can't be read just gets the status 'error'. Columns that a table lacks are ignored,
+    unless `keep_extra_columns` adds them to it.
     """
     started = datetime.now(UTC)
     try:
@@ -56,30 +76,43 @@ def sync_folder(folder: DropFolder, load: Load, *, file_name: str | None = None,
         return _forecast(folder, files, load)
     if file_name is None:
         concurrently(folder.spark, load.warehouse.create, LOAD_ORDER)
-    return close_run(load.warehouse, "sync", load.load_id, started, load_files(folder, files, load))
+    ledger = load_files(folder, files, load, keep_extra_columns=keep_extra_columns)
+    return close_run(load.warehouse, "sync", load.load_id, started, ledger)
 
 
-def load_files(folder: DropFolder, files: DataFrame, load: Load) -> DataFrame:
-    """Load registered files, each as one batch, by time and then path; return the ledger.
+def load_files(folder: DropFolder, files: DataFrame, load: Load, *, keep_extra_columns: bool = False) -> DataFrame:
+    """Load registered files, each as one batch, in `ARRIVAL_ORDER`; return the ledger.
 
     The list of files is stored first, so a retry works on the same files whatever has arrived
-    since, and it reads only those of the tables that are not stored yet.
+    since, and it reads only those of the tables that are not stored yet. Files that are marked as
+    `superseded` get a line in the ledger but are not read.
     """
-    in_turn = files.orderBy("modified_at", "file_path").withColumn(BATCH, F.monotonically_increasing_id())
+    plain = {"saved_as": F.col("file_path"), "version_id": F.lit(None), "superseded": F.lit(False)}
+    files = files.withColumns({name: value for name, value in plain.items() if name not in files.columns})
+    in_turn = files.orderBy(*ARRIVAL_ORDER).withColumn(BATCH, F.monotonically_increasing_id())
     load.warehouse.append(SYNCED_FILES, in_turn, load.load_id)
     batches = load.warehouse.read_load(SYNCED_FILES, load.load_id)
     tables = _tables_of(batches)
     unread = [table.name for table in tables if not load.warehouse.has_load(table, load.load_id)]
-    records = read_records(folder, batches.where(F.col("table_name").isin(unread)))
+    wanted = batches.where(F.col("table_name").isin(unread) & ~F.col("superseded"))
+    records = read_records(folder, wanted, with_extras=keep_extra_columns)
+    extras = add_extra_columns(load.warehouse, records, load.load_id) if keep_extra_columns else {}
+    records = union_all([records, batches.where("superseded").withColumn("verdict", F.lit("superseded"))])
     bookkeeping = (
         "date(modified_at) AS export_date",
         "file_path AS source",
         BATCH,
+        "place",
         "nullif(verdict, 'accepted') AS outcome",
         "reason",
         "record",
     )
-    return load.run({table: typed_rows(records, table, *bookkeeping) for table in tables})
+    incoming = {}
+    for table in tables:
+        added = extras.get(table.name, [])
+        values = (column.value_sql for column in added)
+        incoming[widened(table, added)] = typed_rows(records, table, *bookkeeping, *values)
+    return load.run(incoming)
 
 
 def rows_added(load: Load, table: Table) -> DataFrame:
@@ -96,14 +129,14 @@ def recover_orphans(folder: DropFolder, load: Load, table: Table, rows: DataFram
     orphans with the columns `missing_before` and `missing_after`, and whether they were `recovered`.
     """
     warehouse = load.warehouse
-    parents = parent_keys({table: rows}, partial(warehouse.read_without, load_id=load.load_id))
+    parents = find_parents([table], partial(warehouse.read_without, load_id=load.load_id))
     orphans = flag_orphans(table, rows, parents)
     orphans = materialize(orphans.where("missing <> ''").withColumnRenamed("missing", "missing_before"), "orphans")
-    load_files(folder, folder.exports(*(TABLES[name] for name in parents)), load)
+    load_files(folder, folder.exports(*{TABLES[key.parent] for key in parents}), load)
 
     still_missing = "array_join(array_intersect(split(missing_before, ','), split(missing, ',')), ',')"
     checked = materialize(
-        flag_orphans(table, orphans, parent_keys({table: orphans}, warehouse.read))
+        flag_orphans(table, orphans, find_parents([table], warehouse.read))
         .selectExpr(*orphans.columns, f"{still_missing} AS missing_after")
         .withColumn("recovered", F.col("missing_after") == ""),
         "orphans",
@@ -111,7 +144,7 @@ def recover_orphans(folder: DropFolder, load: Load, table: Table, rows: DataFram
     reason = F.expr("'no parent for ' || missing_after")
     lost = as_quarantined(checked.where("NOT recovered"), table, reason)
     warehouse.append(replace(table, name=f"{table.name}_recovered"), checked.where("recovered"), load.load_id)
-    warehouse.append_new(QUARANTINE, lost, f"{load.load_id}.orphans")
+    quarantine(warehouse, lost, f"{load.load_id}.orphans")
     return checked
 
 
@@ -124,7 +157,7 @@ def _forecast(folder: DropFolder, files: DataFrame, load: Load) -> JobResult:
     """Every record is compared with the warehouse as it is; orphans are counted but not taken out."""
     accepted = read_records(folder, files).where("verdict = 'accepted'")
     incoming = {table: typed_rows(accepted, table, "table_name") for table in _tables_of(files)}
-    parents = parent_keys(incoming, load.warehouse.read)
+    parents = find_parents(incoming, load.warehouse.read)
 
     def forecast_table(table: Table) -> DataFrame:
         checked = apply_rules(incoming[table], load.room_cap)

@@ -11,11 +11,13 @@ from dataclasses import dataclass
 from string import Formatter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayhouse.functions.numbers import rounded_mean_sql, rounded_ratio_sql
 from stayhouse.functions.snapshots import RATING_FORM
 from stayhouse.functions.text import TRUE_FORM
 from stayhouse.schema import MONEY_TOTAL, TABLES, Table
+from stayhouse.storage.warehouse import BATCH, COLLECTED
 
 
 @dataclass(frozen=True)
@@ -31,9 +33,13 @@ class Mart:
         return {name for _, name, _, _ in Formatter().parse(self.query) if name}
 
     def build(self, read: Callable[[Table], DataFrame]) -> DataFrame:
-        """The mart over the rows that `read` gives for each table, such as `warehouse.read`."""
+        """The mart over the rows that `read` gives for each table. Rows without lineage count as imported."""
+
+        def with_lineage(rows: DataFrame) -> DataFrame:
+            return rows if BATCH in rows.columns else rows.withColumn(BATCH, F.lit(0))
+
         frames = {
-            name: MARTS[name].build(read) if name in MARTS else read(TABLES[name])
+            name: MARTS[name].build(read) if name in MARTS else with_lineage(read(TABLES[name]))
             for name in self.inputs
         }
         return next(iter(frames.values())).sparkSession.sql(self.query, **frames)
@@ -95,6 +101,7 @@ PROFIT = Mart(
 )
 
 # The newest snapshot is picked by an aggregate, which thins out a hot listing before the shuffle.
+# At equal times a collected snapshot beats an imported one, and then the greater id wins.
 COMPETITOR_PRICING = Mart(
     "mart_competitor_pricing_summary",
     "checkin_date",
@@ -102,7 +109,8 @@ COMPETITOR_PRICING = Mart(
     WITH listings AS (
         SELECT competitor_hotel_name,
                source_platform,
-               max(struct(snapshot_datetime, snapshot_id, checkin_date, hotel_id, mapped_room_type_id,
+               max(struct(snapshot_datetime, {BATCH} = {COLLECTED} AS collected, snapshot_id,
+                          checkin_date, hotel_id, mapped_room_type_id,
                           discounted_price_vnd AS price, is_sold_out, rating_score)) AS newest
         FROM {{fact_price_snapshot}}
         GROUP BY checkin_date_key, competitor_hotel_name, source_platform, room_type_raw

@@ -7,21 +7,28 @@ import time
 from collections.abc import Callable
 from typing import TypeVar
 
+from pyspark.errors import AnalysisException, IllegalArgumentException
+
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
 RETRIES = 3
 
+# Mistakes in a job's arguments or code, which trying again can't cure.
+_PERMANENT = (AnalysisException, IllegalArgumentException, AttributeError, LookupError, TypeError, ValueError)
+
 
 def with_retries(job: Callable[[], Result], retries: int = RETRIES, pause_seconds: float = 0) -> Result:
     """Call `job` until it succeeds, at most `retries` more times; the last failure is raised.
 
-    A job that keeps its load id between calls goes on where it stopped.
+    A job that keeps its load id between calls goes on where it stopped. A wrong argument is raised at once.
     """
     for attempt in range(1, retries + 1):
         try:
             return job()
+        except _PERMANENT:
+            raise
         except Exception as error:
             log.warning("Attempt %d of %d failed: %s", attempt, retries + 1, error)
             time.sleep(pause_seconds)

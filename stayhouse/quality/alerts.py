@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayhouse.functions.text import row_json
-from stayhouse.operators.joins import union_all
+from stayhouse.operators.joins import lookup, union_all
 from stayhouse.operators.ranking import first_per_key
 from stayhouse.quality.rules import ROOM_CAP, apply_rules, is_rejected
 from stayhouse.schema import INVENTORY, REVENUE, Table
@@ -48,14 +48,23 @@ def sample_alerts(sample: DataFrame) -> DataFrame:
     return _alerts(exports.agg(lines.alias("lines")), body)
 
 
-def ledger_alerts(ledger: DataFrame) -> DataFrame:
-    """One alert per batch of a load's ledger that was held back or had rows turned down."""
-    flawed = ledger.where("malformed + rule_rejected + orphan_rejected > 0 OR startswith(status, 'held')")
-    body = F.format_string(
+def load_alerts(ledger: DataFrame, findings: DataFrame) -> DataFrame:
+    """One alert per batch that failed, was held back or had rows turned down.
+
+    It gives the batch's counts, each of its findings, and the first rows that the rules blocked.
+    """
+    batch = ["table_name", "source"]
+    details = findings.groupBy(*batch).agg(
+        F.array_sort(F.collect_list("message")).alias("messages"), F.max("blocked_rows").alias("blocked_rows")
+    )
+    flawed = ledger.where("malformed + rule_rejected + orphan_rejected > 0 OR status RLIKE '^(held|error)'")
+    counts = F.format_string(
         "%s: %d malformed, %d repaired, %d rejected by rules, %d without a parent",
         *("status", "malformed", "rows_repaired", "rule_rejected", "orphan_rejected"),
     )
-    return _alerts(flawed, body)
+    label = "concat_ws(' ', 'Blocked record', row.position)"
+    rows = F.expr(f"transform(blocked_rows, row -> {label} || ': ' || row.record)")
+    return _alerts(lookup(flawed, details, batch), F.concat_ws("\n", counts, "messages", rows))
 
 
 def _alerts(batches: DataFrame, body: Column) -> DataFrame:

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayhouse.functions.text import labels_where
-from stayhouse.operators.joins import lookup, union_all
+from stayhouse.operators.joins import lookup, sift, union_all
 from stayhouse.operators.ranking import first_per_key
 from stayhouse.schema import FACTS, TABLES, ForeignKey, Table
-from stayhouse.session import concurrently, constant_rows
+from stayhouse.session import constant_rows, shuffle_width
 from stayhouse.storage.scratch import materialize
 
 EXAMPLES = 5
 
+# Up to this many keys of a dimension or member kind are checked inside the scan, as a constant.
+INLINE_KEYS = 2_000
+
+# The turn of the rows that were stored before a load began.
+EARLIER = -(2**62)
+
 Reader = Callable[[Table], DataFrame]
 
 
@@ -26,58 +32,110 @@ def _belongs(key: ForeignKey) -> Column:
 
 
 @dataclass(frozen=True)
-class ParentKeys:
-    """A parent table's distinct `keys`, each with the turn `since` which it exists.
+class Parent:
+    """What a foreign key may point to: `keys` has each `value` with the turn `since` which it exists.
 
-    `opened` has the turn of the first row of each member kind, or of the table under None.
+    `opened` is the earliest of those turns, or None without rows. `listed` has the same as `keys`, for
+    a parent that was counted and found small.
     """
 
     keys: DataFrame
-    opened: Mapping[str | None, int | None]
+    opened: int | None
+    listed: Mapping[int, int] | None = None
 
 
-def parent_keys(children: Mapping[Table, DataFrame], read: Reader, turn: str = "0") -> dict[str, ParentKeys]:
-    """The keys of all parents of these rows by table name, worked out once for every check.
+def find_parents(children: Iterable[Table], read: Reader, turn: str = str(EARLIER)) -> dict[ForeignKey, Parent]:
+    """The parent of every foreign key of these tables. `turn` is SQL for the turn at which a parent row arrived."""
+    keys = {key for table in children for key in table.foreign_keys}
+    parents = {}
+    for table in {TABLES[key.parent] for key in keys}:
+        rows = read(table).selectExpr(*table.key, f"{turn} AS since")
+        asking = [key for key in keys if key.parent == table.name]
+        parents |= (_fact_parents if table in FACTS else _dimension_parents)(rows, asking)
+    return parents
+
+
+def _keys_for(key: ForeignKey, rows: DataFrame) -> DataFrame:
+    return rows.where(_belongs(key)).selectExpr(f"{key.parent_column} AS value", "since")
 
-    `turn` is SQL for the turn at which a parent row arrived. Of a parent that is itself a fact, and
-    so far larger than a batch, only the keys that the children ask for are kept.
-    """
-    uses = [(key, rows) for table, rows in children.items() for key in table.foreign_keys]
 
-    def summarise(name: str) -> ParentKeys:
-        table, asking = TABLES[name], [(key, rows) for key, rows in uses if key.parent == name]
-        parent = read(table).selectExpr(*table.key, f"{turn} AS since")
-        kinds = {key.member_kind: F.min(F.when(_belongs(key), F.col("since"))) for key, _ in asking}
-        opened = dict(zip(kinds, parent.agg(*kinds.values()).first()))
-        keys = parent.groupBy(*table.key).agg(F.min("since").alias("since"))
-        if table in FACTS:
-            wanted = union_all(rows.selectExpr(f"{key.column} AS {key.parent_column}") for key, rows in asking)
-            keys = lookup(keys, wanted.distinct(), table.key, "left_semi")
-        return ParentKeys(materialize(keys, name), opened)
+def _fact_parents(rows: DataFrame, asking: Sequence[ForeignKey]) -> dict[ForeignKey, Parent]:
+    """A fact is never small, and any one stored row shows that it isn't empty."""
+    opened = rows.agg(F.min("since")).first()[0] if rows.where(f"since = {EARLIER}").isEmpty() else EARLIER
+    return {key: Parent(_keys_for(key, rows), opened) for key in asking}
 
-    names = list({key.parent for key, _ in uses})
-    return dict(zip(names, concurrently(uses[0][1].sparkSession, summarise, names))) if uses else {}
 
+def _dimension_parents(rows: DataFrame, asking: Sequence[ForeignKey]) -> dict[ForeignKey, Parent]:
+    turns = (F.when(_belongs(key), F.col("since")) for key in asking)
+    measures = dict(zip(asking, rows.agg(*(F.struct(F.count(turn), F.min(turn)) for turn in turns)).first()))
+    listed: dict[ForeignKey, dict[int, int]] = {key: {} for key, (size, _) in measures.items() if size <= INLINE_KEYS}
+    if listed:
+        small = union_all(_keys_for(key, rows).withColumn("asker", F.lit(asking.index(key))) for key in listed)
+        for value, since, asker in sorted(small.dropna().collect(), reverse=True):
+            listed[asking[asker]][value] = since
+    return {key: Parent(_keys_for(key, rows), opened, listed.get(key)) for key, (_, opened) in measures.items()}
 
-def flag_orphans(table: Table, rows: DataFrame, parents: Mapping[str, ParentKeys], turn: str = "1") -> DataFrame:
-    """Add `missing`: the comma-separated foreign-key columns whose value has no parent, else ''.
 
-    A row sees only the parents that arrived before its own `turn`, which is SQL.
+def flag_orphans(table: Table, rows: DataFrame, parents: Mapping[ForeignKey, Parent], turn: str = "0") -> DataFrame:
+    """Add `missing`, the comma-separated foreign-key columns whose value has no parent, else ''.
+
+    A row sees only the parents that arrived before its own `turn`, which is SQL. Rows are never
+    shuffled by a foreign key alone, so a hot or null value doesn't gather them in one task.
     """
     flagged, orphaned = rows, {}
     for key in table.foreign_keys:
-        parent, since = parents[key.parent], f"_{key.column}_since"
-        if (opened := parent.opened[key.member_kind]) is None:
+        parent = parents[key]
+        if parent.opened is None:
             continue
-        known = parent.keys.where(_belongs(key)).selectExpr(f"{key.parent_column} AS {key.column}", f"since AS {since}")
-        flagged = lookup(flagged, known, [key.column])
-        orphaned[key.column] = f"{key.column} IS NOT NULL AND {opened} < {turn} AND ({since} < {turn}) IS NOT TRUE"
-    return flagged.withColumn("missing", labels_where(orphaned)).drop(*(f"_{name}_since" for name in orphaned))
+        if parent.listed is None:
+            flagged = _join_doubts(flagged, rows, key, parent)
+            known = f"_{key.column}_doubt IS NULL OR _{key.column}_doubt.since < {turn}"
+        else:
+            known = _listed_sql(key.column, parent.listed, turn)
+        orphaned[key.column] = f"{key.column} IS NOT NULL AND {parent.opened} < {turn} AND ({known}) IS NOT TRUE"
+    return flagged.withColumn("missing", labels_where(orphaned)).drop(*(f"_{name}_doubt" for name in orphaned))
+
+
+def _listed_sql(column: str, listed: Mapping[int, int], turn: str) -> str:
+    stored = "".join(f", {value:d}L" for value, since in listed.items() if since == EARLIER)
+    arrived = ", ".join(f"{value:d}L, {since:d}L" for value, since in listed.items() if since != EARLIER)
+    return f"{column} IN (NULL{stored})" + (f" OR map({arrived})[{column}] < {turn}" if arrived else "")
+
+
+def _join_doubts(flagged: DataFrame, rows: DataFrame, key: ForeignKey, parent: Parent) -> DataFrame:
+    """Check just the distinct values against a large parent, and join back those that weren't stored earlier.
+
+    They are few as a rule, so Spark broadcasts them. In case it can't, the rows carry a salt.
+    """
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_width(rows.sparkSession)))
+    used = materialize(rows.select(F.col(key.column).alias("value"), salt.alias("_salt")).dropna().distinct(), "used")
+    found = sift(parent.keys, used, ["value"]).where("_listed").groupBy("value").agg(F.min("since").alias("since"))
+    doubts = used.join(found, "value", "left").where(f"NOT since <=> {EARLIER}")
+    doubts = doubts.selectExpr(f"value AS {key.column}", "_salt", f"struct(since) AS _{key.column}_doubt")
+    return lookup(flagged.withColumn("_salt", salt), materialize(doubts, "doubts"), [key.column, "_salt"]).drop("_salt")
 
 
 def drop_orphans(table: Table, rows: DataFrame, read: Reader) -> DataFrame:
     """The rows that pass all their table's foreign keys."""
-    return flag_orphans(table, rows, parent_keys({table: rows}, read)).where("missing = ''").drop("missing")
+    return flag_orphans(table, rows, find_parents([table], read)).where("missing = ''").drop("missing")
+
+
+def first_missing_value(table: Table) -> dict[str, Column]:
+    """The value of the first `missing` column, as `number` or as `text`."""
+    values = {"number": "bigint(NULL)", "text": "string(NULL)"}
+    for key in table.foreign_keys:
+        side = "text" if table.columns[key.column] == "string" else "number"
+        values[side] = f"IF(substring_index(missing, ',', 1) = '{key.column}', {key.column}, {values[side]})"
+    return {side: F.expr(value) for side, value in values.items()}
+
+
+def summarise_orphans(orphans: DataFrame, keys: Sequence[str], examples: int = EXAMPLES) -> DataFrame:
+    """Per key, from distinct `number` or `text` values with their `count`: totals and the least few values."""
+    totals = orphans.groupBy(*keys).agg(F.count("*").alias("orphan_values"), F.sum("count").alias("orphan_rows"))
+    shown = "array_sort(collect_list(struct(position, coalesce(text, string(number)) AS value))).value"
+    least = first_per_key(orphans, keys, ["number", "text"], examples)
+    listed = least.groupBy(*keys).agg(F.expr(f"array_join({shown}, ',') AS examples"))
+    return totals.join(listed, list(keys)).withColumn("has_more", F.col("orphan_values") > examples)
 
 
 def orphan_report(read: Reader, tables: Sequence[Table] = FACTS, examples: int = EXAMPLES) -> DataFrame:
@@ -92,22 +150,19 @@ def orphan_report(read: Reader, tables: Sequence[Table] = FACTS, examples: int =
         for table in tables
         if keys[table]
     )
-    known = union_all(
+    parent_values = [
         read(TABLES[key.parent])
         .where(_belongs(key))
         .selectExpr(f"'{name}' AS parent", *_value_sql(TABLES[key.parent], key.parent_column))
         for name, key in parents.items()
-    )
-    filled = F.col("parent").isin(known.agg(F.collect_set("parent")).first()[0])
+    ]
+    known = union_all(parent_values)
+    samples = union_all(values.select("parent").limit(1) for values in parent_values)
+    filled = F.col("parent").isin([row.parent for row in samples.collect()])
     counted = used.where(filled).dropna("all", subset=["number", "text"]).groupBy(*used.columns).count()
     orphans = materialize(lookup(counted, known.distinct(), known.columns, "left_anti"), "orphans")
 
     foreign_key = ["table_name", "column_name"]
-    totals = orphans.groupBy(*foreign_key).agg(
-        F.count("*").alias("orphan_values"), F.sum("count").alias("orphan_rows")
-    )
-    shown = F.expr("array_sort(collect_list(struct(position, coalesce(text, string(number)) AS value))).value")
-    least = first_per_key(orphans, foreign_key, ["number", "text"], examples)
     listed = constant_rows(
         used.sparkSession,
         [
@@ -118,16 +173,15 @@ def orphan_report(read: Reader, tables: Sequence[Table] = FACTS, examples: int =
     )
     return (
         listed.withColumn("checked", filled)
-        .join(totals, foreign_key, "left")
-        .join(least.groupBy(*foreign_key).agg(shown.alias("shown")), foreign_key, "left")
-        .fillna(0)
+        .join(summarise_orphans(orphans, foreign_key, examples), foreign_key, "left")
+        .fillna({"orphan_values": 0, "orphan_rows": 0, "examples": "", "has_more": False})
         .selectExpr(
             *foreign_key,
             "CASE WHEN NOT checked THEN 'skipped' WHEN orphan_values > 0 THEN 'violated' ELSE 'ok' END AS status",
             "orphan_values",
             "orphan_rows",
-            "concat_ws(',', shown) AS examples",
-            f"orphan_values > {examples:d} AS has_more",
+            "examples",
+            "has_more",
         )
     )
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayhouse.descriptions import describe
 from stayhouse.functions.numbers import total
 from stayhouse.functions.snapshots import collection_day
 from stayhouse.operators.joins import union_all
@@ -47,7 +48,7 @@ def rule_findings(
 
 
 def describe_columns(read: Callable[[Table], DataFrame], tables: Sequence[Table] = LOAD_ORDER) -> DataFrame:
-    """Each column's type and role with its null count and, unless it is text, its range; one scan per table."""
+    """Each column's meaning, type, role and null count, and its range unless it is text; one scan per table."""
     return union_all(_describe(table, read(table)) for table in tables)
 
 
@@ -57,7 +58,8 @@ def _describe(table: Table, rows: DataFrame) -> DataFrame:
     for name, kind in table.columns.items():
         least, greatest = ("NULL", "NULL") if kind == "string" else (f"min({name})", f"max({name})")
         lines.append(
-            f"""struct('{name}' AS column_name, '{kind}' AS data_type, {name in table.key} AS is_key,
+            f"""struct('{name}' AS column_name, {describe(table, name)!r} AS description,
+                       '{kind}' AS data_type, {name in table.key} AS is_key,
                        string({parents.get(name, "NULL")}) AS parent_table,
                        count(*) AS row_count, count(*) - count({name}) AS null_rows,
                        string({least}) AS least_value, string({greatest}) AS greatest_value)"""

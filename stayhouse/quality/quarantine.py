@@ -7,18 +7,20 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayhouse.functions.text import row_json
+from stayhouse.functions.text import row_digest, row_json
 from stayhouse.quality.rules import ROOM_CAP, apply_rules, is_rejected
 from stayhouse.schema import Table
 from stayhouse.session import concurrently
 from stayhouse.storage.warehouse import Warehouse
 
 # One table serves all sources: `record` is the raw CSV text, or the row as JSON.
-QUARANTINE = Table(
-    "quarantine",
-    {"table_name": "string", "source": "string", "reason": "string", "record": "string"},
-    key=("table_name", "source", "reason", "record"),
-)
+_ENTRY = {"table_name": "string", "source": "string", "reason": "string", "record": "string"}
+QUARANTINE = Table("quarantine", {**_ENTRY, "digest": "binary"}, key=("digest",))
+
+
+def quarantine(warehouse: Warehouse, entries: DataFrame, load_id: str) -> None:
+    """Store the entries that the quarantine doesn't hold yet; they are compared by digest."""
+    warehouse.append_new(QUARANTINE, entries.select(*_ENTRY, row_digest(_ENTRY).alias("digest")), load_id)
 
 
 def as_quarantined(rows: DataFrame, table: Table, reason: Column) -> DataFrame:

@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stayhouse.defaults import LAST_EXPORT
+from stayhouse.loading.history import first_versions, loadable_rows
 from stayhouse.quality.alerts import ALERTS, blocked_sample, sample_alerts
 from stayhouse.quality.exports import check_exports
-from stayhouse.quality.foreign_keys import drop_orphans, orphan_report
+from stayhouse.quality.foreign_keys import orphan_report
 from stayhouse.quality.health import describe_columns, rule_findings, table_health
 from stayhouse.quality.quarantine import split_by_rules
-from stayhouse.quality.rules import apply_rules, count_findings, is_rejected
+from stayhouse.quality.rules import apply_rules, count_findings
 from stayhouse.schema import DISTRIBUTION, INVENTORY, MONEY, REVENUE
 from stayhouse.sources.dataset import read_table, read_tables, restored_folder
 from stayhouse.storage.scratch import materialize
@@ -70,11 +71,13 @@ def fk_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_room_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue rows fit for analysis: repaired, within the rules, and with all their foreign keys known."""
-    lawful = apply_rules(read_table(spark, data_dir, REVENUE)).where(~is_rejected()).select(*REVENUE.columns)
-    return drop_orphans(REVENUE, lawful, partial(read_table, spark, data_dir))
+    """The revenue rows fit for analysis: repaired, lawful, without orphans, blanks or resends, each id once.
+
+    An id counts as it was first delivered without a fault, which is also the version that loads keep.
+    """
+    return first_versions(REVENUE, loadable_rows(REVENUE, partial(read_table, spark, data_dir)))
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every warehouse column with its type, its role in keys, how often it is null and its range."""
+    """Every warehouse column with its meaning, its type, its role in keys, how often it is null and its range."""
     return describe_columns(partial(read_table, spark, data_dir))

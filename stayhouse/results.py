@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -13,14 +13,14 @@ class JobResult:
     """The outcome of a job: totals for a scheduler and the full report as a DataFrame.
 
     `status` is 'ok', 'warning' if the job finished with findings, or 'error' if it could not
-    start, in which case `errors` says why and there is no report.
+    start, in which case there is no report. `errors` says why, or words each finding.
     """
 
     job: str
     status: str
     counts: Mapping[str, int] = field(default_factory=dict)
     report: DataFrame | None = None
-    errors: Sequence[str] = ()
+    errors: Iterable[str] = ()
     recommendations: Sequence[str] = ()
 
     @classmethod
@@ -31,10 +31,11 @@ class JobResult:
         report: DataFrame | None,
         findings: int = 0,
         advice: str | None = None,
+        messages: Iterable[str] = (),
     ) -> JobResult:
         """The result of a job that ran to its end; `advice` is passed on only with findings."""
         recommendations = (advice,) if findings and advice else ()
-        return cls(job, "warning" if findings else "ok", counts, report, (), recommendations)
+        return cls(job, "warning" if findings else "ok", counts, report, messages, recommendations)
 
     @classmethod
     def failure(cls, job: str, message: str) -> JobResult:
@@ -42,7 +43,7 @@ class JobResult:
 
     @property
     def summary(self) -> str:
-        details = [*self.errors, *(f"{name}={count}" for name, count in self.counts.items())]
+        details = [f"{name}={count}" for name, count in self.counts.items()] or self.errors
         return f"{self.job} {self.status}: {', '.join(details)}"
 
     def as_dict(self) -> dict[str, object]:

@@ -26,7 +26,8 @@ class Table:
 
     `key` is what loads go by; raw rows may repeat it or leave it null. Loads enforce
     `foreign_keys`, whereas `advisory_keys` only show up in reports. `aliases` maps other
-    spellings met in CSV headers to the column they stand for.
+    spellings met in CSV headers to the column they stand for. Each stored load is split into
+    folders by the date column `partitioned_by`, if there is one.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Table:
     foreign_keys: tuple[ForeignKey, ...] = ()
     advisory_keys: tuple[ForeignKey, ...] = ()
     aliases: Mapping[str, str] = field(default_factory=dict)
+    partitioned_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -244,6 +246,7 @@ SNAPSHOTS = Table(
         "platform": "source_platform",
         "room_name": "room_type_raw",
     },
+    partitioned_by="checkin_date",
 )
 
 PAGES = Table(
@@ -266,6 +269,12 @@ EXPORT_FILES = Table(
     key=("file_path",),
 )
 
+EXPORT_FILE_VERSIONS = Table(
+    "export_file_versions",
+    {"version_id": "bigint", **EXPORT_FILES.columns},
+    key=("version_id",),
+)
+
 DIMENSIONS = (DATES, HOTELS, MEMBERS)
 NIGHTLY_FACTS = (BOOKINGS, INVENTORY, COSTS, REVENUE, DISTRIBUTION, REVIEWS)
 FACTS = (*NIGHTLY_FACTS, SNAPSHOTS)

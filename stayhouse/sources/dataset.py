@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayhouse.schema import EXPORT_FILES, Table
-from stayhouse.sources.drop_folder import DropFolder
+from stayhouse.schema import EXPORT_FILE_VERSIONS, EXPORT_FILES, Table
+from stayhouse.sources.drop_folder import DropFolder, VersionedFolder
 from stayhouse.storage.warehouse import Warehouse
 
 
@@ -30,3 +30,8 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Wareh
 def restored_folder(spark: SparkSession, data_dir: str) -> DropFolder:
     """The drop folder that the dataset's `export_files` table archives, as files in scratch space."""
     return DropFolder.from_archive(read_table(spark, data_dir, EXPORT_FILES))
+
+
+def restored_versions(spark: SparkSession, data_dir: str) -> VersionedFolder:
+    """Every save that the dataset's `export_file_versions` table archives, as files in scratch space."""
+    return VersionedFolder.from_archive(read_table(spark, data_dir, EXPORT_FILE_VERSIONS))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
+from typing import Self
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayhouse.operators.joins import lookup
+from stayhouse.operators.joins import lookup, union_all
 from stayhouse.operators.ranking import number_rows
 from stayhouse.schema import LOAD_ORDER, TABLES, Table, table_for_file
 from stayhouse.session import spread
@@ -24,6 +26,8 @@ cloudpickle.register_pickle_by_value(file_tasks)
 BLOCK_BYTES = 16 << 20
 MIN_TASK_BYTES = 1 << 20
 MAX_TASK_BYTES = 128 << 20
+LEVELS_PER_JOB = 4
+QUIET_SECONDS = 30
 
 
 class SourceError(Exception):
@@ -58,16 +62,20 @@ class DropFolder:
     block_bytes: int = BLOCK_BYTES
 
     @classmethod
-    def for_archive(cls, archive: DataFrame) -> DropFolder:
+    def for_archive(cls, archive: DataFrame) -> Self:
         """An empty scratch folder, ready to `restore` rows of an archive of exports."""
         spark = archive.sparkSession
         root = scratch_path(spark, "drop")
         paths.make_folder(spark, root)
         keeps_times = paths.uri(spark, root).startswith("file:")
-        return cls(spark, root, None if keeps_times else archive.select("file_path", "modified_at"))
+        return cls(spark, root, None if keeps_times else cls._as_files(archive).select("file_path", "modified_at"))
+
+    @staticmethod
+    def _as_files(archive: DataFrame) -> DataFrame:
+        return archive.select("file_path", "modified_at", "content")
 
     @classmethod
-    def from_archive(cls, archive: DataFrame) -> DropFolder:
+    def from_archive(cls, archive: DataFrame) -> Self:
         """A scratch folder that holds all files of an archive."""
         folder = cls.for_archive(archive)
         folder.restore(archive)
@@ -79,32 +87,37 @@ class DropFolder:
 
     def restore(self, archive: DataFrame) -> None:
         """Write archived rows of `file_path`, `modified_at` and `content` into the folder."""
-        written = spread(archive).mapInArrow(partial(file_tasks.write_files, self.uri), "file_path string")
+        files = spread(self._as_files(archive))
+        written = files.mapInArrow(partial(file_tasks.write_files, self.uri), "file_path string")
         written.write.format("noop").mode("append").save()
 
     def files(self) -> DataFrame:
         """Every file there is now: relative `file_path`, `size_bytes`, `modified_at` and `table_name`.
 
-        The folders of the first two levels are shared out among the cores, so that one crowded
-        folder is listed by many tasks.
+        The tree is listed level by level, and the folders of each level are shared out among the cores.
         """
-        shallow, deep = (partial(file_tasks.list_folders, self.uri, recursive) for recursive in (False, True))
-        root = self.spark.range(1, numPartitions=1).selectExpr(
+        listing, is_folder = partial(file_tasks.list_folders, self.uri), F.col("size_bytes").isNull()
+        folders = self.spark.range(1, numPartitions=1).selectExpr(
             "'' AS file_path", "CAST(NULL AS bigint) AS size_bytes", "CAST(NULL AS timestamp_ntz) AS modified_at"
         )
-        entries = root.mapInArrow(shallow, file_tasks.ENTRY_DDL)
-        for listing in (shallow, deep):
-            entries = entries.repartition(self._cores).mapInArrow(listing, file_tasks.ENTRY_DDL)
-        return self.describe(materialize(entries.where(F.col("size_bytes").isNotNull()), "files"))
-
-    def watch(self, quiet_seconds: float) -> DataFrame:
-        """A stream whose every trigger lists the files that nobody has written to for `quiet_seconds`."""
-        self.spark.dataSource.register(file_tasks.FolderSource)
-        reader = self.spark.readStream.format(file_tasks.FolderSource.name())
-        return reader.load(root=self.uri, tasks=self._cores, quiet_seconds=quiet_seconds)
-
-    def describe(self, files: DataFrame) -> DataFrame:
-        """Complete listed files with their `table_name` and any recorded time."""
+        found = []
+        while not found or folders.count():
+            entries = folders.mapInArrow(listing, file_tasks.ENTRY_DDL)
+            for _ in range(LEVELS_PER_JOB - 1):
+                entries = entries.repartition(self._cores).mapInArrow(listing, file_tasks.ENTRY_DDL)
+            entries = materialize(entries, "files")
+            found.append(entries.where(~is_folder))
+            folders = entries.where(is_folder)
+        return self._described(union_all(found))
+
+    def saves(self) -> DataFrame:
+        """The registered `files`, each with the path it was `saved_as` and its `version_id`.
+
+        A plain folder holds just the last save of each path, and has no versions.
+        """
+        return self.exports().selectExpr("*", "file_path AS saved_as", "CAST(NULL AS bigint) AS version_id")
+
+    def _described(self, files: DataFrame) -> DataFrame:
         if self.recorded_times is not None:
             times = self.recorded_times.withColumnRenamed("modified_at", "recorded_at")
             time = F.coalesce("recorded_at", "modified_at")
@@ -133,7 +146,8 @@ class DropFolder:
 
         Every file, even an empty one, gives at least one row with the columns of `files`. `text`
         is the block without BOM, `header` repeats the header record for blocks that lie behind it,
-        and `damaged` marks a block with bytes that aren't UTF-8.
+        `start` orders the blocks, and `damaged` marks one with bytes that aren't UTF-8. A block that
+        can't be read, or whose file no longer has its listed size, is empty and has an `error`.
         """
         size, largest = files.agg(F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
         tasks = max(min(self._cores, size // MIN_TASK_BYTES), size // MAX_TASK_BYTES + 1)
@@ -155,14 +169,23 @@ class DropFolder:
         return self.spark.sparkContext.defaultParallelism
 
     def _read(self, ranges: DataFrame) -> DataFrame:
-        added = "header string, text string, damaged boolean"
-        return self._extend(ranges, file_tasks.read_blocks, added).drop("start", "end", "quoted")
+        added = "header string, text string, damaged boolean, error string"
+        return self._extend(ranges, file_tasks.read_blocks, added).drop("end", "quoted")
 
     def _with_quote_state(self, ranges: DataFrame) -> DataFrame:
-        """A range starts inside a quoted field if an odd number of quotes lies before it."""
-        so_far = F.sum("quotes").over(Window.partitionBy("file_path").orderBy("start"))
-        counted = self._extend(ranges, file_tasks.count_quotes, "quotes bigint")
-        return counted.withColumn("quoted", (so_far - F.col("quotes")) % 2 == 1).drop("quotes")
+        """A range starts inside a quoted field if quoting was toggled an odd number of times since it
+        was last seen to close, provided that a later quote is there to end the field.
+        """
+        file = Window.partitionBy("file_path").orderBy("start")
+        earlier = file.rowsBetween(Window.unboundedPreceding, -1)
+        whole = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        surveyed = self._extend(ranges, file_tasks.survey_quotes, "closes boolean, toggles bigint")
+        counted = surveyed.withColumn("before", F.coalesce(F.sum("toggles").over(earlier), F.lit(0)))
+        forgotten = F.coalesce(F.max(F.when(F.col("closes"), F.col("before"))).over(earlier), F.lit(0))
+        last_quote = F.max(F.expr("IF(closes OR toggles > 0, start, -1)")).over(whole)
+        quoted = ((F.col("before") - forgotten) % 2 == 1) & (last_quote >= F.col("start"))
+        all_read = F.bool_and(F.col("toggles").isNotNull()).over(whole)
+        return counted.withColumn("quoted", F.when(all_read, quoted)).select(*ranges.columns)
 
     def _extend(self, ranges: DataFrame, task: Callable, added: str) -> DataFrame:
         """Run a file task that keeps the columns of its byte ranges and adds those declared in `added`."""
@@ -170,6 +193,37 @@ class DropFolder:
         return ranges.mapInArrow(partial(task, self.uri), f"{carried}, {added}")
 
 
+class VersionedFolder(DropFolder):
+    """A drop folder that keeps every save, as `<version_id>/<path>`.
+
+    The removal of a file is a save too, marked by an empty `<version_id>.gone/<path>`. It is listed
+    like any other, and fails when it is read.
+    """
+
+    @staticmethod
+    def _as_files(archive: DataFrame) -> DataFrame:
+        return archive.selectExpr(
+            "concat(version_id, IF(content IS NULL, '.gone/', '/'), file_path) AS file_path",
+            "modified_at",
+            "coalesce(content, '') AS content",
+        )
+
+    def saves(self) -> DataFrame:
+        saves = self.exports().withColumn("file_path", F.regexp_replace("file_path", r"^([^/]*)\.gone/", "$1/"))
+        return saves.selectExpr(
+            "*",
+            "substring(file_path, instr(file_path, '/') + 1) AS saved_as",
+            "bigint(substring_index(file_path, '/', 1)) AS version_id",
+        )
+
+
+def mark_superseded(saves: DataFrame, quiet_seconds: float) -> DataFrame:
+    """Add whether a save was `superseded` by the next one of its path in less than `quiet_seconds`."""
+    next_save = F.lead("modified_at").over(Window.partitionBy("saved_as").orderBy("modified_at", "version_id"))
+    too_soon = next_save < F.col("modified_at") + timedelta(seconds=quiet_seconds)
+    return saves.withColumn("superseded", F.coalesce(too_soon, F.lit(False)))
+
+
 def load_plan(files: DataFrame) -> DataFrame:
     """Each file's table, that table's place in the load order, and the file's place within the table."""
     numbered = number_rows(files, ["modified_at", "file_path"], "number", within=["table_name"])

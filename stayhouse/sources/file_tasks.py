@@ -1,4 +1,4 @@
-"""What executors do with the files of a drop folder: list, watch, read and write them.
+"""What executors do with the files of a drop folder: list, read and write them.
 
 Spark's own file sources leave out empty files and names that start with '_' or '.', and they read
 a CSV file with quoted line breaks in a single task. A drop folder needs all files accounted for,
@@ -11,14 +11,12 @@ import codecs
 import io
 import os
 import posixpath
-import time
+import re
 from collections.abc import Iterator
 from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -26,6 +24,9 @@ ENTRY_DDL = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
 ENTRY = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")})
 
 _OUTPUT_BATCH_CHARACTERS = 8 << 20
+_RANGE = ["file_path", "size_bytes", "start", "end"]
+_BLOCK = pa.schema({"header": pa.string(), "text": pa.string(), "damaged": pa.bool_(), "error": pa.string()})
+_ODD_QUOTES = re.compile(rb'"(?<!"")(?:"")*+(?!")')
 
 
 def _open_root(root: str) -> tuple[fs.FileSystem, str]:
@@ -33,124 +34,144 @@ def _open_root(root: str) -> tuple[fs.FileSystem, str]:
     return system, path.rstrip("/")
 
 
-def list_folders(root: str, recursive: bool, entries: Batches) -> Batches:
-    """Replace each folder entry, marked by a null size, with the entries inside it."""
+def list_folders(root: str, entries: Batches) -> Batches:
+    """Replace each folder entry, marked by a null size, with the entries directly inside it."""
+    system, base = _open_root(root)
     for batch in entries:
         yield batch.filter(batch["size_bytes"].is_valid()).cast(ENTRY)
-        yield from _list(root, _folders(batch), recursive)
-
+        for folder in batch.filter(batch["size_bytes"].is_null())["file_path"].to_pylist():
+            found = system.get_file_info(fs.FileSelector(posixpath.join(base, folder), allow_not_found=bool(folder)))
+            columns = [
+                [info.path[len(base) :].lstrip("/") for info in found],
+                [info.size for info in found],
+                [info.mtime_ns // 1000 if info.is_file else None for info in found],
+            ]
+            yield pa.record_batch(columns, schema=ENTRY)
 
-def _folders(entries: pa.RecordBatch) -> list[str]:
-    return entries.filter(entries["size_bytes"].is_null())["file_path"].to_pylist()
 
+def survey_quotes(root: str, ranges: Batches) -> Batches:
+    """Add `closes` and `toggles`: what the lines of each byte range do to the quoting; see `_quote_effect`.
 
-def _list(root: str, folders: list[str], recursive: bool) -> Batches:
+    Both are null if the range can't be read.
+    """
     system, base = _open_root(root)
-    for folder in folders:
-        found = system.get_file_info(fs.FileSelector(posixpath.join(base, folder), recursive=recursive))
-        columns = [
-            [info.path[len(base) :].lstrip("/") for info in found],
-            [info.size for info in found],
-            [info.mtime_ns // 1000 if info.is_file else None for info in found],
-        ]
-        yield pa.record_batch(columns, schema=ENTRY)
-
-
-class FolderSource(DataSource):
-    """The streaming source `drop_folder`: each trigger gives the files that have come to rest.
-
-    Its options are the `root` URI, the number of `tasks` that share the listing, and the
-    `quiet_seconds` for which a file must have been left alone.
+    for batch in ranges:
+        effects = []
+        for path, size, start, end in zip(*batch.select(_RANGE).to_pydict().values()):
+            try:
+                with _open_listed(system, f"{base}/{path}", size) as file:
+                    _skip_to_line(file, start)
+                    effects.append(_quote_effect(_lines_through(file, end)))
+            except OSError:
+                effects.append((None, None))
+        closes, toggles = map(pa.array, zip(*effects), (pa.bool_(), pa.int64()))
+        yield batch.append_column("closes", closes).append_column("toggles", toggles)
+
+
+def _quote_effect(lines: bytes) -> tuple[bool, int]:
+    """Whether whole lines end any quoting that was open, and how often they open or close it after that.
+
+    A quote opens a field only at the field's start, and pairs of quotes change nothing. So an odd run
+    of quotes after a comma or line end toggles the state, and one anywhere else leaves it closed:
+    it either ends a quoted field or is plain text.
     """
+    closes, toggles = False, 0
+    for run in _ODD_QUOTES.finditer(lines):
+        if run.start() == 0 or lines[run.start() - 1] in b",\n":
+            toggles += 1
+        else:
+            closes, toggles = True, 0
+    return closes, toggles
 
-    @classmethod
-    def name(cls) -> str:
-        return "drop_folder"
 
-    def schema(self) -> str:
-        return ENTRY_DDL
+def read_blocks(root: str, ranges: Batches) -> Batches:
+    """Add the whole records that belong to each byte range: `header`, `text` and `damaged`, or an `error`."""
+    system, base = _open_root(root)
+    for batch in ranges:
+        blocks, first, characters = [], 0, 0
+        pieces = zip(*batch.select([*_RANGE, "quoted"]).to_pydict().values())
+        for count, (path, size, *piece) in enumerate(pieces, 1):
+            try:
+                with _open_listed(system, f"{base}/{path}", size) as file:
+                    blocks.append((*_decode(*_read_block(file, *piece)), None))
+            except OSError as error:
+                blocks.append(("", "", False, str(error)))
+            characters += len(blocks[-1][1])
+            if characters >= _OUTPUT_BATCH_CHARACTERS or count == len(batch):
+                columns = [*batch[first:count].columns, *map(pa.array, zip(*blocks), _BLOCK.types)]
+                yield pa.record_batch(columns, [*batch.schema.names, *_BLOCK.names])
+                blocks, first, characters = [], count, 0
+
+
+def _open_listed(system: fs.FileSystem, path: str, size: int) -> io.BufferedReader:
+    file = system.open_input_file(path)
+    if file.size() != size:
+        file.close()
+        raise OSError(f"{path} has changed since it was listed")
+    return io.BufferedReader(file)
+
+
+def _skip_to_line(file: io.BufferedReader, start: int) -> None:
+    """Go behind the first line end at or after `start`, or behind the BOM if that is the file's start."""
+    file.seek(start)
+    if start:
+        file.readline()
+    elif file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        file.seek(0)
 
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _FolderWatcher(self.options["root"], int(self.options["tasks"]), float(self.options["quiet_seconds"]))
 
+def _lines_through(file: io.BufferedReader, end: int) -> bytes:
+    """Read on through the first line end at or after `end`, unless that has been passed."""
+    position = file.tell()
+    if position > end:
+        file.seek(position - 1)
+        if file.read(1) == b"\n":
+            return b""
+    return file.read(max(0, end - position)) + file.readline()
 
-class _FolderWatcher(DataSourceStreamReader):
-    def __init__(self, root: str, tasks: int, quiet_seconds: float) -> None:
-        self.root, self.tasks, self.quiet = root, tasks, int(quiet_seconds * 1e6)
 
-    def initialOffset(self) -> dict:
-        return {"microseconds": 0}
+def _read_block(file: io.BufferedReader, start: int, end: int, quoted: bool | None) -> tuple[bytes, bytes]:
+    """A range owns the records from the first record end at or after `start` to that at or after `end`.
 
-    def latestOffset(self) -> dict:
-        return {"microseconds": time.time_ns() // 1000}
+    It is `quoted` if the first line end at or after `start` lies inside a quoted field.
+    """
+    if quoted is None:
+        raise OSError("a part of the file could not be read")
+    header = b""
+    _skip_to_line(file, 0)
+    if start:
+        while (header := file.readline()) in (b"\n", b"\r\n"):
+            pass
+        header += _rest_of_record(file, _is_open_after(header))
+        header_end = file.tell()
+        _skip_to_line(file, start)
+        _skip_rest_of_record(file, quoted)
+        if file.tell() < header_end:
+            header = b""
+    text = _lines_through(file, end)
+    return header, text + _rest_of_record(file, _is_open_after(text))
 
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        tops = _folders(next(_list(self.root, [""], False)))
-        trees = [tree for entries in _list(self.root, tops, False) for tree in _folders(entries)]
-        shares = [(trees[task :: self.tasks], True) for task in range(min(self.tasks, len(trees)))]
-        return [InputPartition((*share, end["microseconds"])) for share in [(["", *tops], False), *shares]]
 
-    def read(self, partition: InputPartition) -> Batches:
-        folders, recursive, now = partition.value
-        for entries in _list(self.root, folders, recursive):
-            age = pc.subtract(now, entries["modified_at"].cast(pa.int64()))
-            yield entries.filter(pc.greater_equal(pc.abs(age), self.quiet))
+def _is_open_after(lines: bytes, quoted: bool = False) -> bool:
+    closes, toggles = _quote_effect(lines)
+    return (quoted and not closes) != (toggles % 2 == 1)
 
 
-def count_quotes(root: str, ranges: Batches) -> Batches:
-    """Add the number of `quotes` in each byte range."""
-    system, base = _open_root(root)
-    for batch in ranges:
-        counts = []
-        for piece in batch.select(["file_path", "start", "end"]).to_pylist():
-            with system.open_input_file(f"{base}/{piece['file_path']}") as file:
-                counts.append(file.read_at(piece["end"] - piece["start"], piece["start"]).count(b'"'))
-        yield batch.append_column("quotes", pa.array(counts, pa.int64()))
+def _skip_rest_of_record(file: io.BufferedReader, quoted: bool) -> None:
+    """Go behind the next line end outside quotes. A quote that is never closed is plain text."""
+    opening_line_end = file.tell()
+    while quoted and (line := file.readline()):
+        if _ODD_QUOTES.search(line):
+            quoted, opening_line_end = _is_open_after(line, True), file.tell()
+    file.seek(opening_line_end)
 
 
-def read_blocks(root: str, ranges: Batches) -> Batches:
-    """Add the whole records that belong to each byte range: `header`, `text` and `damaged`."""
-    system, base = _open_root(root)
-    for batch in ranges:
-        blocks, first, size = [], 0, 0
-        for count, piece in enumerate(batch.select(["file_path", "start", "end", "quoted"]).to_pylist(), 1):
-            with io.BufferedReader(system.open_input_file(f"{base}/{piece.pop('file_path')}")) as file:
-                blocks.append(_decode(*_read_block(file, **piece)))
-            size += len(blocks[-1][1])
-            if size >= _OUTPUT_BATCH_CHARACTERS or count == len(batch):
-                columns = [*batch[first:count].columns, *map(pa.array, zip(*blocks))]
-                yield pa.record_batch(columns, [*batch.schema.names, "header", "text", "damaged"])
-                blocks, first, size = [], count, 0
-
-
-def _read_block(file: io.BufferedReader, start: int, end: int, quoted: bool) -> tuple[bytes, bytes]:
-    """A range owns the records from the first record end at or after `start` to that at or after `end`."""
-    header = b""
-    if start:
-        header = _finish_record(file, False).removeprefix(codecs.BOM_UTF8)
-        while header in (b"\n", b"\r\n"):
-            header = _finish_record(file, False)
-        header_end = file.tell()
-        file.seek(start)
-        _finish_record(file, quoted)
-        if file.tell() < header_end:
-            header = b""
-    if file.tell() > end:
-        return header, b""
-    text = file.read(end - file.tell())
-    text += _finish_record(file, text.count(b'"') % 2 == 1)
-    return header, text if start else text.removeprefix(codecs.BOM_UTF8)
-
-
-def _finish_record(file: io.BufferedReader, quoted: bool) -> bytes:
-    """Read on through the next line end that lies outside quotes."""
-    lines = []
-    while line := file.readline():
-        lines.append(line)
-        quoted ^= line.count(b'"') % 2 == 1
-        if not quoted:
-            break
-    return b"".join(lines)
+def _rest_of_record(file: io.BufferedReader, quoted: bool) -> bytes:
+    start = file.tell()
+    _skip_rest_of_record(file, quoted)
+    size = file.tell() - start
+    file.seek(start)
+    return file.read(size)
 
 
 def _decode(header: bytes, text: bytes) -> tuple[str, str, bool]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayhouse.schema import LOAD_ORDER
@@ -19,6 +19,12 @@ LOGICAL_TYPES = {
 }
 
 
+def logical_type() -> Column:
+    """Aggregate: the first logical type that every non-empty `value` fits, else 'STRING'."""
+    narrowest = " ".join(f"WHEN bool_and(value = '' OR {fits}) THEN '{name}'" for name, fits in LOGICAL_TYPES.items())
+    return F.expr(f"CASE WHEN bool_and(value = '') THEN 'STRING' {narrowest} ELSE 'STRING' END AS logical_type")
+
+
 def column_types(folder: DropFolder) -> DataFrame:
     """For each column of each CSV file, the first logical type that all its filled values fit.
 
@@ -26,16 +32,15 @@ def column_types(folder: DropFolder) -> DataFrame:
     values, are 'STRING'.
     """
     blocks = folder.blocks(folder.files().where(is_csv())).withColumn("names", records.header_fields())
+    named = "arrays_zip(names, fields)"
     cells = (
         records.split_records(blocks)
         .selectExpr("file_path", "names", "coalesce(fields, array_repeat('', size(names))) AS fields")
-        .selectExpr("file_path", "names", "posexplode(IF(size(fields) = size(names), fields, NULL)) AS (place, value)")
-    )
-    narrowest = " ".join(f"WHEN bool_and(value = '' OR {fits}) THEN '{name}'" for name, fits in LOGICAL_TYPES.items())
-    return cells.groupBy("file_path", F.expr("place + 1 AS position"), F.expr("names[place] AS column_name")).agg(
-        F.expr(f"CASE WHEN bool_and(value = '') THEN 'STRING' {narrowest} ELSE 'STRING' END AS logical_type"),
-        F.expr("count_if(value <> '') AS filled_values"),
+        .selectExpr("file_path", f"posexplode(IF(size(fields) = size(names), {named}, NULL)) AS (place, cell)")
+        .selectExpr("file_path", "place + 1 AS position", "cell.names AS column_name", "cell.fields AS value")
     )
+    filled = F.expr("count_if(value <> '') AS filled_values")
+    return cells.groupBy("file_path", "position", "column_name").agg(logical_type(), filled)
 
 
 def header_drift(folder: DropFolder) -> DataFrame:

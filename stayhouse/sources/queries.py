@@ -1,4 +1,4 @@
-"""Reports on the drop folder that a dataset's `export_files` archive holds."""
+"""Reports on the drop folders that a dataset's archives of exports hold."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from stayhouse.functions.text import parse_flag
-from stayhouse.quality.quarantine import QUARANTINE
+from stayhouse.quality.quarantine import quarantine
 from stayhouse.schema import BOOKINGS, LOAD_ORDER, SNAPSHOTS, Table
-from stayhouse.sources import drop_folder, profiling, records
-from stayhouse.sources.dataset import restored_folder
+from stayhouse.sources import changes, drop_folder, profiling, records
+from stayhouse.sources.dataset import restored_folder, restored_versions
 from stayhouse.storage.warehouse import Warehouse, new_load_id
 
 SNAPSHOT_EXPORTS = replace(SNAPSHOTS, columns={**SNAPSHOTS.columns, "breakfast_included": "string"})
@@ -19,7 +19,7 @@ SNAPSHOT_EXPORTS = replace(SNAPSHOTS, columns={**SNAPSHOTS.columns, "breakfast_i
 def _read_with_quarantine(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:
     folder = restored_folder(spark, data_dir)
     read = records.read_records(folder, folder.exports(*tables), tables)
-    Warehouse.temporary(spark).append(QUARANTINE, records.malformed_records(read), new_load_id())
+    quarantine(Warehouse.temporary(spark), records.malformed_records(read), new_load_id())
     return read
 
 
@@ -57,3 +57,10 @@ def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the headers of registered files depart from their tables' columns."""
     return profiling.header_drift(restored_folder(spark, data_dir))
+
+
+def export_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the records that each save of an export added, changed or removed, and list them."""
+    changed = changes.change_log(restored_versions(spark, data_dir))
+    log = Warehouse.temporary(spark).publish("export_change_log", changed)
+    return log.drop("old_values", "new_values")

@@ -13,13 +13,14 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayhouse.operators.joins import lookup
 from stayhouse.schema import LOAD_ORDER, Table
 from stayhouse.sources.drop_folder import DropFolder
 from stayhouse.storage.scratch import materialize
 
 # All repetitions are possessive, so matching is linear and needs no stack however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+RECORD_FORM = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FORMS = {
@@ -42,10 +43,10 @@ def fits_sql(text: str, kind: str) -> str:
     if decimal := re.fullmatch(r"decimal\((\d+),(\d+)\)", kind):
         precision, scale = map(int, decimal.groups())
         return matches_sql(text, rf"-?0*[0-9]{{1,{precision - scale}}}(\.(?=[0-9])[0-9]{{0,{scale}}}0*)?")
-    return f"({matches_sql(text, _FORMS[kind])} AND {_cast_sql(text, kind)} IS NOT NULL)"
+    return f"({matches_sql(text, _FORMS[kind])} AND {cast_sql(text, kind)} IS NOT NULL)"
 
 
-def _cast_sql(text: str, kind: str) -> str:
+def cast_sql(text: str, kind: str) -> str:
     if kind in ("int", "bigint"):
         text = f"substring_index({text}, '.', 1)"
     return f"try_cast({text} AS {kind})"
@@ -61,19 +62,19 @@ def _fields_sql(record: str) -> str:
 
 def header_fields() -> Column:
     """The fields of a block's header, which is its file's first record; null for an empty file."""
-    return F.expr(_fields_sql(f"regexp_substr(header || text, r'{_RECORD}')"))
+    return F.expr(_fields_sql(f"regexp_substr(header || text, r'{RECORD_FORM}')"))
 
 
 def split_records(blocks: DataFrame) -> DataFrame:
-    """One row per `record`, with its `fields`; empty lines aren't records.
+    """One row per `record`, with its `fields` and a `place` that rises through the file; empty lines aren't records.
 
     Each block also gives one row with null in both, so that files without records stay in sight.
     """
-    records = f"posexplode_outer(regexp_extract_all(header || text, r'{_RECORD}', 0)) AS (_line, _record)"
-    kept = [name for name in blocks.columns if name not in ("header", "text")]
+    records = f"posexplode_outer(regexp_extract_all(header || text, r'{RECORD_FORM}', 0)) AS (_line, _record)"
+    kept = [name for name in blocks.columns if name not in ("header", "text", "start")]
     return (
-        blocks.selectExpr(*kept, records)
-        .selectExpr(*kept, "IF(_line > 0, _record, NULL) AS record")
+        blocks.selectExpr(*kept, "start", records)
+        .selectExpr(*kept, "start + _line AS place", "IF(_line > 0, _record, NULL) AS record")
         .selectExpr("*", f"{_fields_sql('record')} AS fields")
     )
 
@@ -91,18 +92,30 @@ def column_names_sql(tables: Sequence[Table]) -> str:
     return f"transform(names, name -> coalesce(get({columns}, int(array_position({aliases}, name)) - 1), name))"
 
 
-def read_records(folder: DropFolder, files: DataFrame, tables: Sequence[Table] = LOAD_ORDER) -> DataFrame:
-    """Read registered files once and give each record a `verdict`.
+def per_kind_sql(tables: Sequence[Table], expression: Callable[[str, str], str]) -> str:
+    """SQL for the array that `expression(value, type)` makes of a record's `values`."""
+    kinds = sorted({kind for table in tables for kind in table.content.values()})
+    cases = " ".join(f"WHEN '{kind}' THEN {expression('value', kind)}" for kind in kinds)
+    own_kinds = per_table_sql(tables, lambda table: table.content.values())
+    return f"zip_with(values, {own_kinds}, (value, kind) -> CASE kind {cases} END)"
+
+
+def read_records(
+    folder: DropFolder, files: DataFrame, tables: Sequence[Table] = LOAD_ORDER, *, with_extras: bool = False
+) -> DataFrame:
+    """Read registered files once and give each record a `verdict` and its `place` in the file.
 
     The verdict is 'blank' if all fields are empty, 'malformed' if their number differs from the
     header's or one doesn't fit its column, else 'accepted'; it is 'header' for the rows that stand
     for the file itself. Malformed records keep their `record` text and get a `reason`. Accepted
-    ones carry `values` in table order, which `typed_rows` turns into columns.
+    ones carry `values` in table order, which `typed_rows` turns into columns. A file of which any
+    part can't be read has only rows with the verdict 'error' and a reason.
+
+    `with_extras` adds `extras`, which maps the headers that the table lacks to an accepted record's text.
     """
     columns = per_table_sql(tables, lambda table: table.content)
     kinds = per_table_sql(tables, lambda table: table.content.values())
-    all_kinds = sorted({kind for table in tables for kind in table.content.values()})
-    fits = " ".join(f"WHEN '{kind}' THEN {fits_sql('value', kind)}" for kind in all_kinds)
+    fitting = per_kind_sql(tables, lambda value, kind: f"{value} IS NULL OR {fits_sql(value, kind)}")
     blocks = (
         folder.blocks(files)
         .withColumn("names", header_fields())
@@ -116,36 +129,44 @@ def read_records(folder: DropFolder, files: DataFrame, tables: Sequence[Table] =
     checked = (
         split_records(blocks)
         .selectExpr("*", "transform(places, place -> nullif(get(fields, place), '')) AS values")
+        .selectExpr("*", f"int(array_position({fitting}, false)) AS misfit")
         .selectExpr(
             "*",
-            f"""int(array_position(
-                    zip_with(values, {kinds}, (value, kind) -> value IS NULL OR CASE kind {fits} END), false
-                )) AS misfit""",
-        )
-        .selectExpr(
-            "*",
-            rf"""CASE WHEN record IS NULL OR array_max(fields) = '' THEN NULL
+            rf"""CASE WHEN record IS NULL OR array_max(fields) = '' THEN error
                       WHEN size(fields) <> width THEN size(fields) || ' fields under a header of ' || width
                       WHEN misfit > 0 THEN {columns}[misfit - 1] || ' is no ' || {kinds}[misfit - 1]
                       WHEN damaged AND contains(record, '\uFFFD') THEN 'not UTF-8' END AS reason""",
         )
     )
-    verdict = """CASE WHEN record IS NULL THEN 'header' WHEN reason IS NOT NULL THEN 'malformed'
-                      WHEN array_max(fields) = '' THEN 'blank' ELSE 'accepted' END"""
+    verdict = """CASE WHEN error IS NOT NULL THEN 'error' WHEN record IS NULL THEN 'header'
+                      WHEN reason IS NOT NULL THEN 'malformed' WHEN array_max(fields) = '' THEN 'blank'
+                      ELSE 'accepted' END"""
+    extra_value = "IF(reason IS NULL, nullif(get(fields, int(array_position(names, name)) - 1), ''), NULL)"
+    extra_names = f"array_except(names, concat({columns}, array('', 'export_date')))"
     judged = checked.selectExpr(
         *files.columns,
+        "place",
         f"{verdict} AS verdict",
         "reason",
         "IF(reason IS NOT NULL, record, NULL) AS record",
         "IF(reason IS NULL, values, NULL) AS values",
+        f"map_from_entries(transform({extra_names}, name -> (name, {extra_value}))) AS extras",
     )
-    return materialize(judged, "records")
+    return _without_parts_of_failed_files(materialize(judged if with_extras else judged.drop("extras"), "records"))
+
+
+def _without_parts_of_failed_files(records: DataFrame) -> DataFrame:
+    failures = records.where("verdict = 'error'")
+    if not failures.count():
+        return records
+    failures = materialize(failures, "unreadable")
+    return lookup(records, failures.select("file_path"), ["file_path"], "left_anti").unionByName(failures)
 
 
 def typed_rows(records: DataFrame, table: Table, *carried: str) -> DataFrame:
     """One table's records as typed columns, followed by the `carried` SQL expressions."""
     typed = (
-        f"{_cast_sql(f'get(values, {place})', kind)} AS {name}"
+        f"{cast_sql(f'get(values, {place})', kind)} AS {name}"
         for place, (name, kind) in enumerate(table.content.items())
     )
     return records.where(F.col("table_name") == table.name).selectExpr(*typed, *carried)
@@ -157,8 +178,9 @@ def accepted_rows(records: DataFrame, table: Table) -> DataFrame:
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
-    """The malformed records in the quarantine's layout."""
-    return records.where("verdict = 'malformed'").selectExpr("table_name", "file_path AS source", "reason", "record")
+    """The malformed records, and the files that can't be read, in the quarantine's layout."""
+    flawed = records.where("verdict IN ('malformed', 'error')")
+    return flawed.selectExpr("table_name", "file_path AS source", "reason", "record")
 
 
 def verdict_counts(records: DataFrame) -> DataFrame:

@@ -8,6 +8,12 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The value in the name of the folder to which Spark writes the rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# An unreadable stored file is an error in any session, as a load would take its keys for new.
+STRICT_READ = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -44,6 +50,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def partitions(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the `column=value` folders directly inside a folder."""
+    return [name for name in children(spark, folder) if "=" in name]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
     if not system.mkdirs(location):

@@ -65,6 +65,7 @@ class RevisedTable:
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], revision: int) -> None:
         """Fold `changes` into the stored rows of the same keys; `combine` leaves one row per key."""
+        changes = materialize(changes, "changes")
         stored = self.read(before=revision, matching=changes.select(*self.table.key))
         self.write(combine(stored.unionByName(changes)), revision)
 

@@ -1,32 +1,36 @@
 """A database of Parquet tables to which jobs only ever add.
 
-Each table is partitioned by `load_id`. A load is written aside and then moved into place in one
-step, so readers see all of it or nothing, and writing the same load again has no effect. That is
-what makes every job safe to retry. A table takes one writer at a time.
+Each table is partitioned by `load_id`, and then by its own date column if it names one. A load is
+written aside and then moved into place in one step, so readers see all of it or nothing, and writing
+the same load again has no effect. That is what makes every job safe to retry. A table takes one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import UTC, datetime
 from functools import partial
 from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayhouse.operators.joins import lookup, matching_keys, union_all
 from stayhouse.schema import Table
 from stayhouse.session import no_rows
 from stayhouse.storage import paths
+from stayhouse.storage.compaction import CompactedCopy
 from stayhouse.storage.scratch import scratch_path
 
 # Lineage of a stored row: the load that wrote it and the batch within that load.
 LOAD_ID = "load_id"
 BATCH = "load_batch"
+# The batch of the snapshots that were collected from pages rather than imported.
+COLLECTED = -1
 
 _NAME = r"\w+"
 _LOAD_NAME = r"[\w.-]+"
@@ -55,6 +59,16 @@ def _stored_values(table: Table, rows: DataFrame) -> dict[str, str]:
     return values | {BATCH: f"bigint({BATCH if BATCH in rows.columns else 0})"}
 
 
+def _write(table: Table, rows: DataFrame, folder: str, *outer: str) -> None:
+    """Rebalancing gives each date few files, and still splits a crowded one over many tasks."""
+    folders = [*outer, *_date_partition(table)]
+    (rows.hint("rebalance", *folders) if table.partitioned_by else rows).write.parquet(folder, "append", folders)
+
+
+def _date_partition(table: Table) -> list[str]:
+    return [table.partitioned_by] if table.partitioned_by else []
+
+
 class Warehouse:
     """The tables under `root`, registered in the catalog as `database`.
 
@@ -98,8 +112,7 @@ class Warehouse:
 
     def loads(self, table: Table) -> list[str]:
         """The ids of the table's finished loads, sorted."""
-        names = paths.children(self.spark, self._folder(table))
-        return [name.partition("=")[2] for name in names if name.startswith(f"{LOAD_ID}=")]
+        return [name.partition("=")[2] for name in paths.partitions(self.spark, self._folder(table))]
 
     def has_load(self, table: Table, load_id: str) -> bool:
         return paths.exists(self.spark, self._load_folder(table, load_id))
@@ -111,16 +124,27 @@ class Warehouse:
         if table.name in self.history:
             parts.append(self._scan(self.history[table.name], table.ddl).selectExpr("*", *_HISTORY_LINEAGE))
         if paths.has_children(self.spark, self._folder(table)):
-            parts.append(self._scan(self._folder(table), layout))
+            parts.append(self._scan_loads(table, layout))
         rows = union_all(parts) if parts else no_rows(self.spark, layout)
-        return rows if lineage else rows.drop(BATCH, LOAD_ID)
+        return rows.select(*table.columns, *([BATCH, LOAD_ID] if lineage else []))
+
+    def stream(self, table: Table, files_per_trigger: int) -> DataFrame:
+        """The rows of a table without a date partition as a stream, in the order in which they were loaded."""
+        self.create(table)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_trigger, recursiveFileLookup=True)
+        return reader.schema(table.ddl).parquet(self._folder(table))
+
+    def compacted(self, table: Table) -> CompactedCopy:
+        """The table's loads as far as they have been merged by date; `read` prefers that copy."""
+        layout = f"{table.ddl}, {BATCH} bigint, {LOAD_ID} string"
+        return CompactedCopy(self.spark, self._folder(table), f"{self.root}/_compacted/{table.name}", layout)
 
     def read_load(self, table: Table, load_id: str) -> DataFrame:
         """The rows that one load added, with their `load_batch`."""
         layout = f"{table.ddl}, {BATCH} bigint"
         if not self.has_load(table, load_id):
             return no_rows(self.spark, layout)
-        return self._scan(self._load_folder(table, load_id), layout)
+        return self._scan(self._load_folder(table, load_id), layout).select(*table.columns, BATCH)
 
     def read_without(self, table: Table, load_id: str) -> DataFrame:
         """The table as a load found it, even if an earlier attempt at that load has written."""
@@ -129,21 +153,34 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, load_id: str) -> DataFrame:
         """Add rows as one load, unless that load is there already; return what it holds."""
         stored = (f"{value} AS `{name}`" for name, value in _stored_values(table, rows).items())
-        self._add_load(table, load_id, rows.selectExpr(*stored).write.parquet)
-        return self._scan(self._load_folder(table, load_id), table.ddl)
+        self._add_load(table, load_id, partial(_write, table, rows.selectExpr(*stored)))
+        return self._scan(self._load_folder(table, load_id), table.ddl).select(*table.columns)
+
+    def append_each(self, table: Table, rows: DataFrame, load_id: Column) -> None:
+        """`append` many loads in one pass; each row names its own, and each load is committed by itself."""
+        stored = (F.expr(f"{value} AS `{name}`") for name, value in _stored_values(table, rows).items())
+        unstored = rows.select(*stored, load_id.alias(LOAD_ID)).where(~F.col(LOAD_ID).isin(self.loads(table)))
+        self.create(table)
+        with paths.temporary_folder(self.spark, self._staging) as staged:
+            _write(table, unstored.hint("rebalance", LOAD_ID), staged, LOAD_ID)
+            for name in paths.partitions(self.spark, staged):
+                paths.move(self.spark, f"{staged}/{name}", self._load_folder(table, name.partition("=")[2]))
+        self.spark.catalog.recoverPartitions(self._physical(table))
 
-    def append_where(self, table: Table, rows: DataFrame, condition: str, notes: Iterable[str], load_id: str) -> None:
+    def append_where(self, table: Table, rows: DataFrame, condition: str, notes: Collection[str], load_id: str) -> None:
         """`append` the rows that meet a SQL condition, and keep the columns `notes` of all rows.
 
         One pass writes both. Notes on the rows left out go to a hidden folder inside the load, so
         the same move commits them.
         """
-        stored = (f"IF(kept, {value}, NULL) AS `{name}`" for name, value in _stored_values(table, rows).items())
-        marked = rows.selectExpr("*", f"({condition}) IS TRUE AS kept").selectExpr(*stored, *notes, "kept")
+        values = _stored_values(table, rows)
+        stored = (f"IF(kept OR {name in notes}, {value}, NULL) AS `{name}`" for name, value in values.items())
+        others = (name for name in notes if name not in values)
+        marked = rows.selectExpr("*", f"({condition}) IS TRUE AS kept").selectExpr(*stored, *others, "kept")
 
         def write(folder: str) -> None:
             with paths.temporary_folder(self.spark, self._staging) as sides:
-                marked.write.parquet(sides, "append", partitionBy="kept")
+                _write(table, marked, sides, "kept")
                 for side, place in (("kept=true", folder), ("kept=false", f"{folder}/{_LEFT_OUT}")):
                     paths.make_folder(self.spark, f"{sides}/{side}")
                     paths.move(self.spark, f"{sides}/{side}", place)
@@ -153,7 +190,7 @@ class Warehouse:
     def read_notes(self, tables: Iterable[Table], load_id: str, ddl: str) -> DataFrame:
         """The notes that `append_where` kept for a load, on stored rows and those left out alike."""
         loads = [self._load_folder(table, load_id) for table in tables]
-        return self._scan([*loads, *(f"{load}/{_LEFT_OUT}" for load in loads)], ddl)
+        return self._scan([*loads, *(f"{load}/{_LEFT_OUT}" for load in loads)], ddl, recursiveFileLookup=True)
 
     def append_new(self, table: Table, rows: DataFrame, load_id: str) -> DataFrame:
         """`append` the rows whose key isn't stored yet, null equalling null. Their own repeats stay."""
@@ -163,8 +200,24 @@ class Warehouse:
     def announce(self, table: Table, load_id: str) -> None:
         """Make sure that the catalog, and so SQL, sees a stored load."""
         self.create(table)
-        partition = f"{LOAD_ID} = {_quoted(load_id)}"
-        self.spark.sql(f"ALTER TABLE {self._physical(table)} ADD IF NOT EXISTS PARTITION ({partition})")
+        partitions = [f"{LOAD_ID} = {_quoted(load_id)}"]
+        if table.partitioned_by:
+            days = (name.partition("=")[2] for name in paths.partitions(self.spark, self._load_folder(table, load_id)))
+            values = ("NULL" if day == paths.NULL_PARTITION else _quoted(unquote(day)) for day in days)
+            partitions = [f"{partitions[0]}, {table.partitioned_by} = {value}" for value in values]
+        if partitions:
+            added = " ".join(f"PARTITION ({partition})" for partition in partitions)
+            self.spark.sql(f"ALTER TABLE {self._physical(table)} ADD IF NOT EXISTS {added}")
+
+    def widen(self, table: Table) -> None:
+        """Add the columns that a table has gained to the catalog. Stored rows stay as they are, and read as null."""
+        self.create(table)
+        history = [self.qualified(f"{table.name}_history")] if table.name in self.history else []
+        for physical in (self._physical(table), *history):
+            known = self.spark.table(physical).columns
+            if gained := {name: kind for name, kind in table.columns.items() if name not in known}:
+                self.spark.sql(f"ALTER TABLE {physical} ADD COLUMNS ({Table(table.name, gained).ddl})")
+        self._create_view(table, "OR REPLACE VIEW")
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a new edition of a derived table and point the catalog at it.
@@ -196,9 +249,12 @@ class Warehouse:
         write(staged)
         paths.move(self.spark, staged, target)
 
-    def _scan(self, path: str | list[str], ddl: str) -> DataFrame:
-        """An unreadable file is an error in any session, as a load would take its keys for new."""
-        return self.spark.read.load(path, "parquet", ddl, ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    def _scan(self, path: str | list[str], ddl: str, **options: bool) -> DataFrame:
+        return self.spark.read.load(path, "parquet", ddl, **paths.STRICT_READ, **options)
+
+    def _scan_loads(self, table: Table, layout: str) -> DataFrame:
+        compacted = self.compacted(table)
+        return compacted.read() if compacted.editions else self._scan(self._folder(table), layout)
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
@@ -207,7 +263,8 @@ class Warehouse:
         return f"{self._folder(table)}/{LOAD_ID}={_checked(load_id, _LOAD_NAME)}"
 
     def _physical(self, table: Table) -> str:
-        return self.qualified(f"{table.name}_loads" if table.name in self.history else table.name)
+        behind_view = table.name in self.history or table.partitioned_by
+        return self.qualified(f"{table.name}_loads" if behind_view else table.name)
 
     def _create_external(self, name: str, ddl: str, location: str, partitioning: str = "") -> None:
         storage = f"USING parquet {partitioning} LOCATION {_quoted(location)}"
@@ -226,18 +283,39 @@ class Warehouse:
             raise ValueError(f"The database {self.database} lies in {location}, not in {self.root}")
 
     def _register_table(self, table: Table) -> None:
-        """A table with history shows in the catalog as a view over its history and its loads."""
         paths.make_folder(self.spark, self._folder(table))
-        physical = self._physical(table)
-        partitioning = f"PARTITIONED BY ({LOAD_ID} string)"
-        self._create_external(physical, f"{table.ddl}, {BATCH} bigint", self._folder(table), partitioning)
+        physical, layout = self._physical(table), f"{table.ddl}, {BATCH} bigint, {LOAD_ID} string"
+        partitioning = f"PARTITIONED BY ({', '.join([LOAD_ID, *_date_partition(table)])})"
+        self._create_external(physical, layout, self._folder(table), partitioning)
         if paths.has_children(self.spark, self._folder(table)):
             self.spark.catalog.recoverPartitions(physical)
+        if table.name in self.history:
+            self._create_external(self.qualified(f"{table.name}_history"), table.ddl, self.history[table.name])
+        self._create_view(table, "VIEW IF NOT EXISTS")
+
+    def _create_view(self, table: Table, clause: str) -> None:
+        """A view joins a table's history to its loads, and puts a partition column back in its place."""
+        name, columns = self.qualified(table.name), ", ".join(table.columns)
+        parts = [f"SELECT {columns}, {BATCH}, {LOAD_ID} FROM {self._physical(table)}"]
         if table.name in self.history:
             history = self.qualified(f"{table.name}_history")
-            self._create_external(history, table.ddl, self.history[table.name])
-            self.spark.sql(
-                f"CREATE VIEW IF NOT EXISTS {self.qualified(table.name)} AS "
-                f"SELECT *, {', '.join(_HISTORY_LINEAGE)} FROM {history} "
-                f"UNION ALL SELECT * FROM {physical}"
-            )
+            parts.append(f"SELECT {columns}, {', '.join(_HISTORY_LINEAGE)} FROM {history}")
+        if name != self._physical(table):
+            self.spark.sql(f"CREATE {clause} {name} AS {' UNION ALL '.join(parts)}")
+
+
+class Rehearsal(Warehouse):
+    """A stand-in for dry runs: it reads all that a real warehouse holds, and writes only to scratch space."""
+
+    def __init__(self, real: Warehouse) -> None:
+        super().__init__(real.spark, scratch_path(real.spark, "rehearsal"), real.database)
+        self._real = real
+
+    def read(self, table: Table, *, lineage: bool = False) -> DataFrame:
+        return self._real.read(table, lineage=lineage).unionByName(super().read(table, lineage=lineage))
+
+    def create(self, *tables: Table) -> None:
+        """The catalog is left alone."""
+
+    def announce(self, table: Table, load_id: str) -> None:
+        """The catalog is left alone."""

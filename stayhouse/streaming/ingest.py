@@ -1,45 +1,97 @@
-"""Loading export files as they arrive in the drop folder."""
+"""Loading export files as they arrive in the drop folder, and again whenever they are rewritten.
+
+Spark's file stream misses empty, hidden and rewritten files. So the folder is listed by an ordinary
+job, which appends the saves it hasn't seen to a manifest, and Spark streams that manifest.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stayhouse.loading.ledger import LEDGER
 from stayhouse.loading.loader import Load
-from stayhouse.loading.sync import SYNCED_FILES, load_files
+from stayhouse.loading.sync import ARRIVAL_ORDER, SYNCED_FILES, load_files
 from stayhouse.operators.joins import lookup
 from stayhouse.quality.rules import ROOM_CAP
-from stayhouse.sources.drop_folder import DropFolder
-from stayhouse.storage.scratch import materialize
-from stayhouse.storage.warehouse import Warehouse
+from stayhouse.sources.drop_folder import QUIET_SECONDS, DropFolder, mark_superseded
+from stayhouse.storage.scratch import materialize, scratch_scope
+from stayhouse.storage.warehouse import LOAD_ID, Warehouse, new_load_id
 from stayhouse.streaming import runner
 
-QUIET_SECONDS = 30
+FILES_PER_TRIGGER = 10_000
+
+MANIFEST = replace(SYNCED_FILES, name="noticed_saves", key=("file_path", "size_bytes", "modified_at"))
 
 _JOB = "export_ingest"
 
 
-def start_export_ingest(
-    folder: DropFolder,
-    warehouse: Warehouse,
-    every: str | None = None,
-    quiet_seconds: float = QUIET_SECONDS,
-    room_cap: int = ROOM_CAP,
-) -> StreamingQuery:
-    """Load each new or changed registered file once it has been left alone for `quiet_seconds`.
+@dataclass(frozen=True)
+class FolderWatcher:
+    """Loads each save of a registered file once it has been left alone for `quiet_seconds`.
 
-    Files go by time and then path across all tables, so a fact that comes before its parent is
-    rejected even within one trigger, and the result does not depend on how files fall into
-    triggers. Each file gets a line in the ledger.
+    Saves go in their order of arrival across all tables, so a fact that comes before its parent is
+    rejected even within one trigger, and the result does not depend on how saves fall into triggers.
+    Each save gets a line in the ledger; one that can't be read or stored gets 'error' and an alert.
     """
 
-    def store(listed: DataFrame, number: int) -> None:
-        load = Load(warehouse, runner.trigger_id(_JOB, number), room_cap, in_arrival_order=True)
-        exports = folder.describe(listed).where(F.col("table_name").isNotNull())
-        synced = warehouse.read_without(SYNCED_FILES, load.load_id)
-        fresh = materialize(lookup(exports, synced, exports.columns, "left_anti"), "files")
-        if warehouse.has_load(SYNCED_FILES, load.load_id) or not fresh.isEmpty():
-            load_files(folder, fresh, load)
+    folder: DropFolder
+    warehouse: Warehouse
+    quiet_seconds: float = QUIET_SECONDS
+    room_cap: int = ROOM_CAP
+    files_per_trigger: int = FILES_PER_TRIGGER
+
+    def catch_up(self, now: datetime | None = None) -> None:
+        """Load all that has come to rest by `now`, a UTC time that defaults to the clock, and stop."""
+        self.notice(now)
+        self.start().awaitTermination()
+
+    def keep_watching(self, every_seconds: int) -> None:
+        """Look for new saves at this interval until the stream is stopped or fails."""
+        query = self.start(f"{every_seconds} seconds")
+        try:
+            self.notice()
+            while not query.awaitTermination(every_seconds):
+                self.notice()
+        finally:
+            query.stop()
+
+    def notice(self, now: datetime | None = None) -> None:
+        """Add the new saves that have come to rest to the manifest, in files of `files_per_trigger`.
+
+        A save that is dated far in the future counts as resting, since waiting for it wouldn't help.
+        """
+        moment = F.lit(f"{now or datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
+        resting = F.abs(moment - F.col("modified_at")) >= timedelta(seconds=self.quiet_seconds)
+        with scratch_scope(self.warehouse.spark):
+            saves = mark_superseded(self.folder.saves(), self.quiet_seconds).where(resting)
+            fresh = materialize(self._unnoticed(saves), "saves")
+            for _ in range(0, fresh.count(), self.files_per_trigger):
+                oldest = fresh.orderBy(*ARRIVAL_ORDER).limit(self.files_per_trigger).coalesce(1)
+                noticed = self.warehouse.append(MANIFEST, oldest, new_load_id())
+                fresh = fresh.where(F.struct(*ARRIVAL_ORDER) > noticed.agg(F.max(F.struct(*ARRIVAL_ORDER))).scalar())
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Stream the manifest, one of its files to a trigger; while it doesn't grow, no batch runs."""
+
+        def store(saves: DataFrame, number: int) -> None:
+            load = Load(self.warehouse, runner.trigger_id(_JOB, number), self.room_cap, in_arrival_order=True)
+            load_files(self.folder, saves, load)
+
+        return runner.start(_JOB, self.warehouse.stream(MANIFEST, files_per_trigger=1), self.warehouse, store, every)
+
+    def _unnoticed(self, saves: DataFrame) -> DataFrame:
+        return lookup(saves, self.warehouse.read(MANIFEST).select(*MANIFEST.key), MANIFEST.key, "left_anti")
+
 
-    return runner.start(_JOB, folder.watch(quiet_seconds), warehouse, store, every)
+def save_results(warehouse: Warehouse) -> DataFrame:
+    """The ledger line of every save, with its `version_id` and the `file_path` that it was saved under."""
+    files = warehouse.read(SYNCED_FILES, lineage=True)
+    saves = files.selectExpr(LOAD_ID, "file_path AS source", "saved_as", "version_id")
+    counts = ["malformed", "rows_read", "rule_rejected", "orphan_rejected", "inserted", "skipped"]
+    lines = warehouse.read(LEDGER, lineage=True).join(saves, [LOAD_ID, "source"])
+    return lines.selectExpr("version_id", "saved_as AS file_path", "table_name", "status", *counts)

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from stayhouse.collection.offers import extract_offers
 from stayhouse.functions.numbers import total
 from stayhouse.functions.snapshots import platform
-from stayhouse.operators.joins import union_all
 from stayhouse.schema import PAGES, Table
 from stayhouse.storage.revisions import RevisedTable
+from stayhouse.storage.scratch import materialize
 from stayhouse.storage.warehouse import Warehouse
 from stayhouse.streaming import runner
 
@@ -39,8 +39,9 @@ def start_page_offers(pages: DataFrame, warehouse: Warehouse, every: str | None
     """Append the offers of arriving pages to `page_offers` and keep `collection_progress` current."""
 
     def store(arrived: DataFrame, number: int) -> None:
-        offers = warehouse.append(OFFERS, extract_offers(arrived), runner.trigger_id(OFFERS.name, number))
-        RevisedTable(warehouse, PROGRESS).merge(_progress(arrived, offers), _combine, number)
+        listings = materialize(extract_offers(arrived, with_empty_pages=True), "listings")
+        warehouse.append(OFFERS, listings.dropna(subset="position"), runner.trigger_id(OFFERS.name, number))
+        RevisedTable(warehouse, PROGRESS).merge(_progress(listings), _combine, number)
 
     return runner.start(OFFERS.name, pages, warehouse, store, every)
 
@@ -50,16 +51,16 @@ def collection_progress(warehouse: Warehouse) -> DataFrame:
     return RevisedTable(warehouse, PROGRESS).read()
 
 
-def _progress(pages: DataFrame, offers: DataFrame) -> DataFrame:
-    """Every page counts as empty until its first offer takes that back, which saves a join."""
-    search = ["source_platform", "checkin_date", "fetched_at AS last_fetched_at"]
-    entries = [
-        pages.selectExpr(*search, "1 AS pages", "1 AS empty_pages"),
-        offers.selectExpr(
-            *search, "-int(position = 1) AS empty_pages", "1 AS offers", "int(is_sold_out) AS sold_out_offers"
-        ),
-    ]
-    return _combine(union_all(entries).withColumn("platform", platform()))
+def _progress(listings: DataFrame) -> DataFrame:
+    entries = listings.withColumn("platform", platform()).selectExpr(
+        *PROGRESS.key,
+        "fetched_at AS last_fetched_at",
+        "int(coalesce(position, 1) = 1) AS pages",
+        "int(position IS NULL) AS empty_pages",
+        "int(position IS NOT NULL) AS offers",
+        "int(position IS NOT NULL AND is_sold_out) AS sold_out_offers",
+    )
+    return _combine(entries)
 
 
 def _combine(entries: DataFrame) -> DataFrame:

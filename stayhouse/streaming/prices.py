@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from stayhouse.operators.series import with_previous
 from stayhouse.schema import MONEY, Table
 from stayhouse.session import configured
 from stayhouse.storage.revisions import RevisedTable
+from stayhouse.storage.scratch import materialize
 from stayhouse.storage.warehouse import Warehouse
 from stayhouse.streaming import runner
 
@@ -44,6 +46,11 @@ OBSERVATIONS = Table(
     key=(*_SERIES, "observed_at"),
 )
 
+LAST_OBSERVATIONS = replace(OBSERVATIONS, name="last_price_observations", key=tuple(_SERIES))
+
+# Most series change with every trigger, so few revisions of their last observations should pile up.
+_LAST_OBSERVATIONS_FULL_EVERY = 4
+
 # An alert that a late row has withdrawn stays in this table, with null prices.
 DROP_ALERTS = Table(
     "price_drop_alerts",
@@ -99,10 +106,17 @@ def start_drop_alerts(
 ) -> StreamingQuery:
     """Keep an alert for each one-night price that lies at least `share` below the one before it.
 
-    A late row can land anywhere in a series, so a trigger goes over the series that it touches and
-    writes the alerts that changed. Their history is a table, as no task could hold a hot series.
+    New prices are compared with their series' last observation, so a trigger costs what it brings.
+    Only a series that gets a late row is gone over again, and the alerts that changed are written.
+    Its history is a table, as no task could hold a hot series.
     """
     alerts = RevisedTable(warehouse, DROP_ALERTS)
+    last_seen = RevisedTable(warehouse, LAST_OBSERVATIONS, _LAST_OBSERVATIONS_FULL_EVERY)
+
+    def revised_alerts(series: DataFrame, number: int) -> DataFrame:
+        nearby = warehouse.read(OBSERVATIONS).where(runner.among_days(series, "checkin_date"))
+        due = _drops(_lowest(lookup(nearby, series, series.columns, "left_semi")), share)
+        return _changes(alerts.read(before=number, matching=series).dropna(subset="price_vnd"), due)
 
     def store(arrived: DataFrame, number: int) -> None:
         added = warehouse.append(
@@ -110,11 +124,13 @@ def start_drop_alerts(
             _lowest(arrived).sortWithinPartitions("checkin_date"),
             runner.trigger_id(DROP_ALERTS.name, number),
         )
-        touched = added.select(*_SERIES).distinct()
-        nearby = warehouse.read(OBSERVATIONS).where(runner.among_days(added, "checkin_date"))
-        due = _drops(_lowest(lookup(nearby, touched, touched.columns, "left_semi")), share)
-        standing = alerts.read(before=number, matching=touched).dropna(subset="price_vnd")
-        alerts.write(_changes(standing, due), number)
+        so_far = last_seen.read(before=number, matching=added.select(*_SERIES))
+        series = materialize(_series_spans(added, so_far), "series")
+        late = series.where("is_late").select(*_SERIES)
+        anchors = series.where("last IS NOT NULL").select(*_SERIES, "last.*")
+        changed = _drops(lookup(added.unionByName(anchors), late, late.columns, "left_anti"), share)
+        alerts.write(changed if late.isEmpty() else changed.unionByName(revised_alerts(late, number)), number)
+        last_seen.write(series.select(*_SERIES, "newest.*"), number)
 
     prices = snapshots.where(snapshot.is_comparable()).withColumn("platform", snapshot.platform())
     observations = prices.selectExpr(*_SERIES, "snapshot_datetime AS observed_at", "discounted_price_vnd AS price_vnd")
@@ -130,6 +146,21 @@ def _lowest(observations: DataFrame) -> DataFrame:
     return observations.groupBy(*OBSERVATIONS.key).agg(F.min("price_vnd").alias("price_vnd"))
 
 
+def _series_spans(added: DataFrame, last_seen: DataFrame) -> DataFrame:
+    """Per series: its `last` observation so far, its `newest` now, and whether an added one `is_late`."""
+    point, either = F.struct("observed_at", "price_vnd"), F.coalesce("added", "last")
+    sides = [added.select(*_SERIES, point.alias("added")), last_seen.select(*_SERIES, point.alias("last"))]
+    return (
+        union_all(sides)
+        .groupBy(*_SERIES)
+        .agg(
+            F.max("last").alias("last"),
+            F.max_by(either, F.struct(either["observed_at"], -either["price_vnd"])).alias("newest"),
+            F.coalesce(F.min("added.observed_at") <= F.max("last.observed_at"), F.lit(False)).alias("is_late"),
+        )
+    )
+
+
 def _drops(observations: DataFrame, share: Decimal) -> DataFrame:
     return (
         with_previous(observations, list(_SERIES), "observed_at", "price_vnd")

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stayhouse import schema
 from stayhouse.loading.ledger import LEDGER, file_results
 from stayhouse.sources.dataset import read_table, read_tables, trial_warehouse
+from stayhouse.sources.drop_folder import QUIET_SECONDS, DropFolder, VersionedFolder
 from stayhouse.storage.warehouse import Warehouse
 from stayhouse.streaming import health, ingest, pages, prices, profit, reviews
 from stayhouse.streaming.replay import replay, replay_files
@@ -35,10 +36,20 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export files in the order of their arrival and report what became of each."""
     warehouse = trial_warehouse(spark, data_dir, *schema.LOAD_ORDER)
     archive = read_table(spark, data_dir, schema.EXPORT_FILES)
-    replay_files(archive, partial(ingest.start_export_ingest, warehouse=warehouse, quiet_seconds=0))
+    folder = DropFolder.for_archive(archive)
+    replay_files(archive, folder, ingest.FolderWatcher(folder, warehouse).catch_up)
     return file_results(warehouse.read(LEDGER))
 
 
+def changed_file_reload(spark: SparkSession, data_dir: str, quiet_seconds: float = QUIET_SECONDS) -> DataFrame:
+    """Load each export again whenever it was rewritten and has come to rest, and report on every save."""
+    warehouse = trial_warehouse(spark, data_dir, *schema.LOAD_ORDER)
+    archive = read_table(spark, data_dir, schema.EXPORT_FILE_VERSIONS)
+    folder = VersionedFolder.for_archive(archive)
+    replay_files(archive, folder, ingest.FolderWatcher(folder, warehouse, quiet_seconds).catch_up)
+    return ingest.save_results(warehouse)
+
+
 def stream_page_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the offers of arriving pages and count pages and offers per platform and check-in date."""
     warehouse = Warehouse.temporary(spark)
@@ -75,5 +86,5 @@ def stream_review_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     start = partial(reviews.start_review_matching, warehouse=warehouse)
     replay(read_tables(spark, data_dir, schema.REVIEWS, schema.BOOKINGS), "export_date", start)
-    reviews.settle_reviews(warehouse)
+    reviews.give_up_waiting(warehouse)
     return reviews.review_outcomes(warehouse)

@@ -7,7 +7,7 @@ arrived and stops, so every delivery also is a restart from the checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,7 @@ from stayhouse.storage import paths
 from stayhouse.storage.scratch import scratch_path
 
 DELIVERIES = 3
+BYTES_PER_CORE_AND_TRIGGER = 128 << 20
 
 
 def replay(
@@ -31,30 +32,34 @@ def replay(
     inboxes = {scratch_path(spark, "inbox"): rows for rows in tables}
     for inbox in inboxes:
         paths.make_folder(spark, inbox)
-    streams = [spark.readStream.schema(rows.schema).parquet(inbox) for inbox, rows in inboxes.items()]
+    step = BYTES_PER_CORE_AND_TRIGGER * spark.sparkContext.defaultParallelism
+    streams = [
+        spark.readStream.load(inbox, "parquet", rows.schema, maxBytesPerTrigger=step) for inbox, rows in inboxes.items()
+    ]
 
     def deliver(due: Column) -> None:
         concurrently(spark, lambda inbox: inboxes[inbox].where(due).write.mode("append").parquet(inbox), inboxes)
 
-    for due in _periods(tables, time, deliveries):
+    for due, _ in _periods(tables, time, deliveries):
         deliver(due)
         start(*streams).awaitTermination()
 
 
 def replay_files(
-    archive: DataFrame, start: Callable[[DropFolder], StreamingQuery], deliveries: int = DELIVERIES
+    archive: DataFrame, folder: DropFolder, catch_up: Callable[[datetime], None], deliveries: int = DELIVERIES
 ) -> None:
-    """Restore an archive of exports into a fresh drop folder in order of `modified_at`."""
-    folder = DropFolder.for_archive(archive)
-    for due in _periods([archive], "modified_at", deliveries):
+    """Restore an archive of exports into a folder in order of `modified_at`; `catch_up` is told how late it is."""
+    for due, end in _periods([archive], "modified_at", deliveries):
         folder.restore(archive.where(due))
-        start(folder).awaitTermination()
+        catch_up(end)
 
 
-def _periods(tables: Sequence[DataFrame], time: str, count: int) -> list[Column]:
-    """Filters for up to `count` consecutive runs of days that hold about equally many rows."""
+def _periods(tables: Sequence[DataFrame], time: str, count: int) -> list[tuple[Column, datetime]]:
+    """The filter and the end of up to `count` consecutive runs of days that hold about equally many rows."""
     days = union_all(rows.selectExpr(f"date({time}) AS day") for rows in tables)
     shares = [step / count for step in range(1, count + 1)]
     last_days = days.agg(F.percentile_approx("day", shares, 100)).first()[0] or ()
-    arrived = [F.col(time) < day + timedelta(days=1) for day in sorted(set(last_days))]
-    return [by_now & ~earlier for earlier, by_now in pairwise([F.lit(False), *arrived[:-1], F.lit(True)])]
+    ends = [day + timedelta(days=1) for day in sorted(set(last_days))[:-1]]
+    arrived = [F.lit(False), *(F.col(time) < end for end in ends), F.lit(True)]
+    moments = [*(datetime(end.year, end.month, end.day) for end in ends), datetime.max]
+    return [(by_now & ~earlier, moment) for (earlier, by_now), moment in zip(pairwise(arrived), moments)]

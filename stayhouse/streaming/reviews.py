@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stayhouse.operators.joins import lookup, union_all
-from stayhouse.quality.quarantine import QUARANTINE, as_quarantined
+from stayhouse.functions.text import row_digest
+from stayhouse.operators.joins import lookup, sift, union_all
+from stayhouse.quality.quarantine import as_quarantined, quarantine
 from stayhouse.schema import REVIEWS, Table
+from stayhouse.session import concurrently
 from stayhouse.storage.revisions import RevisedTable
 from stayhouse.storage.scratch import materialize
-from stayhouse.storage.warehouse import Warehouse, new_load_id
+from stayhouse.storage.warehouse import Warehouse
 from stayhouse.streaming import runner
 
 LOOKBACK_DAYS = 365
@@ -22,8 +24,12 @@ WAIT_DAYS = 30
 _REVIEW = {"booking_id": "string", "review_date": "date", "export_date": "date"}
 
 MATCHES = Table("review_matches", {**_REVIEW, "booking_export_date": "date"}, key=tuple(_REVIEW))
-MATCHED_REVIEWS = Table("matched_reviews", REVIEWS.columns, key=tuple(REVIEWS.columns))
-_ARRIVALS = Table("review_matches_arrivals", {**REVIEWS.columns, "is_review": "boolean"})
+MATCHED_REVIEWS = Table("matched_reviews", {**REVIEWS.columns, "digest": "binary"}, key=("digest",))
+
+# Each trigger's load holds all the reviews that are waiting after it, so only the last load counts.
+WAITING_REVIEWS = Table("waiting_reviews", REVIEWS.columns)
+_EXPIRED_REVIEWS = Table("expired_reviews", REVIEWS.columns)
+_BOOKING_NIGHTS = Table("booking_nights", {"booking_id": "string", "night": "date"})
 
 
 def start_review_matching(
@@ -31,35 +37,67 @@ def start_review_matching(
 ) -> StreamingQuery:
     """Keep, for each review, the earliest export of its booking within reach in `review_matches`.
 
-    A watermarked stream join would drop rows when one stream falls behind. Here both sides are
-    stored, and a trigger settles again the booking ids that it touches, so any interleaving ends
-    the same way.
+    A review goes to `matched_reviews` in the trigger that finds its booking, and to the quarantine in
+    the one whose bookings are past its wait. A watermarked stream join would drop rows when one stream
+    falls behind. Here a booking that comes however late still finds its reviews, so any interleaving
+    ends with the same matches.
     """
+    matches = RevisedTable(warehouse, MATCHES)
 
     def store(arrived: DataFrame, number: int) -> None:
-        added = warehouse.append(_ARRIVALS, arrived.distinct(), runner.trigger_id(MATCHES.name, number))
-        touched = lookup(warehouse.read(_ARRIVALS), added.select("booking_id").distinct(), ["booking_id"], "left_semi")
-        still_open = F.date_sub(F.lit(added.agg(F.min("export_date")).first()[0]), WAIT_DAYS)
-        RevisedTable(warehouse, MATCHES).write(_match(touched, still_open), number)
-
-    sides = [
-        reviews.selectExpr(*REVIEWS.columns, "true AS is_review"),
-        bookings.selectExpr("booking_id", "export_date", "false AS is_review"),
-    ]
+        arrived, load_id = materialize(arrived.distinct(), "arrived"), runner.trigger_id(MATCHES.name, number)
+        written = arrived.where("night IS NULL").drop("night")
+        booked = warehouse.append(_BOOKING_NIGHTS, arrived.where("night IS NOT NULL"), load_id)
+        span = arrived.agg(F.min("export_date"), F.min("night"), F.max("night")).first()
+        first_review, first_night, last_night = (F.lit(day).cast("date") for day in span)
+
+        # Only new reviews look back at stored bookings; new bookings just meet the matches so far.
+        within_reach = warehouse.read(_BOOKING_NIGHTS).where(F.col("night") >= F.date_sub(first_review, LOOKBACK_DAYS))
+        earlier = sift(within_reach, written, ["booking_id"]).where("_listed")
+        standing = matches.read(before=number, matching=booked.select("booking_id")).where(_waits_on(first_night))
+        nights = union_all([booked, earlier, standing.selectExpr("booking_id", "booking_export_date AS night")])
+        decided = materialize(_match(union_all([written, standing]), nights), "matches")
+        matches.write(decided, number)
+
+        waiting = warehouse.read_load(WAITING_REVIEWS, runner.trigger_id(MATCHES.name, number - 1))
+        reopened = warehouse.read_without(_EXPIRED_REVIEWS, load_id).where(_waits_on(first_night))
+        unsettled = union_all([written, waiting, reopened.withColumn("expired", F.lit(True))])
+        _settle(warehouse, lookup(unsettled, decided, MATCHES.key), last_night, load_id)
+
+    sides = [reviews.select(*REVIEWS.columns), bookings.selectExpr("booking_id", "export_date AS night")]
     return runner.start(MATCHES.name, union_all(sides).dropna(subset="booking_id"), warehouse, store, every)
 
 
-def _match(arrivals: DataFrame, since: Column) -> DataFrame:
-    """Match the reviews exported `since` a night.
+def _waits_on(night: Column) -> Column:
+    """Whether a review would still accept a booking of that night."""
+    return F.col("export_date") >= F.date_sub(night, WAIT_DAYS)
 
-    A booking's exports fold into one row, holding a date per night at most, so no pairs arise.
-    """
-    is_review, night = F.col("is_review"), F.col("export_date")
-    bookings = arrivals.where(~is_review & (night >= F.date_sub(since, LOOKBACK_DAYS)))
-    nights = bookings.groupBy("booking_id").agg(F.collect_set(night).alias("nights"))
+
+def _match(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
+    """A booking's exports fold into one row, holding a date per night at most, so no pairs arise."""
+    nights = bookings.groupBy("booking_id").agg(F.collect_set("night").alias("nights"))
     in_reach = f"filter(nights, night -> datediff(night, export_date) BETWEEN -{LOOKBACK_DAYS} AND {WAIT_DAYS})"
-    reviews = arrivals.where(is_review & (night >= since)).select(*_REVIEW).distinct()
-    return lookup(reviews, nights, ["booking_id"]).selectExpr(*_REVIEW, f"array_min({in_reach}) AS booking_export_date")
+    joined = lookup(reviews.select(*_REVIEW).distinct(), nights, ["booking_id"])
+    return joined.selectExpr(*_REVIEW, f"array_min({in_reach}) AS booking_export_date")
+
+
+def _settle(warehouse: Warehouse, reviews: DataFrame, last_night: Column, load_id: str) -> None:
+    """Store the reviews that have a booking now, quarantine those whose wait is over, and let the rest wait."""
+    reviews = materialize(reviews, "reviews")
+    digest = row_digest(REVIEWS.columns).alias("digest")
+    matched = reviews.dropna(subset="booking_export_date").select(*REVIEWS.columns, digest)
+    unmatched = reviews.where("booking_export_date IS NULL AND expired IS NULL").select(*REVIEWS.columns).distinct()
+    hopeful = F.coalesce(_waits_on(last_night), F.lit(True))
+    writes = [
+        lambda: runner.first_sightings(warehouse, MATCHED_REVIEWS, matched, "export_date", load_id),
+        lambda: warehouse.append(WAITING_REVIEWS, unmatched.where(hopeful), load_id),
+        lambda: _quarantine(warehouse, warehouse.append(_EXPIRED_REVIEWS, unmatched.where(~hopeful), load_id), load_id),
+    ]
+    concurrently(warehouse.spark, lambda write: write(), writes)
+
+
+def _quarantine(warehouse: Warehouse, orphans: DataFrame, load_id: str) -> None:
+    quarantine(warehouse, as_quarantined(orphans, REVIEWS, F.lit("no parent for booking_id")), load_id)
 
 
 def review_outcomes(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
@@ -77,10 +115,7 @@ def review_outcomes(warehouse: Warehouse, as_of: date | None = None) -> DataFram
     return RevisedTable(warehouse, MATCHES).read().withColumn("outcome", outcome)
 
 
-def settle_reviews(warehouse: Warehouse, as_of: date | None = None) -> None:
-    """Add the reviews that found their booking to `matched_reviews`, and quarantine those whose wait is over."""
-    reviews = lookup(warehouse.read(_ARRIVALS).where("is_review"), review_outcomes(warehouse, as_of), MATCHES.key)
-    reviews, load_id = materialize(reviews.distinct(), "reviews"), new_load_id()
-    orphans = as_quarantined(reviews.where("outcome = 'orphan'"), REVIEWS, F.lit("no parent for booking_id"))
-    warehouse.append_new(MATCHED_REVIEWS, reviews.dropna(subset="booking_export_date"), load_id)
-    warehouse.append_new(QUARANTINE, orphans, load_id)
+def give_up_waiting(warehouse: Warehouse) -> None:
+    """Quarantine the reviews that are still waiting, for when the streams have ended."""
+    for load_id in warehouse.loads(WAITING_REVIEWS)[-1:]:
+        _quarantine(warehouse, warehouse.read_load(WAITING_REVIEWS, load_id), f"{load_id}.end")
