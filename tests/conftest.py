@@ -1,7 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
-from pathlib import Path
 
 import pytest
 
@@ -11,7 +10,7 @@ from stayhouse.sources.drop_folder import DropFolder
 from stayhouse.storage.scratch import materialize
 from stayhouse.storage.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
-from tests.support.tables import write_dataset
+from tests.support.tables import sample_dataset, write_dataset
 
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 QUERIES_AT_ONCE = 4
@@ -60,7 +59,13 @@ def data_dir(request, tmp_path_factory):
         return write_dataset(tmp_path_factory.mktemp(name), awkward_tables(int(seed or 0)))
     if name == "empty":
         return write_dataset(tmp_path_factory.mktemp(name), {})
-    return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+    return sample_dataset(request.param)
+
+
+@pytest.fixture(autouse=True)
+def empty_results_of_the_empty_dataset(request, monkeypatch):
+    if "data_dir" in request.fixturenames and request.node.callspec.params["data_dir"] == "empty":
+        monkeypatch.setattr("tests.support.tables.EMPTY_IS_EXPECTED", True)
 
 
 @pytest.fixture(scope="session")
@@ -85,7 +90,7 @@ def answer(request, answers):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic dataset, for checks of accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dataset("sf0.01")
 
 
 @pytest.fixture

@@ -68,6 +68,7 @@ def awkward_tables(seed):
     tables[schema.SNAPSHOTS] = _repeat(chance, [_snapshot(chance, number) for number in range(2500)])
     tables[schema.PAGES] = [_page(chance, number) for number in range(-3, 25)]
     tables[schema.EXPORT_FILES] = list(_files(chance))
+    tables[schema.EXPORT_FILE_VERSIONS] = list(_saves(chance))
     return tables
 
 
@@ -135,6 +136,22 @@ def _files(chance):
             yield {"file_path": folder + name, "modified_at": chance.choice(times), "content": _content(chance, table)}
 
 
+def _saves(chance):
+    """Saves on both sides of the quiet time and of midnight, which repeat, extend, replace or remove a file."""
+    version_ids = iter(chance.sample(range(-20, 200), 200))
+    names = [(table.file_name, table) for table in schema.LOAD_ORDER] + [("notes.csv", schema.DATES)]
+    names += [(f"_a desk/{table.file_name}", table) for table in (schema.INVENTORY, schema.REVIEWS)]
+    for path, table in names:
+        content = ""
+        for _ in range(7):
+            moment = datetime(2026, 9, chance.choice([4, 5, 6])) + timedelta(
+                seconds=chance.choice([-40, -10, 19.999999, 900])
+            )
+            content = chance.choice([content, content.replace(",1", ",2"), *[_content(chance, table)] * 3])
+            saved = None if chance.random() < 0.1 else content
+            yield {"version_id": next(version_ids), "file_path": path, "modified_at": moment, "content": saved}
+
+
 def _content(chance, table):
     if chance.random() < 0.1:
         return chance.choice(["", "", "\N{BOM}", "\r\n\n"])

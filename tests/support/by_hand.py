@@ -5,10 +5,10 @@ import io
 import re
 from collections import Counter
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
-from stayhouse.schema import EXPORT_FILES, LOAD_ORDER, TABLES, Table, table_for_file
+from stayhouse.schema import EXPORT_FILE_VERSIONS, EXPORT_FILES, LOAD_ORDER, TABLES, Table, table_for_file
 from tests.support.tables import read_rows
 
 COUNTS = ("rows_read", "rule_rejected", "orphan_rejected", "inserted", "skipped")
@@ -50,6 +50,25 @@ def exports(data_dir, registered=True):
     return [export for export in found if export.table or not registered]
 
 
+def saves(data_dir):
+    """Each registered save in order of arrival: its id, its export, and why it isn't loaded, if it isn't."""
+    rows = sorted(read_rows(data_dir, EXPORT_FILE_VERSIONS), key=lambda row: (row["modified_at"], row["version_id"]))
+    for place, row in enumerate(rows):
+        path, moment = row["file_path"], row["modified_at"]
+        following = next(
+            (later["modified_at"] for later in rows[place + 1 :] if later["file_path"] == path), datetime.max
+        )
+        too_soon = following - moment < timedelta(seconds=30)
+        fate = "superseded" if too_soon else "error" if row["content"] is None else None
+        header, *records = split_csv(row["content"] or "") or [None]
+        if table := table_for_file(path):
+            yield row["version_id"], Export(path, moment, table, header, records), fate
+
+
+def row_key(table, row):
+    return "|".join("" if row[name] is None else str(row[name]) for name in table.key)
+
+
 def convert(text, kind):
     if not text or kind == "string":
         return text or None

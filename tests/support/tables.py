@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
+import os
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -8,9 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from stayhouse.schema import EXPORT_FILES, LOAD_ORDER, PAGES, Table
+from stayhouse.schema import EXPORT_FILE_VERSIONS, EXPORT_FILES, LOAD_ORDER, PAGES, Table
 
-ALL_TABLES = (*LOAD_ORDER, PAGES, EXPORT_FILES)
+ALL_TABLES = (*LOAD_ORDER, PAGES, EXPORT_FILES, EXPORT_FILE_VERSIONS)
+
+# A comparison of two empty results proves nothing, except on the empty dataset.
+EMPTY_IS_EXPECTED = False
 
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -25,6 +30,13 @@ _ARROW_TYPES = {
 }
 
 
+def sample_dataset(name):
+    """The folder of one of the sample datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def answer_of(query_name):
     """Give a test the result of a ready-made query over its dataset as the fixture `answer`."""
     return pytest.mark.parametrize("answer", [query_name], indirect=True)
@@ -71,7 +83,8 @@ def tuples(rows, *columns):
 
 
 def assert_rows(actual, expected):
-    """A DataFrame holds exactly these dicts, in any order; floats may differ in their last digits."""
+    """A DataFrame holds exactly these dicts, in any order and of like types; floats may differ in their last digits."""
+    assert expected or EMPTY_IS_EXPECTED, "nothing to compare"
     assert all(set(row) == set(actual.columns) for row in expected)
     found = tuples(actual)
     wanted = sorted((tuple(row[name] for name in actual.columns) for row in expected), key=_order)
@@ -84,7 +97,8 @@ def _order(row):
     return [(value is not None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]
 
 
-def _same(one, other):
-    if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
-    return one == other
+def _same(found, wanted):
+    """A wanted whole number may stand for an amount or a ratio; otherwise the types must agree."""
+    if type(found) is not type(wanted):
+        return type(wanted) is int and isinstance(found, Decimal | float) and found == wanted
+    return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) if isinstance(found, float) else found == wanted

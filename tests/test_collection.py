@@ -12,7 +12,7 @@ from stayhouse.plans.nightly import market_position, refresh_market
 from stayhouse.quality.alerts import ALERTS
 from stayhouse.quality.quarantine import QUARANTINE
 from stayhouse.schema import DATES, HOTELS, PAGES, REVENUE, SNAPSHOTS
-from tests.support.tables import frame, tuples
+from tests.support.tables import dicts, frame, tuples
 
 CHECKIN = date(2026, 6, 1)
 
@@ -55,17 +55,25 @@ def test_deep_or_broken_markup_does_not_stop_extraction(spark):
 
 
 def test_the_nightly_job_can_be_rehearsed_and_repeated(spark, warehouse):
-    warehouse.append(DATES, frame(spark, DATES, [(20260601, CHECKIN, False)]), "calendar")
-    sale = {"date_key": 20260601, "net_room_revenue": Decimal(300), "export_date": CHECKIN}
-    sales = [sale | {"room_revenue_id": "A", "rooms_sold": 2}, sale | {"room_revenue_id": "B", "rooms_sold": 0}]
-    inputs = {REVENUE: frame(spark, REVENUE, sales)}, _pages(spark, _card("Zeta Inn", 200))
-
-    rehearsal = refresh_market(Load(warehouse), *inputs, dry_run=True)
+    sale = {"date_key": 20260601, "rooms_sold": 2, "net_room_revenue": Decimal(300), "export_date": CHECKIN}
+    flaws = {"A": {}, "B": {"rooms_sold": 0}, "C": {"date_key": 20260699}}
+    pages = _pages(spark, _card("Zeta Inn", 200))
+    # An imported snapshot that ties with the collected one, under an id that sorts after any other.
+    [collected] = dicts(collect(pages, warehouse, dry_run=True).report.drop("is_sold_out"))
+    imported = collected | {"snapshot_id": "đ-1", "discounted_price_vnd": Decimal(999)}
+    exports = {
+        DATES: frame(spark, DATES, [(20260601, CHECKIN, False)]),
+        REVENUE: frame(spark, REVENUE, [sale | flaw | {"room_revenue_id": key} for key, flaw in flaws.items()]),
+        SNAPSHOTS: frame(spark, SNAPSHOTS, [imported]),
+    }
+
+    rehearsal = refresh_market(Load(warehouse), exports, pages, dry_run=True)
     assert [stage.status for stage in rehearsal] == ["warning", "ok", "ok"]
     tables = (REVENUE, SNAPSHOTS, HOTELS, QUARANTINE, ALERTS)
-    assert not any(map(warehouse.loads, tables))
+    assert not any(map(warehouse.loads, tables)) and not spark.catalog.databaseExists(warehouse.database)
 
-    for _ in range(2):
-        refresh_market(Load(warehouse), *inputs)
-    assert [warehouse.read(table).count() for table in tables] == [1] * 5
+    live = refresh_market(Load(warehouse), exports, pages)
+    assert [stage.as_dict() for stage in live] == [stage.as_dict() for stage in rehearsal]
+    refresh_market(Load(warehouse), exports, pages)
+    assert [warehouse.read(table).count() for table in tables] == [1, 2, 1, 2, 1]
     assert tuples(market_position(warehouse)) == [(CHECKIN, 150, 200, 75, 0)]

@@ -2,6 +2,8 @@
 
 import csv
 import io
+import random
+import re
 from dataclasses import replace
 from datetime import datetime
 
@@ -13,8 +15,7 @@ from hypothesis import strategies as st
 from stayhouse.schema import EXPORT_FILES, REVIEWS
 from stayhouse.sources import file_tasks
 from stayhouse.sources.drop_folder import DropFolder, inventory
-from stayhouse.sources.records import accepted_rows, malformed_records, read_records, verdict_counts
-from tests.support.by_hand import split_csv
+from stayhouse.sources.records import RECORD_FORM, accepted_rows, malformed_records, read_records, verdict_counts
 from tests.support.tables import frame, tuples
 
 
@@ -24,26 +25,54 @@ def _csv(records, ending="\n"):
     return text.getvalue()
 
 
-@settings(max_examples=200, deadline=None, database=None)
-@given(
-    records=st.lists(st.lists(st.text('ađ",\n', max_size=4), max_size=3), max_size=8),
-    start=st.sampled_from(["", "\N{BOM}"]),
-    ending=st.sampled_from(["\n", "\r\n"]),
-    size=st.integers(1, 20),
-)
-def test_blocks_of_any_size_hold_each_record_once_under_its_header(tmp_path_factory, records, start, ending, size):
-    content = start + _csv(records, ending)
-    data, folder = content.encode(), tmp_path_factory.getbasetemp()
+# The grammar by which Spark splits a text into records.
+RECORD = re.compile(RECORD_FORM.replace(r"\z", r"\Z").encode())
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(text=st.text('ađ"",,\n\n\r', max_size=40), start=st.sampled_from(["", "\N{BOM}"]), size=st.integers(1, 20))
+def test_blocks_of_any_size_and_quoting_hold_each_record_once_under_its_header(tmp_path_factory, text, start, size):
+    data, folder = (start + text).encode(), tmp_path_factory.getbasetemp()
     (folder / "blocks.csv").write_bytes(data)
+    whole = list(RECORD.finditer(data, len(start.encode())))
     ranges = [
-        dict(file_path="blocks.csv", start=at, end=min(at + size, len(data)), quoted=data[:at].count(b'"') % 2 == 1)
+        {"file_path": "blocks.csv", "size_bytes": len(data), "start": at, "end": min(at + size, len(data))}
+        | {"quoted": any(data.find(b"\n", at) in range(*record.span()) for record in whole)}
         for at in range(0, len(data) or 1, size)
     ]
     (blocks,) = file_tasks.read_blocks(folder.as_uri(), [pa.RecordBatch.from_pylist(ranges)])
-    documents = [split_csv(block["header"] + block["text"]) for block in blocks.to_pylist()]
-    assert "".join(blocks["text"].to_pylist()) == content.removeprefix(start)
-    assert all(document[0] == split_csv(content)[0] for document in documents if document)
-    assert [record for document in documents for record in document[1:]] == split_csv(content)[1:]
+    documents = [RECORD.findall((block["header"] + block["text"]).encode()) for block in blocks.to_pylist()]
+    assert "".join(blocks["text"].to_pylist()) == text
+    assert all(document[0] == whole[0][0] for document in documents if document)
+    assert [record for document in documents for record in document[1:]] == [record[0] for record in whole[1:]]
+
+
+def test_stray_quotes_give_the_same_rows_at_every_block_size(drop):
+    chance = random.Random(4)
+    reviews = [
+        (f"B{number:03d}", '55" TV' if number % 97 == 3 else "fine", "line one\nline two") for number in range(400)
+    ]
+    lines = "".join(f'{booking},{title},"{content}"\n' for booking, title, content in reviews)
+    header = "booking_id,review_title,review_content\n"
+    scrambled = {
+        f"{number}/fact_guest_review.csv": header + "".join(chance.choices('a"",,\n', k=90)) for number in range(40)
+    }
+    folder = drop({"fact_guest_review.csv": header + lines + 'B999,"never closed,x\n' + "B,a,b\n" * 300, **scrambled})
+    files, shown = folder.exports(), ("file_path", "verdict", "record", "values")
+    whole, *in_blocks = (read_records(replace(folder, block_bytes=size), files) for size in (1 << 20, 1000, 23))
+
+    accepted = accepted_rows(whole.where("file_path = 'fact_guest_review.csv'"), REVIEWS)
+    expected = [("B", "a", "b")] * 300 + reviews + [("B999", '"never closed', "x")]
+    assert tuples(accepted, *header.strip().split(",")) == expected
+    in_order = [
+        read.where("verdict <> 'header'").orderBy("file_path", "place").select(*shown) for read in (whole, *in_blocks)
+    ]
+    assert in_order[0].collect() == in_order[1].collect() == in_order[2].collect()
+
+
+def test_files_are_listed_at_any_depth(drop):
+    paths = ["/".join("d" * depth + "x") for depth in range(10)]
+    assert tuples(drop(dict.fromkeys(paths, "")).files(), "file_path") == sorted(zip(paths))
 
 
 def test_a_large_file_is_read_in_many_blocks(drop):

@@ -6,19 +6,20 @@ from datetime import date
 
 import pytest
 
-from stayhouse.loading import history, keyed
+from stayhouse.loading import history, keyed, queries
+from stayhouse.loading.extra_columns import read_extended
 from stayhouse.loading.ledger import RUN_LOG, file_results
 from stayhouse.loading.loader import Load
-from stayhouse.loading.sync import sync_folder
+from stayhouse.loading.sync import load_files, recover_orphans, sync_folder
 from stayhouse.marts.views import PROFIT
 from stayhouse.plans.gated import sync_and_publish_if_clean
 from stayhouse.plans.retries import with_retries
 from stayhouse.quality.alerts import ALERTS
 from stayhouse.quality.quarantine import QUARANTINE
-from stayhouse.schema import BOOKINGS, INVENTORY, LOAD_ORDER
+from stayhouse.schema import BOOKINGS, DATES, HOTELS, INVENTORY, LOAD_ORDER, MEMBERS, REVIEWS
 from stayhouse.sources.drop_folder import DropFolder
 from stayhouse.storage.warehouse import Warehouse
-from tests.support.tables import frame, tuples
+from tests.support.tables import frame, tuples, write_dataset
 
 ROOMS = "date_key,room_type_id,sellable_rooms\n"
 CLEAN = {
@@ -63,6 +64,101 @@ def test_a_resumed_sync_reports_like_an_undisturbed_one_and_leaves_later_files(s
     assert tuples(reopened.read(QUARANTINE), "reason") == REASONS
 
 
+def test_alerts_and_the_result_say_what_to_fix(drop, warehouse):
+    lines = [f"20260601,{number},{300 if number % 2 else 5}" for number in range(1, 25)]
+    lines += [f"{day},1,5" for day in (7, 6, 5, 4, 3, 20, 20)]
+    folder = drop(CLEAN | {"b/fact_room_inventory_daily.csv": ROOMS + "malformed\n,,\n" + "\n".join(lines)})
+    result = sync_folder(replace(folder, block_bytes=64), Load(warehouse))
+    messages = [
+        "orphan: date_key has no parent in 7 row(s), for 6 value(s): 3,4,5,6,7,...",
+        "over_capacity: sellable_rooms is above the hotel's capacity in 12 row(s)",
+    ]
+    assert result.as_dict()["errors"] == [f"{INVENTORY.name} (b/{INVENTORY.file_name}): {text}" for text in messages]
+    [(body,)] = tuples(warehouse.read(ALERTS), "body")
+    assert body.splitlines()[1:] == messages + [
+        f"Blocked record {number}: "
+        f'{{"date_key":20260601,"room_type_id":{number},"sellable_rooms":300,"export_date":"2023-11-14"}}'
+        for number in range(1, 20, 2)
+    ]
+
+
+class FullDiskForHotels(Warehouse):
+    def append_where(self, table, *arguments):
+        if table is HOTELS:
+            raise OSError("disk full")
+        super().append_where(table, *arguments)
+
+
+def test_files_that_fail_to_be_read_or_stored_do_not_stop_the_others(spark, drop):
+    warehouse = FullDiskForHotels.temporary(spark)
+    folder = drop(CLEAN | {"changed/dim_date.csv": "date_key\n1\n", "dim_hotel.csv": "hotel_id\n1\n"})
+    files = folder.exports()
+    vanished = files.where("file_path = 'dim_date.csv'").replace("dim_date.csv", "vanished/dim_date.csv", "file_path")
+    drop({"changed/dim_date.csv": "date_key\n1\n2\n"})
+    for _ in range(2):
+        ledger = load_files(replace(folder, block_bytes=20), files.union(vanished), Load(warehouse, "tonight"))
+    assert tuples(ledger, "source", "status", "inserted") == [
+        ("a/fact_room_inventory_daily.csv", "ok", 2),
+        ("changed/dim_date.csv", "error", 0),
+        ("dim_date.csv", "ok", 1),
+        ("dim_hotel.csv", "error", 0),
+        ("vanished/dim_date.csv", "error", 0),
+    ]
+    alerts = dict(tuples(warehouse.read(ALERTS), "source", "body"))
+    assert len(alerts) == 3 and "disk full" in alerts["dim_hotel.csv"]
+    assert tuples(warehouse.read(DATES), "date_key") == [(20260601,)]
+
+
+def test_extra_columns_are_typed_and_widen_without_loss(spark, drop, warehouse):
+    def sync(files):
+        sync_folder(drop(files), Load(warehouse), file_name=DATES.file_name, keep_extra_columns=True)
+        return read_extended(warehouse, DATES).drop("full_date", "is_holiday", "holiday_name")
+
+    warehouse.append(DATES, frame(spark, DATES, [(1,)]), "before")
+    first = sync({"dim_date.csv": "date_key,source,it's a `cost`,DATE_KEY\n1,5,-1\n2,7,-3,x\n3,,,\n"})
+    assert first.dtypes == [("date_key", "bigint"), ("it's a `cost`", "bigint"), ("source", "bigint")]
+    assert tuples(first) == [(1, None, None), (2, -3, 7), (3, None, None)]
+    second = sync({"dim_date.csv": "date_key,source,it's a `cost`\n2,late,9\n4,desk,0.5\n"})
+    assert tuples(second) == [(1, None, None), (2, -3.0, "7"), (3, None, None), (4, 0.5, "desk")]
+    assert tuples(spark.table(warehouse.qualified("dim_date_extended"))) == tuples(read_extended(warehouse, DATES))
+
+
+def test_every_booking_is_stored_or_quarantined_before_the_reviews(spark, tmp_path, monkeypatch):
+    night = {"export_date": date(2026, 6, 1)}
+    bookings = [
+        {"booking_id": "A", "channel_id": 1},
+        {"channel_id": 1},
+        {"booking_id": "B", "channel_id": 9},
+        {"channel_id": 9},
+        {},
+    ]
+    tables = {
+        MEMBERS: [(1, "channel")],
+        BOOKINGS: [row | night for row in bookings],
+        REVIEWS: [{"booking_id": key, "review_content": "long " * 1000} | night for key in "AB"],
+    }
+    loads = []
+    monkeypatch.setattr(queries, "Load", lambda *given, **named: loads.append(Load(*given, **named)) or loads[-1])
+    outcomes = queries.load_guest_reviews(spark, write_dataset(tmp_path, tables))
+    assert tuples(outcomes, "booking_id", "outcome") == [("A", "inserted"), ("B", "orphan")]
+    warehouse = loads[0].warehouse
+    assert tuples(warehouse.read(BOOKINGS), "booking_id") == [(None,), ("A",)]
+    assert tuples(warehouse.read(REVIEWS), "review_content") == [("long " * 1000,)]
+    assert tuples(warehouse.read(QUARANTINE), "table_name") == [(BOOKINGS.name,)] * 2 + [(REVIEWS.name,)]
+
+    keyless = write_dataset(tmp_path, tables | {BOOKINGS: [{"channel_id": 1} | night]})
+    assert tuples(queries.load_guest_reviews(spark, keyless), "outcome") == [("inserted",)] * 2
+
+
+def test_orphans_are_recovered_or_quarantined_once_their_parents_are_synced(spark, drop, warehouse):
+    warehouse.append(DATES, frame(spark, DATES, [(1,)]), "before")
+    recover_orphans(
+        drop({"dim_date.csv": "date_key\n2\n"}), Load(warehouse), INVENTORY, frame(spark, INVENTORY, zip([1, 2, 3]))
+    )
+    assert tuples(warehouse.read(replace(INVENTORY, name=f"{INVENTORY.name}_recovered")), "date_key") == [(2,)]
+    assert tuples(warehouse.read(QUARANTINE), "record") == [('{"date_key":3}',)]
+
+
 def test_a_dry_run_creates_nothing(spark, drop, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "untouched")
     result = sync_folder(drop(FLAWED), Load(warehouse), dry_run=True)
@@ -116,13 +212,14 @@ def test_upserts_may_come_in_any_order_and_twice(spark, warehouse):
     assert tuples(warehouse.read(QUARANTINE), "reason") == [("no key",)]
 
 
-def test_a_job_is_retried_three_times_at_most():
+@pytest.mark.parametrize("failure, expected_attempts", [(TimeoutError, 4), (ValueError, 1)])
+def test_a_job_is_retried_three_times_at_most_and_not_for_a_wrong_argument(failure, expected_attempts):
     attempts = []
 
     def job():
         attempts.append(len(attempts))
-        raise TimeoutError
+        raise failure
 
-    with pytest.raises(TimeoutError):
+    with pytest.raises(failure):
         with_retries(job)
-    assert len(attempts) == 4
+    assert len(attempts) == expected_attempts

@@ -1,13 +1,20 @@
 """Business rules and what they report."""
 
+from collections import Counter
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
+from stayhouse.quality import foreign_keys
 from stayhouse.quality.alerts import blocked_sample, sample_alerts
 from stayhouse.quality.exports import ADVICE, check_exports
 from stayhouse.quality.quarantine import split_by_rules
 from stayhouse.quality.rules import apply_rules, count_findings
 from stayhouse.schema import COSTS, DATES, INVENTORY, REVENUE
+from stayhouse.session import configured
 from tests.support.tables import frame, tuples
 
 
@@ -63,3 +70,19 @@ def test_a_file_check_words_each_finding(drop):
         "gross_room_revenue was negative and is now 0 in 1 row(s)",
     ]
     assert check_exports(folder, "fact_booking.csv").status == "error"
+
+
+@pytest.mark.parametrize("inline_keys", [0, foreign_keys.INLINE_KEYS], ids=["large-parent", "small-parent"])
+def test_hot_and_null_foreign_keys_never_gather_in_one_task(spark, monkeypatch, inline_keys):
+    monkeypatch.setattr(foreign_keys, "INLINE_KEYS", inline_keys)
+    days = frame(spark, DATES, [(1,), (2,)])
+    rows = spark.range(0, 9000, 1, 8).selectExpr("id AS turn", "nullif(id % 4, 0) AS date_key", "1L AS room_type_id")
+    plain_session = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, plain_session):
+        arrival = f"IF(date_key = 2, 4000, {foreign_keys.EARLIER})"
+        only_days = replace(INVENTORY, foreign_keys=INVENTORY.foreign_keys[:1])
+        parents = foreign_keys.find_parents([only_days], lambda table: days, arrival)
+        flagged = foreign_keys.flag_orphans(only_days, rows, parents, "turn")
+        flagged = flagged.withColumn("task", F.spark_partition_id()).collect()
+    assert len(flagged) == 9000 and max(Counter(row.task for row in flagged).values()) < 2250
+    assert all(bool(row.missing) == (row.date_key == 3 or (row.date_key == 2 and row.turn <= 4000)) for row in flagged)

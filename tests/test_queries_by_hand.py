@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from itertools import groupby
 
 from stayhouse import schema
@@ -53,8 +54,7 @@ def _converts(kind):
     return test
 
 
-@answer_of("infer_export_schema")
-def test_inferred_types(answer, data_dir):
+def _logical_type(values):
     tests = {
         "INTEGER": re.compile("-?[0-9]{1,18}").fullmatch,
         "FLOAT": re.compile(r"-?[0-9]+(\.[0-9]+)?").fullmatch,
@@ -62,13 +62,17 @@ def test_inferred_types(answer, data_dir):
         "DATE": _converts("date"),
         "DATETIME": _converts("timestamp_ntz"),
     }
+    return next((kind for kind, fits in tests.items() if values and all(map(fits, values))), "STRING")
+
+
+@answer_of("infer_export_schema")
+def test_inferred_types(answer, data_dir):
     expected = []
     for export in exports(data_dir, registered=False):
         for place, name in enumerate(export.header or () if export.path.endswith(".csv") else ()):
             values = [row[place] for row in export.records if len(row) == len(export.header) and row[place]]
-            kind = next((kind for kind, fits in tests.items() if values and all(map(fits, values))), "STRING")
             column = {"file_path": export.path, "position": place + 1, "column_name": name}
-            expected.append(column | {"logical_type": kind, "filled_values": len(values)})
+            expected.append(column | {"logical_type": _logical_type(values), "filled_values": len(values)})
     assert_rows(answer, expected)
 
 
@@ -125,6 +129,132 @@ def test_ingest_in_order_of_arrival(answer, data_dir):
     assert_rows(answer, expected)
 
 
+@answer_of("changed_file_reload")
+def test_every_save_is_loaded_or_accounted_for(answer, data_dir):
+    paper, expected = PaperWarehouse(data_dir), []
+    for version_id, export, fate in by_hand.saves(data_dir):
+        line = {"version_id": version_id, "file_path": export.path, "table_name": export.table.name, "status": fate}
+        line |= dict.fromkeys(["malformed", *by_hand.COUNTS], 0)
+        expected.append(line if fate else line | paper.load_file(export) | {"malformed": export.sort_out()[2]})
+    assert_rows(answer, expected)
+
+
+@answer_of("export_change_log")
+def test_changes_between_saves(answer, data_dir):
+    last, expected = {}, []
+    for version_id, export, _ in (save for save in by_hand.saves(data_dir) if not save[2]):
+        previous, old = last.get(export.path, (None, {}))
+        new = {by_hand.row_key(export.table, row): row for row in export.sort_out()[0]}
+        last[export.path] = version_id, new
+        save = dict(
+            version_id=version_id, file_path=export.path, table_name=export.table.name, previous_version_id=previous
+        )
+        for key in (key for key in old | new if old.get(key) != new.get(key)):
+            change = "added" if key not in old else "removed" if key not in new else "changed"
+            columns = [name for name in new[key] if old[key][name] != new[key][name]] if change == "changed" else None
+            expected.append(save | {"row_key": key, "change": change, "changed_columns": columns and ",".join(columns)})
+    assert_rows(answer, expected)
+
+
+@answer_of("load_findings")
+def test_findings_of_a_load(answer, data_dir):
+    paper, expected = PaperWarehouse(data_dir), []
+    for export in by_hand.in_load_order(data_dir):
+        offenders, blocked = defaultdict(list), []
+        for position, (row, repairs, breaks) in enumerate(map(check_rules, export.sort_out()[0]), 1):
+            orphaned = [] if breaks else [("orphan", name) for name in paper.missing(export.table, row)[:1]]
+            for rule, name in [*(("negative", name) for name in repairs), *breaks, *orphaned]:
+                offenders[rule, name].append(row[name])
+            blocked += [str(position)] * bool(breaks)
+        paper.load_file(export)
+        for (rule, name), values in offenders.items():
+            distinct = sorted(set(values))
+            orphans = dict(
+                orphan_values=len(distinct), examples=",".join(map(str, distinct[:5])), has_more=len(distinct) > 5
+            )
+            expected.append(
+                {"file_path": export.path, "table_name": export.table.name, "rule": rule, "column_name": name}
+                | {"severity": "repair" if rule == "negative" else "reject", "row_count": len(values)}
+                | (orphans if rule == "orphan" else dict.fromkeys(orphans))
+                | {"alert_records": ",".join(blocked[:10]) or None}
+            )
+    assert_rows(answer.drop("message"), expected)
+    for row in answer.collect():
+        assert all(part in row.message for part in (row.rule, row.column_name, f"{row.row_count} row"))
+
+
+@answer_of("keep_extra_columns")
+def test_values_of_extra_columns(answer, data_dir):
+    paper, expected = PaperWarehouse(data_dir), []
+    for table, files in groupby(by_hand.in_load_order(data_dir), lambda export: export.table):
+        values, given = defaultdict(list), len(paper.rows[table])
+        for export in files:
+            extras = set(export.header or ()) - {*table.columns, *table.aliases, "export_date", ""}
+            rows = export.sort_out(table.content | dict.fromkeys(extras, "string"))[0]
+            for name in extras:
+                values[name] += filter(None, (row[name] for row in rows))
+            paper.load_batch(table, rows)
+        for name in values:
+            kind = "STRING" if name == "breakfast_included" else _logical_type(values[name])
+            column = {"table_name": table.name, "column_name": name, "logical_type": kind}
+            stored = [row for row in paper.rows[table][given:] if row.get(name)]
+            expected += [column | {"row_key": by_hand.row_key(table, row), "value": row[name]} for row in stored]
+    assert_rows(answer, expected)
+
+
+@answer_of("compact_snapshot_store")
+def test_compacted_snapshots(answer, data_dir):
+    dates = defaultdict(list)
+    for row in read_rows(data_dir, schema.SNAPSHOTS):
+        dates[row["checkin_date"]].append(row)
+    expected = [
+        {"checkin_date": checkin, "snapshot_rows": len(rows), "snapshots": len({row["snapshot_id"] for row in rows})}
+        | {"collection_days": len({time.date() for time in times}), "last_seen": max(times)}
+        | {"price_sum_vnd": sum(row["discounted_price_vnd"] or 0 for row in rows)}
+        | {"rewritten": max(times).date() >= date(2026, 8, 1), "files": 1}
+        for checkin, rows in dates.items()
+        for times in [[row["snapshot_datetime"] for row in rows]]
+    ]
+    assert_rows(answer, expected)
+
+
+def _latest(rows, key):
+    def recency(row):
+        return row["export_date"], [(value is not None, value) for value in row.values()]
+
+    return {tuple(row[name] for name in key): row for row in sorted(rows, key=recency)}.values()
+
+
+@answer_of("room_contribution_daily")
+def test_contribution_night_by_night(answer, data_dir):
+    amounts, ids = ("gross_room_revenue", "commission_amount", "promotion_cost"), list(schema.BOOKINGS.columns)[2:6]
+    sales, day_rooms, day_costs = defaultdict(Counter), Counter(), Counter()
+    days = {day["full_date"]: day["date_key"] for day in read_rows(data_dir, schema.DATES)}
+    for stay in _latest(read_rows(data_dir, schema.BOOKINGS), ["booking_id"]):
+        arrival, departure = stay["check_in_date"], stay["check_out_date"]
+        if stay["booking_id"] and (stay["status"] or "").strip(" ").lower() == "confirmed" and arrival and departure:
+            nights = [arrival + timedelta(days=later) for later in range((departure - arrival).days)]
+            shares = {name: max(float(stay[name] or 0), 0) / len(nights) for name in amounts if nights}
+            for night in days.keys() & nights:
+                sales[night, *(stay[name] for name in ids)].update(shares, rooms_sold=1)
+                day_rooms[night] += 1
+    members = read_rows(data_dir, schema.MEMBERS)
+    variable = {
+        row["member_id"] for row in members if row["member_kind"] == "cost_category" and row["is_fixed_cost"] is False
+    }
+    for cost in _latest(read_rows(data_dir, schema.COSTS), schema.COSTS.key):
+        day_costs[cost["date_key"]] += max(cost["cost_amount"] or 0, 0) * (cost["cost_category_id"] in variable)
+    expected = [
+        {"date_key": days[night], "stay_date": night, **dict(zip(ids, sale)), **sums}
+        | {"variable_cost": float(day_costs[days[night]]) * sums["rooms_sold"] / day_rooms[night]}
+        for (night, *sale), sums in sales.items()
+    ]
+    assert_rows(answer.drop("net_room_revenue", "room_contribution_profit"), expected)
+    for row in answer.collect():
+        assert row.net_room_revenue == row.gross_room_revenue - row.commission_amount
+        assert row.room_contribution_profit == row.net_room_revenue - row.promotion_cost - row.variable_cost
+
+
 @answer_of("gated_sync")
 def test_gated_sync(answer, data_dir):
     lines = list(map(PaperWarehouse(data_dir).load_if_flawless, by_hand.in_load_order(data_dir)))
@@ -275,4 +405,5 @@ def test_data_dictionary(answer, data_dir):
                 | {"parent_table": parents.get(name), "row_count": len(rows), "null_rows": len(rows) - len(values)}
                 | {"least_value": least, "greatest_value": greatest}
             )
-    assert_rows(answer, expected)
+    assert_rows(answer.drop("description"), expected)
+    assert all(row.description for row in answer.collect())

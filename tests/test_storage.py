@@ -1,5 +1,8 @@
 """The warehouse's guarantees: whole loads, harmless repeats, and a catalog that follows the files."""
 
+import re
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,12 +12,15 @@ from pyspark.sql import functions as F
 
 from stayhouse.schema import Table
 from stayhouse.session import concurrently, configured
+from stayhouse.storage import paths
 from stayhouse.storage.revisions import RevisedTable
 from stayhouse.storage.scratch import materialize, scratch_scope, shared_folder
 from stayhouse.storage.warehouse import Warehouse
 from tests.support.tables import frame, tuples
 
 ITEMS = Table("items", {"id": "int", "name": "string"}, key=("id",))
+STAYS = Table("stays", {"day": "date", "id": "int"}, partitioned_by="day")
+JUNE, JULY = date(2026, 6, 1), date(2026, 7, 1)
 
 
 def _items(spark, *rows):
@@ -58,6 +64,48 @@ def test_history_is_read_in_place_and_a_reopened_warehouse_finds_its_loads(spark
     assert tuples(second.read_notes([ITEMS], "7", "note string")) == [("B",), ("C",)]
 
 
+def test_a_date_filter_opens_only_the_folders_of_its_dates(spark, warehouse, capsys):
+    rows = [(None, 1), (JUNE, 2), (JULY, 3)]
+    assert tuples(warehouse.append(STAYS, frame(spark, STAYS, rows), "first")) == rows
+    warehouse.append(STAYS, frame(spark, STAYS, []), "second")
+    for stored in (warehouse.read(STAYS), spark.table(warehouse.qualified("stays"))):
+        assert [row[:2] for row in tuples(stored)] == rows
+        stored.where(F.col("day") == JULY).explain("formatted")
+        assert re.search(r"PartitionFilters: .*day#\d+ = 2026-07-01", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("table", [STAYS, replace(STAYS, partitioned_by=None)], ids=["split-loads", "plain-loads"])
+def test_compaction_rewrites_only_touched_dates_and_survives_a_stop(spark, warehouse, monkeypatch, capsys, table):
+    def load(*rows):
+        warehouse.append_each(table, frame(spark, table, rows), F.format_string("night-%d", "id"))
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    rows = [(None, 2), (JUNE, 1), (JUNE, 1), (JUNE, 2), (JULY, 1), (JULY, 3)]
+    load(*rows[:-1])
+    assert warehouse.compacted(table).compact("day").counts["files_after"] == 3
+    load(*rows)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(paths, "move", stop)
+        warehouse.compacted(table).compact("day")
+    assert tuples(warehouse.read(table)) == rows
+
+    result = warehouse.compacted(table).compact("day")
+    assert result.counts == {"files_before": 4, "files_after": 3}
+    assert tuples(result.report) == [(None, False, 1), (JUNE, False, 1), (JULY, True, 1)]
+    assert tuples(warehouse.read(table)) == tuples(spark.table(warehouse.qualified("stays")), "day", "id") == rows
+    assert tuples(warehouse.read_without(table, "night-3")) == rows[:-1]
+    warehouse.read(table).where(F.col("day") >= JULY).explain("formatted")
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2026-07-01", capsys.readouterr().out)
+
+
+def test_a_date_beyond_the_target_size_gets_several_files(spark, warehouse):
+    warehouse.append(STAYS, frame(spark, STAYS, [(JUNE, number) for number in range(5000)]), "first")
+    assert warehouse.compacted(STAYS).compact("day", target_bytes=5000).counts["files_after"] > 3
+    assert warehouse.read(STAYS).distinct().count() == 5000
+
+
 def test_a_database_name_belongs_to_one_folder(spark, warehouse, tmp_path):
     warehouse.create(ITEMS)
     with pytest.raises(ValueError, match="lies in"):

@@ -1,8 +1,10 @@
 """Streaming jobs end the same way whatever the order of arrival and wherever they crash."""
 
 import os
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from stayhouse import schema
 from stayhouse.catalog import plain_sql
 from stayhouse.loading.ledger import LEDGER
+from stayhouse.loading.sync import SYNCED_FILES
 from stayhouse.quality.quarantine import QUARANTINE
 from stayhouse.sources.dataset import read_table, read_tables
 from stayhouse.storage.warehouse import Warehouse
@@ -57,20 +60,25 @@ def _stream_in_disorder(spark, tables, start):
         ([schema.SNAPSHOTS], prices.start_price_board, prices.price_board, queries.stream_latest_prices),
         ([schema.SNAPSHOTS], prices.start_drop_alerts, prices.drop_alerts, queries.stream_price_drop_alerts),
         ([schema.SNAPSHOTS], health.start_period_counts, health.period_health, queries.stream_collection_health),
-        (
-            [schema.REVIEWS, schema.BOOKINGS],
-            reviews.start_review_matching,
-            reviews.review_outcomes,
-            queries.stream_review_matching,
-        ),
     ],
-    ids=["board", "alerts", "health", "reviews"],
+    ids=["board", "alerts", "health"],
 )
 def test_disorder_and_a_crash_change_nothing(spark, data_dir, tables, start, result, query):
     warehouse = _stream_in_disorder(spark, read_tables(spark, data_dir, *tables), start)
     assert_rows(result(warehouse), run_sql(plain_sql(query), data_dir))
 
 
+def test_reviews_in_disorder_are_matched_and_stored_once(spark, data_dir):
+    tables = read_tables(spark, data_dir, schema.REVIEWS, schema.BOOKINGS)
+    warehouse = _stream_in_disorder(spark, tables, reviews.start_review_matching)
+    outcomes = run_sql(plain_sql(queries.stream_review_matching), data_dir)
+    assert_rows(reviews.review_outcomes(warehouse), outcomes)
+    key = itemgetter(*reviews.MATCHES.key)
+    matched = {key(row) for row in outcomes if row["outcome"] != "orphan"}
+    distinct = {tuple(row.values()): row for row in read_rows(data_dir, schema.REVIEWS) if key(row) in matched}
+    assert_rows(warehouse.read(reviews.MATCHED_REVIEWS).drop("digest"), list(distinct.values()))
+
+
 def test_daily_profit_in_disorder(spark, data_dir):
     facts = read_tables(spark, data_dir, schema.REVENUE, schema.COSTS, schema.INVENTORY)
     start = partial(profit.start_daily_profit, dates=read_table(spark, data_dir, schema.DATES))
@@ -97,23 +105,70 @@ def test_a_review_waits_thirty_days_for_its_booking(spark, warehouse):
     today = date(2026, 7, 2)
     outcomes = dict(tuples(reviews.review_outcomes(warehouse, today), "booking_id", "outcome"))
     assert outcomes == {"A": "waited", "B": "orphan", "C": "matched", "D": "orphan", "E": "waiting"}
-    for _ in range(2):
-        reviews.settle_reviews(warehouse, today)
     assert tuples(warehouse.read(reviews.MATCHED_REVIEWS), "review_title") == [("A",), ("C",)]
     assert warehouse.read(QUARANTINE).count() == 2
+    for _ in range(2):
+        reviews.give_up_waiting(warehouse)
+    assert warehouse.read(QUARANTINE).count() == 3
+
+
+class WarehouseWithoutPriceHistory(Warehouse):
+    def read(self, table, **options):
+        assert table is not prices.OBSERVATIONS
+        return super().read(table, **options)
+
+
+def test_prices_that_arrive_in_order_need_no_history(spark):
+    warehouse = WarehouseWithoutPriceHistory.temporary(spark)
+    series = {"hotel_id": 1, "source_platform": "staylo", "checkin_date": date(2026, 7, 1), "search_los": 1}
+    quotes = [
+        series | {"snapshot_datetime": datetime(2026, 6, day), "discounted_price_vnd": Decimal(price)}
+        for day, price in enumerate([100, 90, 82], 1)
+    ]
+    replay(
+        [frame(spark, schema.SNAPSHOTS, quotes)],
+        "snapshot_datetime",
+        partial(prices.start_drop_alerts, warehouse=warehouse),
+    )
+    assert tuples(prices.drop_alerts(warehouse), "previous_price_vnd", "price_vnd") == [(100, 90)]
+
+
+def test_each_page_is_read_once(spark, warehouse):
+    started, page = [], {"source_platform": "staylo", "html": "<p>"}
+
+    def start(stream):
+        started.append(pages.start_page_offers(stream, warehouse))
+        return started[-1]
+
+    replay([frame(spark, schema.PAGES, [page | {"page_id": number} for number in range(12)])], "fetched_at", start)
+    assert [progress.numInputRows for query in started for progress in query.recentProgress] == [12]
 
 
 def test_the_watcher_waits_for_quiet_files_and_picks_up_changed_ones(spark, drop):
     warehouse = CrashingWarehouse.temporary(spark)
     folder = drop({"dim_date.csv": "date_key\n1\n", "busy/dim_date.csv": "date_key\n2\n"})
     os.utime(f"{folder.root}/busy/dim_date.csv")
-    watch = partial(ingest.start_export_ingest, folder, warehouse, quiet_seconds=3_600)
-    watch().awaitTermination()
+    watcher = ingest.FolderWatcher(folder, warehouse, quiet_seconds=3_600)
+    watcher.catch_up()
     assert tuples(warehouse.read(schema.DATES), "date_key") == [(1,)]
 
     drop({"dim_date.csv": "date_key\n1\n3\n"})
     with pytest.raises(StreamingQueryException, match="staged crash"):
-        watch().awaitTermination()
-    watch().awaitTermination()
+        watcher.catch_up()
+    watcher.catch_up()
     assert tuples(warehouse.read(schema.DATES), "date_key") == [(1,), (3,)]
     assert tuples(warehouse.read(LEDGER), "inserted", "skipped") == [(1, 0), (1, 1)]
+
+
+def test_a_backlog_takes_several_triggers_in_order_and_an_idle_look_takes_none(drop, warehouse):
+    files = {"z/dim_date.csv": "date_key\n1\n", "_hidden/dim_date.csv": "", ".a/dim_date.csv": "date_key\n1\n2\n"}
+    watcher = ingest.FolderWatcher(drop(files), warehouse, files_per_trigger=2)
+    for _ in range(2):
+        watcher.catch_up()
+    ledger = tuples(warehouse.read(LEDGER, lineage=True), "load_id", "source", "status", "inserted", "skipped")
+    assert [(int(load_id[-1]), *line) for load_id, *line in ledger] == [
+        (0, "_hidden/dim_date.csv", "empty", 0, 0),
+        (0, "z/dim_date.csv", "ok", 1, 0),
+        (1, ".a/dim_date.csv", "ok", 1, 1),
+    ]
+    assert len(warehouse.loads(SYNCED_FILES)) == 2
