@@ -215,7 +215,7 @@ def _model_packets(model: KneserNeyModel, copies: np.ndarray) -> DataFrame:
     shards = np.arange(len(copies))
     routes = {"shard": shards, "first": tasks[:-1], "after_own": tasks[1:], "after_spread": tasks[shards + reach]}
     packets = _labelled(model.trigrams, _TRIGRAMS).union(_labelled(model.bigrams, _BIGRAMS))
-    # The routes are four numbers per shard, which the driver holds already.
+    # The routes are just four numbers per shard.
     routed = packets.join(F.broadcast(packets.sparkSession.createDataFrame(pa.table(routes))), "shard")
     task = F.explode(F.expr(f"sequence(int(first), int(IF(kind = {_BIGRAMS}, after_spread, after_own)) - 1)"))
     return routed.select(task.alias("shard"), "size", "keys", "values", "kind")

@@ -35,10 +35,16 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot among 40 shards of near-equal bytes, with a checksum of its text."""
+    """Each document's shard and slot among 40 shards, with a checksum of its text.
+
+    The `law` that the shards obey is that of near-equal bytes. One more shard would move every cut,
+    so there is no `grown_shard` to announce.
+    """
     docs = documents(spark, data_dir).withColumn("text_crc32", F.crc32(whole_text()))
     placed = assign_shards(docs, SHARD_DIMENSIONS, shards=SHARDS, carry=["text_crc32"])
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
+    )
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
