@@ -8,6 +8,7 @@ Of rows that repeat an id, null included, only the one with the greatest text go
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from stayhouse.llm.decontamination import find_contamination
 from stayhouse.llm.exact_duplicates import find_exact_duplicates
 from stayhouse.llm.near_duplicates import find_near_duplicates
 from stayhouse.llm.quality import classify_quality
+from stayhouse.session import build_session
 
 
 def _all_but(docs: DataFrame, rejected: Callable[[], DataFrame]) -> DataFrame:
@@ -67,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a dataset's documents into token ids for training.")
+    parser.add_argument("dataset", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.dataset).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
