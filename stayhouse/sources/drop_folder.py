@@ -179,8 +179,8 @@ class DropFolder:
         file = Window.partitionBy("file_path").orderBy("start")
         earlier = file.rowsBetween(Window.unboundedPreceding, -1)
         whole = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        surveyed = self._extend(ranges, file_tasks.survey_quotes, "closes boolean, toggles bigint")
-        counted = surveyed.withColumn("before", F.coalesce(F.sum("toggles").over(earlier), F.lit(0)))
+        scanned = self._extend(ranges, file_tasks.scan_quotes, "closes boolean, toggles bigint")
+        counted = scanned.withColumn("before", F.coalesce(F.sum("toggles").over(earlier), F.lit(0)))
         forgotten = F.coalesce(F.max(F.when(F.col("closes"), F.col("before"))).over(earlier), F.lit(0))
         last_quote = F.max(F.expr("IF(closes OR toggles > 0, start, -1)")).over(whole)
         quoted = ((F.col("before") - forgotten) % 2 == 1) & (last_quote >= F.col("start"))

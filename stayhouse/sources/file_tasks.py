@@ -49,7 +49,7 @@ def list_folders(root: str, entries: Batches) -> Batches:
             yield pa.record_batch(columns, schema=ENTRY)
 
 
-def survey_quotes(root: str, ranges: Batches) -> Batches:
+def scan_quotes(root: str, ranges: Batches) -> Batches:
     """Add `closes` and `toggles`: what the lines of each byte range do to the quoting; see `_quote_effect`.
 
     Both are null if the range can't be read.
