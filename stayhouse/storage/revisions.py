@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stayhouse.operators.joins import lookup
 from stayhouse.operators.ranking import latest_per_key
@@ -38,13 +37,16 @@ class RevisedTable:
     def next_revision(self) -> int:
         return max((int(load.removesuffix(_FULL)) for load in self.warehouse.loads(self.log)), default=-1) + 1
 
+    def has(self, revision: int) -> bool:
+        return self._stored_as(revision) is not None
+
     def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current `before` a revision.
 
         `matching` has some or all of the key columns and narrows the result to its values.
         """
         loads = self._loads(before)
-        rows = self.warehouse.read(self.log, lineage=True).where(F.col(LOAD_ID).isin(loads))
+        rows = self.warehouse.read_loads(self.log, loads)
         if matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
         if len(loads) > 1:
@@ -70,9 +72,18 @@ class RevisedTable:
         self.write(combine(stored.unionByName(changes)), revision)
 
     def _loads(self, before: int | None = None) -> list[str]:
-        """The revisions that count: the last full one and those after it."""
-        loads = [load for load in self.warehouse.loads(self.log) if before is None or load < _load_id(before)]
-        return loads[max((place for place, load in enumerate(loads) if load.endswith(_FULL)), default=0) :]
+        """The revisions that count: the last full one and those after it. Older ones aren't even listed."""
+        loads = []
+        for revision in reversed(range(self.next_revision() if before is None else before)):
+            if load_id := self._stored_as(revision):
+                loads.insert(0, load_id)
+                if load_id.endswith(_FULL):
+                    break
+        return loads
+
+    def _stored_as(self, revision: int) -> str | None:
+        names = (_load_id(revision), _load_id(revision) + _FULL)
+        return next((name for name in names if self.warehouse.has_load(self.log, name)), None)
 
     def _create_view(self, view: str) -> None:
         age = f"row_number() OVER (PARTITION BY {', '.join(self.table.key)} ORDER BY {LOAD_ID} DESC)"

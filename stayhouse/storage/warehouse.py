@@ -65,6 +65,10 @@ def _write(table: Table, rows: DataFrame, folder: str, *outer: str) -> None:
     (rows.hint("rebalance", *folders) if table.partitioned_by else rows).write.parquet(folder, "append", folders)
 
 
+def _with_lineage(table: Table) -> str:
+    return f"{table.ddl}, {BATCH} bigint, {LOAD_ID} string"
+
+
 def _date_partition(table: Table) -> list[str]:
     return [table.partitioned_by] if table.partitioned_by else []
 
@@ -119,8 +123,7 @@ class Warehouse:
 
     def read(self, table: Table, *, lineage: bool = False) -> DataFrame:
         """The rows stored at this moment, with `load_batch` and `load_id` if `lineage` is set."""
-        layout = f"{table.ddl}, {BATCH} bigint, {LOAD_ID} string"
-        parts = []
+        layout, parts = _with_lineage(table), []
         if table.name in self.history:
             parts.append(self._scan(self.history[table.name], table.ddl).selectExpr("*", *_HISTORY_LINEAGE))
         if paths.has_children(self.spark, self._folder(table)):
@@ -136,8 +139,8 @@ class Warehouse:
 
     def compacted(self, table: Table) -> CompactedCopy:
         """The table's loads as far as they have been merged by date; `read` prefers that copy."""
-        layout = f"{table.ddl}, {BATCH} bigint, {LOAD_ID} string"
-        return CompactedCopy(self.spark, self._folder(table), f"{self.root}/_compacted/{table.name}", layout)
+        folder = f"{self.root}/_compacted/{table.name}"
+        return CompactedCopy(self.spark, self._folder(table), folder, _with_lineage(table))
 
     def read_load(self, table: Table, load_id: str) -> DataFrame:
         """The rows that one load added, with their `load_batch`."""
@@ -146,6 +149,13 @@ class Warehouse:
             return no_rows(self.spark, layout)
         return self._scan(self._load_folder(table, load_id), layout).select(*table.columns, BATCH)
 
+    def read_loads(self, table: Table, load_ids: Iterable[str]) -> DataFrame:
+        """The rows of some finished loads with their lineage, without listing the table's other loads."""
+        folders = [self._load_folder(table, load_id) for load_id in load_ids]
+        if not folders:
+            return no_rows(self.spark, _with_lineage(table))
+        return self._scan(folders, _with_lineage(table), basePath=self._folder(table))
+
     def read_without(self, table: Table, load_id: str) -> DataFrame:
         """The table as a load found it, even if an earlier attempt at that load has written."""
         return self.read(table, lineage=True).where(F.col(LOAD_ID) != load_id).drop(BATCH, LOAD_ID)
@@ -249,7 +259,7 @@ class Warehouse:
         write(staged)
         paths.move(self.spark, staged, target)
 
-    def _scan(self, path: str | list[str], ddl: str, **options: bool) -> DataFrame:
+    def _scan(self, path: str | list[str], ddl: str, **options: bool | str) -> DataFrame:
         return self.spark.read.load(path, "parquet", ddl, **paths.STRICT_READ, **options)
 
     def _scan_loads(self, table: Table, layout: str) -> DataFrame:
@@ -284,7 +294,7 @@ class Warehouse:
 
     def _register_table(self, table: Table) -> None:
         paths.make_folder(self.spark, self._folder(table))
-        physical, layout = self._physical(table), f"{table.ddl}, {BATCH} bigint, {LOAD_ID} string"
+        physical, layout = self._physical(table), _with_lineage(table)
         partitioning = f"PARTITIONED BY ({', '.join([LOAD_ID, *_date_partition(table)])})"
         self._create_external(physical, layout, self._folder(table), partitioning)
         if paths.has_children(self.spark, self._folder(table)):

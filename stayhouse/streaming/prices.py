@@ -88,7 +88,7 @@ def start_price_board(snapshots: DataFrame, warehouse: Warehouse, every: str | N
     stored = RevisedTable(warehouse, BOARD)
 
     def store(changed: DataFrame, number: int) -> None:
-        if number < stored.next_revision():
+        if stored.has(number):
             # A repeated trigger writes nothing, but Spark saves its state only if the rows are computed.
             changed.write.format("noop").mode("append").save()
         stored.write(changed, number)
