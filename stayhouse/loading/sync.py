@@ -155,7 +155,8 @@ def _tables_of(files: DataFrame) -> list[Table]:
 
 def _forecast(folder: DropFolder, files: DataFrame, load: Load) -> JobResult:
     """Every record is compared with the warehouse as it is; orphans are counted but not taken out."""
-    accepted = read_records(folder, files).where("verdict = 'accepted'")
+    records = read_records(folder, files)
+    accepted = records.where("verdict = 'accepted'")
     incoming = {table: typed_rows(accepted, table, "table_name") for table in _tables_of(files)}
     parents = find_parents(incoming, load.warehouse.read)
 
@@ -169,5 +170,7 @@ def _forecast(folder: DropFolder, files: DataFrame, load: Load) -> JobResult:
     per_file = files.selectExpr("table_name", "1L AS files", *(f"0L AS {name}" for name in _FORECAST))
     lines = union_all([per_file, *concurrently(folder.spark, forecast_table, incoming)])
     counts = column_totals(lines, "files", *_FORECAST)
-    findings = counts["rule_rejected"] + counts["orphan_rows"]
-    return JobResult.finished("sync_dry_run", counts, table_totals(lines, list(counts)), findings)
+    report = table_totals(lines, list(counts))
+    counts["unreadable_files"] = records.where("verdict = 'error'").select("file_path").distinct().count()
+    findings = counts["rule_rejected"] + counts["orphan_rows"] + counts["unreadable_files"]
+    return JobResult.finished("sync_dry_run", counts, report, findings)

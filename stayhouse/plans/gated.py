@@ -16,7 +16,7 @@ from stayhouse.sources.drop_folder import DropFolder
 def sync_and_publish_if_clean(folder: DropFolder, load: Load) -> JobResult:
     """Sync strictly, with an alert for each held file, and publish the marts unless one was held or failed."""
     result = sync_folder(folder, replace(load, strict=True))
-    if result.status == "error":
+    if result.report is None:
         return result
     held = result.report.where(F.col("status").rlike("^(held|error)")).count()
     if not held:

@@ -44,8 +44,9 @@ def _file_findings(records: DataFrame, room_cap: int) -> DataFrame:
         total(F.when(F.col("repaired_columns") != "", rows)).alias("rows_repaired"),
         total(F.when(is_rejected(), rows)).alias("rows_rejected"),
     )
+    unreadable = tallies.where("verdict = 'error'").withColumn("message", F.lit("the file could not be read"))
     messages = (
-        count_findings(tallies, "file_path", weight=rows)
+        union_all([count_findings(tallies, "file_path", weight=rows), unreadable])
         .groupBy("file_path")
         .agg(F.array_sort(F.collect_list("message")).alias("found"))
     )

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 class JobResult:
     """The outcome of a job: totals for a scheduler and the full report as a DataFrame.
 
-    `status` is 'ok', 'warning' if the job finished with findings, or 'error' if it could not
-    start, in which case there is no report. `errors` says why, or words each finding.
+    `status` is 'ok', 'warning' if the job finished with findings, or 'error' if a part of it failed
+    or it could not start; in the last case there is no report. `errors` words each failure and finding.
     """
 
     job: str
