@@ -59,6 +59,7 @@ def awkward_tables(seed):
         for day in CALENDAR
     ]
     tables[schema.HOTELS] = [_row(chance, schema.HOTELS) | {"hotel_id": number} for number in range(-1, 24)]
+    tables[schema.HOTELS][2]["hotel_type"] = "Internal"
     kinds = [kind for kind in TEXTS["member_kind"] if kind != "segment" or seed % 2]
     tables[schema.MEMBERS] = [
         _row(chance, schema.MEMBERS) | {"member_kind": kind, "member_id": number}

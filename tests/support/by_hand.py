@@ -13,6 +13,8 @@ from tests.support.tables import read_rows
 
 COUNTS = ("rows_read", "rule_rejected", "orphan_rejected", "inserted", "skipped")
 
+csv.field_size_limit(2**30)
+
 
 @dataclass
 class Export:

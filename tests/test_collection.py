@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from stayhouse.collection.hotels import register
 from stayhouse.collection.offers import extract_offers
 from stayhouse.collection.snapshots import collect
 from stayhouse.loading.loader import Load
@@ -41,6 +42,13 @@ def test_new_hotels_get_default_attributes_and_a_rerun_adds_nothing(spark, wareh
     ]
 
 
+def test_registering_the_same_names_again_adds_nothing(spark, warehouse):
+    seen = frame(spark, SNAPSHOTS, [{"snapshot_id": "a", "competitor_hotel_name": "Zeta Inn"}])
+    runs = [tuples(register(warehouse, seen, load_id), "hotel_id") for load_id in ("first", "first", "second")]
+    assert runs == [[(1,)], [(1,)], []]
+    assert tuples(warehouse.read(HOTELS), "hotel_id", "hotel_name") == [(1, "Zeta Inn")]
+
+
 def test_a_later_fetch_under_the_same_page_number_gives_new_snapshots(spark, warehouse):
     first = _pages(spark, _card("Zeta Inn", 5))
     later = first.withColumn("fetched_at", F.expr("fetched_at + INTERVAL 1 DAY"))

@@ -6,9 +6,12 @@ from collections import Counter, defaultdict
 from stayhouse.collection.monitoring import dominant_names, market_coverage
 from stayhouse.defaults import CUTOVER
 from stayhouse.functions.snapshots import LISTING
+from stayhouse.loading.queries import approx_known_booking_screen
 from stayhouse.market.levels import QUANTILES
+from stayhouse.operators.bloom import might_contain
 from stayhouse.schema import BOOKINGS, SNAPSHOTS
-from tests.support.tables import answer_of, assert_rows, read_rows, tuples
+from stayhouse.storage.warehouse import Warehouse
+from tests.support.tables import answer_of, assert_rows, frame, read_rows, tuples, write_dataset
 
 
 @answer_of("approx_market_price_quantiles")
@@ -91,3 +94,13 @@ def test_booking_screen_passes_every_stored_id_and_few_others(answer, data_dir):
     passed = {key for (key,) in tuples(answer.where("maybe_stored"), "booking_id")}
     assert passed >= stored & set(batch)
     assert len(passed - stored) <= 0.01 * len(set(batch) - stored) + 5
+
+
+def test_the_saved_booking_filter_screens_a_later_batch(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(Warehouse, "temporary", lambda session: warehouse)
+    stored = [{"booking_id": "A", "export_date": CUTOVER.replace(year=2025)}]
+    approx_known_booking_screen(spark, write_dataset(tmp_path, {BOOKINGS: stored}))
+    screened = might_contain(
+        frame(spark, BOOKINGS, zip("AB")), "booking_id", warehouse.published("booking_id_filter"), "hit"
+    )
+    assert tuples(screened, "booking_id", "hit") == [("A", True), ("B", False)]
