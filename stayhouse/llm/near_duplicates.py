@@ -45,7 +45,7 @@ class NearDuplicateSettings:
 def find_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
     """Per document: `doc_id`, `class_id`, the least id that a chain of links leads to, and `kept` for that one.
 
-    Reads `doc_id` and `text`. Words are split at white space and compared in lower case. Similarity
+    Reads `doc_id` and `text`. Words are split at white space and compared ignoring case. Similarity
     is the probability Jaccard of weighted shingles, and every link is verified on the whole texts.
 
     Documents with equal shingles are represented by one of them. Pairs are never listed: a bucket is

@@ -16,7 +16,7 @@ SPLIT = WordSplitter(fold_case=True, punctuation="attach")
 
 
 def shingles(text, width=5):
-    words = text.lower().split()
+    words = text.casefold().split()
     counts = Counter(tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1)))
     return {shingle: 1 + math.log(count) for shingle, count in counts.items()}
 
