@@ -143,6 +143,7 @@ def read_records(
                       ELSE 'accepted' END"""
     extra_value = "IF(reason IS NULL, nullif(get(fields, int(array_position(names, name)) - 1), ''), NULL)"
     extra_names = f"array_except(names, concat({columns}, array('', 'export_date')))"
+    extras = f"map_from_entries(transform({extra_names}, name -> (name, {extra_value}))) AS extras"
     judged = checked.selectExpr(
         *files.columns,
         "place",
@@ -150,9 +151,9 @@ def read_records(
         "reason",
         "IF(reason IS NOT NULL, record, NULL) AS record",
         "IF(reason IS NULL, values, NULL) AS values",
-        f"map_from_entries(transform({extra_names}, name -> (name, {extra_value}))) AS extras",
+        *([extras] if with_extras else []),
     )
-    return _without_parts_of_failed_files(materialize(judged if with_extras else judged.drop("extras"), "records"))
+    return _without_parts_of_failed_files(materialize(judged, "records"))
 
 
 def _without_parts_of_failed_files(records: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stayhouse.operators.joins import lookup, matching_keys, union_all
 from stayhouse.schema import Table
-from stayhouse.session import no_rows
+from stayhouse.session import configured, no_rows
 from stayhouse.storage import paths
 from stayhouse.storage.compaction import CompactedCopy
 from stayhouse.storage.scratch import scratch_path
@@ -36,6 +36,7 @@ _NAME = r"\w+"
 _LOAD_NAME = r"[\w.-]+"
 _LEFT_OUT = "_notes/left_out"
 _HISTORY_LINEAGE = (f"0L AS {BATCH}", f"'' AS {LOAD_ID}")
+_SMALL_WRITES_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
 
 def new_load_id() -> str:
@@ -60,9 +61,16 @@ def _stored_values(table: Table, rows: DataFrame) -> dict[str, str]:
 
 
 def _write(table: Table, rows: DataFrame, folder: str, *outer: str) -> None:
-    """Rebalancing gives each date few files, and still splits a crowded one over many tasks."""
-    folders = [*outer, *_date_partition(table)]
-    (rows.hint("rebalance", *folders) if table.partitioned_by else rows).write.parquet(folder, "append", folders)
+    if table.partitioned_by:
+        _write_balanced(rows, folder, [*outer, table.partitioned_by])
+    else:
+        rows.write.parquet(folder, "append", list(outer))
+
+
+def _write_balanced(rows: DataFrame, folder: str, partitions: list[str]) -> None:
+    """Rebalancing gives each partition few files, and still splits a crowded one over many tasks."""
+    with configured(rows.sparkSession, _SMALL_WRITES_IN_PARALLEL):
+        rows.hint("rebalance", *partitions).write.parquet(folder, "append", partitions)
 
 
 def _with_lineage(table: Table) -> str:
@@ -172,7 +180,7 @@ class Warehouse:
         unstored = rows.select(*stored, load_id.alias(LOAD_ID)).where(~F.col(LOAD_ID).isin(self.loads(table)))
         self.create(table)
         with paths.temporary_folder(self.spark, self._staging) as staged:
-            _write(table, unstored.hint("rebalance", LOAD_ID), staged, LOAD_ID)
+            _write_balanced(unstored, staged, [LOAD_ID, *_date_partition(table)])
             for name in paths.partitions(self.spark, staged):
                 paths.move(self.spark, f"{staged}/{name}", self._load_folder(table, name.partition("=")[2]))
         self.spark.catalog.recoverPartitions(self._physical(table))
