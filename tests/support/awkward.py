@@ -135,6 +135,9 @@ def _files(chance):
     for folder in folders:
         for name, table in names:
             yield {"file_path": folder + name, "modified_at": chance.choice(times), "content": _content(chance, table)}
+    # Random revenue rows seldom pass all their rules and foreign keys, so one file has some that do.
+    sales = "room_revenue_id,rooms_sold,net_room_revenue\nN1,1,90\nN1,2,-5\nN2,0,7\nK1,1,100\n"
+    yield {"file_path": f"tidy/{schema.REVENUE.file_name}", "modified_at": times[3], "content": sales}
 
 
 def _saves(chance):
