@@ -13,7 +13,10 @@ from stayhouse.storage.scratch import materialize, scratch_path, scratch_scope
 
 NO_ID = 2**63 - 1
 
-_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Tasks work through a megabyte of text at a time, so larger batches from the JVM would only take up memory.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+_STEP_SETTINGS = {**SMALL_BATCHES, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,14 +25,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write a step's result to the shared folder, and free the shuffle files that led to it."""
-    with configured(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
+    with configured(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows, label)
 
 
 def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
     """`store` what `compute` returns, and give back the space of all the steps that it stored on the way."""
     path = scratch_path(spark, label)
-    with scratch_scope(spark), configured(spark, _RELEASE_SHUFFLE_FILES):
+    with scratch_scope(spark), configured(spark, _STEP_SETTINGS):
         rows = compute()
         rows.write.parquet(path)
     return spark.read.load(path, "parquet", rows.schema)

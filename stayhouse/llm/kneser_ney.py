@@ -29,7 +29,7 @@ SCORING_PASSES = 2
 # The discounts for counts of 0, 1, 2 and more where the text is too scant to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-_WORD_COUNT_BYTES = 2**23
+_WORD_COUNT_BYTES = 2**22
 _REQUESTS_PER_SHARD_TOKEN = 4
 _DOCUMENTS_PER_TASK = 2**18
 # Log probabilities are added as whole numbers of this unit, so that their order doesn't matter.
@@ -177,10 +177,11 @@ class _Order:
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
         runs = run_offsets(keys >> WORD_BITS)
-        totals, taken = np.add.reduceat(counts, runs[:-1]), discounts[np.minimum(counts, 3)]
+        totals, taken = np.add.reduceat(counts, runs[:-1]), discounts.take(counts, mode="clip")
         self._keys, self._contexts = keys, keys[runs[:-1]] >> WORD_BITS
-        self._discounted = (counts - taken) / np.repeat(totals, np.diff(runs))
         self._left_over = np.add.reduceat(taken, runs[:-1]) / totals
+        self._discounted = np.subtract(counts, taken, out=taken)
+        self._discounted /= np.repeat(totals, np.diff(runs))
 
     def interpolate(self, keys: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last word; an unseen context leaves it all to the lower order."""
@@ -282,7 +283,7 @@ def _partial_sums(texts: DataFrame, model: KneserNeyModel, copies: np.ndarray, b
         waiting, size = [], 0
         for rows in answers(ngrams.opened(batches)):
             waiting.append(rows)
-            if (size := size + len(rows)) >= ngrams.BLOCK_TOKENS:
+            if (size := size + len(rows)) >= _DOCUMENTS_PER_TASK:
                 yield from packets_of(waiting)
                 waiting, size = [], 0
         if waiting:

@@ -23,7 +23,7 @@ WORD_BITS = 16
 WORD_MASK = 2**WORD_BITS - 1
 UNKNOWN, BOUNDARY = 0, 1
 MAX_WORDS = 2**WORD_BITS - 2
-BLOCK_TOKENS = 2**21
+BLOCK_TOKENS = 2**20
 
 PACKET = "shard int, size int, keys binary, values binary"
 
