@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from stayhouse.llm import queries
-from stayhouse.llm.corpus import one_per_id, read_corpus_table, store, store_only_result, without
+from stayhouse.llm.corpus import SMALL_BATCHES, one_per_id, read_corpus_table, store, store_only_result, without
 from stayhouse.llm.decontamination import find_contamination
 from stayhouse.llm.exact_duplicates import find_exact_duplicates
 from stayhouse.llm.near_duplicates import find_near_duplicates
@@ -50,7 +50,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with digests of them and of the bytes that they decode to."""
+    """Each document's token ids, with digests of them and of the bytes that they decode to.
+
+    The encoding runs when the caller writes the result, so the session is left with small Arrow batches.
+    """
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, value)
     return queries.encoded_with_digests(one_per_id(docs))
 
 
