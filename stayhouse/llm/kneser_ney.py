@@ -5,6 +5,7 @@ See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language M
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 from stayhouse.llm import ngrams
 from stayhouse.llm.batches import by_bytes, offsets_of, run_offsets
 from stayhouse.llm.corpus import store
-from stayhouse.llm.ngrams import BOUNDARY, PACKET, UNKNOWN, WORD_BITS, WORD_MASK, Vocabulary
+from stayhouse.llm.ngrams import PACKET, UNKNOWN, WORD_BITS, WORD_MASK, Vocabulary
 from stayhouse.llm.words import mix
 from stayhouse.operators.joins import union_all
 
+log = logging.getLogger(__name__)
+
 SHARD_TOKENS = 2**20
 SCORING_PASSES = 2
 
@@ -55,7 +58,9 @@ class KneserNeyModel:
 def train(texts: DataFrame, max_words: int = ngrams.MAX_WORDS, shard_tokens: int = SHARD_TOKENS) -> KneserNeyModel:
     """Count all trigrams of a table of `doc_id` and `text`, neither of them null.
 
-    The `max_words` most frequent words that occur twice or more are known; all others are one word.
+    Every word that occurs twice or more is known. The others are one word, from which the model learns
+    where unseen words turn up. Tasks hold the vocabulary, so it is bounded by `max_words`, two million by
+    default; if there are more, a word must occur more often to be known, and a warning says how often.
     """
     if not 0 <= max_words <= ngrams.MAX_WORDS:
         raise ValueError(f"The vocabulary holds up to {ngrams.MAX_WORDS} words")
@@ -76,13 +81,13 @@ def train(texts: DataFrame, max_words: int = ngrams.MAX_WORDS, shard_tokens: int
     trigrams = store(_summed_per_shard(texts.mapInArrow(count_trigrams, PACKET)), "trigrams")
     bigrams = store(_summed_per_shard(trigrams.mapInArrow(count_continuations, PACKET)), "bigrams")
 
-    statistics = np.zeros((4, max(len(vocabulary.counts), 6)), np.int64)
+    statistics = np.zeros((4, max(len(vocabulary), 6)), np.int64)
     packets = _labelled(trigrams, _TRIGRAMS).union(_labelled(bigrams, _BIGRAMS))
     partial = packets.mapInArrow(_statistics, "order bigint, key bigint, n bigint")
     orders, keys, sums = (column.to_numpy() for column in partial.groupBy("order", "key").sum("n").toArrow().columns)
     statistics[orders, keys] = sums
     discounts = {order: estimate_discounts(statistics[order, 1:5]) for order in (_BIGRAMS, _TRIGRAMS)}
-    unigram = _unigram_probabilities(statistics[1, : len(vocabulary.counts)])
+    unigram = _unigram_probabilities(statistics[1, : len(vocabulary)])
     return KneserNeyModel(vocabulary, trigrams, bigrams, unigram, discounts, shard_tokens)
 
 
@@ -106,7 +111,7 @@ def log_perplexities(texts: DataFrame, model: KneserNeyModel, passes: int = SCOR
     An unknown word gets the share of the unknown words' probability that one training token has.
     """
     documents = texts.count() / passes
-    copies = _copies_per_shard(model, documents / max(1, model.vocabulary.counts[BOUNDARY]))
+    copies = _copies_per_shard(model, documents / max(1, model.vocabulary.documents))
     buckets = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(documents / _DOCUMENTS_PER_TASK))
     parts = (texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == number) for number in range(passes))
     return union_all(store(_per_document(_partial_sums(part, model, copies, buckets)), "scores") for part in parts)
@@ -122,10 +127,16 @@ def _vocabulary(texts: DataFrame, max_words: int, shard_tokens: int) -> Vocabula
 
     partial = texts.select("text").mapInArrow(count_words, "word bigint, n bigint")
     words = store(partial.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    known = words.where("n > 1").orderBy(F.desc("n"), "word").limit(max_words).toArrow()
+    # Among t tokens there are fewer than √(2t) different frequencies.
+    spectrum = words.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    frequencies, sizes = (column.to_numpy() for column in spectrum.columns)
+    too_rare = int(frequencies[sizes.cumsum() > max_words].max(initial=1))
+    if too_rare > 1:
+        log.warning("To stay within %d words, those that occur up to %d times are unknown", max_words, too_rare)
+    known = words.where(F.col("n") > too_rare).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     hashes, counts = (known[name].to_numpy() for name in ("word", "n"))
-    tokens = words.agg(F.sum("n")).first()[0] or 0
-    return Vocabulary(hashes.view(np.uint64), np.append([tokens - counts.sum(), texts.count()], counts), shard_tokens)
+    unknown_tokens = frequencies @ sizes - counts.sum()
+    return Vocabulary(hashes.view(np.uint64), np.append([unknown_tokens, texts.count()], counts), shard_tokens)
 
 
 def _labelled(packets: DataFrame, kind: int) -> DataFrame:
@@ -230,12 +241,10 @@ def _requests(texts: DataFrame, vocabulary: Vocabulary, copies: np.ndarray) -> D
     first_tasks = offsets_of(copies)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, block, sizes in vocabulary.blocks(batches):
-            entries = block.view(np.uint64)
-            entries <<= WORD_BITS
-            entries |= np.repeat(np.arange(len(doc_ids), dtype=np.uint16), sizes)
-            entries.sort()
-            keys, rows, salts = (entries >> WORD_BITS).view(np.int64), entries.astype(np.uint16), _salts(doc_ids)
+        for doc_ids, keys, sizes in vocabulary.blocks(batches):
+            rows = np.repeat(np.arange(len(doc_ids), dtype=np.uint16), sizes)[np.argsort(keys, kind="stable")]
+            keys.sort()
+            salts = _salts(doc_ids)
             for shard, in_shard in ngrams.by_shard(vocabulary.shards_of(keys)):
                 for copy, in_copy in ngrams.by_shard((salts % copies[shard])[rows[in_shard]]):
                     part = in_shard[in_copy]
@@ -254,7 +263,7 @@ def _salts(doc_ids: np.ndarray) -> np.ndarray:
 def _partial_sums(texts: DataFrame, model: KneserNeyModel, copies: np.ndarray, buckets: int) -> DataFrame:
     """Packets of the ids of bucket b, with their tokens under shard 2b and their cost under shard 2b + 1."""
     unigram, discounts = model.unigram, model.discounts
-    unknown_cost = math.log(max(1, model.vocabulary.counts[UNKNOWN]))
+    unknown_cost = math.log(max(1, model.vocabulary.unknown_tokens))
 
     def answers(rows: Iterable[dict]) -> Iterator[np.ndarray]:
         """Rows of id, tokens and cost for each request. A shard's counts come first, and its requests stream past."""

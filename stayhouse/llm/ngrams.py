@@ -3,7 +3,7 @@
 A row per n-gram would be many times larger than the text. So a task sorts the n-grams of a block of
 documents, and sends each shard a single row that holds its share as compressed columns.
 
-The trigram (u, v, w) has the key v·2³² + u·2¹⁶ + w, and the bigram (v, w) the key v·2¹⁶ + w. In key
+The trigram (u, v, w) has the key v·2⁴² + u·2²¹ + w, and the bigram (v, w) the key v·2²¹ + w. In key
 order, the n-grams of each context lie together.
 """
 
@@ -19,7 +19,7 @@ import pyarrow as pa
 from stayhouse.llm.batches import by_bytes, offsets_of, ranges, run_offsets
 from stayhouse.llm.words import WordSplitter
 
-WORD_BITS = 16
+WORD_BITS = 21
 WORD_MASK = 2**WORD_BITS - 1
 UNKNOWN, BOUNDARY = 0, 1
 MAX_WORDS = 2**WORD_BITS - 2
@@ -43,11 +43,14 @@ class Vocabulary:
     """
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, shard_tokens: int):
-        self.hashes, self.counts = hashes, counts
-        self.homes = offsets_of(counts)[:-1] // shard_tokens
-        self.spreads = np.maximum(1, counts // shard_tokens)
+        self.hashes, self.unknown_tokens, self.documents = hashes, counts[UNKNOWN], counts[BOUNDARY]
+        self.homes = (offsets_of(counts)[:-1] // shard_tokens).astype(np.int32)
+        self.spreads = np.maximum(1, counts // shard_tokens).astype(np.int32)
         self._split = splitter()
 
+    def __len__(self) -> int:
+        return len(self.homes)
+
     @cached_property
     def _numbers(self) -> pd.Index:
         return pd.Index(self.hashes)
@@ -117,12 +120,24 @@ def unpack(packed: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i8").ravel()
 
 
+def steps_between(keys: np.ndarray) -> np.ndarray:
+    """The differences of sorted keys. In a new context the last word counts from 0, as frequent words are small."""
+    before = np.append(0, keys)[:-1]
+    return keys - np.where(keys >> WORD_BITS == before >> WORD_BITS, before, before & ~WORD_MASK)
+
+
+def keys_after(steps: np.ndarray) -> np.ndarray:
+    words, contexts = steps & WORD_MASK, steps & ~WORD_MASK
+    climbed = words.cumsum()
+    return contexts.cumsum() + climbed - np.maximum.accumulate((climbed - words) * (contexts != 0))
+
+
 def packet(shard: int, keys: np.ndarray, values: np.ndarray, **more: pa.Array) -> pa.RecordBatch:
     """One row of `PACKET` for sorted keys, which are stored as differences, and a value for each."""
     columns = {
         "shard": pa.array([shard], pa.int32()),
         "size": pa.array([len(keys)], pa.int32()),
-        "keys": [pack(np.diff(keys, prepend=0))],
+        "keys": [pack(steps_between(keys))],
         "values": [pack(values)],
     }
     return pa.record_batch(columns | more)
@@ -133,5 +148,5 @@ def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for index in range(len(batch)):
             [row] = batch.slice(index, 1).to_pylist()
-            differences, values = (unpack(row[name], row["size"]) for name in ("keys", "values"))
-            yield row | {"keys": differences.cumsum(), "values": values}
+            steps, values = (unpack(row[name], row["size"]) for name in ("keys", "values"))
+            yield row | {"keys": keys_after(steps), "values": values}

@@ -2,10 +2,13 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from stayhouse.llm import kneser_ney
+from stayhouse.llm import kneser_ney, ngrams
 from stayhouse.llm.quality import QualitySettings, classify_quality
 from tests.llm.support import by_id, documents, prose
 
@@ -70,6 +73,32 @@ def test_sharded_scores_are_those_of_the_textbook_model(spark):
     assert [found[number].log_perplexity for number in range(len(texts))] == pytest.approx(expected, abs=1e-6)
 
 
+def test_rare_words_of_a_large_vocabulary_are_told_apart(spark):
+    training = [" ".join(f"w{start + place}" for place in range(100)) for start in range(0, 150_000, 100)]
+    model = kneser_ney.train(documents(spark, enumerate(training * 2)).select("doc_id", "text"))
+    assert (len(model.vocabulary), model.vocabulary.unknown_tokens) == (150_002, 0)
+
+    backwards = [" ".join(reversed(text.split())) for text in training]
+    found = by_id(kneser_ney.log_perplexities(documents(spark, enumerate(training + backwards)), model, passes=1))
+    scores = [found[number].log_perplexity for number in range(3000)]
+    assert len(set(scores[:1500])) == len(set(scores[1500:])) == 1
+    assert scores[0] < 1 and scores[-1] > math.log(150_000)
+
+
+def test_a_full_vocabulary_treats_equally_rare_words_alike_and_warns(spark, caplog):
+    texts = documents(spark, [(1, "a a a b b b c c d d e")]).select("doc_id", "text")
+    vocabulary = kneser_ney.train(texts, max_words=3).vocabulary
+    assert (len(vocabulary.hashes), vocabulary.unknown_tokens) == (2, 5)
+    assert "up to 2 times" in caplog.text
+
+
+@given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 2**23)))
+def test_any_sorted_keys_survive_a_packet(numbers):
+    keys = np.array(sorted(numbers), np.int64)
+    [row] = ngrams.opened([ngrams.packet(0, keys, keys[::-1])])
+    assert row["keys"].tolist() == row["values"][::-1].tolist() == sorted(numbers)
+
+
 def test_scant_counts_fall_back_on_fixed_discounts():
     assert kneser_ney.estimate_discounts([100, 50, 20, 10]).tolist() == pytest.approx([0, 0.5, 1.4, 2])
     for counts_of_counts in ([5, 0, 1, 1], [100, 1, 100, 1]):
