@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from stayhouse.llm.corpus import identified, restored_id, store
 from stayhouse.llm.groups import group_totals, join_totals
-from stayhouse.operators.joins import lookup
 
 BOILERPLATE_RATIO = 0.1
 MIN_PAGES = 3
@@ -57,10 +56,7 @@ def drop_boilerplate_lines(pages: DataFrame, ratio: float = BOILERPLATE_RATIO, m
     hosted = split.where("host IS NOT NULL")
     occurrences = store(_occurrences(hosted), "line-hashes")
 
-    counts = group_totals(occurrences, ["host", "line"], F.count_if("first_on_page").alias("pages"))
-    hosts = hosted.groupBy("host").agg(F.count("*").alias("host_pages"))
-    shares = lookup(counts.where(F.col("pages") >= min_pages), hosts, ["host"], "inner")
-    boilerplate = shares.where(F.col("pages") / F.col("host_pages") > ratio)
+    boilerplate = line_shares(hosted, occurrences, min_pages).where(F.col("share") > ratio)
     verdicts = join_totals(occurrences, boilerplate, ["host", "line"]).groupBy("doc_id").agg(
         F.collect_list("position").alias("dropped")
     )
@@ -79,6 +75,19 @@ def drop_boilerplate_lines(pages: DataFrame, ratio: float = BOILERPLATE_RATIO, m
     )
 
 
+def line_shares(pages: DataFrame, occurrences: DataFrame, min_pages: int) -> DataFrame:
+    """The `share` of its `host`'s pages that have each `line`, if at least `min_pages` do, as `group_totals`.
+
+    A line meets its host's total under the salt of one of its pages, so a hot host's lines stay spread.
+    """
+    any_page = F.min_by("doc_id", F.xxhash64("doc_id", "line")).alias("doc_id")
+    lines = group_totals(occurrences, ["host", "line"], F.count_if("first_on_page").alias("pages"), any_page)
+    hosts = group_totals(pages, ["host"], F.count("*").alias("host_pages"))
+    return join_totals(lines.where(F.col("pages") >= min_pages), hosts, ["host"]).selectExpr(
+        "* EXCEPT (doc_id, pages, host_pages)", "pages / host_pages AS share"
+    )
+
+
 def _occurrences(pages: DataFrame) -> DataFrame:
     """The hash and position of each line that isn't blank; sorting a page's hashes shows its repeats."""
 

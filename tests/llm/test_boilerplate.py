@@ -4,7 +4,8 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from stayhouse.llm.boilerplate import drop_boilerplate_lines, host_of, visible_text
+from stayhouse.llm.boilerplate import drop_boilerplate_lines, host_of, line_shares, visible_text
+from stayhouse.session import configured
 from tests.llm.support import by_id, documents
 from tests.support.tables import tuples
 
@@ -55,6 +56,17 @@ def test_a_line_counts_once_per_page_and_must_exceed_the_ratio(spark):
     ]
 
 
+def test_the_lines_of_a_hot_host_stay_spread_without_help_from_the_optimizer(spark):
+    pages = spark.range(400).selectExpr("id AS doc_id", "'hot' AS host")
+    occurrences = spark.range(8000).selectExpr(
+        "id % 400 AS doc_id", "'hot' AS host", "id div 4 AS line", "true AS first_on_page"
+    )
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shares = line_shares(pages, occurrences, 3).withColumn("task", F.spark_partition_id()).collect()
+    assert [row.share for row in shares] == [0.01] * 2000
+    assert max(Counter(row.task for row in shares).values()) < 2000 / 3
+
+
 def test_an_empty_table(spark):
     assert drop_boilerplate_lines(documents(spark, [], host=pa.string())).collect() == []
 
