@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayhouse.llm.corpus import store
@@ -57,15 +57,16 @@ def build_trees(spark: SparkSession, replicas: Mapping[str, str], block_bytes: i
 
 
 def locate_corruption(trees: MerkleTrees) -> DataFrame:
-    """One row for each replica and record offset at which the replica differs from what is expected.
+    """One row for each replica and record in which the replica differs from what is expected.
 
-    Expected is what most replicas hold there, and in a tie what the first named of them holds. The
-    `finding` is `altered`, `missing` or `unexpected`; with it come `archive`, `offset`, the record's
-    `record_id` and `url`, and the `expected_` and `found_` `length` and `sha256`.
+    Expected at an offset is what most replicas hold there, and in a tie what the first named of them
+    holds. The `finding` is `altered`, `missing`, `unexpected` or `moved`; with it come `archive`, `offset`,
+    the record's `record_id` and `url`, its `expected_` and `found_` `length` and `sha256`, and `found_offset`.
 
     If the roots agree, nothing below them is read. Otherwise only the children of nodes that differ are
     compared, level by level. An empty or absent file lacks all its records. Bytes that were inserted or
-    lost shift all later records of their file, which are then missing and unexpected.
+    lost shift all later records of their file; these are intact, so they count as `moved`, which leaves
+    the other findings to show the damage itself. Repeated records are paired in the order of their offsets.
     """
     roots_agree = len(set(trees.roots().values())) == 1
     nodes = trees.levels[1].limit(0) if roots_agree else trees.levels[1]
@@ -73,7 +74,7 @@ def locate_corruption(trees: MerkleTrees) -> DataFrame:
     for depth in range(1, len(PATH)):
         differing = nodes.groupBy(*PATH[:depth]).agg(differs).where("differs")
         nodes = trees.levels[depth + 1].join(differing, list(PATH[:depth]), "left_semi")
-    return _findings(nodes, trees.replicas)
+    return _findings(store(_differences(nodes, trees.replicas), "differences"))
 
 
 def audit_replicas(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
@@ -84,7 +85,8 @@ def audit_replicas(spark: SparkSession, replicas: Mapping[str, str]) -> DataFram
     return locate_corruption(build_trees(spark, replicas))
 
 
-def _findings(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
+def _differences(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
+    """The `expected` and the `found` record, or null, at each offset where a replica is outvoted."""
     copies = F.map_from_entries(F.collect_list(F.struct("replica", F.struct("digest", "length", "record_id", "url"))))
     held = F.transform(
         F.lit(list(replicas)), lambda name: F.struct(name.alias("replica"), F.col("copies")[name].alias("found"))
@@ -97,16 +99,40 @@ def _findings(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
         .withColumn("expected", F.expr(f"held[array_position({votes}, array_max({votes})) - 1].found"))
         .selectExpr("archive", "offset", "expected", "inline(held)")
         .where("NOT found.digest <=> expected.digest")
+    )
+
+
+def _findings(differences: DataFrame) -> DataFrame:
+    """Pair the expected and the found records of each file by their hashes, and the rest by their offsets."""
+    content = ["replica", "archive", "digest"]
+
+    def records(side: str) -> DataFrame:
+        turn = F.row_number().over(Window.partitionBy(*content).orderBy("offset")).alias("turn")
+        present = differences.where(F.col(side).isNotNull()).withColumn("digest", F.col(side)["digest"])
+        return present.select(*content, turn, side, F.col("offset").alias(f"{side}_offset"))
+
+    damage = "IF(found IS NULL, 'missing', IF(expected IS NULL, 'unexpected', 'altered'))"
+    return (
+        records("expected")
+        .join(records("found"), [*content, "turn"], "full")
+        .groupBy(
+            "replica",
+            "archive",
+            F.expr("coalesce(expected_offset, found_offset) AS offset"),
+            F.expr("expected IS NOT NULL AND found IS NOT NULL AS moved"),
+        )
+        .agg(*(F.max(name).alias(name) for name in ("expected", "found", "found_offset")))
         .selectExpr(
             "replica",
             "archive",
             "offset",
-            "IF(found IS NULL, 'missing', IF(expected IS NULL, 'unexpected', 'altered')) AS finding",
+            f"IF(moved, 'moved', {damage}) AS finding",
             "coalesce(expected.record_id, found.record_id) AS record_id",
             "coalesce(expected.url, found.url) AS url",
             "expected.length AS expected_length",
             "found.length AS found_length",
             "lower(hex(expected.digest)) AS expected_sha256",
             "lower(hex(found.digest)) AS found_sha256",
+            "found_offset",
         )
     )

@@ -115,6 +115,25 @@ def test_the_minority_is_blamed_for_each_kind_of_damage(spark, tmp_path):
     ]
 
 
+def test_records_that_only_shifted_are_told_from_the_damage(spark, tmp_path):
+    whole, first, second = b"".join(RECORDS), *RECORDS[:2]
+    cut = OFFSETS[37] + 100
+    replicas = {
+        "first": {"a.warc": whole, "b.warc": second + first * 3},
+        "second": {"a.warc": whole[:cut] + whole[cut + 5 :], "b.warc": first * 2},
+    }
+    findings = audit_replicas(spark, replicas_of(tmp_path, replicas))
+    assert tuples(findings, "archive", "offset", "finding", "record_id", "found_offset") == [
+        ("a.warc", OFFSETS[37], "altered", "r37", OFFSETS[37]),
+        ("a.warc", OFFSETS[38], "moved", "r38", OFFSETS[38] - 5),
+        ("a.warc", OFFSETS[39], "moved", "r39", OFFSETS[39] - 5),
+        ("b.warc", 0, "missing", "r1", None),
+        ("b.warc", len(second), "moved", "r0", 0),
+        ("b.warc", len(second + first), "moved", "r0", len(first)),
+        ("b.warc", len(second + first * 2), "missing", "r0", None),
+    ]
+
+
 def test_branches_that_agree_are_not_entered(spark, tmp_path):
     whole = b"".join(RECORDS)
     files = {"first": {"a.warc": whole}, "second": {"a.warc": flipped(whole, 100)}, "third": {"a.warc": whole}}
