@@ -37,6 +37,21 @@ class _Search:
         return self.low if 2 * self.wanted >= self.weight else self.low - 1
 
 
+@dataclass(frozen=True)
+class _Tree:
+    """How a `point` is scaled to the grid, and for each level how its node leads to a child."""
+
+    on_grid: Column
+    descents: Sequence[Column]
+
+    def place(self, points: DataFrame) -> DataFrame:
+        """Replace each row's `point` with the `shard` that it falls into."""
+        points = points.withColumns({"point": self.on_grid, "shard": F.lit(0)})
+        for child in self.descents:
+            points = points.withColumn("shard", child)
+        return points.drop("point")
+
+
 def assign_shards(
     docs: DataFrame,
     dimensions: Sequence[str],
@@ -54,41 +69,66 @@ def assign_shards(
     Texts are read once, and only a few numbers per node are ever collected.
 
     Numbers and times keep their order, with null, NaN and infinity at the low end. Other values are
-    ordered by hash, null being one more value. Ties are cut by a hash of the id, so a value that most
-    rows share spreads over many shards. Repeated rows share a shard and get a slot each; slots follow
-    the id, null first. A null text is empty. With too few rows some shards stay empty.
+    ordered by hash, null being one more value. Ties are cut by a hash of id and text, so a value or an
+    id that most rows share spreads over many shards. Repeated rows weigh as one large row: they share a
+    shard and get a slot each. Slots follow the id, null first. A null text is empty. With too few rows
+    some shards stay empty.
     """
+    _check_request(dimensions, target_bytes, shards)
+    aliases = {name: f"carried_{index}" for index, name in enumerate(carry)}
+    rows = store(_points(docs, dimensions, *(F.col(name).alias(alias) for name, alias in aliases.items())), "points")
+    tree = _grow_tree(rows, len(dimensions), target_bytes, shards)
+
+    numbered = number_rows(tree.place(rows), ["doc_id", "size", "tie"], "slot", ["shard"])
+    carried = {name: F.col(alias) for name, alias in aliases.items()}
+    results = {"doc_id": F.col("doc_id"), "size": F.col("size"), "shard": F.col("shard"), "slot": F.col("slot") - 1}
+    return numbered.select(*(column.alias(name) for name, column in (results | carried | results).items()))
+
+
+def write_shards(docs: DataFrame, dimensions: Sequence[str], folder: str, target_bytes: int = TARGET_BYTES) -> None:
+    """Write all rows as Parquet into a new `folder`, under `shard=<n>` for the shard of `assign_shards`.
+
+    The tree is grown on sizes and metadata alone and then applied during a second scan, so texts cross
+    a single shuffle and no join. All columns are kept but one named `shard`. Rows lie in no particular
+    order within a shard, and an empty table gives a folder without shards.
+    """
+    _check_request(dimensions, target_bytes, None)
+    tree = _grow_tree(store(_points(docs, dimensions), "points"), len(dimensions), target_bytes, None)
+    placed = tree.place(_points(docs, dimensions, F.struct("*").dropFields("shard").alias("doc")))
+    placed.select("doc.*", "shard").hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
+
+
+def _check_request(dimensions: Sequence[str], target_bytes: int, shards: int | None) -> None:
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("Sharding needs a dimension, and a positive target size or number of shards")
-    rows = store(
-        docs.select(
-            "doc_id",
-            (F.octet_length(whole_text()).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
-            F.array(*(_position(docs, name) for name in dimensions)).alias("point"),
-            *(F.col(name).alias(f"carried_{index}") for index, name in enumerate(carry)),
-        ),
-        "points",
+
+
+def _points(docs: DataFrame, dimensions: Sequence[str], *more: Column) -> DataFrame:
+    return docs.select(
+        "doc_id",
+        (F.octet_length(whole_text()).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.array(*(_position(docs, name) for name in dimensions)).alias("point"),
+        F.shiftrightunsigned(F.xxhash64("doc_id", whole_text()), 64 - _TIE_BITS).alias("tie"),
+        *more,
     )
-    whole = rows.agg(*_extent(len(dimensions))).first()
-    shards = shards or max(1, math.ceil((whole.weight or 0) / target_bytes))
+
+
+def _grow_tree(points: DataFrame, dimensions: int, target_bytes: int, shards: int | None) -> _Tree:
+    whole = points.agg(*_extent(dimensions)).first()
     on_grid = F.array(*(_on_grid(F.col("point")[d], *ends) for d, ends in enumerate(zip(whole.lows, whole.highs))))
-    points = rows = rows.withColumns({"point": on_grid, "shard": F.lit(0)})
+    points, descents = points.withColumns({"point": on_grid, "shard": F.lit(0)}), []
 
     # A node goes by the number of its first leaf.
-    leaves = {0: shards}
+    leaves = {0: shards or max(1, math.ceil((whole.weight or 0) / target_bytes))}
     while leaves := {node: count for node, count in leaves.items() if count > 1}:
-        points = store(points.select("doc_id", "size", "point", "shard"), "tree-level")
-        cuts = _find_cuts(points, leaves, len(dimensions))
+        points = store(points.select("size", "point", "tie", "shard"), "tree-level")
+        cuts = _find_cuts(points, leaves, dimensions)
         goes_right = _key(cuts) > _per_node({node: cut.last_left_key for node, cut in cuts.items()})
         left = {node: leaves[node] // 2 for node in cuts}
-        child = F.col("shard") + F.when(goes_right, _per_node(left)).otherwise(0).cast("int")
-        points, rows = points.withColumn("shard", child), rows.withColumn("shard", child)
+        descents.append(F.col("shard") + F.when(goes_right, _per_node(left)).otherwise(0).cast("int"))
+        points = points.withColumn("shard", descents[-1])
         leaves = left | {node + count: leaves[node] - count for node, count in left.items()}
-
-    numbered = number_rows(rows.drop("point"), ["doc_id", "size"], "slot", ["shard"])
-    carried = {name: F.col(f"carried_{index}") for index, name in enumerate(carry)}
-    results = {"doc_id": F.col("doc_id"), "size": F.col("size"), "shard": F.col("shard"), "slot": F.col("slot") - 1}
-    return numbered.select(*(column.alias(name) for name, column in (results | carried | results).items()))
+    return _Tree(on_grid, descents)
 
 
 def _position(docs: DataFrame, name: str) -> Column:
@@ -122,10 +162,9 @@ def _per_node(values: Mapping[int, int]) -> Column:
 
 
 def _key(searches: Mapping[int, _Search]) -> Column:
-    """A row's place along the dimension that its node is cut in, ties decided by its id."""
+    """A row's place along the dimension that its node is cut in, ties decided by its hash."""
     dimension = _per_node({node: search.dimension for node, search in searches.items()}).cast("int")
-    tie = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _TIE_BITS)
-    return F.shiftleft(F.get("point", dimension), _TIE_BITS) + tie
+    return F.shiftleft(F.get("point", dimension), _TIE_BITS) + F.col("tie")
 
 
 def _find_cuts(points: DataFrame, leaves: Mapping[int, int], dimensions: int) -> dict[int, _Search]:

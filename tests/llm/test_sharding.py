@@ -6,8 +6,9 @@ from datetime import date
 import pyarrow as pa
 import pytest
 
-from stayhouse.llm.sharding import assign_shards
+from stayhouse.llm.sharding import assign_shards, write_shards
 from tests.llm.support import documents
+from tests.support.tables import tuples
 
 
 def leaves_by_sorting(points, shards):
@@ -55,6 +56,25 @@ def test_odd_rows_and_a_hot_value_are_spread_evenly(spark):
         assert [sum(row.doc_id == repeated for row in shard) for shard in shards.values()].count(2) == 1
 
 
+def test_different_texts_without_an_id_are_spread_evenly(spark):
+    docs = documents(spark, [(None, f"{number:04}", "hot") for number in range(300)], source=pa.string())
+    assert [len(rows) for rows in rows_by_shard(assign_shards(docs, ["source"], shards=2)).values()] == [150, 150]
+
+
+def test_written_shards_hold_the_rows_that_are_assigned_to_them(spark, tmp_path):
+    rows = [(number, "x" * number, number % 7) for number in range(100)] + [(None, None, None)] * 2
+    docs, folder = documents(spark, rows, year=pa.int32()), str(tmp_path / "shards")
+    write_shards(docs, ["year"], folder, target_bytes=2500)
+    written = spark.read.parquet(folder)
+    assigned = assign_shards(docs, ["year"], target_bytes=2500, carry=["text"])
+    assert sorted(written.columns) == sorted(docs.columns)
+    assert tuples(written, "shard", "doc_id", "text") == tuples(assigned, "shard", "doc_id", "text")
+    assert tuples(written.select("shard").distinct()) == [(0,), (1,), (2,)]
+
+    write_shards(docs.limit(0), ["year"], str(tmp_path / "none"))
+    assert list((tmp_path / "none").glob("shard=*")) == []
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "long " * 400_000)]], ids=["empty", "one-long-text"])
 def test_too_few_rows_leave_shards_empty(spark, rows):
     placed = assign_shards(documents(spark, rows), ["doc_id"], shards=3).collect()
