@@ -1,6 +1,8 @@
 """Streaming jobs end the same way whatever the order of arrival and wherever they crash."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -160,6 +162,32 @@ def test_the_watcher_waits_for_quiet_files_and_picks_up_changed_ones(spark, drop
     assert tuples(warehouse.read(LEDGER), "inserted", "skipped") == [(1, 0), (1, 1)]
 
 
+def test_the_endless_watcher_loads_what_arrives_until_its_stream_is_stopped(spark, drop, warehouse):
+    watcher = ingest.FolderWatcher(drop({"dim_date.csv": "date_key\n1\n"}), warehouse)
+
+    def progress():
+        return [report for query in spark.streams.active for report in query.recentProgress]
+
+    def await_trigger(number):
+        deadline = time.monotonic() + 120
+        while not any(done.batchId == number and done.numInputRows for done in progress()):
+            assert not watching.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(watcher.keep_watching, every_seconds=1)
+        try:
+            await_trigger(0)
+            drop({"later/dim_date.csv": "date_key\n1\n2\n"})
+            await_trigger(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+            watching.result()
+    assert tuples(warehouse.read(schema.DATES), "date_key") == [(1,), (2,)]
+    assert tuples(warehouse.read(LEDGER), "inserted", "skipped") == [(1, 0), (1, 1)]
+
+
 def test_a_backlog_takes_several_triggers_in_order_and_an_idle_look_takes_none(drop, warehouse):
     files = {"z/dim_date.csv": "date_key\n1\n", "_hidden/dim_date.csv": "", ".a/dim_date.csv": "date_key\n1\n2\n"}
     watcher = ingest.FolderWatcher(drop(files), warehouse, files_per_trigger=2)
