@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayhouse.operators.joins import lookup, sift
 from stayhouse.session import configured
+from stayhouse.storage.paths import temporary_folder
 from stayhouse.storage.scratch import materialize, scratch_path, scratch_scope
 
 NO_ID = 2**63 - 1
@@ -38,6 +40,16 @@ def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame], lab
     return spark.read.load(path, "parquet", rows.schema)
 
 
+@contextmanager
+def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`store` rows for the length of a `with` block; what the block itself stores stays."""
+    spark = rows.sparkSession
+    with temporary_folder(spark, scratch_path(spark, label)) as folder:
+        with configured(spark, _STEP_SETTINGS):
+            rows.write.parquet(f"{folder}/rows")
+        yield spark.read.load(f"{folder}/rows", "parquet", rows.schema)
+
+
 def _sifted(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Each `doc` as a struct, so that none of its names can clash, and whether its id may be `listed`."""
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayhouse.llm import kneser_ney, ngrams
-from stayhouse.llm.corpus import NO_ID, among, identified, restored_id, store
+from stayhouse.llm.corpus import NO_ID, among, identified, restored_id, store, stored_briefly
 from stayhouse.llm.groups import group_totals, join_totals
 
 # Quantiles are exact on a grid of log perplexities, 0.1% apart.
@@ -52,13 +52,15 @@ def classify_quality(
     texts = documents.drop("lang")
     ids = trusted_ids.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"))
     held_out = F.pmod(F.xxhash64("text"), F.lit(settings.hold_out_every)) == 0
-    trusted = store(among(texts, ids).withColumn("held_out", held_out), "trusted")
+    with stored_briefly(among(texts, ids).withColumn("held_out", held_out), "trusted") as trusted:
+        training = trusted.where("NOT held_out").drop("held_out")
+        model = kneser_ney.train(training, settings.max_words, settings.shard_tokens)
+        roles = store(trusted.drop("text"), "trusted-ids")
 
-    model = kneser_ney.train(trusted.where("NOT held_out").drop("held_out"), settings.max_words, settings.shard_tokens)
     scored = store(
         kneser_ney.log_perplexities(texts, model, settings.scoring_passes)
         .join(documents.drop("text"), "doc_id")
-        .join(trusted.drop("text"), "doc_id", "left")
+        .join(roles, "doc_id", "left")
         .withColumn("step", F.ceil(F.col("log_perplexity") * _STEPS_PER_NAT)),
         "perplexities",
     )

@@ -13,6 +13,7 @@ from stayhouse.llm.groups import in_shared_groups
 from stayhouse.llm.words import WordSplitter
 from stayhouse.operators import joins
 from stayhouse.session import configured
+from stayhouse.storage import paths
 from tests.llm.support import documents, prose
 from tests.support.tables import tuples
 
@@ -74,3 +75,11 @@ def test_a_hot_group_is_joined_in_many_tasks(spark):
     assert {task.group_size for task in tasks} == {8000}
     assert sum(task["count"] for task in tasks) == 8000
     assert max(task["count"] for task in tasks) < 2400
+
+
+def test_rows_stored_briefly_go_while_what_was_made_of_them_stays(spark):
+    with corpus.stored_briefly(spark.range(3), "numbers") as numbers:
+        files = numbers.inputFiles()
+        doubled = corpus.store(numbers.selectExpr("2 * id AS id"), "doubled")
+    assert files and not any(paths.exists(spark, file) for file in files)
+    assert tuples(doubled) == [(0,), (2,), (4,)]
