@@ -5,7 +5,6 @@ See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language M
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -17,22 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayhouse.llm import ngrams
-from stayhouse.llm.batches import by_bytes, offsets_of, run_offsets
-from stayhouse.llm.corpus import store
-from stayhouse.llm.ngrams import PACKET, UNKNOWN, WORD_BITS, WORD_MASK, Vocabulary
+from stayhouse.llm import lexicon, ngrams
+from stayhouse.llm.batches import offsets_of, run_offsets
+from stayhouse.llm.corpus import store, stored_briefly
+from stayhouse.llm.lexicon import UNKNOWN, Vocabulary
+from stayhouse.llm.ngrams import PACKET
 from stayhouse.llm.words import mix
 from stayhouse.operators.joins import union_all
 
-log = logging.getLogger(__name__)
-
 SHARD_TOKENS = 2**20
 SCORING_PASSES = 2
 
 # The discounts for counts of 0, 1, 2 and more where the text is too scant to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-_WORD_COUNT_BYTES = 2**22
 _REQUESTS_PER_SHARD_TOKEN = 4
 _DOCUMENTS_PER_TASK = 2**18
 # Log probabilities are added as whole numbers of this unit, so that their order doesn't matter.
@@ -40,55 +37,81 @@ _NAT = 2**24
 _BIGRAMS, _TRIGRAMS, _REQUESTS = 2, 3, 4
 
 
+@dataclass(frozen=True)
+class Unigrams:
+    """The lowest order: the continuation counts of the `frequent` words, and their `total` over all words.
+
+    Each word gets an `even_share` of what the `discounts` take away.
+    """
+
+    frequent: np.ndarray
+    total: int
+    discounts: np.ndarray
+    even_share: float
+
+    def probabilities(self, words: np.ndarray, rare_counts: np.ndarray) -> np.ndarray:
+        """`rare_counts` has the continuation count of each of the words that isn't frequent."""
+        counts = self.frequent.take(words, mode="clip")
+        counts[words >= len(self.frequent)] = rare_counts
+        return (counts - self.discounts.take(counts, mode="clip")) / max(1, self.total) + self.even_share
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
     """`trigrams` holds a packet of counts per shard, and `bigrams` one of continuation counts per home shard.
 
-    The rest is bounded by the vocabulary: each word's `unigram` probability, and the `discounts` by order.
+    `rare_words` has a row per known word that isn't frequent: its hash `word`, `number` and continuation
+    count `n`. The rest is small: the frequent words, and the `discounts` by order.
     """
 
     vocabulary: Vocabulary
     trigrams: DataFrame
     bigrams: DataFrame
-    unigram: np.ndarray
+    rare_words: DataFrame
+    unigrams: Unigrams
     discounts: dict[int, np.ndarray]
     shard_tokens: int
 
 
-def train(texts: DataFrame, max_words: int = ngrams.MAX_WORDS, shard_tokens: int = SHARD_TOKENS) -> KneserNeyModel:
+def train(
+    texts: DataFrame, *, frequent_words: int = lexicon.FREQUENT_WORDS, shard_tokens: int = SHARD_TOKENS
+) -> KneserNeyModel:
     """Count all trigrams of a table of `doc_id` and `text`, neither of them null.
 
-    Every word that occurs twice or more is known. The others are one word, from which the model learns
-    where unseen words turn up. Tasks hold the vocabulary, so it is bounded by `max_words`, two million by
-    default; if there are more, a word must occur more often to be known, and a warning says how often.
+    Every word that occurs twice or more is known, however many there are. The others are one word, from
+    which the model learns where unseen words turn up. Tasks hold the `frequent_words` and find the rest
+    by a join, so their number has no effect on any score.
     """
-    if not 0 <= max_words <= ngrams.MAX_WORDS:
-        raise ValueError(f"The vocabulary holds up to {ngrams.MAX_WORDS} words")
-    vocabulary = _vocabulary(texts, max_words, shard_tokens)
+    vocabulary, words = lexicon.learn(texts, frequent_words, shard_tokens)
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, block, _ in vocabulary.blocks(batches):
-            keys, counts = ngrams.tally(block)
-            for shard, part in ngrams.by_shard(vocabulary.shards_of(keys)):
-                yield ngrams.packet(shard, keys[part], counts[part])
+        for block in lexicon.blocks(batches):
+            for shard, places in ngrams.by_shard(block.shards(vocabulary)):
+                yield ngrams.packet(shard, *ngrams.tally(block.trigrams(places)))
 
     def count_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in ngrams.opened(batches):
             keys, counts = ngrams.tally(ngrams.bigrams_of(row["keys"]))
-            for home, part in ngrams.by_shard(vocabulary.homes[keys >> WORD_BITS]):
-                yield ngrams.packet(home, keys[part], counts[part])
+            for home, part in ngrams.by_shard(vocabulary.shards_of(keys[0])):
+                yield ngrams.packet(home, keys[:, part], counts[part])
 
-    trigrams = store(_summed_per_shard(texts.mapInArrow(count_trigrams, PACKET)), "trigrams")
+    with lexicon.numbered_blocks(texts, vocabulary, words) as blocks:
+        trigrams = store(_summed_per_shard(blocks.mapInArrow(count_trigrams, PACKET)), "trigrams")
     bigrams = store(_summed_per_shard(trigrams.mapInArrow(count_continuations, PACKET)), "bigrams")
 
-    statistics = np.zeros((4, max(len(vocabulary), 6)), np.int64)
     packets = _labelled(trigrams, _TRIGRAMS).union(_labelled(bigrams, _BIGRAMS))
     partial = packets.mapInArrow(_statistics, "order bigint, key bigint, n bigint")
-    orders, keys, sums = (column.to_numpy() for column in partial.groupBy("order", "key").sum("n").toArrow().columns)
-    statistics[orders, keys] = sums
-    discounts = {order: estimate_discounts(statistics[order, 1:5]) for order in (_BIGRAMS, _TRIGRAMS)}
-    unigram = _unigram_probabilities(statistics[1, : len(vocabulary)])
-    return KneserNeyModel(vocabulary, trigrams, bigrams, unigram, discounts, shard_tokens)
+    with stored_briefly(partial.groupBy("order", "key").agg(F.sum("n").alias("n")), "statistics") as statistics:
+        spectra = {(order, key): n for order, key, n in statistics.where(F.col("order") > 1).collect()}
+        continuations = statistics.where(F.col("order") == 1).selectExpr("key AS number", "n")
+        unigrams = _unigrams(continuations, vocabulary)
+        rare = continuations.where(F.col("number") >= vocabulary.first_rare)
+        rare_words = store(words.drop("n").join(rare.hint("merge"), "number"), "rare-words")
+    discounts = {
+        order: estimate_discounts([spectra.get((order, count), 0) for count in range(1, 5)])
+        for order in (_BIGRAMS, _TRIGRAMS)
+    }
+    return KneserNeyModel(vocabulary, trigrams, bigrams, rare_words, unigrams, discounts, shard_tokens)
 
 
 def estimate_discounts(counts_of_counts: Sequence[int]) -> np.ndarray:
@@ -113,30 +136,13 @@ def log_perplexities(texts: DataFrame, model: KneserNeyModel, passes: int = SCOR
     documents = texts.count() / passes
     copies = _copies_per_shard(model, documents / max(1, model.vocabulary.documents))
     buckets = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(documents / _DOCUMENTS_PER_TASK))
-    parts = (texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == number) for number in range(passes))
-    return union_all(store(_per_document(_partial_sums(part, model, copies, buckets)), "scores") for part in parts)
-
 
-def _vocabulary(texts: DataFrame, max_words: int, shard_tokens: int) -> Vocabulary:
-    split = ngrams.splitter()
+    def scores(number: int) -> DataFrame:
+        part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == number)
+        with lexicon.numbered_blocks(part, model.vocabulary, model.rare_words) as blocks:
+            return store(_per_document(_partial_sums(blocks, model, copies, buckets)), "scores")
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, _WORD_COUNT_BYTES):
-            words, counts = ngrams.tally(split(batch["text"].to_pylist()).hashes.view(np.int64))
-            yield pa.record_batch({"word": words, "n": counts})
-
-    partial = texts.select("text").mapInArrow(count_words, "word bigint, n bigint")
-    words = store(partial.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    # Among t tokens there are fewer than √(2t) different frequencies.
-    spectrum = words.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    frequencies, sizes = (column.to_numpy() for column in spectrum.columns)
-    too_rare = int(frequencies[sizes.cumsum() > max_words].max(initial=1))
-    if too_rare > 1:
-        log.warning("To stay within %d words, those that occur up to %d times are unknown", max_words, too_rare)
-    known = words.where(F.col("n") > too_rare).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    hashes, counts = (known[name].to_numpy() for name in ("word", "n"))
-    unknown_tokens = frequencies @ sizes - counts.sum()
-    return Vocabulary(hashes.view(np.uint64), np.append([unknown_tokens, texts.count()], counts), shard_tokens)
+    return union_all(map(scores, range(passes)))
 
 
 def _labelled(packets: DataFrame, kind: int) -> DataFrame:
@@ -147,14 +153,14 @@ def _summed_per_shard(packets: DataFrame, result: Callable = ngrams.packet, sche
     """The `result` of each shard's keys and sums. Packets are merged as they come, so a task holds each key once."""
 
     def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        return ngrams.tally(*map(np.concatenate, zip(*parts)))
+        return ngrams.tally(*map(np.hstack, zip(*parts)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby(ngrams.opened(batches), itemgetter("shard")):
             parts, waiting = [], 0
             for row in rows:
                 parts.append((row["keys"], row["values"]))
-                waiting += row["size"]
+                waiting += len(row["values"])
                 if waiting > ngrams.BLOCK_TOKENS:
                     parts, waiting = [merged(parts)], 0
             yield result(shard, *merged(parts))
@@ -167,42 +173,55 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in ngrams.opened(batches):
         observed = {row["kind"]: np.minimum(row["values"], 5)}
         if row["kind"] == _BIGRAMS:
-            observed[1] = row["keys"] & WORD_MASK
+            observed[1] = row["keys"][-1]
         for order, values in observed.items():
             keys, counts = ngrams.tally(values)
             yield pa.record_batch({"order": np.full(len(keys), order), "key": keys, "n": counts})
 
 
-def _unigram_probabilities(continuations: np.ndarray) -> np.ndarray:
-    """The lowest order, interpolated with the uniform distribution."""
-    words = np.flatnonzero(continuations)
-    discounts = estimate_discounts(np.bincount(np.minimum(continuations, 5), minlength=5)[1:5])
-    uniform = np.full(len(continuations), 1 / len(continuations))
-    if not len(words):
-        return uniform
-    return _Order(words, continuations[words], discounts).interpolate(np.arange(len(continuations)), uniform)
+def _unigrams(continuations: DataFrame, vocabulary: Vocabulary) -> Unigrams:
+    """The lowest order, interpolated with the uniform distribution, from the count `n` of each word's `number`."""
+    sizes = (F.count_if(F.least("n", F.lit(5)) == count) for count in range(1, 6))
+    total, *spectrum = continuations.agg(F.coalesce(F.sum("n"), F.lit(0)), *sizes).first()
+    discounts = estimate_discounts(spectrum[:4])
+    left_over = discounts.take(range(1, 6), mode="clip") @ spectrum / total if total else 1
+    found = continuations.where(F.col("number") < vocabulary.first_rare).toArrow()
+    frequent = np.zeros(vocabulary.first_rare, np.int64)
+    frequent[found["number"].to_numpy()] = found["n"].to_numpy()
+    return Unigrams(frequent, total, discounts, left_over / len(vocabulary))
 
 
 class _Order:
-    """The sorted n-grams of one order with their counts, complete for each context that occurs."""
+    """The sorted n-grams of one order with their counts, complete for each context that occurs.
+
+    They form a trie over a vocabulary of `words`: each level lists its nodes by their parent's place and their word.
+    """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        runs = run_offsets(keys >> WORD_BITS)
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray, words: int):
+        self._words, self._levels, nodes = words, [], np.zeros(len(counts), np.int64)
+        for row in keys[:-1]:
+            paths = np.ravel_multi_index((nodes, row), (len(counts), words))
+            runs = run_offsets(paths)
+            self._levels.append(paths[runs[:-1]])
+            nodes = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+        self._levels.append(nodes * words + keys[-1])
         totals, taken = np.add.reduceat(counts, runs[:-1]), discounts.take(counts, mode="clip")
-        self._keys, self._contexts = keys, keys[runs[:-1]] >> WORD_BITS
-        self._left_over = np.add.reduceat(taken, runs[:-1]) / totals
-        self._discounted = np.subtract(counts, taken, out=taken)
-        self._discounted /= np.repeat(totals, np.diff(runs))
+        # The last entries are for the place -1, of what was never seen.
+        self._left_over = np.append(np.add.reduceat(taken, runs[:-1]) / totals, 1.0)
+        self._discounted = np.append(np.subtract(counts, taken, out=taken), 0.0)
+        self._discounted[:-1] /= totals[nodes]
 
     def interpolate(self, keys: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last word; an unseen context leaves it all to the lower order."""
-        left_over = _values_at(self._contexts, self._left_over, keys >> WORD_BITS, 1.0)
-        return _values_at(self._keys, self._discounted, keys, 0.0) + left_over * lower_order
+        contexts = nodes = 0
+        for level, row in zip(self._levels, keys):
+            contexts, nodes = nodes, _places_in(level, nodes * self._words + row)
+        return self._discounted[nodes] + self._left_over[contexts] * lower_order
 
 
-def _values_at(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+def _places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     at = np.minimum(keys.searchsorted(wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
+    return np.where(keys[at] == wanted, at, -1)
 
 
 def _copies_per_shard(model: KneserNeyModel, demand: float) -> np.ndarray:
@@ -212,7 +231,7 @@ def _copies_per_shard(model: KneserNeyModel, demand: float) -> np.ndarray:
         for row in ngrams.opened(batches):
             yield pa.record_batch({"shard": [row["shard"]], "tokens": [row["values"].sum()]})
 
-    tokens = np.full((model.vocabulary.homes + model.vocabulary.spreads).max(), 1)
+    tokens = np.full(model.vocabulary.shards, 1)
     for shard, weight in model.trigrams.mapInArrow(weigh, "shard bigint, tokens bigint").collect():
         tokens[shard] = weight
     expected = np.maximum(tokens, tokens.mean()) * demand
@@ -222,7 +241,7 @@ def _copies_per_shard(model: KneserNeyModel, demand: float) -> np.ndarray:
 def _model_packets(model: KneserNeyModel, copies: np.ndarray) -> DataFrame:
     """The model's packets, addressed to every task that serves a shard which needs them."""
     vocabulary, tasks = model.vocabulary, offsets_of(copies)
-    reach = np.zeros(len(copies), np.int64)
+    reach = np.ones(len(copies), np.int64)
     np.maximum.at(reach, vocabulary.homes, vocabulary.spreads)
     shards = np.arange(len(copies))
     routes = {"shard": shards, "first": tasks[:-1], "after_own": tasks[1:], "after_spread": tasks[shards + reach]}
@@ -230,29 +249,34 @@ def _model_packets(model: KneserNeyModel, copies: np.ndarray) -> DataFrame:
     # The routes are just four numbers per shard.
     routed = packets.join(F.broadcast(packets.sparkSession.createDataFrame(pa.table(routes))), "shard")
     task = F.explode(F.expr(f"sequence(int(first), int(IF(kind = {_BIGRAMS}, after_spread, after_own)) - 1)"))
-    return routed.select(task.alias("shard"), "size", "keys", "values", "kind")
+    return routed.select(task.alias("shard"), "width", "keys", "values", "kind")
 
 
-def _requests(texts: DataFrame, vocabulary: Vocabulary, copies: np.ndarray) -> DataFrame:
-    """Packets of trigrams, whose values say which of the packet's `doc_ids` each is from.
+def _requests(blocks: DataFrame, vocabulary: Vocabulary, copies: np.ndarray) -> DataFrame:
+    """Packets of trigrams, each followed in its key by which of the packet's `doc_ids` it is from.
 
-    A document's id picks the copy of a shard, so a task that runs again sends everything the same way.
+    The values are the continuation counts of those last words that are rare. A document's id picks
+    the copy of a shard, so a task that runs again sends everything the same way.
     """
     first_tasks = offsets_of(copies)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, keys, sizes in vocabulary.blocks(batches):
-            rows = np.repeat(np.arange(len(doc_ids), dtype=np.uint16), sizes)[np.argsort(keys, kind="stable")]
-            keys.sort()
-            salts = _salts(doc_ids)
-            for shard, in_shard in ngrams.by_shard(vocabulary.shards_of(keys)):
+        for block in lexicon.blocks(batches):
+            doc_ids, salts = block.doc_ids, _salts(block.doc_ids)
+            rows = np.repeat(np.arange(len(doc_ids), dtype=np.uint16), block.sizes)
+            rare_places, rare_counts = block.rare_endings(vocabulary)
+            for shard, in_shard in ngrams.by_shard(block.shards(vocabulary)):
                 for copy, in_copy in ngrams.by_shard((salts % copies[shard])[rows[in_shard]]):
                     part = in_shard[in_copy]
+                    trigrams = block.trigrams(part)
+                    order = ngrams.key_order(trigrams)
+                    part, trigrams = part[order], trigrams[:, order]
                     asking = np.bincount(rows[part], minlength=len(doc_ids)) > 0
-                    ids = {"documents": pa.array([asking.sum()]), "doc_ids": pa.array([ngrams.pack(doc_ids[asking])])}
-                    yield ngrams.packet(first_tasks[shard] + copy, keys[part], (asking.cumsum() - 1)[rows[part]], **ids)
+                    keys = np.vstack([trigrams, (asking.cumsum() - 1)[rows[part]]])
+                    counts = rare_counts[rare_places.searchsorted(part[trigrams[-1] >= vocabulary.first_rare])]
+                    yield ngrams.packet(first_tasks[shard] + copy, keys, counts, doc_ids=doc_ids[asking])
 
-    return texts.select("doc_id", "text").mapInArrow(ask, f"{PACKET}, documents bigint, doc_ids binary")
+    return blocks.mapInArrow(ask, f"{PACKET}, doc_ids binary")
 
 
 def _salts(doc_ids: np.ndarray) -> np.ndarray:
@@ -260,9 +284,9 @@ def _salts(doc_ids: np.ndarray) -> np.ndarray:
     return (mix(doc_ids.view(np.uint64) >> 8) >> 1).view(np.int64)
 
 
-def _partial_sums(texts: DataFrame, model: KneserNeyModel, copies: np.ndarray, buckets: int) -> DataFrame:
+def _partial_sums(blocks: DataFrame, model: KneserNeyModel, copies: np.ndarray, buckets: int) -> DataFrame:
     """Packets of the ids of bucket b, with their tokens under shard 2b and their cost under shard 2b + 1."""
-    unigram, discounts = model.unigram, model.discounts
+    unigrams, discounts, words = model.unigrams, model.discounts, len(model.vocabulary)
     unknown_cost = math.log(max(1, model.vocabulary.unknown_tokens))
 
     def answers(rows: Iterable[dict]) -> Iterator[np.ndarray]:
@@ -270,15 +294,15 @@ def _partial_sums(texts: DataFrame, model: KneserNeyModel, copies: np.ndarray, b
         for _, packets in groupby(rows, itemgetter("shard")):
             orders = {}
             for row in packets:
-                keys, askers = row["keys"], row["values"]
                 if row["kind"] != _REQUESTS:
-                    orders[row["kind"]] = _Order(keys, row["values"], discounts[row["kind"]])
+                    orders[row["kind"]] = _Order(row["keys"], row["values"], discounts[row["kind"]], words)
                     continue
-                chances = unigram[keys & WORD_MASK]
+                keys, askers = row["keys"][:-1], row["keys"][-1]
+                chances = unigrams.probabilities(keys[-1], row["values"])
                 for kind, order in orders.items():
                     chances = order.interpolate(ngrams.bigrams_of(keys) if kind == _BIGRAMS else keys, chances)
-                costs = np.rint((unknown_cost * (keys & WORD_MASK == UNKNOWN) - np.log(chances)) * _NAT)
-                doc_ids = ngrams.unpack(row["doc_ids"], row["documents"])
+                costs = np.rint((unknown_cost * (keys[-1] == UNKNOWN) - np.log(chances)) * _NAT)
+                doc_ids = ngrams.unpack(row["doc_ids"])
                 yield np.column_stack([doc_ids, np.bincount(askers), np.bincount(askers, costs).astype(np.int64)])
 
     def packets_of(waiting: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -298,7 +322,7 @@ def _partial_sums(texts: DataFrame, model: KneserNeyModel, copies: np.ndarray, b
         if waiting:
             yield from packets_of(waiting)
 
-    sides = [_labelled(_requests(texts, model.vocabulary, copies), _REQUESTS), _model_packets(model, copies)]
+    sides = [_labelled(_requests(blocks, model.vocabulary, copies), _REQUESTS), _model_packets(model, copies)]
     return union_all(sides).repartition("shard").sortWithinPartitions("shard", "kind").mapInArrow(answer, PACKET)
 
 

@@ -3,101 +3,46 @@
 A row per n-gram would be many times larger than the text. So a task sorts the n-grams of a block of
 documents, and sends each shard a single row that holds its share as compressed columns.
 
-The trigram (u, v, w) has the key v·2⁴² + u·2²¹ + w, and the bigram (v, w) the key v·2²¹ + w. In key
-order, the n-grams of each context lie together.
+Keys are arrays with a row per word and a column per n-gram: the trigram (u, v, w) is the column v, u, w,
+and the bigram (v, w) the column v, w. In key order, the n-grams of each context lie together. Keys of a
+single number, such as ids, are flat arrays.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
-from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from stayhouse.llm.batches import by_bytes, offsets_of, ranges, run_offsets
-from stayhouse.llm.words import WordSplitter
+from stayhouse.llm.batches import run_offsets
 
-WORD_BITS = 21
-WORD_MASK = 2**WORD_BITS - 1
-UNKNOWN, BOUNDARY = 0, 1
-MAX_WORDS = 2**WORD_BITS - 2
 BLOCK_TOKENS = 2**20
 
-PACKET = "shard int, size int, keys binary, values binary"
-
-_BLOCK_DOCUMENTS = 2**15
-
-
-def splitter() -> WordSplitter:
-    return WordSplitter(fold_case=False, punctuation="separate")
-
-
-class Vocabulary:
-    """Numbers the known words from 2, and assigns contexts to shards of about `shard_tokens` training tokens.
-
-    `counts` has the training tokens of the unknown word, of the document boundary, and of each of the
-    word `hashes`. All that is needed to predict after (u, v) lies in a shard of v. Rare words share a
-    shard, and a frequent one is spread by u over as many as it fills, starting at its home shard.
-    """
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, shard_tokens: int):
-        self.hashes, self.unknown_tokens, self.documents = hashes, counts[UNKNOWN], counts[BOUNDARY]
-        self.homes = (offsets_of(counts)[:-1] // shard_tokens).astype(np.int32)
-        self.spreads = np.maximum(1, counts // shard_tokens).astype(np.int32)
-        self._split = splitter()
-
-    def __len__(self) -> int:
-        return len(self.homes)
-
-    @cached_property
-    def _numbers(self) -> pd.Index:
-        return pd.Index(self.hashes)
-
-    def shards_of(self, trigrams: np.ndarray) -> np.ndarray:
-        middle = trigrams >> 2 * WORD_BITS
-        return self.homes[middle] + (trigrams >> WORD_BITS & WORD_MASK) % self.spreads[middle]
-
-    def trigrams(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The trigram that ends in each word and in each text's closing boundary, and their number per text."""
-        words = self._split(texts)
-        lengths = np.diff(words.offsets)
-        starts = offsets_of(lengths + 2)
-        known = self._numbers.get_indexer(words.hashes)
-        tokens = np.full(starts[-1] + 2, BOUNDARY)
-        tokens[ranges(starts[:-1] + 2, lengths)] = np.where(known < 0, UNKNOWN, known + 2)
-        keys = tokens[1:-1] << 2 * WORD_BITS | tokens[:-2] << WORD_BITS | tokens[2:]
-        return keys[ranges(starts[:-1], lengths + 1)], lengths + 1
-
-    def blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For about `BLOCK_TOKENS` at a time: the documents' ids, their trigrams, and how many each has."""
-        parts, tokens, documents = [], 0, 0
-        for batch in by_bytes(batches):
-            keys, sizes = self.trigrams(batch["text"].to_pylist())
-            parts.append((batch["doc_id"].to_numpy().copy(), keys, sizes))
-            tokens, documents = tokens + len(keys), documents + len(batch)
-            if tokens >= BLOCK_TOKENS or documents >= _BLOCK_DOCUMENTS:
-                block, parts, tokens, documents = tuple(map(np.concatenate, zip(*parts))), [], 0, 0
-                yield block
-        if parts:
-            yield tuple(map(np.concatenate, zip(*parts)))
+PACKET = "shard int, width int, keys binary, values binary"
 
 
 def bigrams_of(trigrams: np.ndarray) -> np.ndarray:
     """The last two words of each trigram."""
-    return trigrams >> 2 * WORD_BITS << WORD_BITS | trigrams & WORD_MASK
+    return trigrams[::2]
+
+
+def key_order(keys: np.ndarray) -> np.ndarray:
+    """The positions that sort the keys; equal ones stay in their order."""
+    return np.lexsort(np.atleast_2d(keys)[::-1])
 
 
 def tally(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, each with the sum of its counts, which default to 1."""
-    if counts is None:
-        keys = np.sort(keys)
-        runs = run_offsets(keys)
-        return keys[runs[:-1]], np.diff(runs)
-    order = np.argsort(keys, kind="stable")
-    firsts = run_offsets(keys[order])[:-1]
-    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+    if counts is None and keys.ndim == 1:
+        return np.unique(keys, return_counts=True)
+    order = key_order(keys)
+    keys, is_first = keys[..., order], np.ones(len(order), bool)
+    is_first[1:] = np.atleast_2d(keys[..., 1:] != keys[..., :-1]).any(axis=0)
+    firsts = np.flatnonzero(is_first)
+    sums = np.diff(firsts, append=len(order)) if counts is None else np.add.reduceat(counts[order], firsts)
+    return keys[..., firsts], sums
 
 
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -110,43 +55,61 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """64-bit integers with their like bytes brought together, which makes small ones compress well."""
-    planes = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    """64-bit integers with their like bytes brought together, less the high bytes that none of them uses.
+
+    Such bytes repeat only in runs, so a search for other repeats would just spoil their Huffman codes.
+    """
+    numbers = np.ascontiguousarray(np.atleast_2d(numbers), "<i8")
+    used = max(1, (int(numbers.view("<u8").max(initial=0)).bit_length() + 7) // 8)
+    deflate, parts = zlib.compressobj(strategy=zlib.Z_RLE), [bytes([used])]
+    for byte in range(used):
+        for row in numbers:
+            parts += deflate.compress(row.view(np.uint8)[byte::8].tobytes()), deflate.flush(zlib.Z_BLOCK)
+    return b"".join([*parts, deflate.flush()])
 
 
-def unpack(packed: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 8 * size, "zstd", asbytes=True), np.uint8).reshape(8, size)
-    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+def unpack(packed: bytes) -> np.ndarray:
+    """The numbers of `pack`, one row after the other."""
+    planes = np.frombuffer(zlib.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    numbers = np.zeros(planes.shape[1], "<i8")
+    for byte, plane in enumerate(planes):
+        numbers.view(np.uint8)[byte::8] = plane
+    return numbers
 
 
 def steps_between(keys: np.ndarray) -> np.ndarray:
-    """The differences of sorted keys. In a new context the last word counts from 0, as frequent words are small."""
-    before = np.append(0, keys)[:-1]
-    return keys - np.where(keys >> WORD_BITS == before >> WORD_BITS, before, before & ~WORD_MASK)
+    """The differences of sorted keys. After a word that changed, the next count from 0, as frequent words are small."""
+    steps, same = keys.copy(), True
+    for step, words in zip(steps, keys):
+        step[1:] -= words[:-1] * same
+        same = same & (words[1:] == words[:-1])
+    return steps
 
 
 def keys_after(steps: np.ndarray) -> np.ndarray:
-    words, contexts = steps & WORD_MASK, steps & ~WORD_MASK
-    climbed = words.cumsum()
-    return contexts.cumsum() + climbed - np.maximum.accumulate((climbed - words) * (contexts != 0))
+    keys, changed = steps.cumsum(axis=1), steps[0] != 0
+    for words, step in zip(keys[1:], steps[1:]):
+        words -= (words - step)[np.maximum.accumulate(np.arange(len(step)) * changed)]
+        changed |= step != 0
+    return keys
 
 
-def packet(shard: int, keys: np.ndarray, values: np.ndarray, **more: pa.Array) -> pa.RecordBatch:
-    """One row of `PACKET` for sorted keys, which are stored as differences, and a value for each."""
-    columns = {
-        "shard": pa.array([shard], pa.int32()),
-        "size": pa.array([len(keys)], pa.int32()),
-        "keys": [pack(steps_between(keys))],
-        "values": [pack(values)],
-    }
-    return pa.record_batch(columns | more)
+def packet(shard: int, keys: np.ndarray, values: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    """One row of `PACKET` for sorted keys, which are stored as differences, a value for each, and `more` numbers."""
+    keys = np.atleast_2d(keys)
+    columns = {"shard": pa.array([shard], pa.int32()), "width": pa.array([len(keys)], pa.int32())}
+    numbers = {"keys": steps_between(keys), "values": values, **more}
+    return pa.record_batch(columns | {name: [pack(column)] for name, column in numbers.items()})
 
 
-def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of packets one by one, with their `keys` and `values` as arrays."""
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for index in range(len(batch)):
-            [row] = batch.slice(index, 1).to_pylist()
-            steps, values = (unpack(row[name], row["size"]) for name in ("keys", "values"))
-            yield row | {"keys": keys_after(steps), "values": values}
+            yield from batch.slice(index, 1).to_pylist()
+
+
+def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of packets one by one, with their `keys` and `values` as arrays."""
+    for row in rows_of(batches):
+        keys = keys_after(unpack(row["keys"]).reshape(row["width"], -1))
+        yield row | {"keys": keys if row["width"] > 1 else keys[0], "values": unpack(row["values"])}

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayhouse.llm import kneser_ney, ngrams
+from stayhouse.llm import kneser_ney
 from stayhouse.llm.corpus import NO_ID, among, identified, restored_id, store, stored_briefly
 from stayhouse.llm.groups import group_totals, join_totals
 
@@ -27,7 +27,6 @@ class QualitySettings:
     trusted_quantile: float = 0.99
     corpus_quantile: float = 0.8
     hold_out_every: int = 5
-    max_words: int = ngrams.MAX_WORDS
     shard_tokens: int = kneser_ney.SHARD_TOKENS
     scoring_passes: int = kneser_ney.SCORING_PASSES
 
@@ -54,7 +53,7 @@ def classify_quality(
     held_out = F.pmod(F.xxhash64("text"), F.lit(settings.hold_out_every)) == 0
     with stored_briefly(among(texts, ids).withColumn("held_out", held_out), "trusted") as trusted:
         training = trusted.where("NOT held_out").drop("held_out")
-        model = kneser_ney.train(training, settings.max_words, settings.shard_tokens)
+        model = kneser_ney.train(training, shard_tokens=settings.shard_tokens)
         roles = store(trusted.drop("text"), "trusted-ids")
 
     scored = store(

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stayhouse.llm import kneser_ney, ngrams
+from stayhouse.llm import kneser_ney, lexicon, ngrams
 from stayhouse.llm.quality import QualitySettings, classify_quality
 from tests.llm.support import by_id, documents, prose
 
@@ -57,7 +57,8 @@ class PlainModel:
         return -sum(n * math.log(self.probability(gram) / shares[gram]) for gram, n in grams.items()) / grams.total()
 
 
-def test_sharded_scores_are_those_of_the_textbook_model(spark):
+@pytest.mark.parametrize("frequent_words", [lexicon.FREQUENT_WORDS, 0])
+def test_sharded_scores_are_those_of_the_textbook_model(spark, frequent_words):
     training = [f"{prose(seed, 60)}, {prose(-seed, 30)}." for seed in range(1, 60)]
     plain = PlainModel(training)
     assert sum(plain.probability(("kaka", "loka", word)) for word in [*plain.known, EDGE, UNKNOWN]) == pytest.approx(1)
@@ -65,7 +66,8 @@ def test_sharded_scores_are_those_of_the_textbook_model(spark):
     texts = [
         *training[:5], *(prose(seed, 25) for seed in range(100, 700)), "", "!!! Never seen", "kaka loka " * 150_000
     ]
-    model = kneser_ney.train(documents(spark, enumerate(training)).select("doc_id", "text"), shard_tokens=150)
+    trusted = documents(spark, enumerate(training)).select("doc_id", "text")
+    model = kneser_ney.train(trusted, frequent_words=frequent_words, shard_tokens=150)
     assert model.vocabulary.spreads.max() > 2
     found = by_id(kneser_ney.log_perplexities(documents(spark, enumerate(texts)), model))
     assert [found[number].n_tokens for number in range(len(texts))] == [len(plain.trigrams(text)) for text in texts]
@@ -85,11 +87,22 @@ def test_rare_words_of_a_large_vocabulary_are_told_apart(spark):
     assert scores[0] < 1 and scores[-1] > math.log(150_000)
 
 
-def test_a_full_vocabulary_treats_equally_rare_words_alike_and_warns(spark, caplog):
-    texts = documents(spark, [(1, "a a a b b b c c d d e")]).select("doc_id", "text")
-    vocabulary = kneser_ney.train(texts, max_words=3).vocabulary
-    assert (len(vocabulary.hashes), vocabulary.unknown_tokens) == (2, 5)
-    assert "up to 2 times" in caplog.text
+def test_millions_of_words_seen_twice_are_all_known(spark):
+    words = "transform(sequence(0, 999), place -> concat('w', id DIV 2 * 1000 + place))"
+    training = spark.range(4400).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    model = kneser_ney.train(training)
+    assert (len(model.vocabulary), model.vocabulary.unknown_tokens) == (2_200_002, 0)
+    assert len(model.vocabulary.hashes) < 100_000
+
+    scores = kneser_ney.log_perplexities(training.where("doc_id % 100 = 0"), model, passes=1)
+    [score] = {row.log_perplexity for row in scores.collect()}
+    assert score < 1
+
+
+@given(st.lists(st.tuples(*[st.integers(0, 2) | st.integers(0, 2**63 - 1)] * 3)))
+def test_trigrams_of_any_word_numbers_are_counted_and_survive_a_packet(trigrams):
+    [row] = ngrams.opened([ngrams.packet(0, *ngrams.tally(np.array(trigrams, np.int64).reshape(-1, 3).T))])
+    assert list(zip(map(tuple, row["keys"].T.tolist()), row["values"])) == sorted(Counter(trigrams).items())
 
 
 @given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 2**23)))
