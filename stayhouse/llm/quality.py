@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stayhouse.llm import kneser_ney
 from stayhouse.llm.corpus import NO_ID, among, identified, restored_id, store, stored_briefly
 from stayhouse.llm.groups import group_totals, join_totals
+from stayhouse.operators.joins import lookup
 
 # Quantiles are exact on a grid of log perplexities, 0.1% apart.
 _STEPS_PER_NAT = 1000
@@ -17,11 +18,12 @@ _STEPS_PER_NAT = 1000
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """A language's threshold is the greater of two quantiles of its perplexities.
+    """A language's threshold is the `trusted_quantile` of the perplexities of its held-out trusted texts.
 
-    `trusted_quantile` is taken over the trusted documents that are held out of training, one in
-    `hold_out_every`, and is the share of clean text to keep. `corpus_quantile` is taken over all
-    documents, and is the least share of the language that is kept.
+    That is the share of clean text to keep; one trusted text in `hold_out_every` is held out of training.
+    Fewer than 1 / (1 - `trusted_quantile`) texts can't show that quantile, and even the worst of them would
+    reject too much. Only then is the threshold raised to the `corpus_quantile` of all the language's texts,
+    if that is greater. Copies of a text count once in both quantiles.
     """
 
     trusted_quantile: float = 0.99
@@ -58,12 +60,13 @@ def classify_quality(
 
     scored = store(
         kneser_ney.log_perplexities(texts, model, settings.scoring_passes)
-        .join(documents.drop("text"), "doc_id")
+        .join(documents.select("doc_id", "lang", F.xxhash64("text").alias("text_hash")), "doc_id")
         .join(roles, "doc_id", "left")
         .withColumn("step", F.ceil(F.col("log_perplexity") * _STEPS_PER_NAT)),
         "perplexities",
     )
-    languages = group_totals(scored, ["lang"], _last_step(settings))
+    distinct = scored.groupBy("lang", "text_hash", "step").agg(F.bool_or("held_out").alias("held_out"))
+    languages = lookup(group_totals(scored, ["lang"]), distinct.groupBy("lang").agg(_last_step(settings)), ["lang"])
     return join_totals(scored, languages, ["lang"]).select(
         restored_id(),
         "lang",
@@ -80,4 +83,5 @@ def _last_step(settings: QualitySettings) -> Column:
         F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY step) FILTER (WHERE {rows})")
         for quantile, rows in ((settings.corpus_quantile, "true"), (settings.trusted_quantile, "held_out"))
     )
-    return F.when(trusted.isNotNull(), F.greatest(corpus, trusted)).alias("last_step")
+    enough = F.round(F.count_if("held_out") * (1 - settings.trusted_quantile), 9) >= 1
+    return F.when(enough, trusted).when(trusted.isNotNull(), F.greatest(corpus, trusted)).alias("last_step")

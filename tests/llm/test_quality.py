@@ -137,6 +137,20 @@ def test_unseen_clean_text_is_kept_and_junk_is_not(spark):
     assert found[None].perplexity == found[1].perplexity
 
 
+def test_junk_is_rejected_however_much_of_a_language_it_is(spark):
+    rows = [(seed, prose(seed, 60), "ample" if seed < 700 else "scant") for seed in range(760)]
+    # Made-up junk: many different texts in one language, and many copies of one text in the other.
+    junk = [prose(seed, 60).replace(" ", "### ") for seed in range(1000, 1700)]
+    rows += [(number, text, "ample") for number, text in enumerate(junk, 1000)]
+    rows += [(number, junk[0], "scant") for number in range(1700, 1760)]
+    trusted, settings = documents(spark, [(number, None) for number in range(760)]), QualitySettings(scoring_passes=1)
+    found = by_id(classify_quality(documents(spark, rows, lang=pa.string()), trusted, settings))
+
+    assert {found[number].lang for number in range(1000, 1760) if found[number].keep} == set()
+    assert sum(found[number].keep for number in range(700)) >= 0.99 * 700
+    assert all(found[number].keep for number in range(700, 760))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some words", "aa")]], ids=["empty", "nothing-trusted"])
 def test_without_trusted_text_everything_is_kept(spark, rows):
     docs, settings = documents(spark, rows, lang=pa.string()), QualitySettings(scoring_passes=1)
