@@ -23,8 +23,6 @@ from stayhouse.storage.scratch import materialize, scratch_scope
 from stayhouse.storage.warehouse import LOAD_ID, Warehouse, new_load_id
 from stayhouse.streaming import runner
 
-FILES_PER_TRIGGER = 10_000
-
 MANIFEST = replace(SYNCED_FILES, name="noticed_saves", key=("file_path", "size_bytes", "modified_at"))
 
 _JOB = "export_ingest"
@@ -37,13 +35,16 @@ class FolderWatcher:
     Saves go in their order of arrival across all tables, so a fact that comes before its parent is
     rejected even within one trigger, and the result does not depend on how saves fall into triggers.
     Each save gets a line in the ledger; one that can't be read or stored gets 'error' and an alert.
+
+    Every trigger scans the stored keys, however few saves it has. So it takes all that one look at the
+    folder has found, unless `files_per_trigger` asks for smaller commits at the price of more scans.
     """
 
     folder: DropFolder
     warehouse: Warehouse
     quiet_seconds: float = QUIET_SECONDS
     room_cap: int = ROOM_CAP
-    files_per_trigger: int = FILES_PER_TRIGGER
+    files_per_trigger: int | None = None
 
     def catch_up(self, now: datetime | None = None) -> None:
         """Load all that has come to rest by `now`, a UTC time that defaults to the clock, and stop."""
@@ -61,7 +62,7 @@ class FolderWatcher:
             query.stop()
 
     def notice(self, now: datetime | None = None) -> None:
-        """Add the new saves that have come to rest to the manifest, in files of `files_per_trigger`.
+        """Add the new saves that have come to rest to the manifest, as one load for each trigger.
 
         A save that is dated far in the future counts as resting, since waiting for it wouldn't help.
         """
@@ -70,19 +71,24 @@ class FolderWatcher:
         with scratch_scope(self.warehouse.spark):
             saves = mark_superseded(self.folder.saves(), self.quiet_seconds).where(resting)
             fresh = materialize(self._unnoticed(saves), "saves")
-            for _ in range(0, fresh.count(), self.files_per_trigger):
-                oldest = fresh.orderBy(*ARRIVAL_ORDER).limit(self.files_per_trigger).coalesce(1)
+            waiting = fresh.count()
+            while self.files_per_trigger and waiting > self.files_per_trigger:
+                oldest = fresh.orderBy(*ARRIVAL_ORDER).limit(self.files_per_trigger)
                 noticed = self.warehouse.append(MANIFEST, oldest, new_load_id())
                 fresh = fresh.where(F.struct(*ARRIVAL_ORDER) > noticed.agg(F.max(F.struct(*ARRIVAL_ORDER))).scalar())
+                waiting -= self.files_per_trigger
+            if waiting:
+                self.warehouse.append(MANIFEST, fresh, new_load_id())
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Stream the manifest, one of its files to a trigger; while it doesn't grow, no batch runs."""
+        """Stream the manifest, one of its loads to a trigger; while it doesn't grow, no batch runs."""
 
-        def store(saves: DataFrame, number: int) -> None:
+        def store(noticed: DataFrame, number: int) -> None:
+            saves = self.warehouse.read_loads(MANIFEST, [row[LOAD_ID] for row in noticed.collect()])
             load = Load(self.warehouse, runner.trigger_id(_JOB, number), self.room_cap, in_arrival_order=True)
-            load_files(self.folder, saves, load)
+            load_files(self.folder, saves.select(*MANIFEST.columns), load)
 
-        return runner.start(_JOB, self.warehouse.stream(MANIFEST, files_per_trigger=1), self.warehouse, store, every)
+        return runner.start(_JOB, self.warehouse.stream_loads(MANIFEST), self.warehouse, store, every)
 
     def _unnoticed(self, saves: DataFrame) -> DataFrame:
         return lookup(saves, self.warehouse.read(MANIFEST).select(*MANIFEST.key), MANIFEST.key, "left_anti")

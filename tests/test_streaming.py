@@ -18,8 +18,9 @@ from stayhouse.loading.ledger import LEDGER
 from stayhouse.loading.sync import SYNCED_FILES
 from stayhouse.quality.quarantine import QUARANTINE
 from stayhouse.sources.dataset import read_table, read_tables
+from stayhouse.sources.drop_folder import VersionedFolder
 from stayhouse.storage.warehouse import Warehouse
-from stayhouse.streaming import health, ingest, pages, prices, profit, queries, reviews
+from stayhouse.streaming import health, ingest, pages, prices, profit, queries, reviews, runner
 from stayhouse.streaming.replay import replay
 from tests.support import pages_by_hand
 from tests.support.tables import assert_rows, frame, read_rows, run_sql, tuples
@@ -200,3 +201,21 @@ def test_a_backlog_takes_several_triggers_in_order_and_an_idle_look_takes_none(d
         (1, ".a/dim_date.csv", "ok", 1, 1),
     ]
     assert len(warehouse.loads(SYNCED_FILES)) == 2
+
+
+def test_a_long_backlog_of_saves_is_noticed_for_one_trigger(spark, drop, warehouse):
+    versions = range(10_050)
+    folder = VersionedFolder(spark, drop({f"{version}/dim_date.csv": "" for version in versions}).root)
+    ingest.FolderWatcher(folder, warehouse).notice()
+    (load_id,) = warehouse.loads(ingest.MANIFEST)
+    noticed = tuples(warehouse.read_load(ingest.MANIFEST, load_id), "version_id", "superseded")
+    assert sorted(noticed) == [(version, version != versions[-1]) for version in versions]
+
+
+def test_each_load_is_streamed_once_in_its_own_trigger_however_many_files_it_has(spark, warehouse):
+    table, triggers = schema.Table("numbers", {"id": "bigint"}), []
+    warehouse.append(table, spark.range(8, numPartitions=4), "many")
+    warehouse.append(table, spark.range(8, numPartitions=4).where("id > 5"), "first-is-empty")
+    stream = warehouse.stream_loads(table)
+    runner.start("loads", stream, warehouse, lambda loads, _: triggers.append(tuples(loads)), None).awaitTermination()
+    assert triggers == [[("many",)], [("first-is-empty",)]]
