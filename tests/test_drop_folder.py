@@ -75,6 +75,19 @@ def test_files_are_listed_at_any_depth(drop):
     assert tuples(drop(dict.fromkeys(paths, "")).files(), "file_path") == sorted(zip(paths))
 
 
+def test_small_folders_share_a_batch_of_the_listing_and_a_crowded_one_fills_several(drop):
+    desks, crowd = [f"desk_{number}" for number in range(300)], [f"crowd/{number}.csv" for number in range(5_000)]
+    folder = drop(dict.fromkeys([*(f"{desk}/a.csv" for desk in desks), *crowd], "x"))
+
+    def listed(*folders):
+        entries = pa.RecordBatch.from_pylist([{"file_path": name} for name in folders], file_tasks.ENTRY)
+        return [batch["file_path"].to_pylist() for batch in file_tasks.list_folders(folder.uri, [entries]) if batch]
+
+    assert listed("vanished", *desks) == [[f"{desk}/a.csv" for desk in desks]]
+    first, second = listed("crowd")
+    assert sorted(first + second) == sorted(crowd)
+
+
 def test_a_large_file_is_read_in_many_blocks(drop):
     reviews = [(f"B{number:03d}", 'nghỉ "tốt",\r\n' * (number % 9) + ".") for number in range(300)]
     reviews.append(("B999", 'a long "story"\n' * 20_000))

@@ -219,3 +219,10 @@ def test_each_load_is_streamed_once_in_its_own_trigger_however_many_files_it_has
     stream = warehouse.stream_loads(table)
     runner.start("loads", stream, warehouse, lambda loads, _: triggers.append(tuples(loads)), None).awaitTermination()
     assert triggers == [[("many",)], [("first-is-empty",)]]
+
+
+def test_a_long_backlog_of_new_files_is_noticed_for_one_trigger(drop, warehouse):
+    files = {f"desk_{number}/dim_date.csv": "" for number in range(10_050)}
+    ingest.FolderWatcher(drop(files), warehouse).notice()
+    (load_id,) = warehouse.loads(ingest.MANIFEST)
+    assert sorted(tuples(warehouse.read_load(ingest.MANIFEST, load_id), "file_path")) == sorted(zip(files))
