@@ -4,8 +4,10 @@ import csv
 import io
 import random
 import re
+import tracemalloc
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -125,3 +127,34 @@ def test_recorded_times_stand_in_for_the_files_own(spark, drop):
 def test_an_archive_cannot_write_outside_its_folder(spark):
     with pytest.raises(Exception, match="plain relative path"):
         DropFolder.from_archive(frame(spark, EXPORT_FILES, [("../escape.csv", datetime(2026, 1, 1), "")]))
+
+
+def test_an_archive_reaches_python_in_small_batches_and_is_restored_byte_for_byte(spark, monkeypatch):
+    contents = {f"{size}.csv": "x" * size for size in (0, 1, 2**20 - 1, 2**20, 2**20 + 1)}
+    contents["desk/large.csv"] = "nghỉ 🙂\n" * 1_000_000
+    write_files = file_tasks.write_files
+
+    def small(batch):
+        if batch.nbytes > 4 << 20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(file_tasks, "write_files", lambda root, batches: write_files(root, map(small, batches)))
+    archive = frame(spark, EXPORT_FILES, [(path, datetime(2026, 1, 1), text) for path, text in contents.items()])
+    root = Path(DropFolder.from_archive(archive).root.removeprefix("file:"))
+    assert all((root / path).read_bytes() == text.encode() for path, text in contents.items())
+
+
+def test_a_block_with_wide_characters_is_read_without_swelling(tmp_path):
+    data = ("title\n" + "a plain line of text\n" * 200_000 + "🙂\n").encode()
+    (tmp_path / "a.csv").write_bytes(data)
+    whole = {"file_path": "a.csv", "size_bytes": len(data), "start": 0, "end": len(data), "quoted": False}
+    ranges = pa.RecordBatch.from_pylist([whole])
+    tracemalloc.start()
+    try:
+        (blocks,) = file_tasks.read_blocks(tmp_path.as_uri(), [ranges])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert blocks["text"].to_pylist() == [data.decode()]
+    assert peak < 3 * len(data)
