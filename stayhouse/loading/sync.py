@@ -22,7 +22,7 @@ from stayhouse.schema import LOAD_ORDER, TABLES, Table
 from stayhouse.session import concurrently
 from stayhouse.sources.drop_folder import DropFolder, SourceError
 from stayhouse.sources.records import read_records, typed_rows
-from stayhouse.storage.scratch import materialize
+from stayhouse.storage.scratch import materialize, materialize_by
 from stayhouse.storage.warehouse import BATCH
 
 # The files of each load. A stored row's `load_id` and `load_batch` lead to its file here.
@@ -95,9 +95,14 @@ def load_files(folder: DropFolder, files: DataFrame, load: Load, *, keep_extra_c
     tables = _tables_of(batches)
     unread = [table.name for table in tables if not load.warehouse.has_load(table, load.load_id)]
     wanted = batches.where(F.col("table_name").isin(unread) & ~F.col("superseded"))
-    records = read_records(folder, wanted, with_extras=keep_extra_columns)
+    superseded = batches.where("superseded").withColumn("verdict", F.lit("superseded"))
+
+    def store_by_table(parsed: DataFrame, label: str) -> DataFrame:
+        """Each table is checked and written by itself, so all its rows and no others go to one folder."""
+        return materialize_by(union_all([parsed, superseded]), label, "table_name", len(LOAD_ORDER))
+
+    records = read_records(folder, wanted, with_extras=keep_extra_columns, store=store_by_table)
     extras = add_extra_columns(load.warehouse, records, load.load_id) if keep_extra_columns else {}
-    records = union_all([records, batches.where("superseded").withColumn("verdict", F.lit("superseded"))])
     bookkeeping = (
         "date(modified_at) AS export_date",
         "file_path AS source",
