@@ -18,6 +18,7 @@ from stayhouse.llm.corpus import among, identified, restored_id, store
 from stayhouse.llm.groups import group_totals, in_shared_groups, join_totals
 from stayhouse.llm.words import WordSplitter
 from stayhouse.operators.components import component_roots
+from stayhouse.operators.joins import lookup
 
 _SKETCH_BATCH_BYTES = 2**18
 _LINKS_PER_TASK = 500_000
@@ -107,7 +108,7 @@ def _bucket_members(sketches: DataFrame, settings: NearDuplicateSettings) -> Dat
     load = F.least(load, F.lit(settings.chunk_bytes)).alias("load")
     entries = sketches.select("doc_id", load, F.explode("keys").alias("key"))
     shared = in_shared_groups(
-        entries,
+        _with_repeated_key(entries),
         ["key"],
         F.bit_xor(F.xxhash64("doc_id")).alias("bucket"),
         F.min("doc_id").alias("leader"),
@@ -117,6 +118,15 @@ def _bucket_members(sketches: DataFrame, settings: NearDuplicateSettings) -> Dat
     return shared.select("bucket", "doc_id", share_of_chunk, "leader", "chunks").distinct()
 
 
+def _with_repeated_key(entries: DataFrame) -> DataFrame:
+    """The entries whose `key` occurs more than once.
+
+    Nearly all band keys are unique, and a bare key is far cheaper to count than to give a bucket's totals.
+    """
+    repeated = entries.groupBy("key").count().where("count > 1").select("key")
+    return store(lookup(entries, repeated, ["key"], "left_semi"), "repeated-keys")
+
+
 def _own_chunks(members: DataFrame) -> DataFrame:
     """Tiles that each hold one chunk of a bucket, and its leader, through which the chunks can connect."""
     chunks = "IF(doc_id = leader, sequence(0L, chunks - 1), array(pmod(xxhash64(doc_id, bucket), chunks)))"

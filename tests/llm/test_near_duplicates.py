@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stayhouse.llm import probminhash
+from stayhouse.llm import near_duplicates, probminhash
 from stayhouse.llm.near_duplicates import NearDuplicateSettings, find_near_duplicates
 from stayhouse.llm.words import WordSplitter
 from tests.llm.support import by_id, documents, edited, prose
@@ -99,5 +99,22 @@ def test_a_crowded_bucket_loses_no_link_between_its_chunks(spark):
     assert {doc_id: row.class_id for doc_id, row in found.items()} == expected
 
 
+def inputs_of(monkeypatch, step):
+    """The tables that a step of the search is given from now on."""
+    tables, run = [], getattr(near_duplicates, step)
+    monkeypatch.setattr(near_duplicates, step, lambda rows, *others: tables.append(rows) or run(rows, *others))
+    return tables
+
+
+def test_only_repeated_band_keys_are_given_totals(spark, monkeypatch):
+    grouped = inputs_of(monkeypatch, "in_shared_groups")
+    texts = [prose(seed, 200) for seed in range(20)]
+    rows = [*enumerate(texts), (1, texts[1]), (None, edited(texts[0], 1, 1)), (20, None), (21, "")]
+    found = by_id(find_near_duplicates(documents(spark, rows)))
+    assert {doc_id: row.class_id for doc_id, row in found.items() if not row.kept} == {None: 0, 21: 20}
+    assert len(found) == 23
+    assert set(Counter(row.key for row in grouped[-1].collect()).values()) == {2}
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
