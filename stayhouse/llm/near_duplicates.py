@@ -65,8 +65,10 @@ def find_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Near
     members = store(_bucket_members(sketches.join(copies, "doc_id", "left_anti"), settings), "buckets")
     candidates = store(among(texts, members), "candidates")
 
-    roots = _connect(_verified_links(_own_chunks(members), candidates, settings))
-    remaining = store(_stray_tiles(members.where("chunks > 1"), roots), "stray-tiles")
+    crowded = members.where("chunks > 1")
+    tiles = _shared_tiles(members.where("chunks = 1")).unionByName(_own_chunks(crowded))
+    roots = _connect(_verified_links(tiles, candidates, settings))
+    remaining = store(_stray_tiles(crowded, roots), "stray-tiles")
     if not remaining.isEmpty():
         roots = _connect(roots.union(_verified_links(remaining, candidates, settings)))
 
@@ -127,11 +129,28 @@ def _with_repeated_key(entries: DataFrame) -> DataFrame:
     return store(lookup(entries, repeated, ["key"], "left_semi"), "repeated-keys")
 
 
+def _shared_tiles(members: DataFrame) -> DataFrame:
+    """Tiles of whole buckets, in which each document lists the `buckets` that it belongs to.
+
+    Near copies meet in many buckets that differ by a few members. Those of one leader share a tile
+    if their documents fit into one chunk, so that each text is sent and shingled once for all of them.
+    """
+    followers = members.select("leader", "doc_id", "load").distinct()
+    loads = followers.groupBy("leader").agg(F.sum("load").alias("joint_load"))
+    tile = F.expr("IF(joint_load <= 1, xxhash64(leader), xxhash64(bucket))").alias("tile")
+    return (
+        lookup(members, loads, ["leader"], "inner")
+        .groupBy(tile, "doc_id")
+        .agg(F.collect_list("bucket").alias("buckets"))
+        .withColumn("known_class", F.col("doc_id"))
+    )
+
+
 def _own_chunks(members: DataFrame) -> DataFrame:
     """Tiles that each hold one chunk of a bucket, and its leader, through which the chunks can connect."""
     chunks = "IF(doc_id = leader, sequence(0L, chunks - 1), array(pmod(xxhash64(doc_id, bucket), chunks)))"
     return members.selectExpr("bucket", "doc_id", f"explode({chunks}) AS chunk").selectExpr(
-        "xxhash64(bucket, chunk) AS tile", "doc_id", "doc_id AS known_class"
+        "xxhash64(bucket, chunk) AS tile", "doc_id", "array(bucket) AS buckets", "doc_id AS known_class"
     )
 
 
@@ -155,18 +174,24 @@ def _stray_tiles(crowded: DataFrame, roots: DataFrame) -> DataFrame:
             f"IF({stray}, pmod({spread}, stray_chunks), stray_chunks + pmod({spread}, settled_chunks)) AS chunk",
             f"explode(sequence(0L, stray_chunks + IF({stray}, settled_chunks, 0) - 1)) AS other",
         )
-        .selectExpr("xxhash64(bucket, least(chunk, other), greatest(chunk, other)) AS tile", "doc_id", "known_class")
+        .selectExpr(
+            "xxhash64(bucket, least(chunk, other), greatest(chunk, other)) AS tile",
+            "doc_id",
+            "array(bucket) AS buckets",
+            "known_class",
+        )
     )
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """For each tile, a spanning forest of the links between its documents of different known classes."""
+    """For each tile, a spanning forest of the links between documents that share a bucket but no known class."""
     split, width, threshold = _splitter(), settings.shingle_words, settings.threshold
 
     def verify(tile: pa.Table) -> pa.Table:
         ids, classes = tile["doc_id"].to_numpy(), tile["known_class"].to_numpy().copy()
         sets = probminhash.weighted_shingles(split(tile["text"].to_pylist()), width)
         possible = np.triu(probminhash.similarity_bounds(sets) >= threshold - _BOUND_ROUNDING, 1)
+        possible &= _share_a_bucket(tile["buckets"].combine_chunks())
         links = []
         for one, partners in enumerate(possible):
             others = np.flatnonzero(partners)
@@ -180,6 +205,14 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, settings: NearDuplicateS
     return tiles.join(texts, "doc_id").groupBy("tile").applyInArrow(verify, "node bigint, root bigint")
 
 
+def _share_a_bucket(buckets: pa.ListArray) -> np.ndarray:
+    """For each two lists of buckets, whether they have one in common."""
+    names, columns = np.unique(buckets.flatten().to_numpy(), return_inverse=True)
+    belongs = np.zeros((len(buckets), len(names)), bool)
+    belongs[buckets.value_parent_indices().to_numpy(), columns] = True
+    return belongs @ belongs.T
+
+
 def _link_table(links: list[tuple[int, int]]) -> pa.Table:
     ends = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"node": ends[:, 0], "root": ends[:, 1]})

@@ -116,5 +116,29 @@ def test_only_repeated_band_keys_are_given_totals(spark, monkeypatch):
     assert set(Counter(row.key for row in grouped[-1].collect()).values()) == {2}
 
 
+@pytest.mark.parametrize("room", [512, 6])
+def test_buckets_share_a_tile_that_has_room_and_gain_no_link_by_it(spark, monkeypatch, room):
+    verified = inputs_of(monkeypatch, "_verified_links")
+    texts = [edited(prose(base, 150), 10 * base + copy, 1 + copy % 3) for base in range(8) for copy in range(9)]
+    signatures = probminhash.signatures(probminhash.weighted_shingles(SPLIT(texts), 5), 32)
+    keys = [set(row) for row in probminhash.band_keys(signatures, 4).tolist()]
+
+    settings = NearDuplicateSettings(bands=4, chunk_documents=room)
+    found = by_id(find_near_duplicates(documents(spark, enumerate(texts)), settings))
+    expected = classes_by_all_pairs(texts, lambda one, other: keys[one] & keys[other])
+    assert {doc_id: row.class_id for doc_id, row in found.items()} == expected
+    rows = verified[0].collect()
+    sizes, shared = Counter(row.tile for row in rows), {row.tile for row in rows if len(row.buckets) > 1}
+    assert shared and all(sizes[tile] <= room for tile in shared)
+
+
+def test_like_texts_in_one_tile_are_linked_only_through_a_common_bucket(spark):
+    rows = [(0, 1, [10, 11], 1), (0, 2, [12], 2), (0, 3, [11], 3)]
+    tiles = spark.createDataFrame(rows, "tile bigint, doc_id bigint, buckets array<bigint>, known_class bigint")
+    texts = documents(spark, [(doc_id, prose(1, 50)) for doc_id in (1, 2, 3)])
+    links = near_duplicates._verified_links(tiles, texts, NearDuplicateSettings()).collect()
+    assert [sorted(link) for link in links] == [[1, 3]]
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
